@@ -1,0 +1,3 @@
+SELECT site_id, count(*) AS file_count, site_id IN (SELECT site_id FROM {{dumped_logs}}) AS has_logs
+FROM dump_files
+GROUP BY site_id
