@@ -1,0 +1,145 @@
+"""Run the jobs and queries from a shell or with spark-submit."""
+
+import argparse
+import datetime
+import json
+import logging
+from collections.abc import Sequence
+from decimal import Decimal
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pithead.catalog import named_queries
+from pithead.plans.etl import JobSettings, WeatherSource, daily_metrics_table, run_daily_job, run_detail_job
+from pithead.schemas import TABLES
+from pithead.session import build_session
+from pithead.sinks.warehouse import create_database, set_up_warehouse
+from pithead.sources.database import Database
+from pithead.sources.weather_service import WEATHER_START, http_service, recorded_service
+
+# The site of a run without a list of sites: its id, latitude, longitude and time zone.
+SINGLE_SITE = (1, Decimal("2.0167"), Decimal("117.3"), "Asia/Jakarta")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the arguments and run the command. A failure ends the process with an error."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pithead").setLevel(logging.INFO)
+    arguments.command(arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pithead", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    setup = commands.add_parser("setup", help="create the warehouse database and its tables if absent")
+    setup.add_argument("database")
+    setup.add_argument("--location", help="the database's folder")
+    setup.set_defaults(command=lambda given: set_up_warehouse(build_session(), given.database, given.location))
+
+    for name, job, summary in (
+        ("daily", run_daily_job, "upsert one row of metrics per mine and day"),
+        ("detail", run_detail_job, "append the metrics for every mine, machine and fuel ratio"),
+    ):
+        job_parser = commands.add_parser(name, help=summary)
+        _add_job_arguments(job_parser)
+        job_parser.set_defaults(command=_run_job, job=job)
+
+    export = commands.add_parser("export", help="write the daily job's warehouse table as plain Parquet")
+    export.add_argument("table")
+    export.add_argument("output", help="a folder that does not exist yet")
+    export.set_defaults(command=_export)
+
+    query = commands.add_parser("query", help="run a named query over a folder of input tables")
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("tables", help="the folder that holds <table>.parquet")
+    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    query.set_defaults(command=_run_query)
+
+    commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
+    return parser
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("dumps", help="an SQL dump of shift logs, or a folder of them")
+    parser.add_argument("sensors", help="a CSV file of sensor readings, or a folder of them")
+    parser.add_argument("table", help="the table to load, such as mining.metrics")
+    parser.add_argument("--timestamp-format", help="a Spark pattern, if sensor times are not in ISO form")
+    parser.add_argument("--rejected", help="a folder to append the full list of rejected files to")
+
+    sites = parser.add_argument_group("sites", "Name a list of sites, or describe the single site of all files.")
+    sites.add_argument("--sites", help="a Parquet table of sites")
+    for option, default in zip(("--site-id", "--latitude", "--longitude", "--timezone"), SINGLE_SITE, strict=True):
+        sites.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+
+    weather = parser.add_argument_group("weather")
+    service = weather.add_mutually_exclusive_group(required=True)
+    service.add_argument("--weather-url", help="the endpoint of the weather service")
+    service.add_argument("--weather-responses", help="a Parquet table of recorded responses to use instead")
+    weather.add_argument(
+        "--weather-start",
+        type=lambda text: None if text == "first-log" else datetime.date.fromisoformat(text),
+        default=WEATHER_START,
+        help="the first date to ask for, or 'first-log' for each site's own; default: %(default)s",
+    )
+
+    database = parser.add_argument_group("database", "Load a relational database instead of the warehouse.")
+    database.add_argument("--jdbc-url")
+    database.add_argument("--jdbc-properties", type=Path, help="a JSON file of options such as user and password")
+
+
+def _run_job(given: argparse.Namespace) -> None:
+    spark = build_session()
+    if given.weather_url:
+        service = http_service(given.weather_url)
+    else:
+        service = recorded_service(spark.read.parquet(given.weather_responses))
+    settings = JobSettings(
+        WeatherSource(_sites(spark, given), service, given.weather_start),
+        site_id=None if given.sites else given.site_id,
+        timestamp_format=given.timestamp_format,
+        database=_database(given),
+    )
+    if settings.database is None and "." in given.table:
+        create_database(spark, given.table.rpartition(".")[0])
+    summary = given.job(spark, given.dumps, given.sensors, given.table, settings)
+    if given.rejected:
+        summary.rejected_files.write.mode("append").parquet(given.rejected)
+    print(summary)
+
+
+def _sites(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    if given.sites:
+        return spark.read.parquet(given.sites)
+    return spark.createDataFrame([(given.site_id, given.latitude, given.longitude, given.timezone)], TABLES["sites"])
+
+
+def _database(given: argparse.Namespace) -> Database | None:
+    if given.jdbc_url is None:
+        return None
+    return Database(given.jdbc_url, json.loads(given.jdbc_properties.read_text()) if given.jdbc_properties else {})
+
+
+def _export(given: argparse.Namespace) -> None:
+    spark = build_session()
+    if "." in given.table:
+        create_database(spark, given.table.rpartition(".")[0])
+    table = daily_metrics_table(spark, given.table)
+    if table.version().number == 0:
+        raise SystemExit(f"The daily job has not written {given.table}")
+    table.read().write.parquet(given.output)
+
+
+def _run_query(given: argparse.Namespace) -> None:
+    result = named_queries()[given.name](build_session(), given.tables)
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show()
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in named_queries().items():
+        print(f"{name:30} {query.__doc__}")

@@ -3,6 +3,7 @@
 Tons and grades are summed as decimals and become doubles last, so no total depends on partitioning.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -13,9 +14,21 @@ ACTIVE = "active"
 IDLE = "idle"
 MAINTENANCE = "maintenance"
 
-# A day is rainy above this many millimetres; its production is then set against a mean of this many rows.
-RAIN_THRESHOLD_MM = 0.0
-BASELINE_ROWS = 3
+
+@dataclass(frozen=True)
+class MetricRules:
+    """The status that counts as work, the millimetres above which a day is rainy, and the baseline's length."""
+
+    active_status: str = ACTIVE
+    rain_threshold_mm: float = 0.0
+    baseline_rows: int = 3
+
+    def __post_init__(self) -> None:
+        if self.baseline_rows < 2:
+            raise ValueError("A baseline needs at least two rows: the day itself and one before it")
+
+
+STANDARD_RULES = MetricRules()
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -54,9 +67,9 @@ def has_status(status: str) -> Column:
     return F.col("status").eqNullSafe(status)
 
 
-def utilization() -> Column:
+def utilization(rules: MetricRules = STANDARD_RULES) -> Column:
     """Aggregate: the percentage of all readings that are active."""
-    return percent(F.count_if(has_status(ACTIVE)), F.count("*"))
+    return percent(F.count_if(has_status(rules.active_status)), F.count("*"))
 
 
 def total_fuel(where: Column | None = None) -> Column:
@@ -64,14 +77,15 @@ def total_fuel(where: Column | None = None) -> Column:
     return F.coalesce(F.sum(_only(F.col("fuel_consumption"), where)), F.lit(0.0))
 
 
-def is_rainy(rainfall_mm: Column) -> Column:
+def is_rainy(rainfall_mm: Column, rules: MetricRules = STANDARD_RULES) -> Column:
     """Whether it rained; null when the rainfall is unknown."""
-    return rainfall_mm > RAIN_THRESHOLD_MM
+    return rainfall_mm > rules.rain_threshold_mm
 
 
-def weather_impact(tons: Column, baseline_tons: Column, rainfall_mm: Column) -> Column:
-    """How far production lies from its baseline on a rainy day, to six decimals; 0 on other days."""
-    return F.when(is_rainy(rainfall_mm), F.round(tons.cast("double") - baseline_tons, 6)).otherwise(0.0)
+def weather_impact(baseline_tons: Column, rules: MetricRules = STANDARD_RULES) -> Column:
+    """How far a row's `tons` lie from the baseline, to six decimals, if `rainfall_mm` makes it rainy; else 0."""
+    deviation = F.round(F.col("tons").cast("double") - baseline_tons, 6)
+    return F.when(is_rainy(F.col("rainfall_mm"), rules), deviation).otherwise(0.0)
 
 
 def _only(value: Column, where: Column | None) -> Column:

@@ -27,6 +27,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(matches_whole(text, _WALL_CLOCK), text).otherwise(without_offset).try_cast("timestamp_ntz")
 
 
+def to_iso_timestamp(text: Column, pattern: str) -> Column:
+    """Rewrite a wall-clock time in a Spark pattern such as "dd/MM/yyyy HH:mm" as ISO text, or null."""
+    as_if_utc = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(as_if_utc)
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+
+
 def parse_date(text: Column) -> Column:
     """A real date written exactly yyyy-MM-dd, or null."""
     return F.when(matches_whole(text, _DATE), text.try_cast("date"))

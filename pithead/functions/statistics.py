@@ -18,6 +18,11 @@ def correlation(first: Column, second: Column) -> Column:
     return F.when(varies(first) & varies(second), estimate)
 
 
+def array_mean(values: Column) -> Column:
+    """The mean of a non-empty array of known numbers."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+
 def bounded(value: Column, lowest: Column | float, highest: Column | float) -> Column:
     """A known value, moved to the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

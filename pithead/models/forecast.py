@@ -52,7 +52,8 @@ def forecast_production(logs: DataFrame, weather: DataFrame, cutoff: datetime.da
     predictions = examples.where(F.col("date") >= cutoff).select(
         *MINE, "date", actual, "previous_tons", (level * F.greatest(multiple, F.lit(0.0))).alias("predicted_tons")
     )
-    errors = predictions.agg(*[F.avg(F.abs(actual - F.col(name))) for name in ("predicted_tons", "previous_tons")]).first()
+    misses = [F.abs(actual - F.col(name)) for name in ("predicted_tons", "previous_tons")]
+    errors = predictions.agg(*map(F.avg, misses)).first()
     logger.info("Mean absolute error in tons: %s for the forecast, %s for the previous day.", *errors)
     return Forecast(predictions, *errors)
 

@@ -5,23 +5,15 @@ problem. Here each iteration is one aggregation over the points, which returns a
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-MAX_PASSES = 500
-TOLERANCE = 1e-11
+from pithead.functions.statistics import bounded, linear_score
 
-
-@dataclass(frozen=True)
-class _Fit:
-    """The loss at some coefficients, and the two steps that lead on from them."""
-
-    coefficients: np.ndarray
-    loss: float
-    newton_step: np.ndarray
-    reweighting_step: np.ndarray
+MAX_ITERATIONS = 500
+TOLERANCE = 1e-9
 
 
 def fit_huber(points: DataFrame, features: Sequence[str], label: str, threshold: float) -> np.ndarray:
@@ -30,41 +22,40 @@ def fit_huber(points: DataFrame, features: Sequence[str], label: str, threshold:
     Newton's method ends in a few passes because the loss is piecewise quadratic. Where its step fails to lower
     the loss, a step of iteratively reweighted least squares, which always does, is taken instead.
     """
-
-    def evaluate(coefficients: np.ndarray, cutoff: float = threshold) -> _Fit:
-        return _evaluate(points, ["1D", *features], label, coefficients, cutoff)
-
-    least_squares = evaluate(np.zeros(len(features) + 1), cutoff=float("inf")).reweighting_step
-    fit = evaluate(least_squares)
-    for _ in range(MAX_PASSES):
-        if np.abs(fit.newton_step).max() <= TOLERANCE * (1 + np.abs(fit.coefficients).max()):
-            return fit.coefficients + fit.newton_step
-        attempt = evaluate(fit.coefficients + fit.newton_step)
-        improved = attempt.loss <= fit.loss * (1 + TOLERANCE)
-        fit = attempt if improved else evaluate(fit.coefficients + fit.reweighting_step)
-    raise RuntimeError(f"The Huber regression did not converge in {MAX_PASSES} passes")
-
-
-def _evaluate(points: DataFrame, terms: Sequence[str], label: str, coefficients: np.ndarray, cutoff: float) -> _Fit:
-    prediction = " + ".join(f"at[{index}] * {term}" for index, term in enumerate(terms))
-    products = [f"{first} * {second}" for first in terms for second in terms]
-
-    def sums(factor: str, values: Sequence[str]) -> str:
-        return f"array({', '.join(f'sum({factor} * {value})' for value in values)})"
-
-    # The coefficients are one array value, so every pass reuses the same generated code.
-    loss, pull, curvature, weights = points.sparkSession.sql(
-        f"""
-        WITH residuals AS (SELECT *, :at AS at, {label} - ({prediction}) AS r FROM {{points}}),
-        clipped AS (SELECT *, least(greatest(r, -:cutoff), :cutoff) AS c FROM residuals)
-        SELECT sum(c * (r - c / 2)), {sums("c", terms)},
-               {sums("if(r = c, 1D, 0D)", products)}, {sums("if(r = c, 1D, c / r)", products)}
-        FROM clipped
-        """,
-        {"at": coefficients, "cutoff": cutoff},
-        points=points,
-    ).first()
-    curvature, weights = (np.reshape(matrix, (len(terms), -1)) for matrix in (curvature, weights))
-    reweighting_step = np.linalg.solve(weights, pull)
-    has_newton_step = np.linalg.matrix_rank(curvature) == len(terms)
-    return _Fit(coefficients, loss, np.linalg.solve(curvature, pull) if has_newton_step else reweighting_step, reweighting_step)
+    aggregates = _aggregates([F.lit(1.0), *map(F.col, features)])
+
+    def sums_at(coefficients: np.ndarray, cutoff: float = threshold) -> Row:
+        residual = F.col(label) - linear_score(F.array(*features), coefficients[1:], coefficients[0])
+        residuals = points.withColumns({"residual": residual, "clipped": bounded(residual, -cutoff, cutoff)})
+        return residuals.agg(*aggregates).first()
+
+    least_squares = sums_at(np.zeros(len(features) + 1), cutoff=float("inf"))
+    coefficients = np.linalg.solve(least_squares.weights, least_squares.pull)
+    sums = sums_at(coefficients)
+    for _ in range(MAX_ITERATIONS):
+        safe_step = np.linalg.solve(sums.weights, sums.pull)
+        is_curved = np.linalg.matrix_rank(sums.curvature) == len(coefficients)
+        step = np.linalg.solve(sums.curvature, sums.pull) if is_curved else safe_step
+        if np.dot(step, sums.pull) <= TOLERANCE**2 * (1 + sums.loss):
+            return coefficients + step
+        attempt = sums_at(coefficients + step)
+        if attempt.loss > sums.loss * (1 + TOLERANCE):
+            step, attempt = safe_step, sums_at(coefficients + safe_step)
+        coefficients, sums = coefficients + step, attempt
+    raise RuntimeError(f"The Huber regression did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _aggregates(terms: Sequence[Column]) -> list[Column]:
+    """The loss, its downhill gradient and its second derivative, and the reweighted normal matrix."""
+    residual, clipped = F.col("residual"), F.col("clipped")
+    within_threshold = F.when(residual == clipped, 1.0)
+
+    def matrix(weight: Column) -> Column:
+        return F.array(*[F.array(*[F.sum(weight * first * second) for second in terms]) for first in terms])
+
+    return [
+        F.sum(clipped * (residual - clipped / 2)).alias("loss"),
+        F.array(*[F.sum(clipped * term) for term in terms]).alias("pull"),
+        matrix(within_threshold.otherwise(0.0)).alias("curvature"),
+        matrix(within_threshold.otherwise(F.try_divide(clipped, residual))).alias("weights"),
+    ]

@@ -15,7 +15,8 @@ from pithead.functions.statistics import bounded, linear_score, varies
 from pithead.schemas import MACHINE
 from pithead.storage import materialize
 
-MAX_FUEL_DRIFT = 0.3
+# A day's mean log fuel further than this from the machine's past is a faulty value rather than wear.
+DRIFT_RANGE = (-0.3, 0.3)
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def _examples(readings: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(*MACHINE).orderBy("date")
     before = by_date.rowsBetween(Window.unboundedPreceding, -1)
     drifts = {
-        f"{status}_drift": bounded(F.zeroifnull(F.col(status) - F.avg(status).over(before)), -MAX_FUEL_DRIFT, MAX_FUEL_DRIFT)
+        f"{status}_drift": bounded(F.zeroifnull(F.col(status) - F.avg(status).over(before)), *DRIFT_RANGE)
         for status in (ACTIVE, IDLE)
     }
     days_since_service = F.datediff("date", F.max(F.when(F.col("serviced"), F.col("date"))).over(before))

@@ -40,7 +40,8 @@ def company_rain_effect(logs: DataFrame, weather: DataFrame, threshold: float =
         F.struct(F.lit(term).alias("term"), F.lit(value).cast("double").alias("coefficient"))
         for term, value in zip(["intercept", *features], coefficients, strict=True)
     ]
-    return logs.sparkSession.range(1).select(F.inline(F.array(*terms)), F.lit(day_count).cast("bigint").alias("day_count"))
+    fit = logs.sparkSession.tvf.inline(F.array(*terms))
+    return fit.withColumn("day_count", F.lit(day_count).cast("bigint"))
 
 
 def mine_weather_fits(logs: DataFrame, weather: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Group machines into usage profiles, so that like is compared with like."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,36 +9,57 @@ from pyspark.sql import functions as F
 
 from pithead.functions.measures import utilization
 from pithead.functions.statistics import varies
+from pithead.operators.frames import cached
 from pithead.schemas import MACHINE
 from pithead.storage import materialize
 
 FEATURES = ["utilization", "mean_fuel"]
 
+# A start is kept at once if it leaves no cluster empty and at most this share of the variance unexplained.
+GOOD_UNEXPLAINED_SHARE = 0.3
+MAX_STARTS = 8
+
 
-def usage_profiles(readings: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """The k-means `cluster_id` of each machine with known fuel, by standardized utilization and mean fuel."""
+def usage_profiles(readings: DataFrame, clusters: int = 5) -> DataFrame:
+    """The k-means `cluster_id` of each machine with known fuel, by standardized utilization and mean fuel.
+
+    Clusters are numbered from the lowest utilization up.
+    """
     machines = readings.groupBy(*MACHINE).agg(
         utilization().alias("utilization"), F.avg("fuel_consumption").alias("mean_fuel")
     )
     machines = materialize(machines.where(F.col("mean_fuel").isNotNull()), "machine-usage")
-    point = _standardized(machines)
-    # Equal machines become one weighted point, so that the start finds distinct centres even if most are equal.
-    points = machines.groupBy(point.alias("point")).count().select(array_to_vector(F.col("point")).alias("features"), "count")
-    centres = [row.features for row in points.take(clusters + 1)]
-    if len(centres) > clusters:
-        centres = KMeans(k=clusters, weightCol="count", maxIter=200, tol=1e-3, seed=seed).fit(points).clusterCenters()
-    distances = F.array(*[F.hypot(point[0] - float(x), point[1] - float(y)) for x, y in sorted(map(tuple, centres))])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
-    return machines.withColumn("cluster_id", nearest.cast("int"))
-
-
-def _standardized(machines: DataFrame) -> Column:
-    """The features scaled to mean 0 and standard deviation 1 across machines; a constant one is 0."""
-    moments = machines.agg(
-        *[F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in FEATURES]
+    point, total_variance = _standardized(machines)
+    # Equal machines become one weighted point, so that a start finds distinct centres even if most are equal.
+    points = machines.groupBy(point.alias("point")).count().withColumn("features", array_to_vector(F.col("point")))
+    with cached(points):
+        centres = sorted(map(tuple, _centres(points, clusters, total_variance)))
+    distances = F.array(*[F.hypot(point[0] - float(x), point[1] - float(y)) for x, y in centres or [(0, 0)]])
+    return machines.withColumn("cluster_id", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+
+def _standardized(machines: DataFrame) -> tuple[Column, int]:
+    """The features scaled to mean 0 and standard deviation 1, or 0 if constant, and their sum of squares."""
+    count, *moments = machines.agg(
+        F.count("*"), *[F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in FEATURES]
     ).first()
     scaled = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
-    return F.array(*scaled)
+    return F.array(*scaled), sum(count for _, spread in moments if spread)
+
+
+def _centres(points: DataFrame, clusters: int, total_variance: float) -> list[Sequence[float]]:
+    first_points = points.select("point").take(clusters + 1)
+    if len(first_points) <= clusters:
+        return [row.point for row in first_points]
+    attempts = []
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=clusters, weightCol="count", maxIter=200, tol=1e-3, seed=seed).fit(points)
+        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        unexplained = model.summary.trainingCost / total_variance
+        attempts.append((empty, unexplained, seed, model.clusterCenters()))
+        if not empty and unexplained <= GOOD_UNEXPLAINED_SHARE:
+            break
+    return min(attempts)[-1]

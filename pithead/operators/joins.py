@@ -1,10 +1,9 @@
 """Equi-joins that spread a hot key over many tasks.
 
-Neither forces a broadcast: Spark still picks one when it finds a side small enough.
+None forces a broadcast: Spark still picks one when it finds a side small enough.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,53 +28,66 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `stored` rows whose keys occur in `wanted`, which is read twice and should be stored or cached.
+def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], many_per_key: bool = False) -> DataFrame:
+    """The `stored` rows whose keys occur in `wanted`, which is read twice and should itself be stored.
 
     The span of the first key becomes a filter on the scan, so files sorted by it are mostly skipped.
     """
     lowest, highest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
     in_span = stored.where(F.col(keys[0]).between(lowest, highest))
-    return in_span.join(wanted.select(*keys), list(keys), "left_semi").select(*stored.columns)
+    join = salted_join if many_per_key else DataFrame.join
+    return join(in_span, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)
 
 
 def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """`join_in_tiles` for inputs whose key sizes are not known yet.
+
+    Both inputs are read twice, once to count them: pass stored rows rather than a long computation. Only the
+    sizes of keys that exceed one tile are joined back, and those are usually none.
+    """
+    keys, sizes = list(keys), ["_left_rows", "_right_rows"]
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    large = (
+        sides.groupBy(*keys)
+        .agg(F.count_if(F.col("_left")).alias(sizes[0]), F.count_if(~F.col("_left")).alias(sizes[1]))
+        .where(F.greatest(*sizes) > tile_rows)
+    )
+    left, right = (side.join(large, keys, "left").fillna(0, sizes) for side in (left, right))
+    return join_in_tiles(left, right, keys, *sizes, how, tile_rows).drop(*sizes)
+
+
+def join_in_tiles(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+    left_rows: str,
+    right_rows: str,
+    how: str = "inner",
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """A many-to-many join in which no task has to produce all the rows of a large key.
+    """An inner or left many-to-many join in which no task has to produce all the rows of a large key.
 
-    A key with more than `tile_rows` rows on a side becomes a grid of tiles. A left row goes to one grid row
-    and a right row to one grid column, so each match meets in exactly one tile. Other keys are not copied.
-    Both inputs are read twice, once to count them: pass stored rows rather than a long computation.
+    Both sides have the columns `left_rows` and `right_rows`, the key's number of rows on either side. A key
+    with more than `tile_rows` becomes a grid of tiles. A left row goes to one row of the grid and a right row
+    to one column, so each match meets in exactly one tile. The rows of smaller keys are not copied.
     """
-    keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(F.col("_left")) / tile_rows).alias("_grid_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_grid_columns"),
-        )
-        .where(F.col("_grid_rows") * F.col("_grid_columns") > 1)
-    )
-    tile = [*keys, "_grid_row", "_grid_column"]
-
-    def place(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        own_size, other_size = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own_axis, other_axis))
-        return (
-            side.join(grids, keys, "left")
-            .withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), own_size))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), other_size - 1)))
+
+    def place(side: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        own_tiles, other_tiles = (F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)) for _, size in (own, other))
+        return side.select(
+            "*",
+            F.pmod(F.xxhash64(*side.columns), own_tiles).alias(own[0]),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other[0]),
         )
 
+    row, column = ("_tile_row", left_rows), ("_tile_column", right_rows)
+    tile = list(dict.fromkeys([*keys, *row, *column]))
     # The width is explicit because adaptive execution sizes tasks by their input and ignores the fan-out.
-    left_tiles = place(left, "_grid_row", "_grid_column").repartition(shuffle_width(left.sparkSession), *tile)
-    right_tiles = place(right, "_grid_column", "_grid_row").drop("_grid_rows", "_grid_columns")
-    joined = left_tiles.join(right_tiles.withColumn("_matched", F.lit(True)), tile, how)
-    # A key with a grid always has right rows, so a left row that meets an empty tile is not unmatched.
-    kept = joined.where(F.col("_matched").isNotNull() | F.col("_grid_rows").isNull())
-    return kept.drop("_grid_row", "_grid_column", "_grid_rows", "_grid_columns", "_matched")
+    left_tiles = place(left, row, column).repartition(shuffle_width(left.sparkSession), *tile)
+    joined = left_tiles.join(place(right, column, row).withColumn("_matched", F.lit(True)), tile, how)
+    if how == "left":
+        # A left row may meet an empty tile although its key has right rows in other tiles.
+        joined = joined.where(F.col("_matched").isNotNull() | (F.col(right_rows) <= tile_rows))
+    return joined.drop("_tile_row", "_tile_column", "_matched")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pithead.functions.clock import month_start
+from pithead.functions.measures import STANDARD_RULES, MetricRules
 from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, metrics_from_raw
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sinks.layouts import append_partitioned
@@ -23,7 +24,11 @@ def backfill_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def backfill_metrics(
-    table: KeyedTable, logs: DataFrame, sensors: DataFrame, weather: DataFrame
+    table: KeyedTable,
+    logs: DataFrame,
+    sensors: DataFrame,
+    weather: DataFrame,
+    rules: MetricRules = STANDARD_RULES,
 ) -> list[datetime.date]:
     """Load the months that `table` lacks, oldest first, and return them.
 
@@ -39,7 +44,7 @@ def backfill_metrics(
 
     run_no = version.progress.get("runs", 0) + 1
     table.commit(version, {"runs": run_no})
-    metrics = metrics_from_raw(logs, sensors, weather).withColumn("run_no", F.lit(run_no))
+    metrics = metrics_from_raw(logs, sensors, weather, rules).withColumn("run_no", F.lit(run_no))
     staging = scratch_folder(table.spark, "backfill")
     wanted = metrics.withColumn("month", month_start()).where(F.col("month").isin(missing))
     append_partitioned(wanted, staging, ["month"])

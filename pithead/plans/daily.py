@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pithead.functions.measures import mean_grade, total_fuel, total_tons, utilization
+from pithead.functions.measures import STANDARD_RULES, MetricRules, mean_grade, total_fuel, total_tons, utilization
 from pithead.functions.parsing import nan_to_null, parse_timestamp
 from pithead.operators.frames import with_costly_column
 from pithead.schemas import MACHINE_DAY, MINE_DAY, SITE_DAY
@@ -39,7 +39,7 @@ def known_weather(weather: DataFrame) -> DataFrame:
     return weather.select(*SITE_DAY, nan_to_null("temperature_2m_mean"), nan_to_null("precipitation_sum"))
 
 
-def mine_days(logs: DataFrame, also_by: Sequence[Column | str] = ()) -> DataFrame:
+def mine_days(logs: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Per mine and logged date: `log_count`, the exact clamped `tons` and `average_quality_grade`."""
     return logs.groupBy(*MINE_DAY, *also_by).agg(
         F.count("*").alias("log_count"),
@@ -58,11 +58,13 @@ def published_tons() -> Column:
     return F.col("tons").cast("double").alias("total_production_daily")
 
 
-def machine_days(readings: DataFrame, also_by: Sequence[Column | str] = ()) -> DataFrame:
+def machine_days(
+    readings: DataFrame, rules: MetricRules = STANDARD_RULES, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Per machine and date of typed readings: `reading_count`, `equipment_utilization` and `fuel_total`."""
     return readings.groupBy(*MACHINE_DAY, *also_by).agg(
         F.count("*").alias("reading_count"),
-        utilization().alias("equipment_utilization"),
+        utilization(rules).alias("equipment_utilization"),
         total_fuel().alias("fuel_total"),
     )
 

@@ -12,16 +12,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pithead.functions.measures import STANDARD_RULES, MetricRules
+from pithead.functions.parsing import to_iso_timestamp
+from pithead.operators.frames import warn_about
 from pithead.operators.ranking import latest_per_key
 from pithead.plans.daily import machine_days, mine_days, typed_readings
 from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, daily_metrics, detail_metrics, detail_rows_per_mine
 from pithead.schemas import SITE_DAY
+from pithead.sinks.database import DatabaseTable, append_to_database, upsert_into_database
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sinks.warehouse import append_rows, keyed_table
+from pithead.sources.database import Database
 from pithead.sources.deliveries import Deliveries, accepted_rows, rejected_files, warn_about_rejected
 from pithead.sources.sensor_csv import read_sensor_files
 from pithead.sources.sql_dump import read_dumps
-from pithead.sources.weather_json import weather_days
+from pithead.sources.weather_json import weather_days, with_entries
 from pithead.sources.weather_service import (
     WEATHER_START,
     WeatherService,
@@ -49,6 +54,21 @@ class WeatherSource:
         return fetch_answers(weather_requests(logged_ranges(logs, self.start), self.sites), self.service)
 
 
+@dataclass(frozen=True)
+class JobSettings:
+    """How a job reads and where it writes.
+
+    `site_id` is the site of files that are not named as deliveries. `timestamp_format` is for sensor files
+    whose times are not in ISO form. With `database`, the table is one of that database, not of the warehouse.
+    """
+
+    weather: WeatherSource
+    rules: MetricRules = STANDARD_RULES
+    site_id: int | None = None
+    timestamp_format: str | None = None
+    database: Database | None = None
+
+
 @dataclass(frozen=True)
 class RunSummary:
     """What a run read and wrote, over the sites that have logs."""
@@ -61,42 +81,37 @@ class RunSummary:
 
 
 def run_detail_job(
-    spark: SparkSession,
-    dump_path: str,
-    sensor_path: str,
-    table: str,
-    weather: WeatherSource,
-    site_id: int | None = None,
+    spark: SparkSession, dump_path: str, sensor_path: str, table: str, settings: JobSettings
 ) -> RunSummary:
-    """Append the detail metrics to a warehouse table, which is created if absent. A rerun appends again."""
+    """Append the detail metrics to a table, which is created if absent. A rerun appends again."""
 
-    def load(mines: DataFrame, machines: DataFrame, days: DataFrame) -> None:
-        append_rows(detail_metrics(mines, machines, days), table)
+    def load(mines: DataFrame, machines: DataFrame, weather: DataFrame) -> None:
+        rows = detail_metrics(mines, machines, weather, settings.rules)
+        if settings.database is None:
+            append_rows(rows, table)
+        else:
+            append_to_database(rows, settings.database, table)
 
-    dumps, sensors = Deliveries(spark, dump_path, site_id), Deliveries(spark, sensor_path, site_id)
-    return _run(dumps, sensors, weather, load, output_count="detail_rows")
+    return _run(spark, dump_path, sensor_path, settings, load, output_count="detail_rows")
 
 
 def run_daily_job(
-    spark: SparkSession,
-    dump_path: str,
-    sensor_path: str,
-    table: str,
-    weather: WeatherSource,
-    site_id: int | None = None,
+    spark: SparkSession, dump_path: str, sensor_path: str, table: str, settings: JobSettings
 ) -> RunSummary:
-    """Upsert the daily metrics into `daily_metrics_table`, all or nothing. A rerun changes nothing."""
-    target = daily_metrics_table(spark, table)
+    """Upsert the daily metrics into a table, which is created if absent, all or nothing. Safe to rerun."""
 
-    def load(mines: DataFrame, machines: DataFrame, days: DataFrame) -> None:
-        target.upsert(daily_metrics(mines, machines, days))
+    def load(mines: DataFrame, machines: DataFrame, weather: DataFrame) -> None:
+        rows = daily_metrics(mines, machines, weather, settings.rules)
+        if settings.database is None:
+            daily_metrics_table(spark, table).upsert(rows)
+        else:
+            upsert_into_database(rows, settings.database, DatabaseTable.like(rows, table, METRICS_KEY))
 
-    dumps, sensors = Deliveries(spark, dump_path, site_id), Deliveries(spark, sensor_path, site_id)
-    return _run(dumps, sensors, weather, load, output_count="daily_rows")
+    return _run(spark, dump_path, sensor_path, settings, load, output_count="daily_rows")
 
 
 def daily_metrics_table(spark: SparkSession, table: str) -> KeyedTable:
-    """The table that `run_daily_job` maintains under that name."""
+    """The warehouse table that `run_daily_job` maintains under that name."""
     return keyed_table(spark, table, DAILY_METRICS, METRICS_KEY)
 
 
@@ -118,12 +133,14 @@ def run_report(
 
 
 def _run(
-    dumps: Deliveries,
-    sensors: Deliveries,
-    weather: WeatherSource,
+    spark: SparkSession,
+    dump_path: str,
+    sensor_path: str,
+    settings: JobSettings,
     load: Callable[[DataFrame, DataFrame, DataFrame], None],
     output_count: str,
 ) -> RunSummary:
+    dumps, sensor_files = (Deliveries(spark, path, settings.site_id) for path in (dump_path, sensor_path))
     staged_logs = _stage_logs(read_dumps(dumps))
     mines, rejected = accepted_rows(staged_logs), rejected_files(staged_logs)
     if mines.isEmpty():
@@ -131,10 +148,15 @@ def _run(
         logger.info("No production logs were found; nothing is fetched or written.")
         return RunSummary(rejected)
 
-    staged_readings = _stage_readings(read_sensor_files(sensors))
+    sensors = read_sensor_files(sensor_files)
+    if settings.timestamp_format is not None:
+        sensors = sensors.withColumn("timestamp", to_iso_timestamp(F.col("timestamp"), settings.timestamp_format))
+    staged_readings = _stage_readings(sensors, settings.rules)
     readings, rejected = accepted_rows(staged_readings), rejected.union(rejected_files(staged_readings))
     warn_about_rejected(rejected)
-    entries = weather_days(weather.answers_for(mines).select("site_id", "body"))
+    answers = settings.weather.answers_for(mines).select("site_id", "body", "error")
+    warn_about(_outages(answers), "No weather, so all days count as dry")
+    entries = weather_days(answers.drop("error"))
     load(mines, _usable(readings), latest_per_key(entries, SITE_DAY, ["entry_no"]))
 
     counted = ["log_rows", "sensor_rows", "weather_rows", output_count]
@@ -147,9 +169,14 @@ def _stage_logs(parsed_dumps: DataFrame) -> DataFrame:
     return materialize(mine_days(parsed_dumps, also_by=["rejection"]), "mine-days")
 
 
-def _stage_readings(parsed_sensors: DataFrame) -> DataFrame:
+def _stage_readings(parsed_sensors: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:
     """Machine-days, in which readings without a date or machine stay as groups so that they can be counted."""
-    return materialize(machine_days(typed_readings(parsed_sensors), also_by=["rejection"]), "machine-days")
+    return materialize(machine_days(typed_readings(parsed_sensors), rules, also_by=["rejection"]), "machine-days")
+
+
+def _outages(answers: DataFrame) -> DataFrame:
+    reason = F.coalesce("error", "outcome")
+    return with_entries(answers).where(reason != "ok").select("site_id", reason.alias("reason"))
 
 
 def _usable(readings: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ the mines and the machines of a site.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.measures import BASELINE_ROWS, ratio, weather_impact
-from pithead.operators.joins import tiled_join
+from pithead.functions.measures import STANDARD_RULES, MetricRules, ratio, weather_impact
+from pithead.functions.statistics import array_mean
+from pithead.operators.joins import join_in_tiles, tiled_join
 from pithead.operators.sequences import with_preceding
 from pithead.plans.daily import fleet_days, machine_days, mine_days, published_tons, valid_readings, with_rainfall
 from pithead.schemas import MINE, MINE_DAY, SITE_DAY
@@ -30,21 +31,23 @@ DETAIL_METRICS = (
 METRICS_KEY = ["date", "mine_id", "site_id"]
 
 
-def metrics_from_raw(logs: DataFrame, sensors: DataFrame, weather: DataFrame) -> DataFrame:
+def metrics_from_raw(
+    logs: DataFrame, sensors: DataFrame, weather: DataFrame, rules: MetricRules = STANDARD_RULES
+) -> DataFrame:
     """`daily_metrics` straight from shift logs, raw sensor readings and daily weather."""
-    return daily_metrics(mine_days(logs), machine_days(valid_readings(sensors)), weather)
+    return daily_metrics(mine_days(logs), machine_days(valid_readings(sensors), rules), weather, rules)
 
 
 def daily_metrics(
-    mines: DataFrame, machines: DataFrame, weather: DataFrame, baseline_rows: int = BASELINE_ROWS
+    mines: DataFrame, machines: DataFrame, weather: DataFrame, rules: MetricRules = STANDARD_RULES
 ) -> DataFrame:
     """`DAILY_METRICS` from mine-days and machine-days.
 
     `fuel_efficiency` is the whole fleet's fuel over one mine's tons, so it must not be summed across mines.
-    `weather_impact` sets a rainy day against the mine's mean over its last `baseline_rows` logged days.
+    `weather_impact` sets a rainy day against the mine's mean over its last few logged days.
     """
-    days = with_fleet_and_rainfall(with_mine_baseline(mines, baseline_rows), machines, weather)
-    impact = weather_impact(F.col("tons"), F.col("baseline_tons"), F.col("rainfall_mm"))
+    days = with_fleet_and_rainfall(with_mine_baseline(mines, rules), machines, weather)
+    impact = weather_impact(F.col("baseline_tons"), rules)
     return days.select(*same_day_columns(), impact.alias("weather_impact"))
 
 
@@ -60,9 +63,9 @@ def same_day_columns() -> list[Column | str]:
     return [*MINE_DAY, published_tons(), *measures]
 
 
-def with_mine_baseline(mines: DataFrame, rows: int = BASELINE_ROWS) -> DataFrame:
-    """Add `baseline_tons`, the mean over a mine's last `rows` logged days. A mine has one row per date."""
-    recent = Window.partitionBy(*MINE).orderBy("date").rowsBetween(1 - rows, 0)
+def with_mine_baseline(mines: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:
+    """Add `baseline_tons`, the mean over a mine's last few logged days. A mine has one row per date."""
+    recent = Window.partitionBy(*MINE).orderBy("date").rowsBetween(1 - rules.baseline_rows, 0)
     return mines.withColumn("baseline_tons", ratio(F.sum("tons").over(recent), F.count("*").over(recent)))
 
 
@@ -90,7 +93,7 @@ def fuel_ratios(mines: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def detail_metrics(
-    mines: DataFrame, machines: DataFrame, weather: DataFrame, baseline_rows: int = BASELINE_ROWS
+    mines: DataFrame, machines: DataFrame, weather: DataFrame, rules: MetricRules = STANDARD_RULES
 ) -> DataFrame:
     """Every mine and machine of a site and day, repeated for every fuel ratio of that day.
 
@@ -101,60 +104,71 @@ def detail_metrics(
     the first few of a block can differ from their baseline. Their impacts are worked out beforehand, and each
     row looks its own up by its position in the block.
     """
-    machines = materialize(_numbered(machines, "equipment_id", "machine"), "machine-days")
-    fleet_sizes = machines.where(F.col("machine_no") == 0).select(*SITE_DAY, "machine_count")
-    blocks = with_rainfall(_numbered(mines, "mine_id", "mine").join(fleet_sizes, SITE_DAY, "left"), weather)
-    blocks = materialize(_with_opening_impacts(blocks, baseline_rows).drop("machine_count"), "mine-days")
-    pairs = materialize(tiled_join(blocks, machines, SITE_DAY, "left"), "machine-mine-days")
-
-    machine_no, mine_count = F.col("machine_no"), F.col("mine_count")
-    ratios = pairs.where(machine_no.isNotNull()).select(
+    mines, machines = _numbered_within_day(mines, machines)
+    blocks = _with_opening_impacts(with_rainfall(mines, weather), rules)
+    machine_no, pair_count = F.col("machine_no"), F.col("mine_count") * F.col("machine_count")
+    shown = ["average_quality_grade", "equipment_id", "equipment_utilization"]
+
+    rows = join_in_tiles(blocks, machines, SITE_DAY, "mine_count", "machine_count", "left").select(
+        *MINE_DAY, "tons", *shown, "rainfall_mm", "opening_impacts", machine_no, pair_count.alias("pair_count")
+    )
+    ratios = join_in_tiles(mines, machines, SITE_DAY, "mine_count", "machine_count").select(
         *SITE_DAY,
-        (machine_no * mine_count + F.col("mine_no")).alias("ratio_no"),
+        pair_count.alias("pair_count"),
+        (machine_no * F.col("mine_count") + F.col("mine_no")).alias("ratio_no"),
         fuel_per_ton().alias("fuel_efficiency"),
     )
-    shown = ["total_production_daily", "average_quality_grade", "equipment_id", "equipment_utilization"]
-    rows = pairs.withColumn("total_production_daily", published_tons()).select(
-        *MINE_DAY,
-        *shown,
-        "rainfall_mm",
-        "opening_impacts",
-        (machine_no * F.col("machine_count") * mine_count).alias("first_position"),
-    )
-    position = F.coalesce(F.col("first_position") + F.col("ratio_no"), F.lit(0))
-    impact = F.when(position < baseline_rows - 1, F.get("opening_impacts", position.cast("int"))).otherwise(0.0)
-    return tiled_join(rows, ratios, SITE_DAY, "left").select(
-        *MINE_DAY, *shown, "fuel_efficiency", "rainfall_mm", impact.alias("weather_impact")
+    position = F.zeroifnull(machine_no * F.col("pair_count") + F.col("ratio_no"))
+    impact = F.when(position < rules.baseline_rows - 1, F.get("opening_impacts", position.cast("int"))).otherwise(0.0)
+    return join_in_tiles(rows, ratios, SITE_DAY, "pair_count", "pair_count", "left").select(
+        *MINE_DAY, published_tons(), *shown, "fuel_efficiency", "rainfall_mm", impact.alias("weather_impact")
     )
 
 
 def detail_rows_per_mine(mine_count: Column, machine_count: Column) -> Column:
-    """How many detail rows one mine has on a day with that many mines and machines (null for none)."""
-    return F.coalesce(mine_count * machine_count * machine_count, F.lit(1))
+    """How many detail rows one mine has on a day with that many mines and machines."""
+    return F.greatest(mine_count * machine_count * machine_count, F.lit(1))
 
 
-def _numbered(days: DataFrame, member: str, noun: str) -> DataFrame:
-    """Add `<noun>_no`, the member's place within its site and date from 0, and `<noun>_count`."""
-    in_order = Window.partitionBy(*SITE_DAY).orderBy(member)
+def _numbered_within_day(mines: DataFrame, machines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides their site-day's `mine_count` and `machine_count`, and their own place in it from 0."""
+    mine_columns = ["mine_id", "tons", "average_quality_grade"]
+    machine_columns = ["equipment_id", "equipment_utilization", "fuel_total"]
+    in_order = Window.partitionBy(*SITE_DAY).orderBy("mine_id", "equipment_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return days.withColumns(
-        {f"{noun}_no": F.row_number().over(in_order) - 1, f"{noun}_count": F.count("*").over(whole_day)}
+    members = (
+        mines.select(*SITE_DAY, *mine_columns)
+        .unionByName(machines.select(*SITE_DAY, *machine_columns), allowMissingColumns=True)
+        .withColumns(
+            {
+                "mine_no": F.count("mine_id").over(earlier),
+                "mine_count": F.count("mine_id").over(whole_day),
+                "machine_no": F.count("equipment_id").over(earlier),
+                "machine_count": F.count("equipment_id").over(whole_day),
+            }
+        )
+    )
+    members, day = materialize(members, "day-members"), [*SITE_DAY, "mine_count", "machine_count"]
+    return (
+        members.where(F.col("mine_id").isNotNull()).select(*day, "mine_no", *mine_columns),
+        members.where(F.col("equipment_id").isNotNull()).select(*day, "machine_no", *machine_columns),
     )
 
 
-def _with_opening_impacts(blocks: DataFrame, baseline_rows: int) -> DataFrame:
+def _with_opening_impacts(blocks: DataFrame, rules: MetricRules) -> DataFrame:
     """Add `opening_impacts`: the weather impact of each row whose baseline reaches into earlier blocks."""
+    reach = rules.baseline_rows - 1
     size = detail_rows_per_mine(F.col("mine_count"), F.col("machine_count"))
-    block = F.struct("tons", size.alias("size"))
-    earlier = with_preceding(blocks, ["site_id"], F.col("date"), ["mine_id"], block, baseline_rows - 1)
-
-    def impact(own_rows: int) -> Column:
-        tons, rows = F.col("tons") * own_rows, F.lit(own_rows)
-        for distance in range(baseline_rows - own_rows):
-            before = F.col("preceding")[distance]
-            taken = F.least(F.coalesce(before["size"], F.lit(0)), baseline_rows - rows).cast("int")
-            tons, rows = tons + F.coalesce(before["tons"] * taken, F.lit(0)), rows + taken
-        return weather_impact(F.col("tons"), ratio(tons, rows), F.col("rainfall_mm"))
-
-    impacts = F.array(*[impact(own_rows) for own_rows in range(1, baseline_rows)]).cast("array<double>")
-    return earlier.withColumn("opening_impacts", impacts).drop("preceding")
+    last_rows = F.array_repeat("tons", F.least(size, F.lit(reach)).cast("int"))
+    earlier_tons = F.flatten(F.array_compact("preceding"))
+
+    def impact(own_rows: Column) -> Column:
+        tons = F.slice(F.concat(F.array_repeat("tons", own_rows), earlier_tons), 1, rules.baseline_rows)
+        return weather_impact(array_mean(tons), rules)
+
+    return (
+        with_preceding(blocks, ["site_id"], F.col("date"), ["mine_id"], last_rows, reach)
+        .withColumn("opening_impacts", F.transform(F.sequence(F.lit(1), F.lit(reach)), impact))
+        .drop("preceding")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.functions.measures import weather_impact
+from pithead.functions.measures import STANDARD_RULES, MetricRules, weather_impact
 from pithead.operators.joins import rows_matching
 from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
 from pithead.plans.daily import machine_days, mine_days, valid_readings
@@ -15,7 +15,7 @@ from pithead.plans.metrics import (
     with_mine_baseline,
 )
 from pithead.schemas import MINE, SITE_DAY
-from pithead.sinks.keyed_table import KeyedTable
+from pithead.sinks.keyed_table import DELETED, KeyedTable
 from pithead.storage import materialize
 
 
@@ -31,6 +31,7 @@ def refresh_metrics(
     mines: DataFrame,
     sensors: DataFrame,
     weather: DataFrame,
+    rules: MetricRules = STANDARD_RULES,
 ) -> None:
     """Apply `changes` to the stored `logs` and make `metrics` equal to a full rebuild from the result.
 
@@ -42,26 +43,25 @@ def refresh_metrics(
     replaced = rows_matching(before, winners, ["log_id"])
     touched = materialize(replaced.unionByName(winners).select(*METRICS_KEY).distinct(), "touched-days")
 
-    kept_logs = rows_matching(before, touched, METRICS_KEY).join(winners, "log_id", "left_anti")
+    kept_logs = rows_matching(before, touched, METRICS_KEY, many_per_key=True).join(winners, "log_id", "left_anti")
     days = materialize(mine_days(kept_logs.unionByName(winners)), "mine-days")
     # Spark moves this join below the aggregate, to the raw readings, when the touched days are few.
-    machines = machine_days(valid_readings(sensors)).join(touched, SITE_DAY, "left_semi")
+    machines = machine_days(valid_readings(sensors), rules).join(touched, SITE_DAY, "left_semi")
     recomputed = with_fleet_and_rainfall(days, machines, weather).select(*same_day_columns())
 
     neighbours = metrics.read().join(touched, MINE, "left_semi").join(touched, METRICS_KEY, "left_anti")
-    metrics.upsert(
-        _with_changed_impact(neighbours.unionByName(recomputed, allowMissingColumns=True)),
-        removed=touched.join(days, METRICS_KEY, "left_anti"),
-    )
+    changed = _with_changed_impact(neighbours.unionByName(recomputed, allowMissingColumns=True), rules)
+    emptied = touched.join(days, METRICS_KEY, "left_anti").withColumn(DELETED, F.lit(True))
+    metrics.upsert(changed.withColumn(DELETED, F.lit(False)).unionByName(emptied, allowMissingColumns=True))
     logs.upsert(winners)
 
 
-def _with_changed_impact(series: DataFrame) -> DataFrame:
+def _with_changed_impact(series: DataFrame, rules: MetricRules) -> DataFrame:
     """The rows of whole mines whose `weather_impact` is missing or out of date, with the right one."""
     exact = series.withColumn("tons", F.col("total_production_daily").cast("decimal(20,2)"))
-    impact = weather_impact(F.col("tons"), F.col("baseline_tons"), F.col("rainfall_mm"))
+    impact = weather_impact(F.col("baseline_tons"), rules)
     return (
-        with_mine_baseline(exact)
+        with_mine_baseline(exact, rules)
         .where(~impact.eqNullSafe(F.col("weather_impact")))
         .withColumn("weather_impact", impact)
         .select(*series.columns)

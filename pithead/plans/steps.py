@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pithead.functions import measures
 from pithead.functions.parsing import iso_date, require_date
+from pithead.functions.statistics import array_mean
 from pithead.operators.sequences import with_preceding
 from pithead.plans import daily, metrics
 from pithead.plans.queries import (
@@ -149,10 +150,9 @@ def fill_missing_rainfall(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The mean tons of a site's last three rows in date and mine order, which runs across mines and days."""
-    tons, count = F.col("tons"), measures.BASELINE_ROWS - 1
+    tons, count = F.col("tons"), measures.STANDARD_RULES.baseline_rows - 1
     days = with_preceding(_mine_days(spark, folder), ["site_id"], F.col("date"), ["mine_id"], tons, count)
-    total = sum((F.zeroifnull(F.col("preceding")[distance]) for distance in range(count)), tons)
-    mean = measures.ratio(total, F.size(F.array_compact("preceding")) + 1)
+    mean = array_mean(F.array_prepend(F.array_compact("preceding"), tons))
     return days.select(*MINE_DAY, daily.published_tons(), mean.alias("baseline_tons"))
 
 
@@ -164,9 +164,10 @@ def rolling_mean_per_mine(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Each mine-day's tons, baseline and rainfall, and the weather impact that follows from them."""
-    days = daily.with_rainfall(rolling_mean_per_mine(spark, folder), read_table(spark, folder, "weather_daily"))
-    impact = measures.weather_impact(*map(F.col, ["total_production_daily", "baseline_tons", "rainfall_mm"]))
-    return days.withColumn("weather_impact", impact)
+    weather = read_table(spark, folder, "weather_daily")
+    days = daily.with_rainfall(metrics.with_mine_baseline(_mine_days(spark, folder)), weather)
+    impact = measures.weather_impact(F.col("baseline_tons")).alias("weather_impact")
+    return days.select(*MINE_DAY, daily.published_tons(), "baseline_tons", "rainfall_mm", impact)
 
 
 def sort_by_date(spark: SparkSession, folder: str) -> DataFrame:

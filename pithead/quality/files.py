@@ -32,11 +32,12 @@ def audit_dumps(files: DataFrame, quarantine_folder: str) -> DataFrame:
         F.array_min(tuples["date"]).alias("first_date"),
         F.array_max(tuples["date"]).alias("last_date"),
         "digest",
+        F.when(tuples.isNull(), F.struct(*files.columns)).alias("rejected_file"),
     )
-    summaries = materialize(summaries, "dump-summaries")
-    rejected = files.join(summaries.where(F.col("outcome") == "rejected"), "file_id", "left_semi")
-    rejected.write.mode("append").parquet(quarantine_folder)
+    stored = materialize(summaries, "dump-summaries")
+    stored.where(F.col("outcome") == "rejected").select("rejected_file.*").write.parquet(quarantine_folder, "append")
 
+    summaries = stored.drop("rejected_file")
     originals = (
         summaries.groupBy("site_id", "digest")
         .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))

@@ -53,7 +53,7 @@ def sort_out_readings(sensors: DataFrame, folder: str) -> None:
 
     Both come from one pass and one commit, so every reading lands in exactly one of them.
     """
-    reason = F.when(F.col("reading_time").isNull(), "bad_timestamp").when(F.col("equipment_id").isNull(), "no_equipment")
+    reason = F.when(F.isnull("reading_time"), "bad_timestamp").when(F.isnull("equipment_id"), "no_equipment")
     checked = typed_readings(sensors).select(
         "site_id",
         F.col("timestamp").alias("raw_timestamp"),

@@ -52,10 +52,9 @@ def monthly_rollup(logs: DataFrame) -> DataFrame:
 
 def weekly_trend(logs: DataFrame) -> DataFrame:
     """Each mine's tons per week, and their change against the calendar week just before."""
-    weeks = logs.groupBy(*MINE, week_start()).agg(
-        F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(date))"))).alias("logged_days"),
-        total_tons().alias("tons"),
-    )
+    # One bit per weekday counts the distinct dates without the extra shuffle of a distinct count.
+    logged_days = F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(date))")))
+    weeks = logs.groupBy(*MINE, week_start()).agg(logged_days.alias("logged_days"), total_tons().alias("tons"))
     by_week = Window.partitionBy(*MINE).orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
     tons, previous = F.col("tons"), F.col("previous_tons")

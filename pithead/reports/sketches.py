@@ -32,7 +32,8 @@ def active_machine_counts(readings: DataFrame) -> DataFrame:
     """
     # The sketch would skip an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("equipment_id"), DISTINCT_SKETCH_BITS)
-    days = readings.where(F.col("status") == ACTIVE).groupBy("date").agg(F.count("*").alias("rows"), sketch.alias("ids"))
+    working = readings.where(F.col("status") == ACTIVE)
+    days = working.groupBy("date").agg(F.count("*").alias("rows"), sketch.alias("ids"))
     grain = F.lit(["day", "month", "all"])[F.bit_count(F.grouping_id())]
     return (
         days.select("*", month_start())
@@ -60,8 +61,10 @@ def chatty_machines(sensors: DataFrame, share: float = 0.01) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(equipment_id, {items})").alias("sketch"), F.count("*").alias("rows"))
     )
     frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {items}), {math.ceil(2 / share)})")
+    # Grouping by a constant gives no row for empty input, where a global merge of no sketches would fail.
     return (
-        partial.agg(frequent.alias("frequent"), F.sum("rows").alias("total_readings"))
+        partial.groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_readings"))
         .select(F.inline("frequent").alias("equipment_id", "reading_estimate"), "total_readings")
         .where(F.col("reading_estimate") > 0.75 * share * F.col("total_readings"))
     )

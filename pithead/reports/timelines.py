@@ -55,14 +55,16 @@ def utilization_by_time(readings: DataFrame, hold_hours: int = HOLD_HOURS) -> Da
 def maintenance_episodes(readings: DataFrame) -> DataFrame:
     """Each machine's unbroken stretches of maintenance. One that still goes on has no end."""
     runs = state_runs(_observations(readings, has_status(MAINTENANCE)), MACHINE, "reading_time", "state")
-    return runs.where("state").select(*MACHINE, "start_time", "end_time", "observations", _run_hours().alias("down_hours"))
+    episodes = runs.where("state").select(*MACHINE, "start_time", "end_time", "observations")
+    return episodes.withColumn("down_hours", _run_hours())
 
 
 def status_changes(readings: DataFrame) -> DataFrame:
     """How often each site's machines go from one status to another, and how long they stayed in the first."""
     statuses = F.lit(STATUS_PRECEDENCE)
     known = readings.where(F.col("status").isin(STATUS_PRECEDENCE))
-    runs = state_runs(_observations(known, F.array_position(statuses, F.col("status"))), MACHINE, "reading_time", "state")
+    rank = F.array_position(statuses, F.col("status"))
+    runs = state_runs(_observations(known, rank), MACHINE, "reading_time", "state")
     stays = runs.where(F.col("end_time").isNotNull()).select(
         "site_id",
         statuses[F.col("state") - 1].alias("from_status"),

@@ -21,6 +21,7 @@ from pithead.operators.frames import conform, no_rows
 from pithead.operators.ranking import latest_per_key
 from pithead.storage import SharedPath
 
+DELETED = "_deleted"
 COMPACT_AFTER = 50
 
 
@@ -79,17 +80,17 @@ class KeyedTable:
     def insert(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
         """Add rows whose keys are distinct and not yet stored. Readers need no merge for them."""
         version = self.version()
-        self.commit(self._with_rows(version, rows, None, as_changes=bool(version.changes)), progress)
+        self.commit(self._with_changes(version, rows) if version.changes else self._with_base(version, rows), progress)
 
-    def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, progress: Mapping[str, object] | None = None
-    ) -> None:
-        """Replace or add `rows` and delete the keys in `removed`, in one commit. No key may occur twice."""
+    def upsert(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
+        """Replace or add rows with distinct keys, in one commit.
+
+        `rows` may have the extra column `DELETED`; where that is true, the row's key is deleted instead.
+        """
         version = self.version()
         if len(version.changes) >= self.compact_after:
             version = self._compacted(version)
-        as_changes = bool(version.base or version.changes)
-        self.commit(self._with_rows(version, rows, removed, as_changes), progress)
+        self.commit(self._with_changes(version, rows) if version.base else self._with_base(version, rows), progress)
 
     def compact(self) -> None:
         """Fold all changes into one sorted base, so that readers no longer merge."""
@@ -108,23 +109,25 @@ class KeyedTable:
         base = self._scan(version.base, self.schema)
         if not version.changes:
             return base
-        schema = StructType([*self.schema]).add("_removed", "boolean").add("_version", "long")
+        schema = StructType([*self.schema]).add(DELETED, "boolean").add("_version", "long")
         changes = self._scan(version.changes, schema)
         latest = changes if len(version.changes) == 1 else latest_per_key(changes, self.keys, ["_version"])
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.select(*self.schema.names).union(latest.where("NOT _removed").select(*self.schema.names))
-
-    def _with_rows(self, version: Version, rows: DataFrame, removed: DataFrame | None, as_changes: bool) -> Version:
-        rows = conform(rows, self.schema)
-        if not as_changes:
-            return replace(version, base=[*version.base, self._write(rows)])
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            deletions = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        numbered = changes.withColumn("_version", F.lit(version.number + 1).cast("bigint"))
+        return untouched.select(*self.schema.names).union(latest.where(~F.col(DELETED)).select(*self.schema.names))
+
+    def _with_base(self, version: Version, rows: DataFrame) -> Version:
+        live = self._marked(rows).where(~F.col(DELETED)).drop(DELETED)
+        return replace(version, base=[*version.base, self._write(live)])
+
+    def _with_changes(self, version: Version, rows: DataFrame) -> Version:
+        numbered = self._marked(rows).withColumn("_version", F.lit(version.number + 1).cast("bigint"))
         return replace(version, changes=[*version.changes, self._write(numbered)])
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        return conform(rows, StructType([*self.schema]).add(DELETED, "boolean"))
+
     def _compacted(self, version: Version) -> Version:
         return replace(version, base=[self._write(self._rows(version).repartitionByRange(*self.keys))], changes=[])
 

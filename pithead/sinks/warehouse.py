@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pithead.operators.frames import conform
 from pithead.sinks.keyed_table import KeyedTable
-from pithead.storage import scratch_folder
+from pithead.storage import SharedPath, scratch_folder
 
 LOG_TABLE = "production_logs"
 METRICS_TABLE = "daily_production_metrics"
@@ -36,11 +36,8 @@ def set_up_warehouse(spark: SparkSession, database: str, location: str | None =
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, in `location` or else in the catalog's default folder."""
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
-    if location is None:
-        spark.sql(statement, {"name": database})
-    else:
-        spark.sql(statement + " LOCATION {location}", {"name": database}, location=location)
+    placement = "" if location is None else _location_clause(location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) {placement}", {"name": database})
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -51,8 +48,15 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def create_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty Parquet table unless it exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema}) USING parquet", {"name": table})
+    """Create a Parquet table in its database's folder unless it exists.
+
+    A catalog without a metastore forgets its tables between sessions. Files that an earlier session wrote for
+    this table are then taken over, with the schema that they have.
+    """
+    folder = _table_folder(spark, table)
+    columns = "" if SharedPath(spark, f"{folder}/_SUCCESS").exists() else f"({schema})"
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {columns} USING parquet {_location_clause(folder)}"
+    spark.sql(statement, {"name": table})
 
 
 def append_rows(rows: DataFrame, table: str, order: Sequence[str] = STORED_ORDER) -> None:
@@ -73,8 +77,16 @@ def append_rows(rows: DataFrame, table: str, order: Sequence[str] = STORED_ORDER
 
 def keyed_table(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
     """The keyed table of that name, kept in its database's folder."""
-    database, _, name = table.rpartition(".")
     if spark.catalog.tableExists(table):
         raise ValueError(f"{table} is a plain catalog table, which cannot take upserts")
-    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return KeyedTable(spark, f"{location}/{name.lower()}.keyed", schema, keys)
+    return KeyedTable(spark, f"{_table_folder(spark, table)}.keyed", schema, keys)
+
+
+def _location_clause(folder: str) -> str:
+    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
+def _table_folder(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"

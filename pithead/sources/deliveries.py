@@ -98,7 +98,8 @@ def warn_about_rejected(rejected: DataFrame) -> None:
 
 
 def _identity(site_id: int | None) -> list[Column]:
-    name = F.col("_metadata.file_name")
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     named_site, named_file = (F.regexp_extract(name, _DELIVERY_NAME, n).try_cast("bigint") for n in (1, 2))
     unnamed = F.raise_error(F.concat(name, F.lit(" is not named site<id>-file<id>-<name>; pass a site_id")))
     return [

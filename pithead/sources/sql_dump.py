@@ -21,7 +21,7 @@ from pithead.storage import materialize
 _QUOTED = r"(?:'[^']*+')++"
 _STRING_OR_COMMENT = r"('[^']*+'?)|--[^\n]*+"
 _STATEMENT = r"\G\s*+((?:[^';]++|'[^']*+')*+);"
-_LITERAL = rf"{_QUOTED}|[^\s(),]++"
+_LITERAL = rf"{_QUOTED}|[^\s(),;]++"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def with_tuples(files: DataFrame, table: DumpTable = PRODUCTION_LOGS) -> DataFra
         known = [row[name].isNotNull() for name, literal in table.columns.items() if literal.required]
         return ~F.array_contains(F.array(F.lit(True), *known), False)
 
-    well_formed = matches_whole(values, rf"(?:\s*+\({one_tuple}\)\s*+(?:,(?=\s*+\()|\z))*+")
+    well_formed = matches_whole(values, rf"(?:\s*+\({one_tuple}\)\s*+(?:[,;](?=\s*+\()|\z))*+")
     steps = {
         "_values": _inserted_values(F.col("content"), table.name),
         "_literals": F.when(well_formed, F.regexp_extract_all(values, F.lit(_LITERAL), 0)),
@@ -121,12 +121,12 @@ def with_tuples(files: DataFrame, table: DumpTable = PRODUCTION_LOGS) -> DataFra
 
 
 def _inserted_values(content: Column, table_name: str) -> Column:
-    """The text after VALUES of all the table's finished INSERT statements, joined by commas."""
+    """The text after VALUES of all the table's finished INSERT statements, joined by semicolons."""
     code = F.regexp_replace(without_byte_order_mark(F.coalesce(content, F.lit(""))), _STRING_OR_COMMENT, "$1")
     insert = rf"(?s)\AINSERT INTO {re.escape(table_name)}\s*+\([^()]*+\)\s*+VALUES\b\s*+(.*+)"
     statements = F.regexp_extract_all(code, F.lit(_STATEMENT), 1)
     values = F.transform(statements, lambda statement: F.regexp_extract(statement, insert, 1))
-    return F.array_join(F.array_remove(values, ""), ",")
+    return F.array_join(F.array_remove(values, ""), ";")
 
 
 def _tuple_rows(files: DataFrame, tuples_before: Column) -> DataFrame:

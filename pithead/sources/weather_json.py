@@ -12,10 +12,10 @@ from pithead.operators.frames import with_costly_column
 MEASURES = ["temperature_2m_mean", "precipitation_sum"]
 
 # The arrays are read as variants because typed arrays would let a number pass as a date and "NaN" as a number.
-# The body is parsed inside an envelope because the parser stops at the first complete value: only a body
-# with nothing after its closing brace lets it reach `end`.
+# The body is parsed inside an envelope because the parser ignores whatever follows the first complete value.
+# Trailing text then shows as a second value, or keeps the parser from reaching `end`.
 _ENVELOPE = (
-    "body struct<daily: struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>, "
+    "values array<struct<daily: struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>>, "
     "end boolean, unparsed string"
 )
 _STRICT_JSON = {
@@ -33,12 +33,14 @@ def request_error(http_status: Column) -> Column:
 
 def with_entries(answers: DataFrame) -> DataFrame:
     """Replace `body` by its `outcome` (malformed, ragged, empty or ok) and, if ok, its zipped `entries`."""
-    envelope = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"end":true}')), _ENVELOPE, _STRICT_JSON)
-    daily = F.col("_json.body.daily")
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"end":true}'))
+    document = F.get("_json.values", 0)
+    daily = document["daily"]
     well_formed = (
         F.col("_json.end")
         & F.col("_json.unparsed").isNull()
-        & F.col("_json.body").isNotNull()
+        & (F.array_size("_json.values") == 1)
+        & document.isNotNull()
         & _is_array_of(daily["time"], "STRING")
         & _is_array_of(daily["temperature_2m_mean"], _NUMBER_TYPES)
         & _is_array_of(daily["precipitation_sum"], _NUMBER_TYPES)
@@ -54,7 +56,8 @@ def with_entries(answers: DataFrame) -> DataFrame:
         .when(F.size(days) == 0, "empty")
         .otherwise("ok")
     )
-    decoded = with_costly_column(with_costly_column(answers, "_json", envelope), "_arrays", F.when(well_formed, arrays))
+    decoded = with_costly_column(answers, "_json", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    decoded = with_costly_column(decoded, "_arrays", F.when(well_formed, arrays))
     return decoded.withColumns(
         {"outcome": outcome, "entries": F.when(outcome == "ok", F.arrays_zip(days, temperatures, rainfalls))}
     ).drop("body", "_json", "_arrays")

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 class SharedPath:
     """A path on any file system that the cluster is configured for, with the cluster's credentials."""
@@ -37,10 +41,16 @@ class SharedPath:
 
     def new_temporary_child(self, label: str) -> str:
         """Create a uniquely named subfolder, which is removed when the application ends."""
-        child = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, f"{label}-{uuid.uuid4().hex}")
+        name = f"{label}-{uuid.uuid4().hex}"
+        child = self._file_system.makeQualified(self._spark._jvm.org.apache.hadoop.fs.Path(self._path, name))
         self._file_system.mkdirs(child)
         self._file_system.deleteOnExit(child)
-        return self._file_system.makeQualified(child).toString()
+        return child.toString()
+
+    def remove_if_temporary(self) -> None:
+        """Remove this folder early, provided that `new_temporary_child` made it in this application."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -53,8 +63,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The copy outlives lost executors, and Spark knows its true size when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, label)}/rows"
+    return _stored_copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A `materialize` for jobs that never end: its copies are removed when the block is left."""
+    folder = scratch_folder(spark, "staging")
+    try:
+        yield lambda rows: _stored_copy(spark, rows, folder)
+    finally:
+        SharedPath(spark, folder).remove_if_temporary()
+
+
+def _stored_copy(spark: SparkSession, rows: DataFrame, parent: str) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

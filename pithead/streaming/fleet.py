@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.functions.measures import ACTIVE, has_status, percent, total_fuel, utilization
-from pithead.operators.frames import cached
 from pithead.operators.joins import rows_matching
 from pithead.plans.daily import typed_readings, valid_readings
 from pithead.schemas import MACHINE_DAY
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sources.deliveries import accepted_rows, rejected_files, warn_about_rejected
 from pithead.sources.sensor_csv import read_sensor_files
+from pithead.storage import staging
 from pithead.streaming.runner import Schedule, batch_deliveries, stream_file_paths
 
 
 class FleetBoard:
     """Where each machine last reported, in what status, and when it last worked."""
 
+    SCHEMA = "equipment_id string, site_id bigint, last_seen timestamp_ntz, status string, last_active timestamp_ntz"
+
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "equipment_id string, site_id bigint, last_seen timestamp_ntz, status string, last_active timestamp_ntz"
-        self._table = KeyedTable(spark, folder, schema, ["equipment_id"])
+        self._table = KeyedTable(spark, folder, self.SCHEMA, ["equipment_id"])
 
     def start(self, sensors: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow the stream. A reading is current by its own time, not by when it arrives."""
@@ -44,9 +45,10 @@ class FleetBoard:
 class SlidingFuel:
     """Each site's fuel and utilization over sliding windows of wall-clock time."""
 
+    SCHEMA = "site_id bigint, window_start timestamp_ntz, reading_count bigint, utilization double, fuel_total double"
+
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "site_id bigint, window_start timestamp_ntz, reading_count bigint, utilization double, fuel_total double"
-        self._table = KeyedTable(spark, folder, schema, ["window_start", "site_id"])
+        self._table = KeyedTable(spark, folder, self.SCHEMA, ["window_start", "site_id"])
 
     def start(
         self, sensors: DataFrame, schedule: Schedule, length: str = "24 hours", slide: str = "6 hours"
@@ -55,7 +57,11 @@ class SlidingFuel:
         windows = (
             valid_readings(sensors)
             .groupBy("site_id", F.window("reading_time", length, slide)["start"].alias("window_start"))
-            .agg(F.count("*").alias("reading_count"), utilization().alias("utilization"), total_fuel().alias("fuel_total"))
+            .agg(
+                F.count("*").alias("reading_count"),
+                utilization().alias("utilization"),
+                total_fuel().alias("fuel_total"),
+            )
         )
         return schedule.for_each_batch(windows, lambda updated, _: self._table.upsert(updated))
 
@@ -80,8 +86,11 @@ class SensorFileIngest:
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
             # Adding is not repeatable, so the batch number is committed with the sums and checked first.
-            if batch_no > self._table.version().progress.get(schedule.checkpoint, -1):
-                self._add(read_sensor_files(batch_deliveries(batch, site_id)), {schedule.checkpoint: batch_no})
+            last_added = self._table.version().progress.get("batch_no", -1)
+            if batch_no == last_added + 1:
+                self._add(read_sensor_files(batch_deliveries(batch, site_id)), {"batch_no": batch_no})
+            elif batch_no != last_added:
+                raise RuntimeError(f"{schedule.checkpoint} is not the checkpoint that {self._table.folder} was fed by")
 
         return schedule.for_each_batch(stream_file_paths(self._table.spark, landing_folder), handle_batch)
 
@@ -101,7 +110,8 @@ class SensorFileIngest:
                 total_fuel().alias("fuel_total"),
             )
         )
-        with cached(groups):
+        with staging(self._table.spark) as stage:
+            groups = stage(groups)
             warn_about_rejected(rejected_files(groups))
             added = accepted_rows(groups).dropna(subset=MACHINE_DAY)
             stored = rows_matching(self._table.read(), added, self._table.keys)

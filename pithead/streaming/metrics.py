@@ -1,16 +1,15 @@
 """Keep the daily metrics current from two streams, shift logs and sensor readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.functions.measures import mean_grade, total_fuel, total_tons, utilization
-from pithead.operators.frames import cached
 from pithead.operators.joins import rows_matching
 from pithead.plans.daily import valid_readings
 from pithead.plans.metrics import METRICS_KEY, SAME_DAY_METRICS, same_day_columns, with_fleet_and_rainfall
 from pithead.schemas import SITE_DAY
 from pithead.sinks.keyed_table import KeyedTable
+from pithead.storage import staging
 from pithead.streaming.runner import Schedule
 
 DAY_AND_SITE = ["date", "site_id"]
@@ -50,9 +49,10 @@ class LiveMetrics:
         return self._metrics.read()
 
     def _revise(self, updated: DataFrame, weather: DataFrame) -> None:
-        with cached(updated):
+        with staging(self._metrics.spark) as stage:
+            updated = stage(updated)
             for table in (self._mines, self._machines):
                 table.upsert(updated.dropna(subset=table.keys).select(*table.schema.names))
-            touched = updated.select(*DAY_AND_SITE).distinct()
-            mines, machines = (rows_matching(table.read(), touched, DAY_AND_SITE) for table in (self._mines, self._machines))
+            mines = rows_matching(self._mines.read(), updated, DAY_AND_SITE)
+            machines = rows_matching(self._machines.read(), updated, DAY_AND_SITE)
             self._metrics.upsert(with_fleet_and_rainfall(mines, machines, weather).select(*same_day_columns()))

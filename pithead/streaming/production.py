@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pithead.operators.frames import cached
 from pithead.operators.joins import rows_matching, salted_join
+from pithead.operators.ranking import latest_per_key
 from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
 from pithead.plans.daily import DAILY_PRODUCTION, daily_production
 from pithead.plans.metrics import METRICS_KEY
 from pithead.schemas import SHIFT_LOG, TABLES
-from pithead.sinks.keyed_table import KeyedTable
+from pithead.sinks.keyed_table import DELETED, KeyedTable
 from pithead.sources.deliveries import accepted_rows, rejected_files
 from pithead.sources.sql_dump import read_dumps
+from pithead.storage import staging
 from pithead.streaming.runner import Schedule, batch_deliveries, stream_file_paths
 
 DUMP = ["site_id", "file_name"]
@@ -46,8 +47,10 @@ class CorrectedProduction:
     def read(self) -> DataFrame:
         return self.totals.read()
 
-    def _apply(self, changes: DataFrame, mines: DataFrame) -> None:
-        with cached(void_batches(changes, mines)) as void:
+    def _apply(self, batch: DataFrame, mines: DataFrame) -> None:
+        with staging(self.logs.spark) as stage:
+            changes = stage(batch)
+            void = stage(void_batches(changes, mines))
             if not void.isEmpty():
                 self.quarantine.upsert(salted_join(changes, void, ["batch_id"], "left_semi"))
             stored = rows_matching(self.logs.read(), changes, ["log_id"])
@@ -56,9 +59,10 @@ class CorrectedProduction:
                 .join(stored.select("log_id", F.struct("*").alias("old")), "log_id", "left")
                 .where(F.struct(*CHANGE_ORDER) > F.struct(*[f"old.{name}" for name in CHANGE_ORDER]))
             )
-            with cached(newer):
-                leaving = newer.where(F.col("old").isNotNull()).select("old.*")
-                _exchange_logs(self.logs, self.totals, leaving, newer.drop("old"))
+            leaving = F.col("old").withField("enters", F.lit(False))
+            entering = F.struct(*stored.columns, F.lit(True).alias("enters"))
+            moves = newer.select(F.inline(F.array_compact(F.array(leaving, entering))))
+            _move_logs(self.logs, self.totals, stage(moves))
 
 
 class DumpIngest:
@@ -85,30 +89,29 @@ class DumpIngest:
         return self.totals.read()
 
     def _apply(self, parsed: DataFrame) -> None:
-        with cached(parsed):
-            if not (rejected := rejected_files(parsed)).isEmpty():
+        with staging(self.logs.spark) as stage:
+            parsed = stage(parsed)
+            arrived, rejected = accepted_rows(parsed), rejected_files(parsed)
+            if not rejected.isEmpty():
                 self.quarantine.upsert(rejected)
-            arrived = accepted_rows(parsed)
-            newer = (
+            newer = stage(
                 arrived.groupBy(*DUMP)
                 .agg(F.max("file_id").alias("file_id"))
                 .join(self.dumps.read().withColumnRenamed("file_id", "old_file_id"), DUMP, "left")
                 .where(F.col("old_file_id").isNull() | (F.col("file_id") > F.col("old_file_id")))
             )
-            with cached(newer):
-                leaving = rows_matching(self.logs.read(), newer.select(F.col("old_file_id").alias("file_id")), ["file_id"])
-                entering = salted_join(arrived, newer.select("file_id"), ["file_id"], "left_semi")
-                _exchange_logs(self.logs, self.totals, leaving, entering)
-                self.dumps.upsert(newer.drop("old_file_id"))
-
-
-def _exchange_logs(logs: KeyedTable, totals: KeyedTable, leaving: DataFrame, entering: DataFrame) -> None:
-    """Take `leaving` out of the stored logs and put `entering` in, and total their mine-days again."""
-    with cached(leaving.withColumn("enters", F.lit(False)).unionByName(entering.withColumn("enters", F.lit(True)))) as moves:
-        entering = moves.where("enters").drop("enters")
-        staying = rows_matching(logs.read(), moves, METRICS_KEY).join(moves, logs.keys, "left_anti")
-        touched = moves.select(*METRICS_KEY).distinct()
-        with cached(touched.join(daily_production(staying.unionByName(entering)), METRICS_KEY, "left")) as days:
-            has_logs = F.col("log_count").isNotNull()
-            totals.upsert(days.where(has_logs), removed=days.where(~has_logs))
-        logs.upsert(entering, removed=moves.join(entering, logs.keys, "left_anti"))
+            displaced = newer.select(F.col("old_file_id").alias("file_id"))
+            leaving = rows_matching(self.logs.read(), displaced, ["file_id"], many_per_key=True)
+            entering = salted_join(arrived, newer.select("file_id", F.lit(True).alias("enters")), ["file_id"])
+            _move_logs(self.logs, self.totals, stage(leaving.withColumn("enters", F.lit(False)).unionByName(entering)))
+            self.dumps.upsert(newer.drop("old_file_id"))
+
+
+def _move_logs(logs: KeyedTable, totals: KeyedTable, moves: DataFrame) -> None:
+    """Store the `moves` for which `enters` is true, take the others out, and total their mine-days again."""
+    entering = moves.where("enters").drop("enters")
+    staying = rows_matching(logs.read(), moves, METRICS_KEY, many_per_key=True).join(moves, logs.keys, "left_anti")
+    left_days = moves.where("NOT enters").select(*METRICS_KEY).distinct()
+    days = daily_production(staying.unionByName(entering)).join(left_days, METRICS_KEY, "full")
+    totals.upsert(days.withColumn(DELETED, F.col("log_count").isNull()))
+    logs.upsert(latest_per_key(moves, logs.keys, ["enters"]).withColumn(DELETED, ~F.col("enters")).drop("enters"))

@@ -17,11 +17,16 @@ from pithead.sources.deliveries import Deliveries
 
 FILES_PER_BATCH = 10_000
 
-STATE_STORE = {
+# By default Spark ignores a file that lands with a modification time a week older than the newest one's.
+_FILE_SOURCE = {"maxFilesPerTrigger": FILES_PER_BATCH, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+
+# Applied to a stream unless the session sets them. Without the last, Spark starts a task per arriving file.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -48,21 +53,19 @@ class Schedule:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        unset = {name: value for name, value in STATE_STORE.items() if spark.conf.get(name, None) is None}
+        unset = {name: value for name, value in STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of Parquet files that land in `folder`, with the declared schema of the table `name`."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.load(folder, format="parquet", schema=TABLES[name], **_FILE_SOURCE)
 
 
 def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of each file that lands in `folder`. Contents are left to `batch_deliveries`."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    return reader.load(folder, maxFilesPerTrigger=FILES_PER_BATCH, recursiveFileLookup=True).select("path")
+    return spark.readStream.load(folder, format="binaryFile", schema=_FILE_LISTING, **_FILE_SOURCE).select("path")
 
 
 def batch_deliveries(batch: DataFrame, site_id: int | None = None) -> Deliveries:

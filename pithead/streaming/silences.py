@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.functions.clock import hours, hours_between
-from pithead.operators.frames import cached
 from pithead.plans.daily import valid_readings
 from pithead.schemas import MACHINE
-from pithead.sinks.keyed_table import KeyedTable
+from pithead.sinks.keyed_table import DELETED, KeyedTable
+from pithead.storage import staging
 from pithead.streaming.runner import Schedule
 
 
@@ -54,10 +54,10 @@ class SensorSilences:
         )
         opens, was = F.col("opens"), F.col("stored")
         differs = F.when(opens, ~was.eqNullSafe(F.struct("last_time", "next_time"))).otherwise(was.isNotNull())
-        with cached(arrived):
+        with staging(self._spans.spark) as stage:
+            arrived = stage(arrived)
             spans = self._joined_up(arrived.unionByName(self._within_reach(arrived), allowMissingColumns=True))
-            with cached(spans.where(differs)) as changes:
-                self._spans.upsert(changes.where(opens).select(*self._spans.schema.names), changes.where(~opens))
+            self._spans.upsert(spans.where(differs).select(*self._spans.schema.names, (~opens).alias(DELETED)))
 
     def _within_reach(self, arrived: DataFrame) -> DataFrame:
         """The stored spans that `arrived` can change: per machine, from the one before its earliest arrival."""
@@ -76,7 +76,7 @@ class SensorSilences:
         reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         stretch = Window.partitionBy(*MACHINE, "stretch")
         return (
-            spans.withColumn("opens", F.coalesce(F.col("first_time") > reached + hours(self._silent_hours), F.lit(True)))
+            spans.withColumn("opens", reached.isNull() | (F.col("first_time") > reached + hours(self._silent_hours)))
             .withColumns(
                 {
                     "stretch": F.count_if("opens").over(so_far),
