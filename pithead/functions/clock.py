@@ -1,5 +1,7 @@
 """Calendar and wall-clock arithmetic that never passes through the session's time zone."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,22 +21,22 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count} HOURS")
 
 
-def floor_hour(time: Column) -> Column:
-    """The full clock hour at or before a wall-clock time."""
+def floor_time(time: Column, unit: Literal["day", "hour", "minute"]) -> Column:
+    """The start of the day, hour or minute that a wall-clock time lies in."""
     origin = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
-    return origin + (time - origin).cast("interval hour")
+    return origin + (time - origin).cast(f"interval {unit}")
 
 
 def ceil_hour(time: Column) -> Column:
     """The full clock hour at or after a wall-clock time."""
-    return floor_hour(time + F.expr("INTERVAL '3599.999999' SECOND"))
+    return floor_time(time + F.expr("INTERVAL '3599.999999' SECOND"), "hour")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact decimal number of seconds from one wall-clock time to another."""
-    return (end - start).cast("decimal(18,6)")
+def seconds_in(interval: Column) -> Column:
+    """The exact decimal number of seconds in a difference of wall-clock times."""
+    return interval.cast("decimal(18,6)")
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """The hours from one wall-clock time to another, fractions included."""
-    return seconds_between(start, end).cast("double") / 3600
+    return seconds_in(end - start).cast("double") / 3600

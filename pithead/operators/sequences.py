@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.clock import floor_hour
-
 
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: Column, count: int
@@ -39,16 +37,16 @@ def with_preceding(
     )
 
 
-def state_runs(observations: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+def state_runs(observations: DataFrame, keys: Sequence[str], block: Column, time: str, state: str) -> DataFrame:
     """The maximal runs of one state in each key's observations, which have distinct times and known states.
 
     A run has its `state`, `start_time` and number of `observations`. `end_time` and `next_state` describe
-    the start of the following run, and are null for the key's last one.
+    the start of the following run, and are null for the key's last one. `block` must not fall as time goes on.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy("start_time")
     numbered = observations.select(
         *keys,
-        floor_hour(F.col(time)).alias("_block"),
+        block.alias("_block"),
         F.col(time).alias("start_time"),
         F.col(state).alias("state"),
     ).withColumns(

@@ -84,22 +84,22 @@ def impute_missing_fuel(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_weighted_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's daily utilization by time instead of by number of readings."""
-    return timelines.utilization_by_time(_readings(spark, folder))
+    return timelines.utilization_by_time(_sensors(spark, folder))
 
 
 def downtime_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's unbroken stretches of maintenance."""
-    return timelines.maintenance_episodes(_readings(spark, folder))
+    return timelines.maintenance_episodes(_sensors(spark, folder))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How each site's machines move between active, idle and maintenance."""
-    return timelines.status_changes(_readings(spark, folder))
+    return timelines.status_changes(_sensors(spark, folder))
 
 
 def sensor_hourly_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Every machine's status on a regular hourly grid."""
-    return timelines.hourly_status(_readings(spark, folder))
+    return timelines.hourly_status(_sensors(spark, folder))
 
 
 def approx_fuel_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,15 +114,19 @@ def approx_active_machines(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_chatty_machines(spark: SparkSession, folder: str) -> DataFrame:
     """The machines that send more than a hundredth of all readings."""
-    return sketches.chatty_machines(read_table(spark, folder, "equipment_sensors"))
+    return sketches.chatty_machines(_sensors(spark, folder))
 
 
 def _logs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "production_logs")
 
 
+def _sensors(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "equipment_sensors")
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_readings(read_table(spark, folder, "equipment_sensors"))
+    return valid_readings(_sensors(spark, folder))
 
 
 def _weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,16 @@
 """Approximate fleet statistics. Tasks exchange small mergeable sketches instead of rows."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pithead.functions.clock import month_start
 from pithead.functions.measures import ACTIVE
+from pithead.operators.frequent import frequent_values
 from pithead.reports.fleet import working_fuel
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 4_000
 DISTINCT_SKETCH_BITS = 14
-MERGE_GROUPS = 256
 
 
 def fuel_quantiles(readings: DataFrame) -> DataFrame:
@@ -48,23 +46,5 @@ def active_machine_counts(readings: DataFrame) -> DataFrame:
 
 
 def chatty_machines(sensors: DataFrame, share: float = 0.01) -> DataFrame:
-    """The machines that flood the feed: all with more than `share` of the raw rows, none with under half that.
-
-    A frequent-items sketch of k items miscounts by less than 3/k of the rows. Its size keeps that below an
-    eighth of `share`, and the cut lies midway between the two bounds. Sketches merge in two steps, so that
-    no task has to merge one from every input partition.
-    """
-    items = math.ceil(24 / share)
-    partial = (
-        sensors.where(F.col("equipment_id").isNotNull())
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(equipment_id, {items})").alias("sketch"), F.count("*").alias("rows"))
-    )
-    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {items}), {math.ceil(2 / share)})")
-    # Grouping by a constant gives no row for empty input, where a global merge of no sketches would fail.
-    return (
-        partial.groupBy(F.lit("all"))
-        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_readings"))
-        .select(F.inline("frequent").alias("equipment_id", "reading_estimate"), "total_readings")
-        .where(F.col("reading_estimate") > 0.75 * share * F.col("total_readings"))
-    )
+    """The machines that flood the feed: all with more than `share` of the raw rows, none with under half that."""
+    return frequent_values(sensors, "equipment_id", share).toDF("equipment_id", "reading_estimate", "total_readings")

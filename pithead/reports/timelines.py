@@ -1,16 +1,18 @@
-"""What each machine did over time. `readings` are those of `valid_readings`.
+"""What each machine did over time, from the raw sensor table.
 
-A machine's readings at one instant form one observation, so repeats change nothing. No report sorts a whole
-machine in one task: a machine's own window sees at most two rows per hour, however often it reports.
+A machine's valid readings at one instant form one observation, so repeats change nothing. No report sorts a
+whole machine in one task: its history is cut into blocks of time, and only their edges meet.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.clock import ceil_hour, floor_hour, hours, hours_between, seconds_between
+from pithead.functions.clock import ceil_hour, floor_time, hours, hours_between, seconds_in
 from pithead.functions.measures import ACTIVE, IDLE, MAINTENANCE, has_status, percent
+from pithead.operators.frequent import frequent_values
 from pithead.operators.medians import exact_median
-from pithead.operators.sequences import state_runs, with_preceding
+from pithead.operators.sequences import state_runs
+from pithead.plans.daily import valid_readings
 from pithead.schemas import MACHINE
 from pithead.storage import materialize
 
@@ -20,51 +22,68 @@ HOLD_HOURS = 8
 # Where readings of one instant disagree, the later status in this list wins.
 STATUS_PRECEDENCE = [IDLE, ACTIVE, MAINTENANCE]
 
+# A machine is busy if it has both this share and this number of all readings. Beyond the last number,
+# even an hour of it is too much for one task.
+BUSY_SHARE = 0.002
+BUSY_READINGS = 20_000
+FLOOD_READINGS = 100_000_000
 
-def utilization_by_time(readings: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
+
+def utilization_by_time(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
     """Each machine's covered and active seconds per day. An observation holds until the next, within a limit."""
-    observations = _observations(readings, has_status(ACTIVE))
-    time, previous = F.col("reading_time"), F.col("preceding")[0]
-    holds = (
-        with_preceding(observations, MACHINE, floor_hour(time), ["reading_time"], F.struct(time, "state"), 1)
-        .where(previous.isNotNull())
-        .select(
-            *MACHINE,
-            previous["state"].alias("active"),
-            previous["reading_time"].alias("start"),
-            F.least(time, previous["reading_time"] + hours(hold_hours)).alias("end"),
+
+    def held_until(time: Column, next_time: Column) -> Column:
+        return F.least(F.coalesce(next_time, time), time + hours(hold_hours))
+
+    time, active = F.col("reading_time"), F.col("state")
+    next_in_block = F.lead(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time))
+    blocks = (
+        _observations(sensors, has_status(ACTIVE))
+        .withColumn("held", held_until(time, next_in_block) - time)
+        .groupBy(*MACHINE, "block")
+        .agg(
+            F.sum("held").alias("covered"),
+            F.sum(F.when(active, F.col("held"))).alias("active"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.max_by(active, time).alias("ends_active"),
         )
     )
-    first_date, midnight = F.col("start").cast("date"), F.col("date").cast("timestamp_ntz")
-    seconds = seconds_between(F.greatest("start", midnight), F.least("end", midnight + hours(24)))
-    covered, active = F.sum("seconds"), F.zeroifnull(F.sum(F.when(F.col("active"), F.col("seconds"))))
+
+    # A block lies within one day. Only the hold of its last observation is still open, and may pass midnight.
+    last_time, day, midnight = F.col("last_time"), F.col("day"), F.col("date").cast("timestamp_ntz")
+    next_block = F.lead("first_time").over(Window.partitionBy(*MACHINE).orderBy("block"))
+    days_reached = F.datediff(F.col("end").cast("date"), last_time.cast("date"))
+    last_hold = F.least("end", midnight + hours(24)) - F.greatest(last_time, midnight)
+
+    def total_seconds(within_block: str, after_it: Column) -> Column:
+        parts = (F.when(day == 0, F.col(within_block)), after_it)
+        return sum(F.zeroifnull(seconds_in(F.sum(part))) for part in parts).cast("double")
+
     return (
-        holds.withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff(F.col("end").cast("date"), first_date))))
-        .withColumn("date", F.date_add(first_date, F.col("day")))
-        .withColumn("seconds", seconds)
+        blocks.withColumn("end", held_until(last_time, next_block))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), days_reached)))
+        .withColumn("date", F.date_add(last_time.cast("date"), day))
         .groupBy(*MACHINE, "date")
         .agg(
-            covered.cast("double").alias("covered_seconds"),
-            active.cast("double").alias("active_seconds"),
-            percent(active, covered).alias("utilization"),
+            total_seconds("covered", last_hold).alias("covered_seconds"),
+            total_seconds("active", F.when(F.col("ends_active"), last_hold)).alias("active_seconds"),
         )
         .where(F.col("covered_seconds") > 0)
+        .withColumn("utilization", percent(F.col("active_seconds"), F.col("covered_seconds")))
     )
 
 
-def maintenance_episodes(readings: DataFrame) -> DataFrame:
+def maintenance_episodes(sensors: DataFrame) -> DataFrame:
     """Each machine's unbroken stretches of maintenance. One that still goes on has no end."""
-    runs = state_runs(_observations(readings, has_status(MAINTENANCE)), MACHINE, "reading_time", "state")
-    episodes = runs.where("state").select(*MACHINE, "start_time", "end_time", "observations")
-    return episodes.withColumn("down_hours", _run_hours())
+    episodes = _runs(sensors, has_status(MAINTENANCE)).where("state")
+    return episodes.select(*MACHINE, "start_time", "end_time", "observations", _run_hours().alias("down_hours"))
 
 
-def status_changes(readings: DataFrame) -> DataFrame:
+def status_changes(sensors: DataFrame) -> DataFrame:
     """How often each site's machines go from one status to another, and how long they stayed in the first."""
     statuses = F.lit(STATUS_PRECEDENCE)
-    known = readings.where(F.col("status").isin(STATUS_PRECEDENCE))
-    rank = F.array_position(statuses, F.col("status"))
-    runs = state_runs(_observations(known, rank), MACHINE, "reading_time", "state")
+    runs = _runs(sensors.where(F.col("status").isin(STATUS_PRECEDENCE)), F.array_position(statuses, F.col("status")))
     stays = runs.where(F.col("end_time").isNotNull()).select(
         "site_id",
         statuses[F.col("state") - 1].alias("from_status"),
@@ -81,12 +100,12 @@ def status_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_status(readings: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
+def hourly_status(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
     """Each machine's last known status at every full hour that lies less than `hold_hours` after a reading."""
     time, first_hour = F.col("reading_time"), F.col("first_hour")
     nearest = F.struct((first_hour - time).alias("age"), "status")
     hourly = (
-        readings.where(F.col("status").isNotNull())
+        valid_readings(sensors.where(F.col("status").isNotNull()))
         .withColumn("first_hour", ceil_hour(time))
         .groupBy(*MACHINE, first_hour)
         .agg(F.min(nearest).alias("latest"))
@@ -104,9 +123,31 @@ def hourly_status(readings: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFram
     )
 
 
-def _observations(readings: DataFrame, state: Column) -> DataFrame:
-    """One row per machine and instant, with the highest `state` among its readings."""
-    return readings.groupBy(*MACHINE, "reading_time").agg(F.max(state).alias("state"))
+def _observations(sensors: DataFrame, state: Column) -> DataFrame:
+    """One row per machine and instant, with the highest `state` among its readings and its `block` of time.
+
+    A quick pass over the ids finds the busy machines, of which there are at most 2 / `BUSY_SHARE`. Their blocks
+    are hours or minutes instead of days, and their repeats are merged before the shuffle. The other readings,
+    which would gain nothing from either, are shuffled and sorted only once.
+    """
+    frequent = frequent_values(sensors, "equipment_id", BUSY_SHARE).collect()
+    is_busy = F.col("equipment_id").isin([row.equipment_id for row in frequent if row.estimate >= BUSY_READINGS])
+    busy_block = "minute" if any(row.estimate >= FLOOD_READINGS for row in frequent) else "hour"
+    time, instant = F.col("reading_time"), [*MACHINE, "reading_time"]
+    calm = valid_readings(sensors.where(~is_busy)).select(*instant, state.alias("state"))
+    busy = valid_readings(sensors.where(is_busy)).groupBy(*instant).agg(F.max(state).alias("state"))
+    previous_time = F.lag(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time, F.desc("state")))
+    return (
+        calm.withColumn("block", floor_time(time, "day"))
+        .union(busy.withColumn("block", floor_time(time, busy_block)))
+        .withColumn("is_repeat", previous_time.eqNullSafe(time))
+        .where(~F.col("is_repeat"))
+        .drop("is_repeat")
+    )
+
+
+def _runs(sensors: DataFrame, state: Column) -> DataFrame:
+    return state_runs(_observations(sensors, state), MACHINE, F.col("block"), "reading_time", "state")
 
 
 def _run_hours() -> Column:

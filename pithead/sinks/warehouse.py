@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,4 +90,5 @@ def _location_clause(folder: str) -> str:
 
 def _table_folder(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
-    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(location)}/{name.lower()}"

@@ -66,7 +66,7 @@ def test_labels_lower_ascii_letters_only(spark):
 
 def test_full_hours_ignore_daylight_saving_and_the_epoch(spark):
     times = ["2025-03-09 02:00:00", "2025-03-09 01:00:00.000001", "1969-12-31 23:30:00"]
-    assert list(applied(spark, clock.floor_hour, times, "timestamp_ntz").values()) == [
+    assert list(applied(spark, lambda time: clock.floor_time(time, "hour"), times, "timestamp_ntz").values()) == [
         "2025-03-09 02:00:00",
         "2025-03-09 01:00:00",
         "1969-12-31 23:00:00",

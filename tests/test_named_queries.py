@@ -4,6 +4,7 @@ import pytest
 
 from pithead.catalog import named_queries
 from pithead.plain_sql import plain_sql
+from pithead.reports import timelines
 from tests.comparison import assert_same_table, run_sql
 
 # These have no single right answer; test_sketches.py and test_models.py check what they promise.
@@ -30,6 +31,14 @@ def test_estimates_cope_with_tables_without_rows(spark, empty_folder, name):
     assert rows == (undetermined if name == "robust_rain_effect" else [])
 
 
+@pytest.mark.parametrize("name", ["downtime_episodes", "status_transitions", "time_weighted_utilization"])
+@pytest.mark.parametrize("flood", [500, 10**9])
+def test_timelines_are_the_same_when_a_machine_counts_as_busy(spark, odd_folder, monkeypatch, name, flood):
+    monkeypatch.setattr(timelines, "FLOOD_READINGS", flood)
+    monkeypatch.setattr(timelines, "BUSY_READINGS", 500)
+    assert_same_table(named_queries()[name](spark, odd_folder), run_sql(plain_sql(name), odd_folder))
+
+
 def test_sort_by_date_returns_rows_in_order(spark, odd_folder):
     rows = named_queries()["sort_by_date"](spark, odd_folder).collect()
     keys = [(row.date, row.mine_id, row.site_id) for row in rows]

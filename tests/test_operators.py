@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pithead.functions.clock import floor_time
 from pithead.operators.joins import rows_matching, salted_join, tiled_join
 from pithead.operators.medians import exact_median
 from pithead.operators.ranking import latest_per_key, top_per_key
@@ -99,7 +100,8 @@ def test_preceding_values_equal_those_of_one_window_per_key(spark, count):
     assert sorted(actual.collect()) == sorted(expected.collect())
 
 
-def test_runs_equal_those_of_a_walk_through_each_key(spark):
+@pytest.mark.parametrize("unit", ["minute", "hour", "day"])
+def test_runs_equal_those_of_a_walk_through_each_key(spark, unit):
     chance, observations, expected = random.Random(5), [], []
     for key in range(12):
         time, state, series = datetime.datetime(2025, 3, 8), 0, []
@@ -113,4 +115,4 @@ def test_runs_equal_those_of_a_walk_through_each_key(spark):
             end = (str(following[0][1]), following[0][2]) if following else (None, None)
             expected.append((key, run[0][2], str(run[0][1]), *end, len(run)))
     rows = frame(spark, "key int, time timestamp_ntz, level int", observations)
-    assert_rows(state_runs(rows, ["key"], "time", "level"), expected)
+    assert_rows(state_runs(rows, ["key"], floor_time(F.col("time"), unit), "time", "level"), expected)
