@@ -77,6 +77,11 @@ def total_fuel(where: Column | None = None) -> Column:
     return F.coalesce(F.sum(_only(F.col("fuel_consumption"), where)), F.lit(0.0))
 
 
+def arrival_delay_days() -> Column:
+    """The calendar days from a typed reading's own date to that of its arrival."""
+    return F.datediff(F.col("received_at").cast("date"), "date")
+
+
 def is_rainy(rainfall_mm: Column, rules: MetricRules = STANDARD_RULES) -> Column:
     """Whether it rained; null when the rainfall is unknown."""
     return rainfall_mm > rules.rain_threshold_mm

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.measures import is_rainy, total_fuel
+from pithead.functions.measures import arrival_delay_days, is_rainy, total_fuel
 from pithead.plans.daily import known_weather, machine_days, mine_days
 from pithead.schemas import SITE_DAY
 
@@ -55,7 +55,7 @@ def missing_rainfall_ranges(logs: DataFrame, weather: DataFrame) -> DataFrame:
 
 def late_days(readings: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """The site-days whose metrics went stale because some of their readings arrived late."""
-    delay = F.datediff(F.col("received_at").cast("date"), "date")
+    delay = arrival_delay_days()
     is_late = delay >= late_after_days
     return (
         readings.groupBy(*SITE_DAY)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pithead.plans.daily import valid_readings
-from pithead.quality import coverage, files, records
+from pithead.quality import coverage, files, records, revisions
+from pithead.sources.sql_dump import dump_rows
 from pithead.sources.tables import read_table, read_tables
 from pithead.storage import scratch_folder
 
@@ -55,3 +56,19 @@ def weather_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
 def late_readings_report(spark: SparkSession, folder: str) -> DataFrame:
     """The site-days with readings that arrived after the next day's run."""
     return coverage.late_days(valid_readings(read_table(spark, folder, "equipment_sensors")))
+
+
+def clock_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The machines whose clock was reset or runs ahead, and the fuel booked to the wrong days."""
+    return records.clock_faults(valid_readings(read_table(spark, folder, "equipment_sensors")))
+
+
+def dump_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored shifts that merging the delivered dumps would change."""
+    logs, dumps = read_tables(spark, folder, "production_logs", "dump_files")
+    return revisions.restated_shifts(logs, dump_rows(dumps))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tons the valid corrections would move out of and into each mine-day."""
+    return revisions.corrected_tons(*read_tables(spark, folder, "production_logs", "log_changes", "mines"))

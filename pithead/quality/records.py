@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pithead.functions.measures import arrival_delay_days, total_fuel
 from pithead.operators.joins import salted_join
 from pithead.plans.corrections import with_known_mine
 from pithead.plans.daily import typed_readings
-from pithead.schemas import MINE_DAY
+from pithead.schemas import MACHINE, MINE_DAY, SHIFT
 from pithead.sinks.layouts import append_partitioned
 
 # What a sound shift log may hold.
-SHIFTS = ["Day", "Night"]
+SHIFT_NAMES = ["Day", "Night"]
 GRADE_RANGE = (Decimal("3.0"), Decimal("6.0"))
 
 CHECKED_READINGS = (
@@ -24,9 +25,8 @@ CHECKED_READINGS = (
 
 def log_problems(logs: DataFrame, mines: DataFrame) -> DataFrame:
     """One row per log and `problem` that it has, including those that the metrics quietly work around."""
-    same_shift = [*MINE_DAY, "shift"]
     repeated = (
-        logs.groupBy(*same_shift)
+        logs.groupBy(*SHIFT)
         .agg(F.min("log_id").alias("first_log_id"), F.count("*").alias("entries"))
         .where(F.col("entries") > 1)
     )
@@ -36,18 +36,37 @@ def log_problems(logs: DataFrame, mines: DataFrame) -> DataFrame:
         "missing_tons": tons.isNull(),
         "missing_grade": grade.isNull(),
         "grade_out_of_range": ~grade.between(*GRADE_RANGE),
-        "unknown_shift": ~F.col("shift").isin(SHIFTS),
+        "unknown_shift": ~F.col("shift").isin(SHIFT_NAMES),
         "unknown_mine": ~F.col("known_mine"),
         "repeated_shift": F.col("log_id") > F.col("first_log_id"),
     }
     found = F.explode(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
     return (
-        salted_join(with_known_mine(logs, mines), repeated, same_shift, "left")
+        salted_join(with_known_mine(logs, mines), repeated, SHIFT, "left")
         .select("log_id", found.alias("problem"), *MINE_DAY)
         .where(F.col("problem").isNotNull())
     )
 
 
+def clock_faults(readings: DataFrame, max_delay_days: int = 365) -> DataFrame:
+    """The machines with valid readings dated implausibly long before their arrival, or days after it.
+
+    Such readings pass every format check, but count for a day that has no logs, so the metrics lose their fuel.
+    """
+    delay = arrival_delay_days()
+    fault = F.when(delay > max_delay_days, "behind").when(delay < -1, "ahead")
+    return (
+        readings.where(fault.isNotNull())
+        .groupBy(*MACHINE, fault.alias("clock"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            total_fuel().alias("fuel_total"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
+
+
 def sort_out_readings(sensors: DataFrame, folder: str) -> None:
     """Append typed readings to `<folder>/verdict=clean`, laid out by date, and the rest to `verdict=quarantine`.
 

@@ -8,8 +8,8 @@ from pithead.functions.measures import ACTIVE, IDLE, has_status, percent, ratio,
 from pithead.operators.joins import salted_join
 from pithead.operators.medians import exact_median
 from pithead.operators.ranking import top_per_key
-from pithead.plans.daily import with_rainfall
-from pithead.schemas import MACHINE, SITE_DAY
+from pithead.plans.daily import mine_days, with_rainfall
+from pithead.schemas import MACHINE, MINE_DAY, SITE_DAY
 from pithead.storage import materialize
 
 
@@ -39,6 +39,22 @@ def site_scorecard(logs: DataFrame, readings: DataFrame, weather: DataFrame) ->
     )
 
 
+def allocated_fuel(logs: DataFrame, readings: DataFrame) -> DataFrame:
+    """The fleet's daily fuel, shared among the site's mines by their tons, so that it can be summed.
+
+    Mines share equally on a day without tons, and the fuel of a day without logs stays with a null mine.
+    """
+    fuel = readings.groupBy(*SITE_DAY).agg(total_fuel().alias("fleet_fuel"))
+    mines = mine_days(logs).select(*MINE_DAY, "tons")
+    sites = mines.groupBy(*SITE_DAY).agg(F.sum("tons").alias("site_tons"), F.count("*").alias("mine_count"))
+    share = F.coalesce(ratio(F.col("tons"), F.col("site_tons")), 1 / F.col("mine_count"), F.lit(1.0))
+    return (
+        fuel.join(sites, SITE_DAY, "left")
+        .join(mines, SITE_DAY, "left")
+        .select(*MINE_DAY, F.col("tons").cast("double"), (F.col("fleet_fuel") * share).alias("allocated_fuel"))
+    )
+
+
 def top_idlers(readings: DataFrame, count: int = 20) -> DataFrame:
     """The machines that burn the most fuel while idling, for each month."""
     machine_months = readings.groupBy(month_start(), *MACHINE).agg(

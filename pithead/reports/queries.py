@@ -62,6 +62,16 @@ def rain_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return weather.lagged_correlations(_logs(spark, folder), _weather(spark, folder))
 
 
+def rain_spell_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The tons that each unbroken spell of rain cost a site."""
+    return weather.rain_spells(_logs(spark, folder), _weather(spark, folder))
+
+
+def fleet_fuel_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mine's share of the fleet's daily fuel, for cost accounting."""
+    return fleet.allocated_fuel(_logs(spark, folder), _readings(spark, folder))
+
+
 def site_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly tons, fuel per ton, utilization and rain for each site."""
     return fleet.site_scorecard(_logs(spark, folder), _readings(spark, folder), _weather(spark, folder))
@@ -92,6 +102,16 @@ def downtime_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.maintenance_episodes(_sensors(spark, folder))
 
 
+def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's mean time between stops, mean time to repair and availability."""
+    return timelines.reliability(_sensors(spark, folder))
+
+
+def machine_site_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each machine was and for how long, for machines that move and those that stay."""
+    return timelines.site_stays(_sensors(spark, folder))
+
+
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How each site's machines move between active, idle and maintenance."""
     return timelines.status_changes(_sensors(spark, folder))

@@ -80,6 +80,39 @@ def maintenance_episodes(sensors: DataFrame) -> DataFrame:
     return episodes.select(*MACHINE, "start_time", "end_time", "observations", _run_hours().alias("down_hours"))
 
 
+def reliability(sensors: DataFrame) -> DataFrame:
+    """Each machine's mean hours between stops and to repair, and its availability, over finished stretches."""
+    down, length = F.col("state"), _run_hours()
+    up_hours, down_hours = F.when(~down, length), F.when(down, length)
+    return (
+        _runs(sensors, has_status(MAINTENANCE))
+        .groupBy(*MACHINE)
+        .agg(
+            F.count_if(down).alias("stops"),
+            F.avg(up_hours).alias("mean_hours_between_stops"),
+            F.avg(down_hours).alias("mean_hours_to_repair"),
+            percent(F.zeroifnull(F.sum(up_hours)), F.sum(length)).alias("availability_pct"),
+        )
+    )
+
+
+def site_stays(sensors: DataFrame) -> DataFrame:
+    """The stretches of days that each machine spent at one site. A day counts for the site of its last reading."""
+    last_site = F.max(F.struct("last_time", "site_id"))["site_id"]
+    by_date = Window.partitionBy("equipment_id").orderBy("date")
+    return (
+        valid_readings(sensors)
+        .groupBy(*MACHINE, "date")
+        .agg(F.max("reading_time").alias("last_time"))
+        .groupBy("equipment_id", "date")
+        .agg(last_site.alias("site_id"))
+        .withColumn("moved", F.lag("site_id").over(by_date) != F.col("site_id"))
+        .withColumn("stay_no", F.count_if("moved").over(by_date) + 1)
+        .groupBy("equipment_id", "stay_no", "site_id")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("reported_days"))
+    )
+
+
 def status_changes(sensors: DataFrame) -> DataFrame:
     """How often each site's machines go from one status to another, and how long they stayed in the first."""
     statuses = F.lit(STATUS_PRECEDENCE)

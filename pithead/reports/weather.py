@@ -1,6 +1,6 @@
 """How production moves with the rain. Unlike the metrics, these reports never take unknown weather for dry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pithead.functions.measures import exact_mean, is_rainy, ratio, total_tons
@@ -43,3 +43,28 @@ def lagged_correlations(logs: DataFrame, weather: DataFrame, max_lag_days: int =
             F.when(F.count(rain) >= MIN_PAIRS, correlation(F.col("tons"), rain)).alias("correlation"),
         )
     )
+
+
+def rain_spells(logs: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each run of rainy days at a site, and how far its logged days fell short of the site's mean dry day."""
+    site_days = logs.groupBy(*SITE_DAY).agg(total_tons().alias("day_tons"))
+    by_date = Window.partitionBy("site_id").orderBy("date")
+    whole_site = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rainy, tons = is_rainy(F.col("precipitation_sum")), F.col("day_tons").cast("double")
+    return (
+        known_weather(weather)
+        .join(site_days, SITE_DAY, "left")
+        .withColumn("dry_day_tons", F.avg(F.when(~rainy, tons)).over(whole_site))
+        .where(rainy)
+        .withColumn("spell", F.date_sub("date", F.row_number().over(by_date)))
+        .groupBy("site_id", "spell")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.sum("precipitation_sum").alias("rainfall_mm"),
+            F.count(tons).alias("logged_days"),
+            F.sum("day_tons").cast("double").alias("tons"),
+            F.sum(F.col("dry_day_tons") - tons).alias("lost_tons"),
+        )
+        .drop("spell")
+    )

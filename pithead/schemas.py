@@ -7,6 +7,7 @@ never to a mine, so production and telemetry meet on site and date.
 SITE_DAY = ["site_id", "date"]
 MINE = ["site_id", "mine_id"]
 MINE_DAY = ["site_id", "date", "mine_id"]
+SHIFT = ["site_id", "date", "mine_id", "shift"]
 MACHINE = ["site_id", "equipment_id"]
 MACHINE_DAY = ["site_id", "date", "equipment_id"]
 

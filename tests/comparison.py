@@ -18,7 +18,8 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            # Parquet statistics leave NaN out; unless told otherwise, DuckDB concludes that there is none.
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return pa.table(connection.sql(statement))
 
 
