@@ -57,7 +57,7 @@ def metrics_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     logs, sensors, weather, changes, mines = read_tables(spark, folder, *METRIC_INPUTS, "log_changes", "mines")
     stored_logs = log_table(spark, scratch_folder(spark, "logs")).seeded(logs)
     metrics = metrics_table(spark, scratch_folder(spark, "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
-    refresh_metrics(metrics, stored_logs, changes, mines, sensors, weather)
+    refresh_metrics(metrics, stored_logs, changes, mines, valid_readings(sensors), weather)
     return metrics.read()
 
 

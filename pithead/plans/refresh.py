@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pithead.functions.measures import STANDARD_RULES, MetricRules, weather_impact
 from pithead.operators.joins import rows_matching
 from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
-from pithead.plans.daily import machine_days, mine_days, valid_readings
+from pithead.plans.daily import machine_days, mine_days
 from pithead.plans.metrics import (
     DAILY_METRICS,
     METRICS_KEY,
@@ -29,14 +29,15 @@ def refresh_metrics(
     logs: KeyedTable,
     changes: DataFrame,
     mines: DataFrame,
-    sensors: DataFrame,
+    readings: DataFrame,
     weather: DataFrame,
     rules: MetricRules = STANDARD_RULES,
 ) -> None:
     """Apply `changes` to the stored `logs` and make `metrics` equal to a full rebuild from the result.
 
-    Only the mine-days that a corrected log leaves or enters are aggregated again. The metrics are committed
-    before the logs: if the job dies in between, a rerun still sees where the logs came from.
+    Only the mine-days that a corrected log leaves or enters are aggregated again. `readings` are valid ones,
+    such as the cleaned table. The metrics are committed before the logs: if the job dies in between, a rerun
+    still sees where the logs came from.
     """
     winners = materialize(winning_changes(changes, void_batches(changes, mines)).drop(*CHANGE_ORDER), "corrections")
     before = logs.read()
@@ -46,7 +47,7 @@ def refresh_metrics(
     kept_logs = rows_matching(before, touched, METRICS_KEY, many_per_key=True).join(winners, "log_id", "left_anti")
     days = materialize(mine_days(kept_logs.unionByName(winners)), "mine-days")
     # Spark moves this join below the aggregate, to the raw readings, when the touched days are few.
-    machines = machine_days(valid_readings(sensors), rules).join(touched, SITE_DAY, "left_semi")
+    machines = machine_days(readings, rules).join(touched, SITE_DAY, "left_semi")
     recomputed = with_fleet_and_rainfall(days, machines, weather).select(*same_day_columns())
 
     neighbours = metrics.read().join(touched, MINE, "left_semi").join(touched, METRICS_KEY, "left_anti")

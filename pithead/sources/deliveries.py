@@ -26,6 +26,7 @@ class Deliveries:
 
     Small files are read whole, which needs no shuffle. Files above `large_file_bytes` are read line by line
     by many tasks. With `site_id`, files that are not named as deliveries are taken to come from that site.
+    A caller that knows the size of the largest file saves a listing by passing it.
     """
 
     def __init__(
@@ -34,11 +35,13 @@ class Deliveries:
         paths: str | Sequence[str],
         site_id: int | None = None,
         large_file_bytes: int = LARGE_FILE_BYTES,
+        largest_bytes: int | None = None,
     ):
         self._spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._identity = _identity(site_id)
         self._is_large = F.col("_metadata.file_size") > large_file_bytes
+        self._all_small = largest_bytes is not None and largest_bytes <= large_file_bytes
         self._files = spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
 
     def small_files(self) -> DataFrame:
@@ -47,6 +50,8 @@ class Deliveries:
 
     def has_large_files(self) -> bool:
         """Whether any file is above the size limit. Only the folder listing is consulted."""
+        if self._all_small:
+            return False
         listing = self._spark.read.load(self._paths, format="binaryFile", recursiveFileLookup=True)
         return not listing.where(self._is_large).isEmpty()
 

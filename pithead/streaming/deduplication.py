@@ -1,34 +1,72 @@
 """Pass each sensor reading on once, however often and however late it is sent again."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pithead.operators.frames import no_rows
 from pithead.plans.daily import valid_readings
+from pithead.sinks.layouts import append_partitioned
+from pithead.storage import SharedPath, staging
 from pithead.streaming.runner import Schedule
 
+READING = "site_id bigint, equipment_id string, reading_time timestamp_ntz, status string, fuel_consumption double"
+
+# Up to this many 8-byte hashes are broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 class UniqueReadings:
-    """The distinct valid readings, as a Parquet table that Spark's file sink appends to exactly once.
+    """The distinct valid readings, as a Parquet table with a folder per date.
 
-    A copy may come at any time, so the state store remembers every reading. It is hashed over whole readings,
-    which spreads even the busiest machine evenly, and a micro-batch costs one lookup per arriving row.
-    Checking against the table instead would read weeks of history in every micro-batch.
+    A copy may come at any time, and a state store that never forgets would outgrow the table itself. So the
+    table is the memory: a micro-batch reads the dates that it touches and appends what they lack. That also
+    makes a repeated batch harmless, even one that was partly written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(
-            "site_id bigint, equipment_id string, reading_time timestamp_ntz, status string, fuel_consumption double"
-        )
+        self._schema = StructType.fromDDL(READING)
 
     def start(self, sensors: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of raw readings. Two spellings of one instant are the same reading."""
         readings = valid_readings(sensors).select(*self._schema.names)
-        # State keys compare by their bytes; adding zero turns a fuel of -0.0 into 0.0.
-        unique = readings.withColumn("fuel_consumption", readings["fuel_consumption"] + 0.0).dropDuplicates()
-        return schedule.append_to_folder(unique, self._folder)
+        return schedule.for_each_batch(readings, lambda batch, _: self._append_new(batch))
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder)
+        return self._scan([self._folder] if SharedPath(self._spark, self._folder).exists() else [])
+
+    def _append_new(self, batch: DataFrame) -> None:
+        date = F.col("reading_time").cast("date")
+        with staging(self._spark) as stage:
+            arrived = stage(batch.distinct())
+            stored_dates = {
+                day: count
+                for day, count in arrived.groupBy(date).count().collect()
+                if SharedPath(self._spark, self._date_folder(day)).exists()
+            }
+            suspects = arrived.where(date.isin(*stored_dates))
+            stored = self._scan([self._date_folder(day) for day in stored_dates])
+            if sum(stored_dates.values()) <= MAX_BROADCAST_HASHES:
+                stored = _with_same_hash(stored, suspects)
+            is_copy = [suspects[name].eqNullSafe(stored[name]) for name in self._schema.names]
+            new = arrived.where(~date.isin(*stored_dates)).union(suspects.join(stored, is_copy, "left_anti"))
+            append_partitioned(new.withColumn("date", date), self._folder, ["date"])
+
+    def _date_folder(self, day: datetime.date) -> str:
+        return f"{self._folder}/date={day}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders).select(*self._schema.names)
+
+
+def _with_same_hash(stored: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Drop, while scanning, the stored rows that no suspect can be a copy of, so that they are not shuffled."""
+    hashes = F.broadcast(suspects.select(F.xxhash64(*suspects.columns).alias("hash")))
+    return stored.join(hashes, F.xxhash64(*stored.columns) == F.col("hash"), "left_semi")

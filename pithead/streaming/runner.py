@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pithead.schemas import TABLES
 from pithead.session import session_settings
@@ -26,9 +26,11 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -45,13 +47,7 @@ class Schedule:
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each micro-batch's new or updated rows to `handle`, which must be safe to repeat."""
-        return self._start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle))
-
-    def append_to_folder(self, stream: DataFrame, folder: str) -> StreamingQuery:
-        """Append the stream's rows to a Parquet table, exactly once."""
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         unset = {name: value for name, value in STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
@@ -64,11 +60,12 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each file that lands in `folder`. Contents are left to `batch_deliveries`."""
-    return spark.readStream.load(folder, format="binaryFile", schema=_FILE_LISTING, **_FILE_SOURCE).select("path")
+    """The `path` and `length` of each file that lands in `folder`. Contents are left to `batch_deliveries`."""
+    files = spark.readStream.load(folder, format="binaryFile", schema=_FILE_LISTING, **_FILE_SOURCE)
+    return files.select("path", "length")
 
 
 def batch_deliveries(batch: DataFrame, site_id: int | None = None) -> Deliveries:
     """The files of one micro-batch, at most `FILES_PER_BATCH`, for the readers that also split large files."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
-    return Deliveries(batch.sparkSession, paths, site_id)
+    sizes = {re.sub(_GLOB_CHARACTER, r"\\\g<0>", file.path): file.length for file in batch.collect()}
+    return Deliveries(batch.sparkSession, list(sizes), site_id, largest_bytes=max(sizes.values(), default=0))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pithead.streaming import deduplication
 from pithead.streaming.deduplication import UniqueReadings
 from pithead.streaming.fleet import FleetBoard, SensorFileIngest, SlidingFuel
 from pithead.streaming.metrics import LiveMetrics
@@ -52,7 +53,9 @@ def dump(*logs):
     return "".join(f"{LOG_INSERT}('2025-05-{day}', 1, 'Day', {tons}, 4.0);" for day, tons in logs)
 
 
-def test_a_reading_is_passed_on_once_however_it_is_spelled(spark, site):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_reading_is_passed_on_once_however_it_is_spelled(spark, site, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(deduplication, "MAX_BROADCAST_HASHES", broadcast_limit)
     job, first = UniqueReadings(spark, site.result), ("2025-05-01 08:00:00", "A", None, None)
     site.run(job, site.readings(first, first, ("2025-05-01 08:00:00", "A", None, 0.0), ("bad", "A", None, 1.0)))
     site.run(
@@ -63,6 +66,7 @@ def test_a_reading_is_passed_on_once_however_it_is_spelled(spark, site):
             ("2000-01-01 00:00:00", "A", "idle", 1.0),
         ),
     )
+    job.start(site.readings(), Schedule(str(site.folder / "replay of everything"))).awaitTermination()
     assert_rows(
         job.read().drop("site_id", "equipment_id"),
         [("2025-05-01 08:00:00", None, None), ("2025-05-01 08:00:00", None, 0), ("2000-01-01 00:00:00", "idle", 1)],

@@ -9,6 +9,7 @@ from pithead.plain_sql import plain_sql
 from pithead.plans import merges
 from pithead.plans.backfill import backfill_metrics, backfill_table
 from pithead.plans.corrections import apply_corrections, log_table
+from pithead.plans.daily import valid_readings
 from pithead.plans.metrics import metrics_from_raw
 from pithead.plans.queries import METRIC_INPUTS
 from pithead.plans.refresh import metrics_table, refresh_metrics
@@ -53,7 +54,7 @@ def test_a_refresh_writes_only_the_rows_that_a_moved_log_affects(spark, tmp_path
     metrics = metrics_table(spark, str(tmp_path / "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
     stored_logs = log_table(spark, str(tmp_path / "logs")).seeded(logs)
 
-    refresh_metrics(metrics, stored_logs, moved, mines, sensors, weather)
+    refresh_metrics(metrics, stored_logs, moved, mines, valid_readings(sensors), weather)
 
     written = spark.read.parquet(f"{metrics.folder}/data/{metrics.version().changes[0]}")
     assert_rows(
@@ -66,7 +67,8 @@ def test_a_refresh_writes_only_the_rows_that_a_moved_log_affects(spark, tmp_path
 def test_a_refresh_survives_a_crash_between_its_tables_and_a_repeat(spark, odd_folder, tmp_path):
     logs, sensors, weather, changes, mines = read_tables(spark, odd_folder, *METRIC_INPUTS, "log_changes", "mines")
     metrics = metrics_table(spark, str(tmp_path / "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
-    arguments = (metrics, log_table(spark, str(tmp_path / "logs")).seeded(logs), changes, mines, sensors, weather)
+    stored_logs = log_table(spark, str(tmp_path / "logs")).seeded(logs)
+    arguments = (metrics, stored_logs, changes, mines, valid_readings(sensors), weather)
     with crash_at_commit(2), pytest.raises(Crash):
         refresh_metrics(*arguments)
     for _ in range(2):
