@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pithead.functions.clock import month_start
 from pithead.functions.measures import STANDARD_RULES, MetricRules
-from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, metrics_from_raw
+from pithead.plans.daily import machine_days, mine_days
+from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, daily_metrics
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sinks.layouts import append_partitioned
 from pithead.storage import scratch_folder
@@ -26,11 +27,11 @@ def backfill_table(spark: SparkSession, folder: str) -> KeyedTable:
 def backfill_metrics(
     table: KeyedTable,
     logs: DataFrame,
-    sensors: DataFrame,
+    readings: DataFrame,
     weather: DataFrame,
     rules: MetricRules = STANDARD_RULES,
 ) -> list[datetime.date]:
-    """Load the months that `table` lacks, oldest first, and return them.
+    """Load the months that `table` lacks, oldest first, and return them. `readings` are valid ones.
 
     A month's rows and the note that it is done are one commit, so a stop loses and repeats nothing. The sources
     are read once per run, not once per month, and baselines see every earlier log however old.
@@ -44,10 +45,11 @@ def backfill_metrics(
 
     run_no = version.progress.get("runs", 0) + 1
     table.commit(version, {"runs": run_no})
-    metrics = metrics_from_raw(logs, sensors, weather, rules).withColumn("run_no", F.lit(run_no))
+    is_missing = month_start().isin(missing)
+    machines = machine_days(readings.where(is_missing), rules)
+    metrics = daily_metrics(mine_days(logs), machines, weather, rules).withColumn("run_no", F.lit(run_no))
     staging = scratch_folder(table.spark, "backfill")
-    wanted = metrics.withColumn("month", month_start()).where(F.col("month").isin(missing))
-    append_partitioned(wanted, staging, ["month"])
+    append_partitioned(metrics.where(is_missing).withColumn("month", month_start()), staging, ["month"])
     for month in missing:
         done = [*done, month.isoformat()]
         table.insert(table.spark.read.schema(metrics.schema).parquet(f"{staging}/month={month}"), {"months": done})

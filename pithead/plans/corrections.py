@@ -55,7 +55,7 @@ def apply_corrections(logs: KeyedTable, changes: DataFrame, mines: DataFrame) ->
     """Apply the valid batches to the stored logs in one commit, and return the void batches."""
     void = materialize(void_batches(changes, mines), "void-batches")
     warn_about(void, "Void batch")
-    logs.upsert(winning_changes(changes, void).drop(*CHANGE_ORDER))
+    logs.upsert(committed_changes(changes, void), CHANGE_ORDER)
     return void
 
 

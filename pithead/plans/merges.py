@@ -24,8 +24,7 @@ def shift_history(folder: str, logs: DataFrame) -> KeyedTable:
 def merge_dumped_logs(history: KeyedTable, dumped_logs: DataFrame) -> None:
     """Merge dump rows, which carry no log id, by their shift. The last tuple of the latest file wins."""
     rows = dumped_logs.select(*history.keys, *DUMP_ORDER, "tons_extracted", "quality_grade")
-    winners = latest_per_key(rows, history.keys, DUMP_ORDER)
-    history.upsert(winners.drop(*DUMP_ORDER).withColumn("origin", F.lit("dump")))
+    history.upsert(rows.withColumn("origin", F.lit("dump")), DUMP_ORDER)
 
 
 def mine_list(folder: str, mines: DataFrame) -> KeyedTable:
@@ -36,8 +35,7 @@ def mine_list(folder: str, mines: DataFrame) -> KeyedTable:
 
 def merge_dumped_mines(mines: KeyedTable, dumped_mines: DataFrame) -> None:
     """Merge the mine tuples of dumps. The last tuple of the latest file wins."""
-    rows = dumped_mines.select(*mines.schema.names, "tuple_no")
-    mines.upsert(latest_per_key(rows, mines.keys, DUMP_ORDER).drop("tuple_no"))
+    mines.upsert(dumped_mines.drop("file_name"), DUMP_ORDER)
 
 
 def weather_history(folder: str, weather: DataFrame) -> KeyedTable:
@@ -49,4 +47,4 @@ def weather_history(folder: str, weather: DataFrame) -> KeyedTable:
 
 def merge_fetched_weather(history: KeyedTable, fetched_days: DataFrame) -> None:
     """Merge fetched days. The last entry of the latest response wins, even where its values are null."""
-    history.upsert(latest_per_key(fetched_days, history.keys, ["response_id", "entry_no"]).drop("entry_no"))
+    history.upsert(fetched_days, ["response_id", "entry_no"])

@@ -21,6 +21,8 @@ from pithead.operators.frames import conform, no_rows
 from pithead.operators.ranking import latest_per_key
 from pithead.storage import SharedPath
 
+Progress = Mapping[str, object]
+
 DELETED = "_deleted"
 COMPACT_AFTER = 50
 
@@ -32,7 +34,7 @@ class Version:
     number: int = 0
     base: Sequence[str] = ()
     changes: Sequence[str] = ()
-    progress: Mapping[str, object] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -77,26 +79,29 @@ class KeyedTable:
             self.insert(rows)
         return self
 
-    def insert(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
+    def insert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows whose keys are distinct and not yet stored. Readers need no merge for them."""
         version = self.version()
         self.commit(self._with_changes(version, rows) if version.changes else self._with_base(version, rows), progress)
 
-    def upsert(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
-        """Replace or add rows with distinct keys, in one commit.
+    def upsert(self, rows: DataFrame, order: Sequence[str] = (), progress: Progress | None = None) -> None:
+        """Replace or add whole rows, in one commit.
 
-        `rows` may have the extra column `DELETED`; where that is true, the row's key is deleted instead.
+        Of rows with one key, the last by `order` wins; its columns need not be stored. Without `order` the keys
+        must be distinct. Where the optional column `DELETED` is true, the row's key is deleted instead.
         """
+        if order:
+            rows = latest_per_key(rows, self.keys, order).drop(*set(order).difference(self.schema.names))
         version = self.version()
         if len(version.changes) >= self.compact_after:
-            version = self._compacted(version)
+            version = self._consolidated(version)
         self.commit(self._with_changes(version, rows) if version.base else self._with_base(version, rows), progress)
 
     def compact(self) -> None:
         """Fold all changes into one sorted base, so that readers no longer merge."""
         self.commit(self._compacted(self.version()))
 
-    def commit(self, version: Version, progress: Mapping[str, object] | None = None) -> None:
+    def commit(self, version: Version, progress: Progress | None = None) -> None:
         """Publish the successor of `version`, with the job's `progress` notes added to those it has.
 
         Progress is stored with the rows that it describes, so a job can tell what a crash has left undone.
@@ -109,12 +114,14 @@ class KeyedTable:
         base = self._scan(version.base, self.schema)
         if not version.changes:
             return base
-        schema = StructType([*self.schema]).add(DELETED, "boolean").add("_version", "long")
-        changes = self._scan(version.changes, schema)
+        changes = self._changes(version)
         latest = changes if len(version.changes) == 1 else latest_per_key(changes, self.keys, ["_version"])
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
         return untouched.select(*self.schema.names).union(latest.where(~F.col(DELETED)).select(*self.schema.names))
 
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(version.changes, StructType([*self.schema]).add(DELETED, "boolean").add("_version", "long"))
+
     def _with_base(self, version: Version, rows: DataFrame) -> Version:
         live = self._marked(rows).where(~F.col(DELETED)).drop(DELETED)
         return replace(version, base=[*version.base, self._write(live)])
@@ -128,6 +135,13 @@ class KeyedTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         return conform(rows, StructType([*self.schema]).add(DELETED, "boolean"))
 
+    def _consolidated(self, version: Version) -> Version:
+        """Merge the changes into one folder. The base is rewritten only once they reach a quarter of its size."""
+        changes = self._changes(version)
+        if 4 * changes.count() >= self._scan(version.base, self.schema).count():
+            return self._compacted(version)
+        return replace(version, changes=[self._write(latest_per_key(changes, self.keys, ["_version"]))])
+
     def _compacted(self, version: Version) -> Version:
         return replace(version, base=[self._write(self._rows(version).repartitionByRange(*self.keys))], changes=[])
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.operators.joins import rows_matching, salted_join
-from pithead.operators.ranking import latest_per_key
 from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
 from pithead.plans.daily import DAILY_PRODUCTION, daily_production
 from pithead.plans.metrics import METRICS_KEY
@@ -54,6 +53,7 @@ class CorrectedProduction:
             if not void.isEmpty():
                 self.quarantine.upsert(salted_join(changes, void, ["batch_id"], "left_semi"))
             stored = rows_matching(self.logs.read(), changes, ["log_id"])
+            # Null sorts first inside a struct, so any change is newer than a seeded or unknown log.
             newer = (
                 winning_changes(changes, void)
                 .join(stored.select("log_id", F.struct("*").alias("old")), "log_id", "left")
@@ -114,4 +114,4 @@ def _move_logs(logs: KeyedTable, totals: KeyedTable, moves: DataFrame) -> None:
     left_days = moves.where("NOT enters").select(*METRICS_KEY).distinct()
     days = daily_production(staying.unionByName(entering)).join(left_days, METRICS_KEY, "full")
     totals.upsert(days.withColumn(DELETED, F.col("log_count").isNull()))
-    logs.upsert(latest_per_key(moves, logs.keys, ["enters"]).withColumn(DELETED, ~F.col("enters")).drop("enters"))
+    logs.upsert(moves.withColumn(DELETED, ~F.col("enters")), order=["enters"])

@@ -36,6 +36,15 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
     assert_rows(table.read(), list(expected.items()))
 
 
+def test_a_few_changes_are_merged_without_rewriting_a_large_base(spark, table):
+    base = table.seeded(frame(spark, SCHEMA, [(key, "old") for key in range(100)])).version().base
+    table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", [(0, None, True)]))
+    for step in range(4):
+        table.upsert(frame(spark, f"{SCHEMA}, place int", [(1, f"v{step}", 2), (1, "z", 1)]), order=["place"])
+    assert (table.version().base, len(table.version().changes)) == (base, 3)
+    assert_rows(table.read().where("id < 3"), [(1, "v3"), (2, "old")])
+
+
 def test_a_deleted_key_can_be_inserted_again(spark, table):
     table.insert(frame(spark, SCHEMA, [(1, "old")]))
     table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", [(1, None, True)]))

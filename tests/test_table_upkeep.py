@@ -77,7 +77,8 @@ def test_a_refresh_survives_a_crash_between_its_tables_and_a_repeat(spark, odd_f
 
 
 def test_a_backfill_resumes_without_rewriting_or_showing_half_a_month(spark, odd_folder, tmp_path):
-    table, inputs = backfill_table(spark, str(tmp_path)), read_tables(spark, odd_folder, *METRIC_INPUTS)
+    logs, sensors, weather = read_tables(spark, odd_folder, *METRIC_INPUTS)
+    table, inputs = backfill_table(spark, str(tmp_path)), (logs, valid_readings(sensors), weather)
     with crash_at_commit(4), pytest.raises(Crash):
         backfill_metrics(table, *inputs)
     committed_files = set(table.read().inputFiles())
