@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pithead.session import shuffle_width
-from pithead.storage import materialize
 
 
 def write_sorted(rows: DataFrame, folder: str, order: Sequence[str], files: int | None = None) -> None:
@@ -21,16 +21,16 @@ def write_sorted(rows: DataFrame, folder: str, order: Sequence[str], files: int
 def read_in_stored_order(spark: SparkSession, folder: str, order: Sequence[str]) -> DataFrame:
     """The rows that `write_sorted` stored, with `row_no`: their place in the lined-up files, from 1.
 
-    A row's place is its index in its file plus the sizes of the files before. Only one summary row per file
-    takes part in the running sum; the rows themselves are not sorted again.
+    A row's place is its index in its file plus the sizes of the files before, so no row is sorted again. The
+    sizes are collected: one number per file, which is less than the file listing that Spark already holds.
     """
     stored = spark.read.parquet(folder)
     rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     first_key = F.min(F.when(F.col("_index") == 0, F.struct(*order)))
-    files = rows.groupBy("_file").agg(first_key.alias("first_key"), F.count("*").alias("size"))
-    rows_before = F.sum("size").over(Window.orderBy("first_key", "_file")) - F.col("size")
-    offsets = materialize(files.select("_file", rows_before.alias("_offset")), "file-offsets")
-    row_no = F.col("_offset") + F.col("_index") + 1
+    summaries = rows.groupBy("_file").agg(first_key.alias("first_key"), F.count("*").alias("size"))
+    files = summaries.orderBy("first_key", "_file").select("_file", "size").toArrow()
+    offsets = spark.createDataFrame(files.append_column("_end", pc.cumulative_sum(files["size"])))
+    row_no = F.col("_end") - offsets["size"] + F.col("_index") + 1
     return rows.join(offsets, "_file").select(*stored.columns, row_no.alias("row_no"))
 
 

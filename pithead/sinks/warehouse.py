@@ -55,6 +55,7 @@ def create_table(spark: SparkSession, table: str, schema: str) -> None:
     this table are then taken over, with the schema that they have.
     """
     folder = _table_folder(spark, table)
+    SharedPath(spark, folder).create_folder()
     columns = "" if SharedPath(spark, f"{folder}/_SUCCESS").exists() else f"({schema})"
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {columns} USING parquet {_location_clause(folder)}"
     spark.sql(statement, {"name": table})

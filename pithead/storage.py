@@ -21,6 +21,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
