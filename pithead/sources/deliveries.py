@@ -39,14 +39,15 @@ class Deliveries:
     ):
         self._spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
-        self._identity = _identity(site_id)
+        self._site_id = site_id
         self._is_large = F.col("_metadata.file_size") > large_file_bytes
         self._all_small = largest_bytes is not None and largest_bytes <= large_file_bytes
         self._files = spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
 
     def small_files(self) -> DataFrame:
         """One row per small file, with its whole `content`."""
-        return self._files.where(~self._is_large).select(*self._identity, F.col("value").alias("content"))
+        files = self._files.where(~self._is_large).select("_metadata.file_path", F.col("value").alias("content"))
+        return self.identified(files)
 
     def has_large_files(self) -> bool:
         """Whether any file is above the size limit. Only the folder listing is consulted."""
@@ -56,18 +57,32 @@ class Deliveries:
         return not listing.where(self._is_large).isEmpty()
 
     def large_file_lines(self) -> DataFrame:
-        """One row per `line` of the large files, ordered within a file by `split` and then `line_no`.
+        """One row per `line` of the large files, ordered within a `file_path` by `split` and then `line_no`.
 
         Line numbers are consecutive within a split and comparable only within one read.
         """
         lines = self._spark.read.text(self._paths, lineSep="\n", recursiveFileLookup=True)
         return lines.where(self._is_large).select(
-            *self._identity,
+            "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line"),
         )
 
+    def identified(self, files: DataFrame) -> DataFrame:
+        """Add `file_id`, `site_id` and `file_name` to rows with a `file_path`. Too slow to do for every line."""
+        # The path is a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+        named_site, named_file = (F.regexp_extract(name, _DELIVERY_NAME, n).try_cast("bigint") for n in (1, 2))
+        unnamed = F.raise_error(F.concat(name, F.lit(" is not named site<id>-file<id>-<name>; pass a site_id")))
+        return files.withColumns(
+            {
+                "file_id": F.coalesce(named_file, F.xxhash64("file_path")),
+                "site_id": F.coalesce(named_site, unnamed if self._site_id is None else F.lit(self._site_id)),
+                "file_name": F.regexp_replace(name, _DELIVERY_NAME, ""),
+            }
+        )
+
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put at the start of a file."""
@@ -100,15 +115,3 @@ def load_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def warn_about_rejected(rejected: DataFrame) -> None:
     """Log the first few rejected files."""
     warn_about(rejected, "Rejected file")
-
-
-def _identity(site_id: int | None) -> list[Column]:
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    named_site, named_file = (F.regexp_extract(name, _DELIVERY_NAME, n).try_cast("bigint") for n in (1, 2))
-    unnamed = F.raise_error(F.concat(name, F.lit(" is not named site<id>-file<id>-<name>; pass a site_id")))
-    return [
-        F.coalesce(named_file, F.xxhash64("_metadata.file_path")).alias("file_id"),
-        F.coalesce(named_site, unnamed if site_id is None else F.lit(site_id)).alias("site_id"),
-        F.regexp_replace(name, _DELIVERY_NAME, "").alias("file_name"),
-    ]

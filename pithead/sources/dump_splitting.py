@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pithead.functions.parsing import matches_whole
-from pithead.sources.deliveries import FILE
 from pithead.storage import materialize
 
 BLOCK_LINES = 2_000
@@ -23,7 +22,7 @@ _FIRST_STATEMENT = rf"\A(?:[^';-]++|{_STRING_OR_COMMENT}|-)*+;"
 def split_at_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Regroup the lines of dumps into rows of `piece_no` and `content`, each a valid dump by itself."""
     blocks = materialize(
-        lines.groupBy(*FILE, "split", F.expr(f"line_no div {block_lines}").alias("block_no")).agg(
+        lines.groupBy("file_path", "split", F.expr(f"line_no div {block_lines}").alias("block_no")).agg(
             _joined(F.concat("line", F.lit("\n")), "line_no").alias("text")
         ),
         "dump-blocks",
@@ -34,9 +33,9 @@ def split_at_statements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Dat
         F.struct(piece_no, F.substr(text, cut + 1).alias("text")),
     )
     return (
-        blocks.join(_cuts(blocks), [*FILE, *_BLOCK])
-        .select(*FILE, *_BLOCK, F.inline(head_and_rest))
-        .groupBy(*FILE, "piece_no")
+        blocks.join(_cuts(blocks), ["file_path", *_BLOCK])
+        .select("file_path", *_BLOCK, F.inline(head_and_rest))
+        .groupBy("file_path", "piece_no")
         .agg(_joined(text, *_BLOCK).alias("content"))
     )
 
@@ -45,7 +44,7 @@ def _cuts(blocks: DataFrame) -> DataFrame:
     """Where each block's first statement ends (0 if none does), and the piece that the rest belongs to."""
     from_code, from_string = F.col("text"), F.concat(F.lit("'"), "text")
     summaries = blocks.select(
-        *FILE,
+        "file_path",
         *_BLOCK,
         (~matches_whole(from_code, _ENDS_OUTSIDE_STRING)).alias("open_from_code"),
         (~matches_whole(from_string, _ENDS_OUTSIDE_STRING)).alias("open_from_string"),
@@ -56,7 +55,7 @@ def _cuts(blocks: DataFrame) -> DataFrame:
     )
     # A block keeps the state, flips it, or ends in one state from either start. So the state after a block
     # is that of the last block of the third kind, flipped once for each flipping block since.
-    in_file = Window.partitionBy(*FILE).orderBy(*_BLOCK)
+    in_file = Window.partitionBy("file_path").orderBy(*_BLOCK)
     open_from_code, open_from_string, flips = F.col("open_from_code"), F.col("open_from_string"), F.col("flips")
     anchor = F.when(open_from_code == open_from_string, open_from_code.cast("int") + flips)
     starts_in_string = F.lag("ends_in_string", default=False).over(in_file)
@@ -64,7 +63,7 @@ def _cuts(blocks: DataFrame) -> DataFrame:
         summaries.withColumn("flips", F.count_if(open_from_code & ~open_from_string).over(in_file))
         .withColumn("ends_in_string", (F.coalesce(F.last(anchor, True).over(in_file), F.lit(0)) + flips) % 2 == 1)
         .withColumn("cut", F.when(starts_in_string, F.col("cut_from_string")).otherwise(F.col("cut_from_code")))
-        .select(*FILE, *_BLOCK, "cut", F.count_if(F.col("cut") > 0).over(in_file).alias("piece_no"))
+        .select("file_path", *_BLOCK, "cut", F.count_if(F.col("cut") > 0).over(in_file).alias("piece_no"))
     )
 
 

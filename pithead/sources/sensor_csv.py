@@ -4,6 +4,9 @@ Spark's CSV reader binds one schema to all files by position. Here every file bi
 so column order, extra columns and short or overlong records do no harm. A record is one line.
 """
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ def read_sensor_files(deliveries: Deliveries) -> DataFrame:
     """Parse delivered sensor files of any size; the rows are those of `parse_sensor_files`."""
     parsed = parse_sensor_files(deliveries.small_files())
     if deliveries.has_large_files():
-        return parsed.unionByName(_parsed_rows(_large_file_records(deliveries.large_file_lines())))
+        return parsed.unionByName(_parsed_rows(_large_file_records(deliveries)))
     return parsed
 
 
@@ -104,23 +107,33 @@ def _parsed_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _large_file_records(lines: DataFrame) -> DataFrame:
+def _large_file_records(deliveries: Deliveries) -> DataFrame:
     """Like `file_records`, for files read in splits: one pass finds the headers and a second applies them.
 
     Line numbers do not carry over between the passes, so the second drops the header by its text. Later
     lines that repeat the header are records; the first pass counts them so that they can be put back.
     """
-    line = F.col("line")
-    lines = lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
-    lines = lines.where(line != "")
-    first_lines = (
-        lines.groupBy(*FILE, F.when(line.contains("equipment_id"), line))
-        .agg(F.min(F.struct("split", "line_no", "line")).alias("first"), F.count("*").alias("copies"))
-        .groupBy(*FILE)
-        .agg(F.min("first")["line"].alias("header_line"), F.min_by("copies", "first").alias("copies"))
+    line, usable = F.col("line"), F.col("missing_columns").isNull()
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = deliveries.large_file_lines().withColumn("line", without_return).where(line != "")
+    headers = materialize(_with_layout(deliveries.identified(_first_lines(lines)), F.col("header_line")), "headers")
+    body = salted_join(lines.select("file_path", line), headers.where(usable), ["file_path"])
+    repeats = F.explode_outer(F.when(usable, F.array_repeat("header_line", (F.col("copies") - 1).cast("int"))))
+    records = body.where(line != F.col("header_line")).unionByName(headers.withColumn("line", repeats))
+    return _with_needed_columns(records)
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's `header_line` and its number of `copies`.
+
+    Lines that mention no needed column would all make the same bad header, so they are merged as empty ones.
+    """
+    mentions_one = functools.reduce(operator.or_, [F.col("line").contains(name) for name in NEEDED_COLUMNS])
+    return (
+        lines.groupBy("file_path", F.when(mentions_one, F.col("line")).otherwise("").alias("header_line"), "split")
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
+        .groupBy("file_path", "header_line")
+        .agg(F.min(F.struct("split", "line_no")).alias("place"), F.sum("copies").alias("copies"))
+        .groupBy("file_path")
+        .agg(*[F.min_by(name, "place").alias(name) for name in ("header_line", "copies")])
     )
-    headers = materialize(_with_layout(first_lines, F.col("header_line")), "sensor-headers")
-    usable = F.col("missing_columns").isNull()
-    body = salted_join(lines.select(*FILE, "line"), headers.where(usable), FILE).where(line != F.col("header_line"))
-    repeats = F.when(usable, F.array_repeat("header_line", (F.col("copies") - 1).cast("int")))
-    return _with_needed_columns(body.unionByName(headers.withColumn("line", F.explode_outer(repeats))))

@@ -75,7 +75,7 @@ def read_dumps(deliveries: Deliveries, table: DumpTable = PRODUCTION_LOGS) -> Da
     """Parse delivered dump files of any size; the rows are those of `parse_dumps`."""
     parsed = parse_dumps(deliveries.small_files(), table)
     if deliveries.has_large_files():
-        return parsed.unionByName(_parse_large_dumps(deliveries.large_file_lines(), table))
+        return parsed.unionByName(_parse_large_dumps(deliveries, table))
     return parsed
 
 
@@ -138,9 +138,10 @@ def _tuple_rows(files: DataFrame, tuples_before: Column) -> DataFrame:
     )
 
 
-def _parse_large_dumps(lines: DataFrame, table: DumpTable) -> DataFrame:
+def _parse_large_dumps(deliveries: Deliveries, table: DumpTable) -> DataFrame:
     """Parse the pieces of large dumps apart, then settle each file's verdict and numbering from their counts."""
-    pieces = materialize(with_tuples(split_at_statements(lines), table).drop("content"), "dump-pieces")
+    texts = deliveries.identified(split_at_statements(deliveries.large_file_lines()))
+    pieces = materialize(with_tuples(texts, table).drop("content"), "dump-pieces")
     in_file = Window.partitionBy(*FILE).orderBy("piece_no")
     counts = pieces.select(*FILE, "piece_no", F.array_size("tuples").alias("count")).withColumns(
         {

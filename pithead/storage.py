@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# A reader may decode a whole row group at once, and some scratch tables hold long texts.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 class SharedPath:
     """A path on any file system that the cluster is configured for, with the cluster's credentials."""
@@ -81,7 +84,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 def _stored_copy(spark: SparkSession, rows: DataFrame, parent: str) -> DataFrame:
     folder = f"{parent}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
