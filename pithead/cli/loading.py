@@ -1,16 +1,14 @@
-"""Run the jobs and queries from a shell or with spark-submit."""
+"""The commands that set up the warehouse and load it from raw files."""
 
 import argparse
 import datetime
 import json
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pithead.catalog import named_queries
 from pithead.plans.etl import JobSettings, WeatherSource, daily_metrics_table, run_daily_job, run_detail_job
 from pithead.schemas import TABLES
 from pithead.session import build_session
@@ -22,19 +20,8 @@ from pithead.sources.weather_service import WEATHER_START, http_service, recorde
 SINGLE_SITE = (1, Decimal("2.0167"), Decimal("117.3"), "Asia/Jakarta")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command. A failure ends the process with an error."""
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("pithead").setLevel(logging.INFO)
-    arguments.command(arguments)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pithead", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    setup = commands.add_parser("setup", help="create the warehouse database and its tables if absent")
+def add_commands(add_parser: Callable[..., argparse.ArgumentParser], with_output: argparse.ArgumentParser) -> None:
+    setup = add_parser("setup", help="create the warehouse database and its tables if absent")
     setup.add_argument("database")
     setup.add_argument("--location", help="the database's folder")
     setup.set_defaults(command=lambda given: set_up_warehouse(build_session(), given.database, given.location))
@@ -43,24 +30,14 @@ def _parser() -> argparse.ArgumentParser:
         ("daily", run_daily_job, "upsert one row of metrics per mine and day"),
         ("detail", run_detail_job, "append the metrics for every mine, machine and fuel ratio"),
     ):
-        job_parser = commands.add_parser(name, help=summary)
+        job_parser = add_parser(name, help=summary)
         _add_job_arguments(job_parser)
         job_parser.set_defaults(command=_run_job, job=job)
 
-    export = commands.add_parser("export", help="write the daily job's warehouse table as plain Parquet")
+    export = add_parser("export", parents=[with_output], help="read the daily job's warehouse table")
     export.add_argument("table")
-    export.add_argument("output", help="a folder that does not exist yet")
     export.set_defaults(command=_export)
 
-    query = commands.add_parser("query", help="run a named query over a folder of input tables")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("tables", help="the folder that holds <table>.parquet")
-    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-    query.set_defaults(command=_run_query)
-
-    commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
-    return parser
-
 
 def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("dumps", help="an SQL dump of shift logs, or a folder of them")
@@ -102,8 +79,8 @@ def _run_job(given: argparse.Namespace) -> None:
         timestamp_format=given.timestamp_format,
         database=_database(given),
     )
-    if settings.database is None and "." in given.table:
-        create_database(spark, given.table.rpartition(".")[0])
+    if settings.database is None:
+        _ensure_database(spark, given.table)
     summary = given.job(spark, given.dumps, given.sensors, given.table, settings)
     if given.rejected:
         summary.rejected_files.write.mode("append").parquet(given.rejected)
@@ -122,24 +99,16 @@ def _database(given: argparse.Namespace) -> Database | None:
     return Database(given.jdbc_url, json.loads(given.jdbc_properties.read_text()) if given.jdbc_properties else {})
 
 
-def _export(given: argparse.Namespace) -> None:
+def _export(given: argparse.Namespace) -> DataFrame:
     spark = build_session()
-    if "." in given.table:
-        create_database(spark, given.table.rpartition(".")[0])
+    _ensure_database(spark, given.table)
     table = daily_metrics_table(spark, given.table)
     if table.version().number == 0:
         raise SystemExit(f"The daily job has not written {given.table}")
-    table.read().write.parquet(given.output)
-
-
-def _run_query(given: argparse.Namespace) -> None:
-    result = named_queries()[given.name](build_session(), given.tables)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show()
+    return table.read()
 
 
-def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in named_queries().items():
-        print(f"{name:30} {query.__doc__}")
+def _ensure_database(spark: SparkSession, table: str) -> None:
+    """A catalog without a metastore starts empty, even if the database's folder is already there."""
+    if database := table.rpartition(".")[0]:
+        create_database(spark, database)

@@ -52,11 +52,12 @@ def etl_run_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_report(dumps, parse_dumps(dumps), parse_sensor_files(sensors), weather)
 
 
-def metrics_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored daily metrics after a refresh with the log corrections."""
+def metrics_incremental_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored daily metrics after a refresh with the log corrections. `state` keeps them between runs."""
     logs, sensors, weather, changes, mines = read_tables(spark, folder, *METRIC_INPUTS, "log_changes", "mines")
-    stored_logs = log_table(spark, scratch_folder(spark, "logs")).seeded(logs)
-    metrics = metrics_table(spark, scratch_folder(spark, "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
+    state = state or scratch_folder(spark, "refresh")
+    stored_logs = log_table(spark, f"{state}/logs").seeded(logs)
+    metrics = metrics_table(spark, f"{state}/metrics").seeded(metrics_from_raw(logs, sensors, weather))
     refresh_metrics(metrics, stored_logs, changes, mines, valid_readings(sensors), weather)
     return metrics.read()
 

@@ -71,8 +71,11 @@ def unusual_fuel(readings: DataFrame, factor: int = 3) -> DataFrame:
     working = materialize(working_fuel(readings).select(*MACHINE, "reading_time", "fuel_consumption"), "working-fuel")
     fuel, median = F.col("fuel_consumption"), F.col("median_fuel")
     medians = exact_median(working, MACHINE, "fuel_consumption").select(*MACHINE, F.col("median").alias("median_fuel"))
+    # The stored position makes exact copies of a reading differ, so that the salt spreads them too.
+    placed = working.withColumn("position", F.col("_metadata.row_index"))
     return (
-        salted_join(working, medians.where(median > 0), MACHINE)
+        salted_join(placed, medians.where(median > 0), MACHINE)
+        .drop("position")
         .withColumn("direction", F.when(fuel > median * factor, "high").when(fuel < median / factor, "low"))
         .where(F.col("direction").isNotNull())
     )

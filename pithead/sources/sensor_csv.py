@@ -117,7 +117,7 @@ def _large_file_records(deliveries: Deliveries) -> DataFrame:
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = deliveries.large_file_lines().withColumn("line", without_return).where(line != "")
     headers = materialize(_with_layout(deliveries.identified(_first_lines(lines)), F.col("header_line")), "headers")
-    body = salted_join(lines.select("file_path", line), headers.where(usable), ["file_path"])
+    body = salted_join(lines.drop("line_no"), headers.where(usable), ["file_path"]).drop("split")
     repeats = F.explode_outer(F.when(usable, F.array_repeat("header_line", (F.col("copies") - 1).cast("int"))))
     records = body.where(line != F.col("header_line")).unionByName(headers.withColumn("line", repeats))
     return _with_needed_columns(records)

@@ -16,7 +16,7 @@ DAY_AND_SITE = ["date", "site_id"]
 
 
 class LiveMetrics:
-    """`SAME_DAY_METRICS`, revised whenever a log or reading of a day comes in, however late.
+    """The daily metrics without the weather impact, revised whenever a log or reading of a day comes in, however late.
 
     Spark cannot join two updating aggregates, so the streams share one aggregation whose groups are
     mine-days and machine-days. Updated groups are stored, and the metrics of their site-days are then

@@ -13,7 +13,7 @@ from pithead.streaming.runner import Schedule
 
 
 class SensorSilences:
-    """The gaps of more than `silent_hours` between a machine's consecutive readings.
+    """The long gaps between a machine's consecutive readings.
 
     The table stores each machine's spans of unbroken reporting, with the start of the next one. That is all a
     late reading needs to split, shorten or remove a silence, so no reading has to be kept or read again.

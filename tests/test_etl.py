@@ -101,12 +101,5 @@ def test_the_command_line_runs_one_site_from_two_plain_files(spark, run, tmp_pat
         + ["--timestamp-format", "M/yyyy/dd HH:mm:ss"]
     )
     assert "output_rows=4" in capsys.readouterr().out
-    cli.main(["export", "from_shell.metrics", str(tmp_path / "exported")])
+    cli.main(["export", "from_shell.metrics", "--output", str(tmp_path / "exported")])
     assert_rows(spark.read.parquet(str(tmp_path / "exported")), worked_example.DAILY_METRICS)
-
-
-def test_the_command_line_lists_and_runs_named_queries(spark, odd_folder, tmp_path, capsys):
-    cli.main(["list"])
-    assert "The first five shift logs of every site." in capsys.readouterr().out
-    cli.main(["query", "preview_rows", odd_folder, "--output", str(tmp_path / "preview")])
-    assert spark.read.parquet(str(tmp_path / "preview")).count() == 20

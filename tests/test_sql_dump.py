@@ -134,8 +134,9 @@ def test_pieces_end_only_where_a_statement_ends(spark, tmp_path):
     texts = ["".join(chance.choices("'';;--\n\n\na", k=400)) + "\n" for _ in range(30)]
     for file_id, text in enumerate(texts):
         deliver(tmp_path, 1, file_id, text)
-    lines = Deliveries(spark, str(tmp_path), large_file_bytes=0).large_file_lines()
-    pieces = split_at_statements(lines, block_lines=3).orderBy("piece_no").collect()
+    deliveries = Deliveries(spark, str(tmp_path), large_file_bytes=0)
+    pieces = deliveries.identified(split_at_statements(deliveries.large_file_lines(), block_lines=3))
+    pieces = pieces.orderBy("piece_no").collect()
 
     for file_id, text in enumerate(texts):
         contents = [piece.content for piece in pieces if piece.file_id == file_id and piece.content]
