@@ -73,21 +73,22 @@ def join_in_tiles(
     with more than `tile_rows` becomes a grid of tiles. A left row goes to one row of the grid and a right row
     to one column, so each match meets in exactly one tile. The rows of smaller keys are not copied.
     """
+    sizes = {"_tile_row": left_rows, "_tile_column": right_rows}
+    tiles = {axis: F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)) for axis, size in sizes.items()}
 
-    def place(side: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
-        own_tiles, other_tiles = (F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)) for _, size in (own, other))
+    def place(side: DataFrame, hashed_axis: str, copied_axis: str) -> DataFrame:
         return side.select(
             "*",
-            F.pmod(F.xxhash64(*side.columns), own_tiles).alias(own[0]),
-            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other[0]),
+            F.pmod(F.xxhash64(*side.columns), tiles[hashed_axis]).alias(hashed_axis),
+            F.explode(F.sequence(F.lit(0), tiles[copied_axis] - 1)).alias(copied_axis),
         )
 
-    row, column = ("_tile_row", left_rows), ("_tile_column", right_rows)
-    tile = list(dict.fromkeys([*keys, *row, *column]))
+    tile = [*keys, *tiles]
     # The width is explicit because adaptive execution sizes tasks by their input and ignores the fan-out.
-    left_tiles = place(left, row, column).repartition(shuffle_width(left.sparkSession), *tile)
-    joined = left_tiles.join(place(right, column, row).withColumn("_matched", F.lit(True)), tile, how)
+    left_tiles = place(left, "_tile_row", "_tile_column").repartition(shuffle_width(left.sparkSession), *tile)
+    right_tiles = place(right, "_tile_column", "_tile_row").drop(left_rows, right_rows)
+    joined = left_tiles.join(right_tiles.withColumn("_matched", F.lit(True)), tile, how)
     if how == "left":
         # A left row may meet an empty tile although its key has right rows in other tiles.
         joined = joined.where(F.col("_matched").isNotNull() | (F.col(right_rows) <= tile_rows))
-    return joined.drop("_tile_row", "_tile_column", "_matched")
+    return joined.drop(*tiles, "_matched")

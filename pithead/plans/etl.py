@@ -36,7 +36,7 @@ from pithead.sources.weather_service import (
 )
 from pithead.storage import materialize
 
-ROW_COUNTS = ["log_rows", "sensor_rows", "weather_rows", "output_rows"]
+INPUT_COUNTS = ["log_rows", "sensor_rows", "weather_rows"]
 
 logger = logging.getLogger(__name__)
 
@@ -126,9 +126,9 @@ def run_report(
     return (
         delivering_sites.select("site_id")
         .distinct()
-        .join(counts.withColumnRenamed("detail_rows", "output_rows"), "site_id", "left")
-        .select("site_id", outcome.alias("outcome"), *ROW_COUNTS)
-        .fillna(0, ROW_COUNTS)
+        .join(counts, "site_id", "left")
+        .select("site_id", outcome.alias("outcome"), *INPUT_COUNTS, F.col("detail_rows").alias("output_rows"))
+        .fillna(0)
     )
 
 
@@ -159,8 +159,8 @@ def _run(
     entries = weather_days(answers.drop("error"))
     load(mines, _usable(readings), latest_per_key(entries, SITE_DAY, ["entry_no"]))
 
-    counted = ["log_rows", "sensor_rows", "weather_rows", output_count]
-    summary = RunSummary(rejected, *_site_counts(mines, readings, entries).agg(*map(F.sum, counted)).first())
+    totals = _site_counts(mines, readings, entries).agg(*map(F.sum, [*INPUT_COUNTS, output_count])).first()
+    summary = RunSummary(rejected, *totals)
     logger.info("Finished: %s", summary)
     return summary
 
@@ -185,20 +185,21 @@ def _usable(readings: DataFrame) -> DataFrame:
 
 def _site_counts(mines: DataFrame, readings: DataFrame, entries: DataFrame) -> DataFrame:
     """The input rows of each site with logs, and the `daily_rows` and `detail_rows` that they give."""
+    mine_count, machine_count = F.col("mine_count"), F.col("machine_count")
     fleets = _usable(readings).groupBy(*SITE_DAY).agg(F.count("*").alias("machine_count"))
-    logged = (
+    from_logs = (
         mines.groupBy(*SITE_DAY)
-        .agg(F.sum("log_count").alias("log_rows"), F.count("*").alias("daily_rows"))
+        .agg(F.sum("log_count").alias("log_rows"), F.count("*").alias("mine_count"))
         .join(fleets, SITE_DAY, "left")
-        .withColumn(
-            "detail_rows", F.col("daily_rows") * detail_rows_per_mine(F.col("daily_rows"), F.col("machine_count"))
-        )
+        .withColumn("daily_rows", mine_count)
+        .withColumn("detail_rows", mine_count * detail_rows_per_mine(mine_count, F.zeroifnull(machine_count)))
     )
-    counts = ["log_rows", "sensor_rows", "weather_rows", "daily_rows", "detail_rows"]
+    from_sensors = readings.select("site_id", F.col("reading_count").alias("sensor_rows"))
+    from_weather = entries.select("site_id", F.lit(1).alias("weather_rows"))
     return (
-        logged.unionByName(readings.select("site_id", F.col("reading_count").alias("sensor_rows")), True)
-        .unionByName(entries.select("site_id", F.lit(1).alias("weather_rows")), True)
+        from_logs.unionByName(from_sensors, allowMissingColumns=True)
+        .unionByName(from_weather, allowMissingColumns=True)
         .groupBy("site_id")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in [*INPUT_COUNTS, "daily_rows", "detail_rows"]])
         .where(F.col("log_rows") > 0)
     )
