@@ -1,11 +1,17 @@
 """Calendar and wall-clock arithmetic that never passes through the session's time zone."""
 
+import datetime
 from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(date: datetime.date) -> Column:
+    """A date that came from the data. `lit` goes through the Julian calendar and mishandles very old ones."""
+    return F.expr(f"DATE '{date.isoformat()}'")
+
+
 def month_start(date: Column | str = "date") -> Column:
     """The first day of the date's month."""
     return F.trunc(date, "month").alias("month_start")

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pithead.functions.measures import utilization
-from pithead.functions.statistics import varies
+from pithead.functions.statistics import bounded, varies
 from pithead.operators.frames import cached
 from pithead.schemas import MACHINE
 from pithead.storage import materialize
 
 FEATURES = ["utilization", "mean_fuel"]
 
+# Beyond this, the square of a faulty fuel value would overflow.
+LARGEST_FEATURE = 1e100
+
 # A start is kept at once if it leaves no cluster empty and at most this share of the variance unexplained.
 GOOD_UNEXPLAINED_SHARE = 0.3
 MAX_STARTS = 8
@@ -40,12 +43,13 @@ def usage_profiles(readings: DataFrame, clusters: int = 5) -> DataFrame:
 
 def _standardized(machines: DataFrame) -> tuple[Column, int]:
     """The features scaled to mean 0 and standard deviation 1, or 0 if constant, and their sum of squares."""
+    features = [bounded(F.col(name), -LARGEST_FEATURE, LARGEST_FEATURE) for name in FEATURES]
     count, *moments = machines.agg(
-        F.count("*"), *[F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in FEATURES]
+        F.count("*"), *[F.array(F.avg(feature), F.when(varies(feature), F.stddev_pop(feature))) for feature in features]
     ).first()
     scaled = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(FEATURES, moments, strict=True)
+        (feature - mean) / spread if spread else F.lit(0.0)
+        for feature, (mean, spread) in zip(features, moments, strict=True)
     ]
     return F.array(*scaled), sum(count for _, spread in moments if spread)
 

@@ -3,15 +3,20 @@
 None forces a broadcast: Spark still picks one when it finds a side small enough.
 """
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from pithead.functions.clock import date_literal
 from pithead.session import shuffle_width
 
 SALTS = 16
 TILE_ROWS = 256
+MAX_SPANS = 24
 
 
 def salted_join(
@@ -31,12 +36,11 @@ def salted_join(
 def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], many_per_key: bool = False) -> DataFrame:
     """The `stored` rows whose keys occur in `wanted`, which is read twice and should itself be stored.
 
-    The span of the first key becomes a filter on the scan, so files sorted by it are mostly skipped.
+    The spans of the first key become a filter on the scan, so files sorted by it are mostly skipped.
     """
-    lowest, highest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_span = stored.where(F.col(keys[0]).between(lowest, highest))
+    nearby = stored.where(_within_spans(wanted, keys[0]))
     join = salted_join if many_per_key else DataFrame.join
-    return join(in_span, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)
+    return join(nearby, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)
 
 
 def tiled_join(
@@ -92,3 +96,13 @@ def join_in_tiles(
         # A left row may meet an empty tile although its key has right rows in other tiles.
         joined = joined.where(F.col("_matched").isNotNull() | (F.col(right_rows) <= tile_rows))
     return joined.drop(*tiles, "_matched")
+
+
+def _within_spans(rows: DataFrame, key: str) -> Column:
+    """A filter that all of `rows` pass. Dates get a span per month, so that one stray date does not widen it."""
+    is_date = isinstance(rows.schema[key].dataType, DateType)
+    period, literal = (F.trunc(key, "month"), date_literal) if is_date else (F.lit("all"), F.lit)
+    spans = sorted(span[1:] for span in rows.dropna(subset=key).groupBy(period).agg(F.min(key), F.max(key)).collect())
+    if len(spans) > MAX_SPANS:
+        spans = [(spans[0][0], spans[-1][1])]
+    return functools.reduce(operator.or_, [F.col(key).between(*map(literal, span)) for span in spans], F.lit(False))

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.functions.clock import month_start
+from pithead.functions.clock import date_literal, month_start
 from pithead.functions.measures import STANDARD_RULES, MetricRules
 from pithead.plans.daily import machine_days, mine_days
 from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, daily_metrics
@@ -45,7 +45,7 @@ def backfill_metrics(
 
     run_no = version.progress.get("runs", 0) + 1
     table.commit(version, {"runs": run_no})
-    is_missing = month_start().isin(missing)
+    is_missing = month_start().isin(*map(date_literal, missing))
     machines = machine_days(readings.where(is_missing), rules)
     metrics = daily_metrics(mine_days(logs), machines, weather, rules).withColumn("run_no", F.lit(run_no))
     staging = scratch_folder(table.spark, "backfill")

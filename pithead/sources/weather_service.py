@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pithead.functions.clock import date_literal
 from pithead.functions.parsing import iso_date
 from pithead.operators.ranking import latest_per_key
 from pithead.sources.weather_json import request_error
@@ -38,7 +39,7 @@ _RANGE = ["site_id", "start_date", "end_date"]
 
 def logged_ranges(logs: DataFrame, start: datetime.date | None = WEATHER_START) -> DataFrame:
     """Each site's range from `start` to its latest log date; without `start`, from its earliest one."""
-    first = F.min("date") if start is None else F.lit(start.isoformat()).cast("date")
+    first = F.min("date") if start is None else date_literal(start)
     return logs.groupBy("site_id").agg(first.alias("start_date"), F.max("date").alias("end_date"))
 
 

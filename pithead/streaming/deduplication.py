@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pithead.functions.clock import date_literal
 from pithead.operators.frames import no_rows
 from pithead.plans.daily import valid_readings
 from pithead.sinks.layouts import append_partitioned
@@ -49,12 +50,13 @@ class UniqueReadings:
                 for day, count in arrived.groupBy(date).count().collect()
                 if SharedPath(self._spark, self._date_folder(day)).exists()
             }
-            suspects = arrived.where(date.isin(*stored_dates))
+            on_stored_date = date.isin(*map(date_literal, stored_dates))
+            suspects = arrived.where(on_stored_date)
             stored = self._scan([self._date_folder(day) for day in stored_dates])
             if sum(stored_dates.values()) <= MAX_BROADCAST_HASHES:
                 stored = _with_same_hash(stored, suspects)
             is_copy = [suspects[name].eqNullSafe(stored[name]) for name in self._schema.names]
-            new = arrived.where(~date.isin(*stored_dates)).union(suspects.join(stored, is_copy, "left_anti"))
+            new = arrived.where(~on_stored_date).union(suspects.join(stored, is_copy, "left_anti"))
             append_partitioned(new.withColumn("date", date), self._folder, ["date"])
 
     def _date_folder(self, day: datetime.date) -> str:

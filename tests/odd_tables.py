@@ -34,6 +34,7 @@ DAYS = [
     for first in ("2024-12-28", "2025-02-26", "2025-03-07", "2025-03-23", "2025-03-30")
     for offset in range(6)
 ]
+RESET_CLOCK_DAYS = ["0001-01-02", "1582-10-10", "1969-12-31", "2000-01-01"]
 NEW_DAYS = [datetime.date(2025, 5, day) for day in range(10, 16)]
 
 
@@ -107,7 +108,7 @@ def _timestamp(chance, days):
 
 
 def _reading(chance):
-    days = DAYS[2:20] + DAYS[24:] + [datetime.date(1969, 12, 31), datetime.date(2000, 1, 1)]
+    days = DAYS[2:20] + DAYS[24:] + RESET_CLOCK_DAYS
     machine = chance.choice(MACHINES)
     fuel = None if machine == "b" else chance.choice([-3.0, 0.0, 400.0] + [_measure(chance, 20, 30)] * 9)
     received = datetime.datetime.combine(chance.choice(DAYS), datetime.time(2, 30))
@@ -175,7 +176,7 @@ def _sensor_file(chance):
         return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text or chance.random() < 0.1 else text
 
     values = {
-        "timestamp": lambda: (_timestamp(chance, NEW_DAYS[:-1]) or "").replace("\n", ""),
+        "timestamp": lambda: (_timestamp(chance, NEW_DAYS[:-1] * 3 + RESET_CLOCK_DAYS) or "").replace("\n", ""),
         "equipment_id": lambda: chance.choice(MACHINES),
         "status": lambda: chance.choice([*STATUSES, 'said "stop", twice']),
         "fuel_consumption": lambda: chance.choice(FUEL_FIELDS),

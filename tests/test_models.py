@@ -144,3 +144,9 @@ def test_mostly_equal_machines_still_fill_as_many_profiles_as_they_can(spark, di
     schema = "site_id bigint, equipment_id string, status string, fuel_consumption double"
     readings = frame(spark, schema, [(1, str(n), "active", fuel) for n, fuel in enumerate(fuels)])
     assert {row.cluster_id for row in usage_profiles(readings).collect()} == set(range(min(distinct, 5)))
+
+
+def test_an_infinite_fuel_value_gets_a_profile_of_its_own(spark):
+    schema = "site_id bigint, equipment_id string, status string, fuel_consumption double"
+    readings = frame(spark, schema, [(1, "A", "active", 1.0), (1, "B", "active", float("inf"))])
+    assert {row.cluster_id for row in usage_profiles(readings).collect()} == {0, 1}

@@ -72,6 +72,18 @@ def test_matching_rows_need_the_whole_key(spark):
     assert rows_matching(stored, wanted.limit(0), ["a", "b"]).collect() == []
 
 
+def test_a_stray_date_does_not_widen_the_scan_for_matching_rows(spark, tmp_path, capsys):
+    days = spark.range(10_000).select(F.date_add(F.lit("2000-01-01"), F.col("id").cast("int")).alias("date"))
+    days.write.parquet(str(tmp_path / "days"))
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    wanted = [("2000-01-01",), ("2025-05-02",), ("2025-05-04",)]
+    matching = rows_matching(stored, frame(spark, "date date", wanted), ["date"])
+    assert_rows(matching, wanted)
+    matching.explain("formatted")
+    assert "GreaterThanOrEqual(date,2025-05-02)" in capsys.readouterr().out
+    assert rows_matching(stored, stored, ["date"]).count() == 10_000
+
+
 @pytest.mark.parametrize("accuracy", [10, 100, 10_000])
 def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     chance = random.Random(accuracy)
