@@ -30,38 +30,20 @@ FLOOD_READINGS = 100_000_000
 
 
 def utilization_by_time(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
-    """Each machine's covered and active seconds per day. An observation holds until the next, within a limit."""
+    """Each machine's covered and active seconds per day. An observation holds until the next, within a limit.
 
-    def held_until(time: Column, next_time: Column) -> Column:
-        return F.least(F.coalesce(next_time, time), time + hours(hold_hours))
-
-    time, active = F.col("reading_time"), F.col("state")
-    next_in_block = F.lead(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time))
-    blocks = (
-        _observations(sensors, has_status(ACTIVE))
-        .withColumn("held", held_until(time, next_in_block) - time)
-        .groupBy(*MACHINE, "block")
-        .agg(
-            F.sum("held").alias("covered"),
-            F.sum(F.when(active, F.col("held"))).alias("active"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            F.max_by(active, time).alias("ends_active"),
-        )
-    )
-
-    # A block lies within one day. Only the hold of its last observation is still open, and may pass midnight.
+    A block lies within one day, so only the hold of its last observation has to be split at midnight.
+    """
     last_time, day, midnight = F.col("last_time"), F.col("day"), F.col("date").cast("timestamp_ntz")
-    next_block = F.lead("first_time").over(Window.partitionBy(*MACHINE).orderBy("block"))
-    days_reached = F.datediff(F.col("end").cast("date"), last_time.cast("date"))
-    last_hold = F.least("end", midnight + hours(24)) - F.greatest(last_time, midnight)
+    days_reached = F.datediff(F.col("last_held_until").cast("date"), last_time.cast("date"))
+    last_hold = F.least("last_held_until", midnight + hours(24)) - F.greatest(last_time, midnight)
 
-    def total_seconds(within_block: str, after_it: Column) -> Column:
-        parts = (F.when(day == 0, F.col(within_block)), after_it)
+    def total_seconds(before_last: str, of_last: Column) -> Column:
+        parts = (F.when(day == 0, F.col(before_last)), of_last)
         return sum(F.zeroifnull(seconds_in(F.sum(part))) for part in parts).cast("double")
 
     return (
-        blocks.withColumn("end", held_until(last_time, next_block))
+        _holds_by_block(_observations(sensors, has_status(ACTIVE)), hold_hours)
         .withColumn("day", F.explode(F.sequence(F.lit(0), days_reached)))
         .withColumn("date", F.date_add(last_time.cast("date"), day))
         .groupBy(*MACHINE, "date")
@@ -134,7 +116,10 @@ def status_changes(sensors: DataFrame) -> DataFrame:
 
 
 def hourly_status(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
-    """Each machine's last known status at every full hour that lies less than `hold_hours` after a reading."""
+    """Each machine's last known status at every full hour that lies less than `hold_hours` after a reading.
+
+    Only the last reading before each full hour can show, so a machine's window holds one row per hour.
+    """
     time, first_hour = F.col("reading_time"), F.col("first_hour")
     nearest = F.struct((first_hour - time).alias("age"), "status")
     hourly = (
@@ -179,6 +164,29 @@ def _observations(sensors: DataFrame, state: Column) -> DataFrame:
     )
 
 
+def _holds_by_block(observations: DataFrame, hold_hours: int) -> DataFrame:
+    """Per block, the `covered` and `active` time before its last observation, and how long that one holds."""
+
+    def held_until(time: Column, next_time: Column) -> Column:
+        return F.least(F.coalesce(next_time, time), time + hours(hold_hours))
+
+    time, active = F.col("reading_time"), F.col("state")
+    next_in_block = F.lead(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time))
+    next_block = F.lead("first_time").over(Window.partitionBy(*MACHINE).orderBy("block"))
+    return (
+        observations.withColumn("held", held_until(time, next_in_block) - time)
+        .groupBy(*MACHINE, "block")
+        .agg(
+            F.sum("held").alias("covered"),
+            F.sum(F.when(active, F.col("held"))).alias("active"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.max_by(active, time).alias("ends_active"),
+        )
+        .withColumn("last_held_until", held_until(F.col("last_time"), next_block))
+    )
+
+
 def _runs(sensors: DataFrame, state: Column) -> DataFrame:
     return state_runs(_observations(sensors, state), MACHINE, F.col("block"), "reading_time", "state")
 

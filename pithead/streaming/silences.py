@@ -46,6 +46,7 @@ class SensorSilences:
         )
 
     def _merge(self, times: DataFrame) -> None:
+        """Join arriving and stored spans, write those that changed, and delete those that another absorbed."""
         # No silence fits inside a window of its own length, so a window's readings reduce to one span.
         arrived = (
             times.groupBy(*MACHINE, F.window("reading_time", f"{self._silent_hours} hours"))
