@@ -1,6 +1,6 @@
 """Equi-joins that spread a hot key over many tasks.
 
-None forces a broadcast: Spark still picks one when it finds a side small enough.
+A broadcast is asked for only where the number of rows is limited or has been counted.
 """
 
 import functools
@@ -15,6 +15,8 @@ from pithead.functions.clock import date_literal
 from pithead.session import shuffle_width
 
 SALTS = 16
+ROWS_PER_SALT = 256
+BROADCAST_ROWS = 1_000_000
 TILE_ROWS = 256
 MAX_SPANS = 24
 
@@ -33,6 +35,31 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `salted_join` that counts the facts first, and so reads their keys twice.
+
+    A hot key gets salts in proportion to its rows, up to one per task, and the lookup rows of cold keys are not
+    copied. Only as many keys as there are tasks can exceed a task's fair share, which bounds the broadcast.
+    """
+    keys, tasks = list(keys), shuffle_width(facts.sparkSession)
+    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+    hottest = sizes.orderBy(F.desc("_rows"), *keys).limit(tasks)
+    hot = F.broadcast(
+        hottest.select(
+            F.struct(*keys).alias("_key"), F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(tasks)).alias("_salts")
+        )
+    )
+    salts, is_hot = F.coalesce("_salts", F.lit(1)), F.struct(*keys) == F.col("_key")
+    spread = facts.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = lookup.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop(*hot.columns).join(copied.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count narrow, stored `rows` and mark them for a broadcast if they are few. Otherwise a join shuffles them."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], many_per_key: bool = False) -> DataFrame:
     """The `stored` rows whose keys occur in `wanted`, which is read twice and should itself be stored.
 
