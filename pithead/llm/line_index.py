@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from pithead.llm.scratch import FRUGAL_WRITES
+from pithead.llm.scratch import FRUGAL_WRITES, store
 from pithead.operators.frames import no_rows
 from pithead.session import session_settings, shuffle_width
 from pithead.storage import SharedPath
 
 RUN_SCHEMA = StructType().add("line_hash", BinaryType()).add("documents", LongType())
-RUNS_PER_LEVEL = 3
+RUNS_PER_LEVEL = 2
 
 # Without this, Spark sorts a run again before it merges it.
 TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -51,7 +51,8 @@ class LineIndex:
         if batch in self.batches:
             return
         counts = lines.groupBy("line_hash").agg(F.count_distinct("document").alias("documents"))
-        counts = counts.repartition(self._buckets, "line_hash")
+        # Stored, or the optimizer may move the joins below the count and send all copies of a line to one task.
+        counts = store(counts, "batch-counts").repartition(self._buckets, "line_hash")
         for run in self._runs():
             settled = self._read(run).where(F.col("documents") >= self._min_documents)
             counts = counts.join(settled.hint("merge"), "line_hash", "left_anti")
@@ -71,11 +72,14 @@ class LineIndex:
         return [[], *self._with_run(higher, self._write(self._merged([*lowest, run])))]
 
     def _runs(self) -> list[str]:
-        return [run for level in reversed(self.levels) for run in level]
+        return [run for level in self.levels for run in level]
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        entries = functools.reduce(DataFrame.union, map(self._read, runs), no_rows(self._spark, RUN_SCHEMA))
-        return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+        def merge(older: DataFrame, newer: DataFrame) -> DataFrame:
+            both = older.hint("merge").join(newer.withColumnRenamed("documents", "more"), "line_hash", "full")
+            return both.select("line_hash", (F.zeroifnull("documents") + F.zeroifnull("more")).alias("documents"))
+
+        return functools.reduce(merge, map(self._read, runs)) if runs else no_rows(self._spark, RUN_SCHEMA)
 
     def _write(self, counts: DataFrame) -> str:
         run = f"run-{uuid.uuid4().hex}"
