@@ -48,7 +48,7 @@ def fingerprint_documents(
     codes = broadcast_if_small(lexicon.select("term", F.hash("term").alias("code")))
     kept = terms.join(codes, "term", "left").where(F.col("code").isNotNull() | (F.col("position") == 0))
     sorted_terms = kept.groupBy("content", "document.doc_id", "document.text_hash").agg(
-        F.sort_array(F.collect_list("code")).alias("codes")
+        F.sort_array(F.collect_set("code")).alias("codes")
     )
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     subsets = [_subset_signature(F.col("codes"), seed, sparsity) for seed, sparsity in enumerate(sparsities)]
