@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate
+from urllib.parse import quote
 from zlib import crc32
 
 import numpy as np
@@ -45,7 +46,7 @@ class TokenShards:
     @classmethod
     def open(cls, folder: str) -> "TokenShards":
         """Read the manifest of an absolute path or URI. This and `read` need no Spark session."""
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _resolve(folder)
         with file_system.open_input_stream(f"{path}/{MANIFEST}") as manifest:
             return cls(**json.loads(manifest.read()) | {"folder": folder})
 
@@ -69,7 +70,7 @@ class TokenShards:
         """The sequences in training order. A run that has consumed n of them resumes at `first_slot` n."""
         first_shard, skipped = divmod(first_slot, self.sequences_per_shard)
         for shard in range(first_shard, self.n_shards):
-            file_system, path = FileSystem.from_uri(self.location(shard))
+            file_system, path = _resolve(self.location(shard))
             with file_system.open_input_file(path) as file:
                 file.seek(min(skipped * self.stride, file.size()) if shard == first_shard else 0)
                 while content := file.read(self.stride):
@@ -187,7 +188,7 @@ def _write_shard(pieces: pa.Table, shards: TokenShards) -> pa.Table:
     sequences = np.full((len(filled), shards.sequence_length), shards.end_of_text, shards.token_type)
     sequences[np.arange(shards.sequence_length) < filled[:, None]] = data.view(shards.token_type)
 
-    file_system, path = FileSystem.from_uri(shards.location(shard))
+    file_system, path = _resolve(shards.location(shard))
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft) as file:
         file.write(sequences.data)
@@ -203,3 +204,8 @@ def _write_shard(pieces: pa.Table, shards: TokenShards) -> pa.Table:
             "doc_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), pieces["doc_id"].combine_chunks()),
         }
     )
+
+
+def _resolve(location: str) -> tuple[FileSystem, str]:
+    """Spark writes locations with a scheme unescaped, whereas PyArrow takes them for URIs."""
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
