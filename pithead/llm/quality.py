@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pithead.llm.arrays import binary_array, bounded_slices, byte_buffer, offsets_of, text_slices
-from pithead.llm.documents import document_key, unused_name, without_documents
+from pithead.llm.documents import document_key, without_documents
 from pithead.llm.kneser_ney import MAX_ORDER, KneserNeyModel
 from pithead.llm.scratch import store
 from pithead.llm.words import split_words

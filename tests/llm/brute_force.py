@@ -127,8 +127,11 @@ class KneserNey:
                 self.after[gram[:-1]].append(count)
 
     def grams(self, text):
-        words = re.split(r"(?<=\S)(?= )", text or "")
-        symbols = b"".join(b"\xfd" if word == last else word.encode() for last, word in zip([None, *words], words))
+        symbols = b"".join(
+            bytes([0xF5 + repeat % 9]) if repeat else word.encode()
+            for _, run in groupby(re.split(r"(?<=\S)(?= )", text or ""))
+            for repeat, word in enumerate(run)
+        )
         framed = b"\xff" * (self.order - 1) + re.sub(rb"\d", b"0", symbols) + b"\xfe"
         return [framed[start : start + self.order] for start in range(len(symbols) + 1)]
 
