@@ -43,6 +43,11 @@ def seconds_in(interval: Column) -> Column:
     return interval.cast("decimal(18,6)")
 
 
+def hours_in(interval: Column) -> Column:
+    """The hours in a difference of wall-clock times, fractions included."""
+    return seconds_in(interval).cast("double") / 3600
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """The hours from one wall-clock time to another, fractions included."""
-    return seconds_in(end - start).cast("double") / 3600
+    return hours_in(end - start)

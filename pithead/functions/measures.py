@@ -9,11 +9,17 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pithead.functions.clock import hours
+
 # Machine statuses. They compare exactly: "Active" and "active " are neither of these.
 ACTIVE = "active"
 IDLE = "idle"
 MAINTENANCE = "maintenance"
 
+# How long before, and how long after, its arrival a sound clock can have stamped a reading.
+MAX_DELAY_DAYS = 365
+MAX_LEAD_HOURS = 1
+
 
 @dataclass(frozen=True)
 class MetricRules:
@@ -82,6 +88,12 @@ def arrival_delay_days() -> Column:
     return F.datediff(F.col("received_at").cast("date"), "date")
 
 
+def clock_fault(max_delay_days: int = MAX_DELAY_DAYS, max_lead_hours: int = MAX_LEAD_HOURS) -> Column:
+    """'behind' or 'ahead' for a typed reading whose time lies implausibly far from its arrival, else null."""
+    delay = F.col("received_at") - F.col("reading_time")
+    return F.when(delay > hours(24 * max_delay_days), "behind").when(-delay > hours(max_lead_hours), "ahead")
+
+
 def is_rainy(rainfall_mm: Column, rules: MetricRules = STANDARD_RULES) -> Column:
     """Whether it rained; null when the rainfall is unknown."""
     return rainfall_mm > rules.rain_threshold_mm

@@ -1,6 +1,5 @@
 """Small helpers for shaping DataFrames."""
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,10 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOGGED_EXAMPLES = 10
-
-logger = logging.getLogger(__name__)
-
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
@@ -37,13 +32,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
-def warn_about(problems: DataFrame, label: str) -> None:
-    """Log the first few rows of a list of problems; the DataFrame remains the complete list."""
-    examples = problems.orderBy(problems.columns[0]).take(LOGGED_EXAMPLES + 1)
-    for problem in examples[:LOGGED_EXAMPLES]:
-        logger.warning("%s: %s", label, problem.asDict())
-    if len(examples) > LOGGED_EXAMPLES:
-        logger.warning("%s: there are more than these %d.", label, LOGGED_EXAMPLES)
+def with_calendar_date(rows: DataFrame) -> DataFrame:
+    """The rows with their `date` column, if they have one, as a date, be it text or a timestamp."""
+    return rows.withColumn("date", F.col("date").cast("date")) if "date" in rows.columns else rows
 
 
 @contextmanager

@@ -6,12 +6,14 @@ A broadcast is asked for only where the number of rows is limited or has been co
 import functools
 import operator
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, IntegralType
 
-from pithead.functions.clock import date_literal
 from pithead.session import shuffle_width
 
 SALTS = 16
@@ -19,6 +21,8 @@ ROWS_PER_SALT = 256
 BROADCAST_ROWS = 1_000_000
 TILE_ROWS = 256
 MAX_SPANS = 24
+MAX_BUCKETS = 1024
+BUCKET_BITS = 10
 
 
 def salted_join(
@@ -63,9 +67,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], many_per_key: bool = False) -> DataFrame:
     """The `stored` rows whose keys occur in `wanted`, which is read twice and should itself be stored.
 
-    The spans of the first key become a filter on the scan, so files sorted by it are mostly skipped.
+    The first key is a date or an integer. Its spans become a filter on the scan, so that files sorted by it are
+    mostly skipped.
     """
-    nearby = stored.where(_within_spans(wanted, keys[0]))
+    nearby = stored.where(_within_spans(wanted, keys))
     join = salted_join if many_per_key else DataFrame.join
     return join(nearby, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)
 
@@ -97,12 +102,15 @@ def join_in_tiles(
     right_rows: str,
     how: str = "inner",
     tile_rows: int = TILE_ROWS,
+    placement: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left many-to-many join in which no task has to produce all the rows of a large key.
 
     Both sides have the columns `left_rows` and `right_rows`, the key's number of rows on either side. A key
     with more than `tile_rows` becomes a grid of tiles. A left row goes to one row of the grid and a right row
     to one column, so each match meets in exactly one tile. The rows of smaller keys are not copied.
+
+    Tiles are dealt to tasks by hash, or by a `range_placement`, so that each task's result covers a range of a key.
     """
     sizes = {"_tile_row": left_rows, "_tile_column": right_rows}
     tiles = {axis: F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)) for axis, size in sizes.items()}
@@ -114,22 +122,54 @@ def join_in_tiles(
             F.explode(F.sequence(F.lit(0), tiles[copied_axis] - 1)).alias(copied_axis),
         )
 
-    tile = [*keys, *tiles]
+    def deal(side: DataFrame) -> DataFrame:
+        placed = side.join(F.broadcast(placement), placement.columns[0])
+        turn = F.hash(*keys) + F.col("_tile_row") * tiles["_tile_column"] + F.col("_tile_column")
+        task = F.col("_first_task") + F.pmod(turn, F.col("_tasks"))
+        return placed.select(*side.columns, task.cast("int").alias("_task")).repartitionById(width, "_task")
+
     # The width is explicit because adaptive execution sizes tasks by their input and ignores the fan-out.
-    left_tiles = place(left, "_tile_row", "_tile_column").repartition(shuffle_width(left.sparkSession), *tile)
-    right_tiles = place(right, "_tile_column", "_tile_row").drop(left_rows, right_rows)
-    joined = left_tiles.join(right_tiles.withColumn("_matched", F.lit(True)), tile, how)
+    tile, width = [*keys, *tiles], shuffle_width(left.sparkSession)
+    left_tiles = place(left, "_tile_row", "_tile_column")
+    right_tiles = place(right, "_tile_column", "_tile_row").withColumn("_matched", F.lit(True))
+    if placement is None:
+        left_tiles = left_tiles.repartition(width, *tile)
+    else:
+        left_tiles, right_tiles, tile = deal(left_tiles), deal(right_tiles), [*tile, "_task"]
+    joined = left_tiles.join(right_tiles.drop(left_rows, right_rows), tile, how)
     if how == "left":
         # A left row may meet an empty tile although its key has right rows in other tiles.
         joined = joined.where(F.col("_matched").isNotNull() | (F.col(right_rows) <= tile_rows))
-    return joined.drop(*tiles, "_matched")
-
-
-def _within_spans(rows: DataFrame, key: str) -> Column:
-    """A filter that all of `rows` pass. Dates get a span per month, so that one stray date does not widen it."""
-    is_date = isinstance(rows.schema[key].dataType, DateType)
-    period, literal = (F.trunc(key, "month"), date_literal) if is_date else (F.lit("all"), F.lit)
-    spans = sorted(span[1:] for span in rows.dropna(subset=key).groupBy(period).agg(F.min(key), F.max(key)).collect())
-    if len(spans) > MAX_SPANS:
-        spans = [(spans[0][0], spans[-1][1])]
-    return functools.reduce(operator.or_, [F.col(key).between(*map(literal, span)) for span in spans], F.lit(False))
+    return joined.drop(*tiles, "_matched", "_task")
+
+
+def range_placement(rows: DataFrame, date: str, weight: Column) -> DataFrame:
+    """Consecutive tasks for each `date`, in proportion to its rows' `weight`. The calendar bounds its size."""
+    spark = rows.sparkSession
+    weights = rows.groupBy(date).agg(F.sum(weight.cast("double")).alias("weight")).toArrow().sort_by(date)
+    shares = weights["weight"].to_numpy() * shuffle_width(spark) / weights["weight"].to_numpy().sum()
+    first = np.minimum(np.cumsum(shares) - shares, shuffle_width(spark) - 1).astype(np.int64)
+    tasks = np.maximum(np.diff(first, append=shuffle_width(spark)), 1)
+    return spark.createDataFrame(pa.table({date: weights[date], "_first_task": first, "_tasks": tasks}))
+
+
+def _within_spans(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter that all of `rows` pass: spans of the first key, cut at its widest gaps, and the range of other ids."""
+    is_date = isinstance(rows.schema[keys[0]].dataType, DateType)
+    position, literal = (F.unix_date(keys[0]), F.date_from_unix_date) if is_date else (F.col(keys[0]), F.lit)
+    ids = [key for key in keys[1:] if isinstance(rows.schema[key].dataType, IntegralType)]
+    extremes = [F.array(F.min(value), F.max(value)) for value in (position, *ids)]
+    for bits in range(0 if is_date else BUCKET_BITS, 64, BUCKET_BITS):
+        grouped = rows.dropna(subset=list(keys)).groupBy(F.shiftright(position, bits)).agg(*extremes)
+        if len(buckets := grouped.take(MAX_BUCKETS + 1)) <= MAX_BUCKETS:
+            break
+    if not buckets:
+        return F.lit(False)
+
+    _, spans, *id_ranges = zip(*sorted(buckets))
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans) if after[0] - before[1] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+    bounds = [literal(F.lit(bound)) for bound in (spans[0][0], *chain(*sorted(widest)), spans[-1][1])]
+    in_spans = functools.reduce(operator.or_, map(F.col(keys[0]).between, bounds[::2], bounds[1::2]))
+    in_ranges = [F.col(key).between(min(chain(*ranges)), max(chain(*ranges))) for key, ranges in zip(ids, id_ranges)]
+    return functools.reduce(operator.and_, in_ranges, in_spans)

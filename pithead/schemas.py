@@ -1,10 +1,11 @@
-"""Input table schemas and the keys that identify things across the library.
+"""The schemas of the input tables and the metrics, and the keys that identify things across the library.
 
 A site is a few mines that share one fleet of machines and one weather location. Machines belong to a site,
 never to a mine, so production and telemetry meet on site and date.
 """
 
 SITE_DAY = ["site_id", "date"]
+DAY_AND_SITE = ["date", "site_id"]
 MINE = ["site_id", "mine_id"]
 MINE_DAY = ["site_id", "date", "mine_id"]
 SHIFT = ["site_id", "date", "mine_id", "shift"]
@@ -36,3 +37,17 @@ TABLES = {
     "dump_files": DELIVERED_FILE,
     "sensor_files": DELIVERED_FILE,
 }
+
+SAME_DAY_METRICS = (
+    "site_id bigint, date date, mine_id bigint, total_production_daily double, average_quality_grade double, "
+    "equipment_utilization double, fuel_efficiency double, rainfall_mm double"
+)
+DAILY_METRICS = f"{SAME_DAY_METRICS}, weather_impact double"
+DETAIL_METRICS = (
+    "site_id bigint, date date, mine_id bigint, total_production_daily double, average_quality_grade double, "
+    "equipment_id string, equipment_utilization double, fuel_efficiency double, rainfall_mm double, "
+    "weather_impact double"
+)
+
+# Stored metrics lead with the date, so that reading a date range skips most of a table.
+METRICS_KEY = ["date", "mine_id", "site_id"]

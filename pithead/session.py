@@ -12,7 +12,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Deliveries are a few kilobytes each; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Together these let streams and repeated steps reuse generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -21,7 +20,16 @@ DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by `settings`."""
-    return SparkSession.builder.appName("pithead").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName("pithead").config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    for name, value in listing_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List files with a few tasks per core. By default Spark starts one per file, up to ten thousand."""
+    tasks = max(32, 4 * spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
 @contextmanager

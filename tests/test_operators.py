@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pithead.functions.clock import floor_time
-from pithead.operators.joins import rows_matching, salted_join, tiled_join
+from pithead.operators.joins import broadcast_if_small, hot_key_join, rows_matching, salted_join, tiled_join
 from pithead.operators.medians import exact_median
 from pithead.operators.ranking import latest_per_key, top_per_key
 from pithead.operators.sequences import state_runs, with_preceding
@@ -65,6 +65,26 @@ def test_joins_spread_a_single_key_over_tasks(spark):
         assert largest_share(tiled_join(rows, other, ["key"], tile_rows=30)) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_join_equals_a_plain_one(spark, how):
+    facts = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 2 * F.col("id")).alias("key"), "id")
+    lookup = frame(spark, "key bigint, name string", [(0, "hot"), (0, "again"), (5, "cold"), (None, ""), (2, "")])
+    assert_rows(hot_key_join(facts, lookup, ["key"], how), plain(facts.join(lookup, "key", how)))
+
+
+def test_a_hot_key_join_spreads_the_hot_key_over_the_tasks(spark):
+    facts, lookup = spark.range(9000).withColumn("key", F.lit(1) + F.col("id") * 0), frame(spark, "key bigint", [(1,)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        sizes = hot_key_join(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 4500
+
+
+def test_only_counted_small_tables_are_marked_for_a_broadcast(spark):
+    rows = spark.range(10)
+    assert broadcast_if_small(rows, max_rows=9) is rows
+    assert broadcast_if_small(rows, max_rows=10) is not rows
+
+
 def test_matching_rows_need_the_whole_key(spark):
     stored = frame(spark, "value int, a int, b int", [(0, a, b) for a in range(4) for b in range(2)])
     wanted = frame(spark, "a int, b int", [(1, 0), (1, 0), (3, 1)])
