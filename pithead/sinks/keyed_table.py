@@ -1,8 +1,8 @@
 """All-or-nothing upserts on plain Parquet, which has no MERGE.
 
 Every write goes to a new folder and becomes visible when a small commit file that names it appears. An upsert
-writes only the rows that change, however large the table is; readers lay them over the older rows. Nothing is
-overwritten or removed, so a failed write leaves the table as it was and a DataFrame keeps seeing the version
+writes only the rows that it is given, however large the table is; readers lay them over the older rows. Nothing
+is overwritten or removed, so a failed write leaves the table as it was and a DataFrame keeps seeing the version
 it was read from. A table takes one writer at a time.
 """
 
@@ -40,17 +40,24 @@ class Version:
 class KeyedTable:
     """The table in `folder`, with one row per `keys`. It is empty until its first commit.
 
-    Files are sorted by the keys, so filters on the leading one skip most of the data.
+    The files of a base cover ranges of `layout`, by default the keys, so filters on its first column skip most.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+        layout: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.layout = list(layout or keys)
 
     def version(self) -> Version:
         """The latest commit. Commits are numbered without gaps, so a binary search finds it."""
@@ -124,7 +131,7 @@ class KeyedTable:
 
     def _with_base(self, version: Version, rows: DataFrame) -> Version:
         live = self._marked(rows).where(~F.col(DELETED)).drop(DELETED)
-        return replace(version, base=[*version.base, self._write(live)])
+        return replace(version, base=[*version.base, self._write(live.repartitionByRange(*self.layout))])
 
     def _with_changes(self, version: Version, rows: DataFrame) -> Version:
         numbered = self._marked(rows).withColumn("_version", F.lit(version.number + 1).cast("bigint"))
@@ -143,12 +150,12 @@ class KeyedTable:
         return replace(version, changes=[self._write(latest_per_key(changes, self.keys, ["_version"]))])
 
     def _compacted(self, version: Version) -> Version:
-        return replace(version, base=[self._write(self._rows(version).repartitionByRange(*self.keys))], changes=[])
+        return self._with_base(replace(version, base=[], changes=[]), self._rows(version))
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
         checked = {key: F.coalesce(key, F.raise_error(f"Key column {key} is null")) for key in self.keys}
-        rows.sortWithinPartitions(*self.keys).withColumns(checked).write.parquet(f"{self.folder}/data/{name}")
+        rows.sortWithinPartitions(*self.layout).withColumns(checked).write.parquet(f"{self.folder}/data/{name}")
         return name
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:

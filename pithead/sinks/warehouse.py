@@ -7,8 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.operators.frames import conform
-from pithead.sinks.keyed_table import KeyedTable
+from pithead.operators.frames import conform, with_calendar_date
+from pithead.schemas import DAILY_METRICS, METRICS_KEY
+from pithead.sinks.published_table import PublishedTable
 from pithead.storage import SharedPath, scratch_folder
 
 LOG_TABLE = "production_logs"
@@ -31,8 +32,8 @@ STORED_ORDER = ["date", "mine_id"]
 def set_up_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database and its log and metrics tables where they are absent. Safe to repeat."""
     create_database(spark, database, location)
-    for name, schema in WAREHOUSE_TABLES.items():
-        create_table(spark, f"{database}.{name}", schema)
+    create_table(spark, f"{database}.{LOG_TABLE}", WAREHOUSE_TABLES[LOG_TABLE])
+    daily_metrics_table(spark, f"{database}.{METRICS_TABLE}").publish()
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -54,42 +55,48 @@ def create_table(spark: SparkSession, table: str, schema: str) -> None:
     A catalog without a metastore forgets its tables between sessions. Files that an earlier session wrote for
     this table are then taken over, with the schema that they have.
     """
-    folder = _table_folder(spark, table)
+    folder = table_folder(spark, table)
     SharedPath(spark, folder).create_folder()
     columns = "" if SharedPath(spark, f"{folder}/_SUCCESS").exists() else f"({schema})"
     statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {columns} USING parquet {_location_clause(folder)}"
     spark.sql(statement, {"name": table})
 
 
-def append_rows(rows: DataFrame, table: str, order: Sequence[str] = STORED_ORDER) -> None:
+def append_rows(rows: DataFrame, table: str, order: Sequence[str] = STORED_ORDER, in_ranges: bool = False) -> None:
     """Append rows in files that each cover a range of `order`, creating the table from them if it is absent.
 
     A `date` column is stored as a date whatever its type. A load with extra or missing columns is refused
-    with a ValueError. Nothing is merged, so loading the same rows again stores them twice.
+    with a ValueError. Nothing is merged, so loading the same rows again stores them twice. Rows whose partitions
+    are already `in_ranges` are only sorted within those, not shuffled.
     """
-    spark = rows.sparkSession
-    if "date" in rows.columns:
-        rows = rows.withColumn("date", F.col("date").cast("date"))
+    spark, rows = rows.sparkSession, with_calendar_date(rows)
     create_table(spark, table, rows.schema.toNullable().toDDL())
     typed = conform(rows, spark.table(table).schema)
     # The hash lets a range boundary fall inside a run of equal keys, so a hot key fills several files.
-    ranges = typed.repartitionByRange(*order, F.hash(*typed.columns))
+    ranges = typed if in_ranges else typed.repartitionByRange(*order, F.hash(*typed.columns))
     ranges.sortWithinPartitions(*order).write.insertInto(table)
 
 
-def keyed_table(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-    """The keyed table of that name, kept in its database's folder."""
-    if spark.catalog.tableExists(table):
+def keyed_table(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> PublishedTable:
+    """The keyed table of that name, kept in its database's folder. A fixed table shows its fixed columns."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
         raise ValueError(f"{table} is a plain catalog table, which cannot take upserts")
-    return KeyedTable(spark, f"{_table_folder(spark, table)}.keyed", schema, keys)
+    shown = WAREHOUSE_TABLES.get(table.rpartition(".")[2].lower(), schema)
+    return PublishedTable(spark, f"{table_folder(spark, table)}.keyed", schema, keys, table, shown)
 
 
-def _location_clause(folder: str) -> str:
-    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+def daily_metrics_table(spark: SparkSession, table: str) -> PublishedTable:
+    """The table that the daily job maintains under that name."""
+    return keyed_table(spark, table, DAILY_METRICS, METRICS_KEY)
 
 
-def _table_folder(spark: SparkSession, table: str) -> str:
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where the table's files lie, or would."""
     database, _, name = table.rpartition(".")
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{unquote(location)}/{name.lower()}"
+
+
+def _location_clause(folder: str) -> str:
+    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pithead.quality.files import audit_dumps
 from pithead.quality.records import read_sorted_out, sort_out_readings
+from pithead.sinks.keyed_table import DELETED
 from pithead.sinks.layouts import read_in_stored_order, write_sorted
 from pithead.sinks.warehouse import METRICS_TABLE, append_rows, keyed_table, scratch_database, set_up_warehouse
 from tests.builders import LOG_INSERT, assert_rows, files_frame, frame, plain
@@ -64,6 +65,18 @@ def test_a_plain_table_is_not_shadowed_by_a_keyed_one(spark, table):
         keyed_table(spark, table, TOTALS, ["date"])
 
 
+def test_readers_by_name_see_exactly_the_latest_commit(spark, table):
+    totals = keyed_table(spark, table, TOTALS, ["date", "mine_id"])
+    loads = [[(1, 1.0, False), (2, 2.0, False)], [(1, 5.0, False), (3, 3.0, False)]]
+    loads.append([(1, None, False), (2, None, True)])
+    for load in loads:
+        totals.upsert(frame(spark, f"{TOTALS}, {DELETED} boolean", [("2025-03-09", *row) for row in load]))
+        assert_rows(spark.table(table), plain(totals.read()))
+    with pytest.raises(PySparkException, match="is null"):
+        totals.upsert(frame(spark, TOTALS, [ROW, (None, 1, 1.0)]))
+    assert_rows(spark.table(table), [("2025-03-09", 1, None), ("2025-03-09", 3, 3)])
+
+
 def test_sorted_files_line_up_and_split_a_hot_key(spark, tmp_path):
     folder, order = tmp_path / "sorted", ["key", "id"]
     rows = spark.range(2000).select(F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id") % 11).alias("key"), "id")
