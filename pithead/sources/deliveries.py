@@ -6,18 +6,24 @@ and a file that cannot be loaded gives a single row with nothing but its identit
 way one pass over the files yields both the data and the list of rejected files.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.operators.frames import warn_about
+from pithead.sinks.problems import store_problems
 from pithead.storage import materialize
 
 FILE = ["file_id", "site_id", "file_name"]
+REJECTED_FILE = "file_id bigint, site_id bigint, file_name string, reason string"
 BYTE_ORDER_MARK = "\ufeff"
 LARGE_FILE_BYTES = 16 * 1024 * 1024
 
+# A compressed file is taken to hold this many times its stored size.
+COMPRESSED_NAME = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)$"
+COMPRESSION_RATIO = 32
+
 _DELIVERY_NAME = r"\Asite(-?\d+)-file(-?\d+)-"
 
 
@@ -26,7 +32,7 @@ class Deliveries:
 
     Small files are read whole, which needs no shuffle. Files above `large_file_bytes` are read line by line
     by many tasks. With `site_id`, files that are not named as deliveries are taken to come from that site.
-    A caller that knows the size of the largest file saves a listing by passing it.
+    A caller that knows the `text_bytes` of the largest file saves a listing by passing it.
     """
 
     def __init__(
@@ -40,7 +46,8 @@ class Deliveries:
         self._spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._site_id = site_id
-        self._is_large = F.col("_metadata.file_size") > large_file_bytes
+        inflation = F.when(F.col("_metadata.file_name").rlike(COMPRESSED_NAME), COMPRESSION_RATIO).otherwise(1)
+        self._is_large = F.col("_metadata.file_size") * inflation > large_file_bytes
         self._all_small = largest_bytes is not None and largest_bytes <= large_file_bytes
         self._files = spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
 
@@ -84,6 +91,11 @@ class Deliveries:
         )
 
 
+def text_bytes(path: str, stored_bytes: int) -> int:
+    """How much text a file is expected to hold."""
+    return stored_bytes * (COMPRESSION_RATIO if re.search(COMPRESSED_NAME, path) else 1)
+
+
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some editors put at the start of a file."""
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -104,14 +116,13 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection").isNotNull()).select("rejection.*")
 
 
-def load_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run a parser once, warn about the files it rejects, and return its data rows and those files."""
+def load_parsed(parsed: DataFrame, folder: str) -> DataFrame:
+    """Run a parser once, `store_rejected` the files that it rejects, and return its data rows."""
     stored = materialize(parsed, "parsed-files")
-    rejected = rejected_files(stored)
-    warn_about_rejected(rejected)
-    return accepted_rows(stored), rejected
+    store_rejected(rejected_files(stored), folder)
+    return accepted_rows(stored)
 
 
-def warn_about_rejected(rejected: DataFrame) -> None:
-    """Log the first few rejected files."""
-    warn_about(rejected, "Rejected file")
+def store_rejected(rejected: DataFrame, folder: str) -> DataFrame:
+    """Add all `rejected` files to the list in `<folder>/rejected_files`, and return them as stored."""
+    return store_problems(rejected, f"{folder}/rejected_files", "Rejected files")

@@ -12,12 +12,10 @@ from pithead.operators.frames import with_costly_column
 MEASURES = ["temperature_2m_mean", "precipitation_sum"]
 
 # The arrays are read as variants because typed arrays would let a number pass as a date and "NaN" as a number.
-# The body is parsed inside an envelope because the parser ignores whatever follows the first complete value.
-# Trailing text then shows as a second value, or keeps the parser from reaching `end`.
-_ENVELOPE = (
-    "values array<struct<daily: struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>>>, "
-    "end boolean, unparsed string"
-)
+# The body is parsed inside an envelope because the parser ignores whatever follows the first complete value. There
+# it must be the only value between two seals, which it cannot forge because they hold its own digest.
+_DAILY = "struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>"
+_ENVELOPE = f"values array<struct<daily: {_DAILY}, seal: string>>, unparsed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,13 +31,15 @@ def request_error(http_status: Column) -> Column:
 
 def with_entries(answers: DataFrame) -> DataFrame:
     """Replace `body` by its `outcome` (malformed, ragged, empty or ok) and, if ok, its zipped `entries`."""
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"end":true}'))
-    document = F.get("_json.values", 0)
+    seal = F.md5("body")
+    wrapped = F.format_string('{"values":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}', seal, "body")
+    opening, document, closing = (F.get("_json.values", index) for index in range(3))
     daily = document["daily"]
     well_formed = (
-        F.col("_json.end")
+        (opening["seal"] == seal)
+        & (closing["seal"] == opening["seal"])
         & F.col("_json.unparsed").isNull()
-        & (F.array_size("_json.values") == 1)
+        & (F.array_size("_json.values") == 3)
         & document.isNotNull()
         & _is_array_of(daily["time"], "STRING")
         & _is_array_of(daily["temperature_2m_mean"], _NUMBER_TYPES)
@@ -63,6 +63,14 @@ def with_entries(answers: DataFrame) -> DataFrame:
     ).drop("body", "_json", "_arrays")
 
 
+def unusable_answers(answers: DataFrame) -> DataFrame:
+    """The answers that give no weather, with a `reason` in place of their `body` and `error`."""
+    has_dates = F.exists("entries", lambda entry: parse_date(entry["time"]).isNotNull())
+    reason = F.coalesce("error", F.nullif("outcome", F.lit("ok")), F.when(~has_dates, "no_dates"))
+    judged = with_entries(answers).withColumn("reason", reason).drop("error", "outcome", "entries")
+    return judged.where(F.col("reason").isNotNull())
+
+
 def weather_entries(answers: DataFrame) -> DataFrame:
     """One row per array position of the usable bodies, numbered by `entry_no`. A bad `time` has no `date`."""
     kept = [name for name in answers.columns if name != "body"]

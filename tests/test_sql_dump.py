@@ -96,11 +96,13 @@ def test_any_text_survives_quoting(spark, shifts):
     assert [row.shift for row in dump_rows(files_frame(spark, dump)).collect()] == shifts
 
 
-def test_a_folder_gives_logs_and_lists_rejected_files(spark, tmp_path, caplog):
+def test_a_folder_gives_logs_and_lists_rejected_files(spark, tmp_path, tmp_path_factory, caplog):
+    problems = tmp_path_factory.mktemp("problems")
     deliver(tmp_path / "week 1", 5, 50, GOOD)
     deliver(tmp_path, 6, 60, LOG_INSERT + "(1);", name="100% broken+é.sql")
     (tmp_path / "site7-file70-packed.sql.gz").write_bytes(gzip.compress(GOOD.encode()))
-    logs, rejected = load_parsed(read_dumps(Deliveries(spark, str(tmp_path))))
+    logs = load_parsed(read_dumps(Deliveries(spark, str(tmp_path))), str(problems))
+    rejected = spark.read.parquet(str(problems / "rejected_files")).drop("run")
     assert_rows(logs.select("site_id", "file_id"), [(5, 50), (7, 70)])
     assert plain(rejected) == [(60, 6, "100% broken+é.sql", "bad tuple")]
     assert "100% broken+é.sql" in caplog.text

@@ -39,6 +39,10 @@ def test_bodies_are_judged_strictly(spark):
         f"[{GOOD}]": "malformed",
         GOOD[:-1]: "malformed",
         GOOD + "}": "malformed",
+        GOOD + '],"end":true}': "malformed",
+        GOOD + '],"x":[1': "malformed",
+        GOOD + ',{"seal":"0"}]}': "malformed",
+        '{}],"values":[{},' + GOOD: "malformed",
         GOOD + ', "more": 1': "malformed",
         GOOD.replace('"', "'"): "malformed",
         GOOD.replace("26.5", "NaN"): "malformed",
