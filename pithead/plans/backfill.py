@@ -2,19 +2,23 @@
 
 import datetime
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pithead.functions.clock import date_literal, month_start
 from pithead.functions.measures import STANDARD_RULES, MetricRules
-from pithead.plans.daily import machine_days, mine_days
-from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, daily_metrics
+from pithead.plans.daily import SITE_CONDITIONS, machine_days, mine_days, site_conditions
+from pithead.plans.metrics import metrics_under, with_mine_baseline
+from pithead.schemas import DAILY_METRICS, METRICS_KEY
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sinks.layouts import append_partitioned
-from pithead.storage import scratch_folder
 
 BACKFILLED_METRICS = f"{DAILY_METRICS}, run_no int"
+MINE_DAYS = (
+    "site_id bigint, date date, mine_id bigint, tons decimal(38,2), average_quality_grade double, baseline_tons double"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -33,25 +37,35 @@ def backfill_metrics(
 ) -> list[datetime.date]:
     """Load the months that `table` lacks, oldest first, and return them. `readings` are valid ones.
 
-    A month's rows and the note that it is done are one commit, so a stop loses and repeats nothing. The sources
-    are read once per run, not once per month, and baselines see every earlier log however old.
+    The sources are read once, into daily aggregates that are stored with the table, so a resumed run does not
+    read the readings again. Baselines see every earlier log however old. A month's rows and the note that it is
+    done are one commit, so a stop loses and repeats nothing.
     """
-    version = table.version()
-    done = version.progress.get("months", [])
+    progress = table.version().progress
+    done, aggregates = progress.get("months", []), progress.get("aggregates", {})
     logged_months = [row.month_start for row in logs.select(month_start()).distinct().collect()]
     missing = sorted(month for month in logged_months if month.isoformat() not in done)
     if not missing:
         return []
 
-    run_no = version.progress.get("runs", 0) + 1
-    table.commit(version, {"runs": run_no})
-    is_missing = month_start().isin(*map(date_literal, missing))
-    machines = machine_days(readings.where(is_missing), rules)
-    metrics = daily_metrics(mine_days(logs), machines, weather, rules).withColumn("run_no", F.lit(run_no))
-    staging = scratch_folder(table.spark, "backfill")
-    append_partitioned(metrics.where(is_missing).withColumn("month", month_start()), staging, ["month"])
+    if unprepared := [month for month in missing if month.isoformat() not in aggregates]:
+        name, is_wanted = uuid.uuid4().hex, month_start().isin(*map(date_literal, unprepared))
+        days = with_mine_baseline(mine_days(logs), rules).where(is_wanted)
+        conditions = site_conditions(machine_days(readings.where(is_wanted), rules), weather.where(is_wanted))
+        for kind, rows in (("mine_days", days), ("conditions", conditions)):
+            append_partitioned(rows.withColumn("month", month_start()), f"{table.folder}/{kind}/{name}", ["month"])
+        aggregates = aggregates | {month.isoformat(): name for month in unprepared}
+    run_no = progress.get("runs", 0) + 1
+    table.commit(table.version(), {"runs": run_no, "aggregates": aggregates})
+
     for month in missing:
+        days, conditions = (
+            table.spark.read.schema(f"{schema}, month string")
+            .parquet(f"{table.folder}/{kind}/{aggregates[month.isoformat()]}")
+            .where(F.col("month") == month.isoformat())
+            for kind, schema in (("mine_days", MINE_DAYS), ("conditions", SITE_CONDITIONS))
+        )
         done = [*done, month.isoformat()]
-        table.insert(table.spark.read.schema(metrics.schema).parquet(f"{staging}/month={month}"), {"months": done})
+        table.insert(metrics_under(days, conditions, rules).withColumn("run_no", F.lit(run_no)), {"months": done})
         logger.info("Run %d committed the month of %s.", run_no, month)
     return missing

@@ -8,11 +8,11 @@ rather than one after another.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.operators.frames import warn_about
 from pithead.operators.joins import salted_join
 from pithead.operators.ranking import latest_per_key
 from pithead.schemas import TABLES
 from pithead.sinks.keyed_table import KeyedTable
+from pithead.sinks.problems import store_problems
 from pithead.storage import materialize
 
 CHANGE_ORDER = ["batch_id", "change_id"]
@@ -51,10 +51,14 @@ def winning_changes(changes: DataFrame, void: DataFrame) -> DataFrame:
     return latest_per_key(committed_changes(changes, void), ["log_id"], CHANGE_ORDER)
 
 
+def store_void_batches(logs: KeyedTable, changes: DataFrame, mines: DataFrame) -> DataFrame:
+    """Add all void batches to the list `void_batches` in the folder of the `logs`, and return them as stored."""
+    return store_problems(void_batches(changes, mines), f"{logs.folder}/void_batches", "Void batches")
+
+
 def apply_corrections(logs: KeyedTable, changes: DataFrame, mines: DataFrame) -> DataFrame:
-    """Apply the valid batches to the stored logs in one commit, and return the void batches."""
-    void = materialize(void_batches(changes, mines), "void-batches")
-    warn_about(void, "Void batch")
+    """Apply the valid batches to the stored logs in one commit, and store and return the void batches."""
+    void = store_void_batches(logs, changes, mines)
     logs.upsert(committed_changes(changes, void), CHANGE_ORDER)
     return void
 

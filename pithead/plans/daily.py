@@ -18,6 +18,7 @@ DAILY_PRODUCTION = (
     "site_id bigint, date date, mine_id bigint, log_count bigint, "
     "total_production_daily double, average_quality_grade double"
 )
+SITE_CONDITIONS = "site_id bigint, date date, equipment_utilization double, fuel_total double, rainfall_mm double"
 
 
 def typed_readings(sensors: DataFrame) -> DataFrame:
@@ -89,3 +90,8 @@ def daily_rainfall(weather: DataFrame) -> DataFrame:
 def with_rainfall(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Add `rainfall_mm` as the metrics see it: unknown rainfall counts as 0."""
     return days.join(daily_rainfall(weather), SITE_DAY, "left").fillna(0.0, ["rainfall_mm"])
+
+
+def site_conditions(machines: DataFrame, weather: DataFrame) -> DataFrame:
+    """`SITE_CONDITIONS`: all that the metrics need of a site-day's readings and weather, null where unknown."""
+    return fleet_days(machines).join(daily_rainfall(weather), SITE_DAY, "full")

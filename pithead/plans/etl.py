@@ -11,22 +11,25 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pithead.functions.measures import STANDARD_RULES, MetricRules
 from pithead.functions.parsing import to_iso_timestamp
-from pithead.operators.frames import warn_about
+from pithead.operators.frames import no_rows
 from pithead.operators.ranking import latest_per_key
 from pithead.plans.daily import machine_days, mine_days, typed_readings
-from pithead.plans.metrics import DAILY_METRICS, METRICS_KEY, daily_metrics, detail_metrics, detail_rows_per_mine
-from pithead.schemas import SITE_DAY
-from pithead.sinks.database import DatabaseTable, append_to_database, upsert_into_database
-from pithead.sinks.keyed_table import KeyedTable
-from pithead.sinks.warehouse import append_rows, keyed_table
-from pithead.sources.database import Database
-from pithead.sources.deliveries import Deliveries, accepted_rows, rejected_files, warn_about_rejected
+from pithead.plans.metrics import detail_metrics, detail_rows_per_mine, same_day_columns, with_fleet_and_rainfall
+from pithead.plans.revision import changed_metrics, revise_metrics
+from pithead.schemas import DAILY_METRICS, METRICS_KEY, SITE_DAY
+from pithead.sinks.database import DatabaseTable, append_to_database, create_database_table, upsert_into_database
+from pithead.sinks.keyed_table import DELETED
+from pithead.sinks.problems import store_problems
+from pithead.sinks.warehouse import append_rows, daily_metrics_table, table_folder
+from pithead.sources.database import Database, read_query
+from pithead.sources.deliveries import Deliveries, accepted_rows, rejected_files, store_rejected
 from pithead.sources.sensor_csv import read_sensor_files
 from pithead.sources.sql_dump import read_dumps
-from pithead.sources.weather_json import weather_days, with_entries
+from pithead.sources.weather_json import unusable_answers, weather_days
 from pithead.sources.weather_service import (
     WEATHER_START,
     WeatherService,
@@ -37,6 +40,7 @@ from pithead.sources.weather_service import (
 from pithead.storage import materialize
 
 INPUT_COUNTS = ["log_rows", "sensor_rows", "weather_rows"]
+WEATHER_OUTAGES = "site_id bigint, reason string"
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +64,8 @@ class JobSettings:
 
     `site_id` is the site of files that are not named as deliveries. `timestamp_format` is for sensor files
     whose times are not in ISO form. With `database`, the table is one of that database, not of the warehouse.
+    Each run adds its `rejected_files` and `weather_outages` to the lists in `problem_folder`, which by default is
+    `<table>.problems` in the warehouse.
     """
 
     weather: WeatherSource
@@ -67,13 +73,18 @@ class JobSettings:
     site_id: int | None = None
     timestamp_format: str | None = None
     database: Database | None = None
+    problem_folder: str | None = None
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What a run read and wrote, over the sites that have logs."""
+    """What a run could not use, and what it read and wrote over the sites that have logs.
+
+    The days of a site in `weather_outages` count as dry.
+    """
 
     rejected_files: DataFrame = field(repr=False)
+    weather_outages: DataFrame = field(repr=False)
     log_rows: int = 0
     sensor_rows: int = 0
     weather_rows: int = 0
@@ -86,33 +97,37 @@ def run_detail_job(
     """Append the detail metrics to a table, which is created if absent. A rerun appends again."""
 
     def load(mines: DataFrame, machines: DataFrame, weather: DataFrame) -> None:
-        rows = detail_metrics(mines, machines, weather, settings.rules)
+        rows = detail_metrics(mines, machines, weather, settings.rules, in_date_ranges=True)
         if settings.database is None:
-            append_rows(rows, table)
+            append_rows(rows, table, in_ranges=True)
         else:
             append_to_database(rows, settings.database, table)
 
-    return _run(spark, dump_path, sensor_path, settings, load, output_count="detail_rows")
+    return _run(spark, dump_path, sensor_path, table, settings, load, output_count="detail_rows")
 
 
 def run_daily_job(
     spark: SparkSession, dump_path: str, sensor_path: str, table: str, settings: JobSettings
 ) -> RunSummary:
-    """Upsert the daily metrics into a table, which is created if absent, all or nothing. Safe to rerun."""
+    """Upsert the daily metrics into a table, which is created if absent, all or nothing.
+
+    Weather impacts take a mine's earlier days from the table, and those of its later stored days are revised. Only
+    rows that change are written, so an identical rerun writes none.
+    """
 
     def load(mines: DataFrame, machines: DataFrame, weather: DataFrame) -> None:
-        rows = daily_metrics(mines, machines, weather, settings.rules)
+        days = with_fleet_and_rainfall(mines, machines, weather).select(*same_day_columns())
         if settings.database is None:
-            daily_metrics_table(spark, table).upsert(rows)
+            metrics = daily_metrics_table(spark, table)
+            metrics.publish()
+            revise_metrics(metrics, days, settings.rules)
         else:
-            upsert_into_database(rows, settings.database, DatabaseTable.like(rows, table, METRICS_KEY))
+            target = DatabaseTable.like(no_rows(spark, StructType.fromDDL(DAILY_METRICS)), table, METRICS_KEY)
+            create_database_table(spark, settings.database, target)
+            stored = read_query(spark, settings.database, f"SELECT * FROM {table}")
+            upsert_into_database(changed_metrics(stored, days, settings.rules).drop(DELETED), settings.database, target)
 
-    return _run(spark, dump_path, sensor_path, settings, load, output_count="daily_rows")
-
-
-def daily_metrics_table(spark: SparkSession, table: str) -> KeyedTable:
-    """The warehouse table that `run_daily_job` maintains under that name."""
-    return keyed_table(spark, table, DAILY_METRICS, METRICS_KEY)
+    return _run(spark, dump_path, sensor_path, table, settings, load, output_count="daily_rows")
 
 
 def run_report(
@@ -136,31 +151,32 @@ def _run(
     spark: SparkSession,
     dump_path: str,
     sensor_path: str,
+    table: str,
     settings: JobSettings,
     load: Callable[[DataFrame, DataFrame, DataFrame], None],
     output_count: str,
 ) -> RunSummary:
     dumps, sensor_files = (Deliveries(spark, path, settings.site_id) for path in (dump_path, sensor_path))
+    problem_folder = settings.problem_folder or _problem_folder(spark, table, settings)
     staged_logs = _stage_logs(read_dumps(dumps))
     mines, rejected = accepted_rows(staged_logs), rejected_files(staged_logs)
     if mines.isEmpty():
-        warn_about_rejected(rejected)
-        logger.info("No production logs were found; nothing is fetched or written.")
-        return RunSummary(rejected)
+        logger.info("No production logs were found; nothing is fetched or loaded.")
+        return RunSummary(store_rejected(rejected, problem_folder), no_rows(spark, StructType.fromDDL(WEATHER_OUTAGES)))
 
     sensors = read_sensor_files(sensor_files)
     if settings.timestamp_format is not None:
         sensors = sensors.withColumn("timestamp", to_iso_timestamp(F.col("timestamp"), settings.timestamp_format))
     staged_readings = _stage_readings(sensors, settings.rules)
     readings, rejected = accepted_rows(staged_readings), rejected.union(rejected_files(staged_readings))
-    warn_about_rejected(rejected)
+    rejected = store_rejected(rejected, problem_folder)
     answers = settings.weather.answers_for(mines).select("site_id", "body", "error")
-    warn_about(_outages(answers), "No weather, so all days count as dry")
+    outages = store_problems(_outages(mines, answers), f"{problem_folder}/weather_outages", "Sites that pass as dry")
     entries = weather_days(answers.drop("error"))
     load(mines, _usable(readings), latest_per_key(entries, SITE_DAY, ["entry_no"]))
 
     totals = _site_counts(mines, readings, entries).agg(*map(F.sum, [*INPUT_COUNTS, output_count])).first()
-    summary = RunSummary(rejected, *totals)
+    summary = RunSummary(rejected, outages, *totals)
     logger.info("Finished: %s", summary)
     return summary
 
@@ -174,9 +190,15 @@ def _stage_readings(parsed_sensors: DataFrame, rules: MetricRules = STANDARD_RUL
     return materialize(machine_days(typed_readings(parsed_sensors), rules, also_by=["rejection"]), "machine-days")
 
 
-def _outages(answers: DataFrame) -> DataFrame:
-    reason = F.coalesce("error", "outcome")
-    return with_entries(answers).where(reason != "ok").select("site_id", reason.alias("reason"))
+def _outages(mines: DataFrame, answers: DataFrame) -> DataFrame:
+    """The sites with logs whose answer is unusable, or for which nobody could ask because they are not listed."""
+    unlisted = mines.select("site_id").join(answers, "site_id", "left_anti").distinct()
+    return unusable_answers(answers).union(unlisted.withColumn("reason", F.lit("unknown_site")))
+
+
+def _problem_folder(spark: SparkSession, table: str, settings: JobSettings) -> str:
+    """A relational database's schemas are not the warehouse's, so their tables' lists go to its current database."""
+    return f"{table_folder(spark, table if settings.database is None else table.replace('.', '_'))}.problems"
 
 
 def _usable(readings: DataFrame) -> DataFrame:

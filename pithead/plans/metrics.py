@@ -5,31 +5,19 @@ that matches production to telemetry by day alone, for consumers that expect it;
 the mines and the machines of a site.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pithead.functions.measures import STANDARD_RULES, MetricRules, ratio, weather_impact
 from pithead.functions.statistics import array_mean
-from pithead.operators.joins import join_in_tiles, tiled_join
+from pithead.operators.joins import join_in_tiles, range_placement, tiled_join
 from pithead.operators.sequences import with_preceding
 from pithead.plans.daily import fleet_days, machine_days, mine_days, published_tons, valid_readings, with_rainfall
 from pithead.schemas import MINE, MINE_DAY, SITE_DAY
 from pithead.storage import materialize
 
-SAME_DAY_METRICS = (
-    "site_id bigint, date date, mine_id bigint, total_production_daily double, average_quality_grade double, "
-    "equipment_utilization double, fuel_efficiency double, rainfall_mm double"
-)
-DAILY_METRICS = f"{SAME_DAY_METRICS}, weather_impact double"
-DETAIL_METRICS = (
-    "site_id bigint, date date, mine_id bigint, total_production_daily double, average_quality_grade double, "
-    "equipment_id string, equipment_utilization double, fuel_efficiency double, rainfall_mm double, "
-    "weather_impact double"
-)
-
-# Stored metrics lead with the date, so that reading a date range skips most of a table.
-METRICS_KEY = ["date", "mine_id", "site_id"]
-
 
 def metrics_from_raw(
     logs: DataFrame, sensors: DataFrame, weather: DataFrame, rules: MetricRules = STANDARD_RULES
@@ -46,9 +34,18 @@ def daily_metrics(
     `fuel_efficiency` is the whole fleet's fuel over one mine's tons, so it must not be summed across mines.
     `weather_impact` sets a rainy day against the mine's mean over its last few logged days.
     """
-    days = with_fleet_and_rainfall(with_mine_baseline(mines, rules), machines, weather)
-    impact = weather_impact(F.col("baseline_tons"), rules)
-    return days.select(*same_day_columns(), impact.alias("weather_impact"))
+    return _published(with_fleet_and_rainfall(with_mine_baseline(mines, rules), machines, weather), rules)
+
+
+def metrics_under(days: DataFrame, conditions: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:
+    """`DAILY_METRICS` from mine-days that have their baseline, and stored site conditions."""
+    return _published(with_conditions(days, conditions), rules)
+
+
+def with_conditions(mines: DataFrame, conditions: DataFrame) -> DataFrame:
+    """`with_fleet_and_rainfall` from stored site conditions."""
+    days = mines.join(conditions, SITE_DAY, "left").fillna(0.0, ["rainfall_mm"])
+    return days.withColumn("fuel_efficiency", fuel_per_ton())
 
 
 def with_fleet_and_rainfall(mines: DataFrame, machines: DataFrame, weather: DataFrame) -> DataFrame:
@@ -63,9 +60,9 @@ def same_day_columns() -> list[Column | str]:
     return [*MINE_DAY, published_tons(), *measures]
 
 
-def with_mine_baseline(mines: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:
+def with_mine_baseline(mines: DataFrame, rules: MetricRules = STANDARD_RULES, also_by: Sequence[str] = ()) -> DataFrame:
     """Add `baseline_tons`, the mean over a mine's last few logged days. A mine has one row per date."""
-    recent = Window.partitionBy(*MINE).orderBy("date").rowsBetween(1 - rules.baseline_rows, 0)
+    recent = Window.partitionBy(*MINE, *also_by).orderBy("date").rowsBetween(1 - rules.baseline_rows, 0)
     return mines.withColumn("baseline_tons", ratio(F.sum("tons").over(recent), F.count("*").over(recent)))
 
 
@@ -93,24 +90,44 @@ def fuel_ratios(mines: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def detail_metrics(
-    mines: DataFrame, machines: DataFrame, weather: DataFrame, rules: MetricRules = STANDARD_RULES
+    mines: DataFrame,
+    machines: DataFrame,
+    weather: DataFrame,
+    rules: MetricRules = STANDARD_RULES,
+    in_date_ranges: bool = False,
+) -> DataFrame:
+    """`DETAIL_METRICS`: the `detail_rows` with their rainfall and weather impact."""
+    rows = detail_rows(mines, machines, weather, rules, in_date_ranges)
+    impact = F.when(F.col("opens_block"), weather_impact(F.col("baseline_tons"), rules)).otherwise(0.0)
+    shown = ["average_quality_grade", "equipment_id", "equipment_utilization", "fuel_efficiency", "rainfall_mm"]
+    return rows.select(*MINE_DAY, published_tons(), *shown, impact.alias("weather_impact"))
+
+
+def detail_rows(
+    mines: DataFrame,
+    machines: DataFrame,
+    weather: DataFrame,
+    rules: MetricRules = STANDARD_RULES,
+    in_date_ranges: bool = False,
 ) -> DataFrame:
-    """Every mine and machine of a site and day, repeated for every fuel ratio of that day.
+    """Every mine and machine of a site and day, repeated for every fuel ratio of that day, with `baseline_tons`.
 
-    M mines and E machines give M*M*E*E rows, and M rows without machines. The baseline of `weather_impact`
-    rolls over these rows, ordered by date, mine, machine, and the ratio's machine and mine.
+    M mines and E machines give M*M*E*E rows, and M rows without machines. The baseline rolls over these rows,
+    ordered by date, mine, machine, and the ratio's machine and mine.
 
     The large result is never sorted or shuffled. The rows of one mine-day form a block of equal tons, so only
-    the first few of a block can differ from their baseline. Their impacts are worked out beforehand, and each
-    row looks its own up by its position in the block.
+    the first few of a block can differ from their baseline. Theirs are worked out beforehand, and each row looks
+    its own up by its position in the block. With `in_date_ranges`, the inputs of the last join are placed so that
+    each partition of the result covers a range of dates and about the same number of rows.
     """
     mines, machines = _numbered_within_day(mines, machines)
-    blocks = _with_opening_impacts(with_rainfall(mines, weather), rules)
+    blocks = _with_opening_baselines(with_rainfall(mines, weather), rules)
     machine_no, pair_count = F.col("machine_no"), F.col("mine_count") * F.col("machine_count")
-    shown = ["average_quality_grade", "equipment_id", "equipment_utilization"]
+    shown = ["average_quality_grade", "equipment_id", "equipment_utilization", "rainfall_mm"]
+    block_size = detail_rows_per_mine(F.col("mine_count"), F.col("machine_count"))
 
     rows = join_in_tiles(blocks, machines, SITE_DAY, "mine_count", "machine_count", "left").select(
-        *MINE_DAY, "tons", *shown, "rainfall_mm", "opening_impacts", machine_no, pair_count.alias("pair_count")
+        *MINE_DAY, F.col("tons").cast("double"), *shown, "opening_baselines", machine_no, pair_count.alias("pair_count")
     )
     ratios = join_in_tiles(mines, machines, SITE_DAY, "mine_count", "machine_count").select(
         *SITE_DAY,
@@ -118,10 +135,12 @@ def detail_metrics(
         (machine_no * F.col("mine_count") + F.col("mine_no")).alias("ratio_no"),
         fuel_per_ton().alias("fuel_efficiency"),
     )
+    placement = range_placement(mines, "date", block_size) if in_date_ranges else None
     position = F.zeroifnull(machine_no * F.col("pair_count") + F.col("ratio_no"))
-    impact = F.when(position < rules.baseline_rows - 1, F.get("opening_impacts", position.cast("int"))).otherwise(0.0)
-    return join_in_tiles(rows, ratios, SITE_DAY, "pair_count", "pair_count", "left").select(
-        *MINE_DAY, published_tons(), *shown, "fuel_efficiency", "rainfall_mm", impact.alias("weather_impact")
+    opens_block = position < rules.baseline_rows - 1
+    baseline = F.when(opens_block, F.get("opening_baselines", position.cast("int"))).otherwise(F.col("tons"))
+    return join_in_tiles(rows, ratios, SITE_DAY, "pair_count", "pair_count", "left", placement=placement).select(
+        *MINE_DAY, "tons", *shown, "fuel_efficiency", opens_block.alias("opens_block"), baseline.alias("baseline_tons")
     )
 
 
@@ -130,6 +149,10 @@ def detail_rows_per_mine(mine_count: Column, machine_count: Column) -> Column:
     return F.greatest(mine_count * machine_count * machine_count, F.lit(1))
 
 
+def _published(days: DataFrame, rules: MetricRules) -> DataFrame:
+    return days.select(*same_day_columns(), weather_impact(F.col("baseline_tons"), rules).alias("weather_impact"))
+
+
 def _numbered_within_day(mines: DataFrame, machines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give both sides their site-day's `mine_count` and `machine_count`, and their own place in it from 0."""
     mine_columns = ["mine_id", "tons", "average_quality_grade"]
@@ -156,19 +179,18 @@ def _numbered_within_day(mines: DataFrame, machines: DataFrame) -> tuple[DataFra
     )
 
 
-def _with_opening_impacts(blocks: DataFrame, rules: MetricRules) -> DataFrame:
-    """Add `opening_impacts`: the weather impact of each row whose baseline reaches into earlier blocks."""
+def _with_opening_baselines(blocks: DataFrame, rules: MetricRules) -> DataFrame:
+    """Add `opening_baselines`: the baseline of each of a block's rows that reaches into earlier blocks."""
     reach = rules.baseline_rows - 1
     size = detail_rows_per_mine(F.col("mine_count"), F.col("machine_count"))
     last_rows = F.array_repeat("tons", F.least(size, F.lit(reach)).cast("int"))
     earlier_tons = F.flatten(F.array_compact("preceding"))
 
-    def impact(own_rows: Column) -> Column:
-        tons = F.slice(F.concat(F.array_repeat("tons", own_rows), earlier_tons), 1, rules.baseline_rows)
-        return weather_impact(array_mean(tons), rules)
+    def baseline(own_rows: Column) -> Column:
+        return array_mean(F.slice(F.concat(F.array_repeat("tons", own_rows), earlier_tons), 1, rules.baseline_rows))
 
     return (
         with_preceding(blocks, ["site_id"], F.col("date"), ["mine_id"], last_rows, reach)
-        .withColumn("opening_impacts", F.transform(F.sequence(F.lit(1), F.lit(reach)), impact))
+        .withColumn("opening_baselines", F.transform(F.sequence(F.lit(1), F.lit(reach)), baseline))
         .drop("preceding")
     )

@@ -10,7 +10,7 @@ from pithead.plans.corrections import apply_corrections, batch_report, log_table
 from pithead.plans.daily import machine_days, mine_days, valid_readings
 from pithead.plans.etl import WeatherSource, run_report
 from pithead.plans.metrics import detail_metrics, fuel_ratios, metrics_from_raw
-from pithead.plans.refresh import metrics_table, refresh_metrics
+from pithead.plans.refresh import CorrectedMetrics
 from pithead.sources.sensor_csv import parse_sensor_files
 from pithead.sources.sql_dump import MINES, dump_rows, parse_dumps
 from pithead.sources.tables import read_table, read_tables
@@ -55,17 +55,16 @@ def etl_run_report(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_incremental_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The stored daily metrics after a refresh with the log corrections. `state` keeps them between runs."""
     logs, sensors, weather, changes, mines = read_tables(spark, folder, *METRIC_INPUTS, "log_changes", "mines")
-    state = state or scratch_folder(spark, "refresh")
-    stored_logs = log_table(spark, f"{state}/logs").seeded(logs)
-    metrics = metrics_table(spark, f"{state}/metrics").seeded(metrics_from_raw(logs, sensors, weather))
-    refresh_metrics(metrics, stored_logs, changes, mines, valid_readings(sensors), weather)
-    return metrics.read()
+    job = CorrectedMetrics(spark, state or scratch_folder(spark, "refresh"))
+    job.seed(logs, valid_readings(sensors), weather)
+    job.refresh(changes, mines)
+    return job.metrics.read()
 
 
-def upsert_production_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored shift logs after all valid batches of corrections."""
+def upsert_production_logs(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored shift logs after all valid batches of corrections. `state` keeps them, and lists the void ones."""
     logs, changes, mines = read_tables(spark, folder, "production_logs", "log_changes", "mines")
-    table = log_table(spark, scratch_folder(spark, "logs")).seeded(logs)
+    table = log_table(spark, state or scratch_folder(spark, "logs")).seeded(logs)
     apply_corrections(table, changes, mines)
     return table.read()
 

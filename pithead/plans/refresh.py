@@ -1,69 +1,60 @@
-"""Bring stored daily metrics up to date after log corrections, writing only the rows that change."""
+"""Bring stored daily metrics up to date after log corrections, reading and writing only what those can affect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.functions.measures import STANDARD_RULES, MetricRules, weather_impact
+from pithead.functions.measures import STANDARD_RULES, MetricRules
 from pithead.operators.joins import rows_matching
-from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
-from pithead.plans.daily import machine_days, mine_days
-from pithead.plans.metrics import (
-    DAILY_METRICS,
-    METRICS_KEY,
-    same_day_columns,
-    with_fleet_and_rainfall,
-    with_mine_baseline,
-)
-from pithead.schemas import MINE, SITE_DAY
+from pithead.plans.corrections import CHANGE_ORDER, log_table, store_void_batches, winning_changes
+from pithead.plans.daily import SITE_CONDITIONS, machine_days, mine_days, site_conditions
+from pithead.plans.metrics import metrics_under, same_day_columns, with_conditions, with_mine_baseline
+from pithead.plans.revision import metrics_table, revise_metrics
+from pithead.schemas import DAY_AND_SITE, METRICS_KEY
 from pithead.sinks.keyed_table import DELETED, KeyedTable
 from pithead.storage import materialize
 
 
-def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Stored daily metrics, keyed by date, mine and site."""
-    return KeyedTable(spark, folder, DAILY_METRICS, METRICS_KEY)
+class CorrectedMetrics:
+    """Daily `metrics` with the `logs` behind them and each site-day's fleet totals and rainfall, the `conditions`.
 
-
-def refresh_metrics(
-    metrics: KeyedTable,
-    logs: KeyedTable,
-    changes: DataFrame,
-    mines: DataFrame,
-    readings: DataFrame,
-    weather: DataFrame,
-    rules: MetricRules = STANDARD_RULES,
-) -> None:
-    """Apply `changes` to the stored `logs` and make `metrics` equal to a full rebuild from the result.
-
-    Only the mine-days that a corrected log leaves or enters are aggregated again. `readings` are valid ones,
-    such as the cleaned table. The metrics are committed before the logs: if the job dies in between, a rerun
-    still sees where the logs came from.
+    Readings and weather are read once, when the tables are seeded. A refresh needs neither.
     """
-    winners = materialize(winning_changes(changes, void_batches(changes, mines)).drop(*CHANGE_ORDER), "corrections")
-    before = logs.read()
-    replaced = rows_matching(before, winners, ["log_id"])
-    touched = materialize(replaced.unionByName(winners).select(*METRICS_KEY).distinct(), "touched-days")
-
-    kept_logs = rows_matching(before, touched, METRICS_KEY, many_per_key=True).join(winners, "log_id", "left_anti")
-    days = materialize(mine_days(kept_logs.unionByName(winners)), "mine-days")
-    # Spark moves this join below the aggregate, to the raw readings, when the touched days are few.
-    machines = machine_days(readings, rules).join(touched, SITE_DAY, "left_semi")
-    recomputed = with_fleet_and_rainfall(days, machines, weather).select(*same_day_columns())
-
-    neighbours = metrics.read().join(touched, MINE, "left_semi").join(touched, METRICS_KEY, "left_anti")
-    changed = _with_changed_impact(neighbours.unionByName(recomputed, allowMissingColumns=True), rules)
-    emptied = touched.join(days, METRICS_KEY, "left_anti").withColumn(DELETED, F.lit(True))
-    metrics.upsert(changed.withColumn(DELETED, F.lit(False)).unionByName(emptied, allowMissingColumns=True))
-    logs.upsert(winners)
-
 
-def _with_changed_impact(series: DataFrame, rules: MetricRules) -> DataFrame:
-    """The rows of whole mines whose `weather_impact` is missing or out of date, with the right one."""
-    exact = series.withColumn("tons", F.col("total_production_daily").cast("decimal(20,2)"))
-    impact = weather_impact(F.col("baseline_tons"), rules)
-    return (
-        with_mine_baseline(exact, rules)
-        .where(~impact.eqNullSafe(F.col("weather_impact")))
-        .withColumn("weather_impact", impact)
-        .select(*series.columns)
-    )
+    def __init__(self, spark: SparkSession, folder: str, rules: MetricRules = STANDARD_RULES):
+        self.logs = log_table(spark, f"{folder}/logs")
+        self.conditions = KeyedTable(spark, f"{folder}/conditions", SITE_CONDITIONS, DAY_AND_SITE)
+        self.metrics = metrics_table(spark, f"{folder}/metrics")
+        self._rules = rules
+
+    def seed(self, logs: DataFrame, readings: DataFrame, weather: DataFrame) -> None:
+        """Fill the tables that have never been written. `readings` are valid ones, such as the cleaned table."""
+        self.logs.seeded(logs)
+        self.conditions.seeded(site_conditions(machine_days(readings, self._rules), weather))
+        days = with_mine_baseline(mine_days(logs), self._rules)
+        self.metrics.seeded(metrics_under(days, self.conditions.read(), self._rules))
+
+    def refresh(self, changes: DataFrame, mines: DataFrame) -> None:
+        """Apply `changes` to the logs and make the metrics equal to a full rebuild from the result.
+
+        Corrections that equal the stored log are dropped, so applying changes again writes no rows. Only the
+        mine-days that a log leaves or enters are aggregated again. The metrics are committed before the logs: if
+        the job dies in between, a rerun still sees where the logs came from.
+        """
+        void = store_void_batches(self.logs, changes, mines)
+        winners = materialize(winning_changes(changes, void).drop(*CHANGE_ORDER), "corrections")
+        before = self.logs.read()
+        whole_log = F.struct(*before.columns)
+        stored = rows_matching(before, winners, ["log_id"]).select("log_id", whole_log.alias("old"))
+        pairs = winners.select("log_id", whole_log.alias("new")).join(stored, "log_id", "left")
+        pairs = materialize(pairs.where(~F.col("new").eqNullSafe(F.col("old"))), "effective-corrections")
+        if pairs.isEmpty():
+            return
+
+        corrected = pairs.select("new.*")
+        touched = pairs.select(F.inline(F.array_compact(F.array("old", "new")))).select(*METRICS_KEY)
+        kept = rows_matching(before, touched, METRICS_KEY, many_per_key=True).join(corrected, "log_id", "left_anti")
+        days = touched.distinct().join(mine_days(kept.unionByName(corrected)), METRICS_KEY, "left")
+        recomputed = with_conditions(days, rows_matching(self.conditions.read(), touched, DAY_AND_SITE))
+        emptied = F.col("log_count").isNull().alias(DELETED)
+        revise_metrics(self.metrics, recomputed.select(*same_day_columns(), emptied), self._rules)
+        self.logs.upsert(corrected)

@@ -1 +1 @@
-SELECT site_id, equipment_id, timestamp, date FROM {{valid_readings}}
+SELECT log_id, site_id, mine_id, CAST(date AS DATE) AS date FROM production_logs

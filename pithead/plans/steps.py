@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from pithead.functions import measures
 from pithead.functions.parsing import iso_date, require_date
-from pithead.functions.statistics import array_mean
-from pithead.operators.sequences import with_preceding
 from pithead.plans import daily, metrics
 from pithead.plans.queries import (
     METRIC_INPUTS,
@@ -20,18 +18,13 @@ from pithead.plans.queries import (
     production_metrics_daily,
     production_metrics_detail,
 )
-from pithead.schemas import MACHINE, MACHINE_DAY, MINE_DAY, SITE_DAY
-from pithead.sources.sql_dump import dump_rows, with_tuples
+from pithead.schemas import MACHINE, MACHINE_DAY, METRICS_KEY, MINE_DAY, SITE_DAY
+from pithead.sinks.layouts import read_in_stored_order, write_sorted
+from pithead.sources.sql_dump import dump_rows
 from pithead.sources.tables import read_table
 from pithead.sources.weather_json import MEASURES, successful, weather_days, weather_entries, with_entries
 from pithead.sources.weather_service import logged_ranges
-
-
-def empty_input_guard(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the job goes on for each site that delivered dumps: only if they hold a log."""
-    dumps = with_tuples(read_table(spark, folder, "dump_files"))
-    has_logs = F.count_if(F.array_size("tuples") > 0) > 0
-    return dumps.groupBy("site_id").agg(F.count("*").alias("file_count"), has_logs.alias("has_logs"))
+from pithead.storage import scratch_folder
 
 
 def parse_timestamp_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,9 +44,9 @@ def timestamp_to_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_date_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The date as written in each valid reading's timestamp, parsed so that a bad one would fail the job."""
-    written = F.split(F.trim("timestamp"), "[ T]")[0]
-    return _valid_readings(spark, folder).select(*MACHINE, "timestamp", require_date(written).alias("date"))
+    """Each log's date, stored as a date or as text. Text that is not a yyyy-MM-dd date fails the query."""
+    logs = spark.read.parquet(f"{folder}/production_logs.parquet")
+    return logs.select("log_id", "site_id", "mine_id", require_date(F.col("date").cast("string")).alias("date"))
 
 
 def clamp_negative_tons(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +142,10 @@ def fill_missing_rainfall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_mean_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean tons of a site's last three rows in date and mine order, which runs across mines and days."""
-    tons, count = F.col("tons"), measures.STANDARD_RULES.baseline_rows - 1
-    days = with_preceding(_mine_days(spark, folder), ["site_id"], F.col("date"), ["mine_id"], tons, count)
-    mean = array_mean(F.array_prepend(F.array_compact("preceding"), tons))
-    return days.select(*MINE_DAY, daily.published_tons(), mean.alias("baseline_tons"))
+    """The mean tons of a site's last three detail rows, which runs across machines, mines and days."""
+    machines, weather = machine_daily_usage(spark, folder), read_table(spark, folder, "weather_daily")
+    rows = metrics.detail_rows(_mine_days(spark, folder), machines, weather)
+    return rows.select(*MINE_DAY, "equipment_id", "fuel_efficiency", daily.published_tons(), "baseline_tons")
 
 
 def rolling_mean_per_mine(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +163,10 @@ def weather_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily metrics in date order, with mine and site breaking ties."""
-    return production_metrics_daily(spark, folder).orderBy(*metrics.METRICS_KEY)
+    """The daily metrics in date order, with mine and site breaking ties, and each row's `position` from 1."""
+    target = f"{scratch_folder(spark, 'sorted-metrics')}/metrics"
+    write_sorted(production_metrics_daily(spark, folder), target, METRICS_KEY)
+    return read_in_stored_order(spark, target, METRICS_KEY).withColumnRenamed("row_no", "position").orderBy("position")
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
