@@ -9,10 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pithead.plans.etl import JobSettings, WeatherSource, daily_metrics_table, run_daily_job, run_detail_job
+from pithead.plans.etl import JobSettings, WeatherSource, run_daily_job, run_detail_job
 from pithead.schemas import TABLES
 from pithead.session import build_session
-from pithead.sinks.warehouse import create_database, set_up_warehouse
+from pithead.sinks.warehouse import create_database, daily_metrics_table, set_up_warehouse
 from pithead.sources.database import Database
 from pithead.sources.weather_service import WEATHER_START, http_service, recorded_service
 
@@ -44,7 +44,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("sensors", help="a CSV file of sensor readings, or a folder of them")
     parser.add_argument("table", help="the table to load, such as mining.metrics")
     parser.add_argument("--timestamp-format", help="a Spark pattern, if sensor times are not in ISO form")
-    parser.add_argument("--rejected", help="a folder to append the full list of rejected files to")
+    parser.add_argument("--problems", help="the folder for the lists of rejected files and weather outages")
 
     sites = parser.add_argument_group("sites", "Name a list of sites, or describe the single site of all files.")
     sites.add_argument("--sites", help="a Parquet table of sites")
@@ -78,13 +78,11 @@ def _run_job(given: argparse.Namespace) -> None:
         site_id=None if given.sites else given.site_id,
         timestamp_format=given.timestamp_format,
         database=_database(given),
+        problem_folder=given.problems,
     )
     if settings.database is None:
         _ensure_database(spark, given.table)
-    summary = given.job(spark, given.dumps, given.sensors, given.table, settings)
-    if given.rejected:
-        summary.rejected_files.write.mode("append").parquet(given.rejected)
-    print(summary)
+    print(given.job(spark, given.dumps, given.sensors, given.table, settings))
 
 
 def _sites(spark: SparkSession, given: argparse.Namespace) -> DataFrame:

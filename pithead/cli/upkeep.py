@@ -1,4 +1,4 @@
-"""The commands that build and revise the history of daily metrics from stored tables."""
+"""The commands that build and revise the history of daily metrics."""
 
 import argparse
 from collections.abc import Callable
@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 
 from pithead.plans.backfill import backfill_metrics, backfill_table
 from pithead.plans.daily import valid_readings
+from pithead.plans.history import ProductionHistory
 from pithead.plans.queries import METRIC_INPUTS, metrics_incremental_refresh
+from pithead.schemas import TABLES
 from pithead.session import build_session
+from pithead.sources.deliveries import Deliveries
 from pithead.sources.tables import read_tables
 
 
@@ -16,12 +19,20 @@ def add_commands(add_parser: Callable[..., argparse.ArgumentParser], with_output
     for name, command, summary in (
         ("backfill", _backfill, "load the months of daily metrics that are missing; resumes after a stop"),
         ("refresh", _refresh, "apply the log corrections to stored daily metrics"),
+        ("history", _history, "start a history, to which `deliveries` adds, from stored tables"),
     ):
         parser = add_parser(name, parents=[with_output], help=summary)
         parser.add_argument("tables", help="the folder that holds <table>.parquet")
         parser.add_argument("state", help="the folder in which the job keeps its tables from run to run")
         parser.set_defaults(command=command)
 
+    parser = add_parser("deliveries", parents=[with_output], help="fold new files and weather into a history")
+    parser.add_argument("dumps", help="the folder of this run's SQL dumps")
+    parser.add_argument("sensors", help="the folder of this run's sensor files")
+    parser.add_argument("responses", help="a Parquet table of this run's weather responses")
+    parser.add_argument("state", help="the folder of the history")
+    parser.set_defaults(command=_deliveries)
+
 
 def _backfill(given: argparse.Namespace) -> DataFrame:
     table = backfill_table(build_session(), given.state)
@@ -32,3 +43,18 @@ def _backfill(given: argparse.Namespace) -> DataFrame:
 
 def _refresh(given: argparse.Namespace) -> DataFrame:
     return metrics_incremental_refresh(build_session(), given.tables, given.state)
+
+
+def _history(given: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    history = ProductionHistory(spark, given.state)
+    history.load_tables(*read_tables(spark, given.tables, *METRIC_INPUTS))
+    return history.metrics.read()
+
+
+def _deliveries(given: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    history = ProductionHistory(spark, given.state)
+    responses = spark.read.schema(TABLES["weather_responses"]).parquet(given.responses)
+    history.load_deliveries(Deliveries(spark, given.dumps), Deliveries(spark, given.sensors), responses)
+    return history.metrics.read()

@@ -4,12 +4,13 @@ import dataclasses
 import types
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from pithead import cli
-from pithead.plans.etl import JobSettings, WeatherSource, daily_metrics_table, run_daily_job, run_detail_job
-from pithead.sinks.warehouse import create_table, scratch_database
+from pithead.plans.etl import JobSettings, WeatherSource, run_daily_job, run_detail_job
+from pithead.sinks.warehouse import create_table, daily_metrics_table, scratch_database
 from pithead.sources.database import Database, read_query
 from pithead.sources.tables import read_tables
 from pithead.sources.weather_service import recorded_service
@@ -56,6 +57,59 @@ def test_the_daily_job_is_safe_to_rerun(spark, run):
     for _ in range(2):
         assert run_daily_job(spark, run.dumps, run.sensors, run.table, run.settings).output_rows == 4
         assert_rows(daily_metrics_table(spark, run.table).read(), worked_example.DAILY_METRICS)
+        assert_rows(spark.table(run.table), worked_example.DAILY_METRICS)
+        assert daily_metrics_table(spark, run.table).version().number == 1
+
+
+@pytest.mark.parametrize("relational", [False, True], ids=["warehouse", "database"])
+def test_deliveries_in_any_order_and_again_equal_one_load_of_all(spark, run, tmp_path, relational):
+    tons = {12: 100, 13: 100, 14: 40, 15: 10}
+    body = weather_body([f"2025-05-{day}" for day in tons], [25] * 4, [0, 0, 9, 9])
+    responses = frame(spark, "weather_responses", [(day, 1, "2025-05-12", f"2025-05-{day}", 200, body) for day in tons])
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true") if relational else None
+    settings = dataclasses.replace(with_service(run.settings, recorded_service(responses)), database=database)
+    for number, days in enumerate([(13, 14, 15), (12,), (14,)]):
+        dump = "".join(f"{LOG_INSERT}('2025-05-{day}', 1, 'Day', {tons[day]}, 4.0);" for day in days)
+        run_daily_job(spark, deliver(tmp_path / f"week {number}", 1, number, dump), run.sensors, run.table, settings)
+    stored = read_query(spark, database, f"SELECT * FROM {run.table}") if relational else spark.table(run.table)
+    assert [row[-1] for row in sorted(plain(stored))] == [0, 0, -40, -40]
+
+
+def test_every_rejected_file_and_every_outage_is_stored(spark, run, tmp_path):
+    for site in range(25):
+        deliver(tmp_path / "many", site, site, DUMP)
+        deliver(tmp_path / "many", site, 100 + site, LOG_INSERT + "(1);")
+    sites = frame(spark, "sites", [(site, "2", "117", "UTC") for site in range(24)])
+    body = weather_body(["?"], [1], [1])
+    undated = frame(spark, "weather_responses", [(1, 0, "2025-05-12", "2025-05-14", 200, body)])
+    settings = JobSettings(WeatherSource(sites, recorded_service(undated)), problem_folder=str(tmp_path / "problems"))
+    summary = run_daily_job(spark, str(tmp_path / "many"), run.sensors, run.table, settings)
+
+    rejected = spark.read.parquet(f"{settings.problem_folder}/rejected_files")
+    outages = spark.read.parquet(f"{settings.problem_folder}/weather_outages")
+    assert_rows(rejected.select("file_id"), [(4,), *((100 + site,) for site in range(25))])
+    reasons = [(0, "no_dates"), *((site, "no_answer") for site in range(1, 24)), (24, "unknown_site")]
+    assert_rows(outages.select("site_id", "reason"), reasons)
+    assert_rows(summary.weather_outages.select("site_id", "reason"), reasons)
+
+
+def test_the_detail_files_cover_ranges_of_dates_in_order(spark, run):
+    run_detail_job(spark, run.dumps, run.sensors, run.table, run.settings)
+    files = [pq.read_table(path).select(["date", "mine_id"]) for path in sorted(spark.table(run.table).inputFiles())]
+    keys = [tuple(row.values()) for file in files for row in file.to_pylist()]
+    assert keys == sorted(keys)
+
+
+def test_setup_and_the_daily_job_fill_the_table_that_dashboards_read(spark, run, tmp_path):
+    table, responses = "dashboards.daily_production_metrics", str(tmp_path / "weather_responses.parquet")
+    for _ in range(2):
+        cli.main(["setup", "dashboards", "--location", str(tmp_path / "the warehouse")])
+        cli.main(["daily", run.dumps, run.sensors, table, "--weather-responses", responses])
+    spark.sql(f"DROP VIEW {table}")
+    cli.main(["setup", "dashboards"])
+    published = spark.newSession().sql(f"SELECT * FROM {table}")
+    assert [kind for _, kind in published.dtypes] == ["bigint", "date", "bigint", "double"] + ["float"] * 4
+    assert_rows(published, [row[:-1] for row in worked_example.DAILY_METRICS])
 
 
 @pytest.mark.parametrize(

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pithead.catalog import named_queries
+from pithead.plans.metrics import detail_metrics
 from pithead.reports import queries as reports
 from pithead.session import session_settings
+from tests.builders import frame
 
 REPORTS = [name for name, query in named_queries().items() if query.__module__ == reports.__name__]
 
@@ -55,3 +58,22 @@ def test_weather_answers_are_decoded_once_without_a_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["preview_rows", "top_mines_monthly", "idle_fuel_ranking"])
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
+
+
+def test_the_detail_rows_are_placed_before_their_fan_out_and_a_crowded_day_still_spreads(spark, capsys):
+    day = "site_id bigint, date date"
+    mines = [(1, f"2025-05-0{date}", 0, "1", 4.0) for date in range(1, 10)]
+    mines += [(1, "2025-05-05", mine, "1", 4.0) for mine in range(1, 30)]
+    machines = [(1, "2025-05-05", f"machine {number}", 50.0, 1.0) for number in range(30)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = detail_metrics(
+            frame(spark, f"{day}, mine_id bigint, tons decimal(20,2), average_quality_grade double", mines),
+            frame(spark, f"{day}, equipment_id string, equipment_utilization double, fuel_total double", machines),
+            frame(spark, "weather_daily", []),
+            in_date_ranges=True,
+        )
+        rows.sortWithinPartitions("date", "mine_id").explain()
+        tasks = sorted(rows.groupBy(F.spark_partition_id()).agg(F.min("date"), F.max("date"), F.count("*")).collect())
+    assert "Exchange" not in capsys.readouterr().out.split("Join")[0]
+    assert all(earlier[2] <= later[1] for earlier, later in zip(tasks, tasks[1:]))
+    assert max(task[3] for task in tasks) < 0.4 * 30**4

@@ -12,7 +12,7 @@ from pithead.plans.corrections import apply_corrections, log_table
 from pithead.plans.daily import valid_readings
 from pithead.plans.metrics import metrics_from_raw
 from pithead.plans.queries import METRIC_INPUTS
-from pithead.plans.refresh import metrics_table, refresh_metrics
+from pithead.plans.refresh import CorrectedMetrics
 from pithead.sinks.keyed_table import DELETED
 from pithead.sources.sql_dump import dump_rows
 from pithead.sources.tables import read_tables
@@ -51,10 +51,11 @@ def test_a_refresh_writes_only_the_rows_that_a_moved_log_affects(spark, tmp_path
     weather = frame(spark, "weather_daily", [(1, log[2], 25.0, 1.0) for log in days])
     mines = frame(spark, "mine_id bigint", [(1,), (2,)])
     moved = frame(spark, "log_changes", [(1, 1, 4, 1, "2025-01-04", 2, "Day", "5", "4.0")])
-    metrics = metrics_table(spark, str(tmp_path / "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
-    stored_logs = log_table(spark, str(tmp_path / "logs")).seeded(logs)
+    job = CorrectedMetrics(spark, str(tmp_path))
+    metrics, stored_logs = job.metrics, job.logs
+    job.seed(logs, valid_readings(sensors), weather)
 
-    refresh_metrics(metrics, stored_logs, moved, mines, valid_readings(sensors), weather)
+    job.refresh(moved, mines)
 
     written = spark.read.parquet(f"{metrics.folder}/data/{metrics.version().changes[0]}")
     assert_rows(
@@ -66,14 +67,43 @@ def test_a_refresh_writes_only_the_rows_that_a_moved_log_affects(spark, tmp_path
 
 def test_a_refresh_survives_a_crash_between_its_tables_and_a_repeat(spark, odd_folder, tmp_path):
     logs, sensors, weather, changes, mines = read_tables(spark, odd_folder, *METRIC_INPUTS, "log_changes", "mines")
-    metrics = metrics_table(spark, str(tmp_path / "metrics")).seeded(metrics_from_raw(logs, sensors, weather))
-    stored_logs = log_table(spark, str(tmp_path / "logs")).seeded(logs)
-    arguments = (metrics, stored_logs, changes, mines, valid_readings(sensors), weather)
+    job = CorrectedMetrics(spark, str(tmp_path))
+    job.seed(logs, valid_readings(sensors), weather)
     with crash_at_commit(2), pytest.raises(Crash):
-        refresh_metrics(*arguments)
+        job.refresh(changes, mines)
     for _ in range(2):
-        refresh_metrics(*arguments)
-        assert_same_table(metrics.read(), run_sql(plain_sql("metrics_incremental_refresh"), odd_folder))
+        job.refresh(changes, mines)
+        assert_same_table(job.metrics.read(), run_sql(plain_sql("metrics_incremental_refresh"), odd_folder))
+        assert (job.metrics.version().number, job.logs.version().number) == (2, 2)
+
+
+def test_a_refresh_reaches_a_mines_neighbouring_dates_however_far_they_lie(spark, tmp_path):
+    dates = ["2019-01-01", "2020-01-01", "2021-01-01", "2022-01-01", "2023-01-01", "2024-01-01", "2025-01-01"]
+    logs = frame(spark, "production_logs", [(n, 1, date, 1, "Day", 30, "4.0") for n, date in enumerate(dates)])
+    weather = frame(spark, "weather_daily", [(1, date, 25.0, 1.0) for date in dates])
+    job = CorrectedMetrics(spark, str(tmp_path))
+    job.seed(logs, valid_readings(frame(spark, "equipment_sensors", [])), weather)
+    corrected = frame(spark, "log_changes", [(1, 1, 3, 1, dates[3], 1, "Day", "60", "4.0")])
+    job.refresh(corrected, frame(spark, "mine_id bigint", [(1,)]))
+    assert [row[-1] for row in sorted(plain(job.metrics.read()))] == [0, 0, 0, 20, -10, -10, 0]
+
+
+def test_a_refresh_leaves_alone_the_earlier_days_that_it_reads_as_context(spark, tmp_path):
+    dates = [datetime.date(2025, 1, 1) + datetime.timedelta(day) for day in range(90)]
+    logs = frame(spark, "production_logs", [(n, 1, date, 1, "Day", n * n, "4.0") for n, date in enumerate(dates)])
+    sensors = frame(spark, "equipment_sensors", [])
+    weather = frame(spark, "weather_daily", [(1, date, 25.0, 1.0) for date in dates])
+    job = CorrectedMetrics(spark, str(tmp_path))
+    job.seed(logs, valid_readings(sensors), weather)
+    corrected = frame(spark, "log_changes", [(1, 1, 50, 1, dates[50], 1, "Day", "1", "4.0")])
+    job.refresh(corrected, frame(spark, "mine_id bigint", [(1,)]))
+    assert_same_table(job.metrics.read(), metrics_from_raw(job.logs.read(), sensors, weather))
+
+
+def test_every_void_batch_is_stored(spark, tmp_path):
+    changes = frame(spark, "log_changes", [(n, n, n, 1, None, 1, "Day", "1", "4.0") for n in range(25)])
+    apply_corrections(log_table(spark, str(tmp_path)), changes, frame(spark, "mine_id bigint", [(1,)]))
+    assert_rows(spark.read.parquet(str(tmp_path / "void_batches")).select("batch_id"), [(n,) for n in range(25)])
 
 
 def test_a_backfill_resumes_without_rewriting_or_showing_half_a_month(spark, odd_folder, tmp_path):
@@ -85,7 +115,8 @@ def test_a_backfill_resumes_without_rewriting_or_showing_half_a_month(spark, odd
     assert len(list((tmp_path / "data").iterdir())) == 3
     assert_rows(table.read().select(F.month("date")).distinct(), [(12,), (1,)])
 
-    assert backfill_metrics(table, *inputs) == [datetime.date(2025, month, 1) for month in (2, 3, 4)]
+    unreadable = inputs[1].where(F.raise_error("The readings were read again").isNull())
+    assert backfill_metrics(table, logs, unreadable, weather) == [datetime.date(2025, month, 1) for month in (2, 3, 4)]
     assert committed_files < set(table.read().inputFiles())
     assert dict(plain(table.read().select(F.month("date"), "run_no").distinct())) == {12: 1, 1: 1, 2: 2, 3: 2, 4: 2}
     assert_same_table(table.read().drop("run_no"), run_sql(plain_sql("production_metrics_daily"), odd_folder))
