@@ -1,15 +1,18 @@
 """Live views of the fleet, fed by a stream of raw sensor readings or by sensor files as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from pithead.functions.measures import ACTIVE, has_status, percent, total_fuel, utilization
+from pithead.functions.measures import ACTIVE, has_status, percent, total_fuel
 from pithead.operators.joins import rows_matching
 from pithead.plans.daily import typed_readings, valid_readings
 from pithead.schemas import MACHINE_DAY
 from pithead.sinks.keyed_table import KeyedTable
-from pithead.sources.deliveries import accepted_rows, rejected_files, warn_about_rejected
+from pithead.sources.deliveries import REJECTED_FILE, accepted_rows, rejected_files
 from pithead.sources.sensor_csv import read_sensor_files
 from pithead.storage import staging
 from pithead.streaming.runner import Schedule, batch_deliveries, stream_file_paths
@@ -42,78 +45,98 @@ class FleetBoard:
         return self._table.read()
 
 
+class UsageTotals(KeyedTable):
+    """Counts and fuel of readings per key, to which each micro-batch of one stream is added exactly once.
+
+    The table itself is the stream's memory, so there is no state store that would duplicate it.
+    """
+
+    SUMS = ("reading_count", "active_count", "fuel_total")
+
+    def __init__(self, spark: SparkSession, folder: str, key_schema: str):
+        schema = f"{key_schema}, reading_count bigint, active_count bigint, fuel_total double"
+        super().__init__(spark, folder, schema, StructType.fromDDL(key_schema).names)
+
+    @classmethod
+    def of(cls, readings: DataFrame, *keys: Column | str) -> DataFrame:
+        """The sums of typed readings by `keys`."""
+        sums = F.count("*"), F.count_if(has_status(ACTIVE)), total_fuel()
+        return readings.groupBy(*keys).agg(*[value.alias(name) for name, value in zip(cls.SUMS, sums)])
+
+    def lacks(self, batch_no: int, schedule: Schedule) -> bool:
+        """Whether the micro-batch is still to be added. Adding is not repeatable, so check this first."""
+        last_added = self.version().progress.get("batch_no", -1)
+        if batch_no not in (last_added, last_added + 1):
+            raise RuntimeError(f"{schedule.checkpoint} is not the checkpoint that {self.folder} was fed by")
+        return batch_no > last_added
+
+    def add(self, sums: DataFrame, batch_no: int) -> None:
+        """Add stored `sums` to those of their keys, and commit the batch's number with them."""
+        both = sums.unionByName(rows_matching(self.read(), sums, self.keys))
+        totals = both.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.SUMS])
+        self.upsert(totals, progress={"batch_no": batch_no})
+
+
 class SlidingFuel:
     """Each site's fuel and utilization over sliding windows of wall-clock time."""
 
-    SCHEMA = "site_id bigint, window_start timestamp_ntz, reading_count bigint, utilization double, fuel_total double"
-
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, self.SCHEMA, ["window_start", "site_id"])
+        self._totals = UsageTotals(spark, folder, "date date, site_id bigint, window_start timestamp_ntz")
 
-    def start(
-        self, sensors: DataFrame, schedule: Schedule, length: str = "24 hours", slide: str = "6 hours"
-    ) -> StreamingQuery:
-        """Follow the stream. A late reading revises the stored windows that it falls in."""
-        windows = (
-            valid_readings(sensors)
-            .groupBy("site_id", F.window("reading_time", length, slide)["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("reading_count"),
-                utilization().alias("utilization"),
-                total_fuel().alias("fuel_total"),
-            )
-        )
-        return schedule.for_each_batch(windows, lambda updated, _: self._table.upsert(updated))
+    def start(self, sensors: DataFrame, schedule: Schedule, hours: int = 24, every_hours: int = 6) -> StreamingQuery:
+        """Follow the stream. A late reading revises the stored windows that it falls in.
+
+        Readings are first summed in panes that no window cuts through; only the panes are copied to their windows.
+        """
+        pane = F.window("reading_time", f"{math.gcd(hours, every_hours)} hours")["start"].alias("pane")
+        window_start = F.window("pane", f"{hours} hours", f"{every_hours} hours")["start"]
+
+        def handle_batch(batch: DataFrame, batch_no: int) -> None:
+            if self._totals.lacks(batch_no, schedule):
+                with staging(self._totals.spark) as stage:
+                    panes = stage(UsageTotals.of(valid_readings(batch), "site_id", pane))
+                    windows = panes.withColumn("window_start", window_start).drop("pane")
+                    self._totals.add(windows.withColumn("date", F.col("window_start").cast("date")), batch_no)
+
+        return schedule.for_each_batch(sensors.drop("received_at"), handle_batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._totals.read().select(
+            "site_id", "window_start", "reading_count", _share_active().alias("utilization"), "fuel_total"
+        )
 
 
 class SensorFileIngest:
-    """Each machine's daily utilization and fuel, from the sensor files that land in a folder."""
+    """Each machine's daily utilization and fuel, from the sensor files that land in a folder.
 
-    SUMS = ("reading_count", "active_count", "fuel_total")
+    `quarantine` lists the files with a bad header, which stay where they landed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = (
-            "site_id bigint, date date, equipment_id string, "
-            "reading_count bigint, active_count bigint, fuel_total double"
-        )
-        self._table = KeyedTable(spark, folder, schema, ["date", "site_id", "equipment_id"])
+        self._totals = UsageTotals(spark, f"{folder}/totals", "date date, site_id bigint, equipment_id string")
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_FILE, ["file_id"])
 
     def start(self, landing_folder: str, schedule: Schedule, site_id: int | None = None) -> StreamingQuery:
-        """Follow the folder. Files with a bad header are logged and skipped."""
+        """Follow the folder."""
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
-            # Adding is not repeatable, so the batch number is committed with the sums and checked first.
-            last_added = self._table.version().progress.get("batch_no", -1)
-            if batch_no == last_added + 1:
-                self._add(read_sensor_files(batch_deliveries(batch, site_id)), {"batch_no": batch_no})
-            elif batch_no != last_added:
-                raise RuntimeError(f"{schedule.checkpoint} is not the checkpoint that {self._table.folder} was fed by")
+            if self._totals.lacks(batch_no, schedule):
+                self._add(read_sensor_files(batch_deliveries(batch, site_id)), batch_no)
 
-        return schedule.for_each_batch(stream_file_paths(self._table.spark, landing_folder), handle_batch)
+        return schedule.for_each_batch(stream_file_paths(self._totals.spark, landing_folder), handle_batch)
 
     def read(self) -> DataFrame:
-        share_active = percent(F.col("active_count"), F.col("reading_count"))
-        return self._table.read().select(
-            *MACHINE_DAY, "reading_count", share_active.alias("equipment_utilization"), "fuel_total"
+        return self._totals.read().select(
+            *MACHINE_DAY, "reading_count", _share_active().alias("equipment_utilization"), "fuel_total"
         )
 
-    def _add(self, parsed: DataFrame, progress: dict[str, int]) -> None:
-        groups = (
-            typed_readings(parsed)
-            .groupBy(*MACHINE_DAY, "rejection")
-            .agg(
-                F.count("*").alias("reading_count"),
-                F.count_if(has_status(ACTIVE)).alias("active_count"),
-                total_fuel().alias("fuel_total"),
-            )
-        )
-        with staging(self._table.spark) as stage:
-            groups = stage(groups)
-            warn_about_rejected(rejected_files(groups))
-            added = accepted_rows(groups).dropna(subset=MACHINE_DAY)
-            stored = rows_matching(self._table.read(), added, self._table.keys)
-            sums = added.unionByName(stored).groupBy(*MACHINE_DAY).agg(*[F.sum(name).alias(name) for name in self.SUMS])
-            self._table.upsert(sums, progress=progress)
+    def _add(self, parsed: DataFrame, batch_no: int) -> None:
+        with staging(self._totals.spark) as stage:
+            groups = stage(UsageTotals.of(typed_readings(parsed), *MACHINE_DAY, "rejection"))
+            if not (rejected := rejected_files(groups)).isEmpty():
+                self.quarantine.upsert(rejected)
+            self._totals.add(accepted_rows(groups).dropna(subset=MACHINE_DAY), batch_no)
+
+
+def _share_active() -> Column:
+    return percent(F.col("active_count"), F.col("reading_count"))

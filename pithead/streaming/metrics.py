@@ -6,14 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pithead.functions.measures import mean_grade, total_fuel, total_tons, utilization
 from pithead.operators.joins import rows_matching
 from pithead.plans.daily import valid_readings
-from pithead.plans.metrics import METRICS_KEY, SAME_DAY_METRICS, same_day_columns, with_fleet_and_rainfall
-from pithead.schemas import SITE_DAY
+from pithead.plans.metrics import same_day_columns, with_fleet_and_rainfall
+from pithead.schemas import DAY_AND_SITE, METRICS_KEY, SAME_DAY_METRICS, SITE_DAY
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.storage import staging
 from pithead.streaming.runner import Schedule
 
-DAY_AND_SITE = ["date", "site_id"]
-
 
 class LiveMetrics:
     """The daily metrics without the weather impact, revised whenever a log or reading of a day comes in, however late.
@@ -53,6 +51,8 @@ class LiveMetrics:
             updated = stage(updated)
             for table in (self._mines, self._machines):
                 table.upsert(updated.dropna(subset=table.keys).select(*table.schema.names))
-            mines = rows_matching(self._mines.read(), updated, DAY_AND_SITE)
-            machines = rows_matching(self._machines.read(), updated, DAY_AND_SITE)
+            mines, machines, weather = (
+                rows_matching(stored, updated, DAY_AND_SITE)
+                for stored in (self._mines.read(), self._machines.read(), weather)
+            )
             self._metrics.upsert(with_fleet_and_rainfall(mines, machines, weather).select(*same_day_columns()))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.operators.joins import rows_matching, salted_join
+from pithead.operators.ranking import latest_per_key
 from pithead.plans.corrections import CHANGE_ORDER, void_batches, winning_changes
 from pithead.plans.daily import DAILY_PRODUCTION, daily_production
-from pithead.plans.metrics import METRICS_KEY
-from pithead.schemas import SHIFT_LOG, TABLES
+from pithead.schemas import METRICS_KEY, SHIFT_LOG, TABLES
 from pithead.sinks.keyed_table import DELETED, KeyedTable
-from pithead.sources.deliveries import accepted_rows, rejected_files
+from pithead.sources.deliveries import REJECTED_FILE, accepted_rows, rejected_files
 from pithead.sources.sql_dump import read_dumps
 from pithead.storage import staging
 from pithead.streaming.runner import Schedule, batch_deliveries, stream_file_paths
@@ -69,16 +69,17 @@ class DumpIngest:
     """Daily production from the SQL dumps that land in a folder.
 
     Files of one site and name are deliveries of one dump, and only the latest that has logs counts; `dumps`
-    names it. `quarantine` lists the rejected files, which stay where they landed and displace nothing.
+    names it and the dates on which its logs are found. `quarantine` lists the rejected files, which stay where they
+    landed and displace nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         log_schema = f"file_id bigint, file_name string, tuple_no bigint, {SHIFT_LOG}"
-        rejection_schema = "file_id bigint, site_id bigint, file_name string, reason string"
-        self.dumps = KeyedTable(spark, f"{folder}/dumps", "site_id bigint, file_name string, file_id bigint", DUMP)
+        dump_schema = "site_id bigint, file_name string, file_id bigint, dates array<date>"
+        self.dumps = KeyedTable(spark, f"{folder}/dumps", dump_schema, DUMP)
         self.logs = KeyedTable(spark, f"{folder}/logs", log_schema, ["date", "file_id", "tuple_no"])
         self.totals = KeyedTable(spark, f"{folder}/totals", DAILY_PRODUCTION, METRICS_KEY)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", rejection_schema, ["file_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", REJECTED_FILE, ["file_id"])
 
     def start(self, landing_folder: str, schedule: Schedule) -> StreamingQuery:
         """Follow the folder."""
@@ -94,17 +95,18 @@ class DumpIngest:
             arrived, rejected = accepted_rows(parsed), rejected_files(parsed)
             if not rejected.isEmpty():
                 self.quarantine.upsert(rejected)
+            files = arrived.groupBy(*DUMP, "file_id").agg(F.sort_array(F.collect_set("date")).alias("dates"))
+            stored = rows_matching(self.dumps.read(), arrived, DUMP)
             newer = stage(
-                arrived.groupBy(*DUMP)
-                .agg(F.max("file_id").alias("file_id"))
-                .join(self.dumps.read().withColumnRenamed("file_id", "old_file_id"), DUMP, "left")
-                .where(F.col("old_file_id").isNull() | (F.col("file_id") > F.col("old_file_id")))
+                latest_per_key(files, DUMP, ["file_id"])
+                .join(stored.select(*DUMP, F.struct("file_id", "dates").alias("old")), DUMP, "left")
+                .where(F.col("old").isNull() | (F.col("file_id") > F.col("old.file_id")))
             )
-            displaced = newer.select(F.col("old_file_id").alias("file_id"))
-            leaving = rows_matching(self.logs.read(), displaced, ["file_id"], many_per_key=True)
+            displaced = newer.select(F.explode("old.dates").alias("date"), "old.file_id")
+            leaving = rows_matching(self.logs.read(), displaced, ["date", "file_id"], many_per_key=True)
             entering = salted_join(arrived, newer.select("file_id", F.lit(True).alias("enters")), ["file_id"])
             _move_logs(self.logs, self.totals, stage(leaving.withColumn("enters", F.lit(False)).unionByName(entering)))
-            self.dumps.upsert(newer.drop("old_file_id"))
+            self.dumps.upsert(newer.drop("old"))
 
 
 def _move_logs(logs: KeyedTable, totals: KeyedTable, moves: DataFrame) -> None:

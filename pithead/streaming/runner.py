@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pithead.schemas import TABLES
-from pithead.session import session_settings
-from pithead.sources.deliveries import Deliveries
+from pithead.session import listing_settings, session_settings
+from pithead.sources.deliveries import Deliveries, text_bytes
 
 FILES_PER_BATCH = 10_000
 
 # By default Spark ignores a file that lands with a modification time a week older than the newest one's.
 _FILE_SOURCE = {"maxFilesPerTrigger": FILES_PER_BATCH, "recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-# Applied to a stream unless the session sets them. Without the last, Spark starts a task per arriving file.
+# Applied to a stream unless the session sets them.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
@@ -49,7 +48,8 @@ class Schedule:
         """Pass each micro-batch's new or updated rows to `handle`, which must be safe to repeat."""
         spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle)
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        unset = {name: value for name, value in STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
+        wanted = STREAM_SETTINGS | listing_settings(spark)
+        unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
@@ -67,5 +67,5 @@ def stream_file_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_deliveries(batch: DataFrame, site_id: int | None = None) -> Deliveries:
     """The files of one micro-batch, at most `FILES_PER_BATCH`, for the readers that also split large files."""
-    sizes = {re.sub(_GLOB_CHARACTER, r"\\\g<0>", file.path): file.length for file in batch.collect()}
+    sizes = {re.sub(_GLOB_CHARACTER, r"\\\g<0>", path): text_bytes(path, length) for path, length in batch.collect()}
     return Deliveries(batch.sparkSession, list(sizes), site_id, largest_bytes=max(sizes.values(), default=0))

@@ -22,9 +22,9 @@ class SensorSilences:
     def __init__(self, spark: SparkSession, folder: str, silent_hours: int = 12):
         schema = (
             "site_id bigint, equipment_id string, "
-            "first_time timestamp_ntz, last_time timestamp_ntz, next_time timestamp_ntz"
+            "first_time timestamp_ntz, last_time timestamp_ntz, next_time timestamp_ntz, next_date date"
         )
-        self._spans = KeyedTable(spark, folder, schema, [*MACHINE, "first_time"])
+        self._spans = KeyedTable(spark, folder, schema, [*MACHINE, "first_time"], layout=["next_date", *MACHINE])
         self._silent_hours = silent_hours
 
     def start(self, sensors: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -58,15 +58,23 @@ class SensorSilences:
         with staging(self._spans.spark) as stage:
             arrived = stage(arrived)
             spans = self._joined_up(arrived.unionByName(self._within_reach(arrived), allowMissingColumns=True))
-            self._spans.upsert(spans.where(differs).select(*self._spans.schema.names, (~opens).alias(DELETED)))
+            changed = spans.where(differs).withColumn("next_date", F.col("next_time").cast("date"))
+            self._spans.upsert(changed.select(*self._spans.schema.names, (~opens).alias(DELETED)))
 
     def _within_reach(self, arrived: DataFrame) -> DataFrame:
-        """The stored spans that `arrived` can change: per machine, from the one before its earliest arrival."""
+        """The stored spans that `arrived` can change: per machine, from the one before its earliest arrival.
+
+        The table is laid out by `next_date`, so the scan skips the spans that were closed before any arrival.
+        Spark would not hand a filter on the wall-clock time itself to Parquet.
+        """
+        next_date, next_time = F.col("next_date"), F.col("next_time")
+        first_day = arrived.agg(F.unix_date(F.min("first_time").cast("date"))).first()[0]
         earliest = arrived.groupBy(*MACHINE).agg(F.min("first_time").alias("earliest"))
         return (
             self._spans.read()
+            .where(next_date.isNull() | (next_date >= F.date_from_unix_date(F.lit(first_day))))
             .join(earliest, MACHINE)
-            .where(F.col("next_time").isNull() | (F.col("next_time") >= F.col("earliest")))
+            .where(next_time.isNull() | (next_time >= F.col("earliest")))
             .select(*MACHINE, "first_time", "last_time", F.struct("last_time", "next_time").alias("stored"))
         )
 

@@ -131,6 +131,15 @@ def test_each_sensor_file_counts_once_across_a_crash(spark, site):
         job.start(site.files, Schedule(str(site.folder / "another checkpoint"))).awaitTermination()
 
 
+def test_every_bad_sensor_file_stays_listed_across_a_restart(spark, site):
+    for file_id in range(25):
+        deliver(site.files, 1, file_id, "not,a,sensor,file")
+    site.run_with_crash(SensorFileIngest(spark, site.result), site.files, after_commit=1)
+    deliver(site.files, 1, 25, "nor,this")
+    site.run(restarted := SensorFileIngest(spark, site.result), site.files)
+    assert_rows(restarted.quarantine.read().select("file_id"), [(file_id,) for file_id in range(26)])
+
+
 @pytest.mark.parametrize("after_commit", [2, 3, 4], ids=["totals", "logs", "dumps"])
 def test_only_the_latest_delivery_with_logs_counts(spark, site, after_commit):
     job = DumpIngest(spark, site.result)
