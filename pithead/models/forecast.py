@@ -20,7 +20,6 @@ LEVEL_DAYS = 56
 RECENT_DAYS = (1, 4, 14)
 LABEL_RANGE = (0.3, 1.7)
 MAX_RAIN_MM = 100.0
-MIN_TRAINING_DAYS = 50
 
 logger = logging.getLogger(__name__)
 
@@ -38,15 +37,17 @@ def forecast_production(logs: DataFrame, weather: DataFrame, cutoff: datetime.da
 
     One linear model serves all mines: it predicts a day as a multiple of the mine's recent level. Features
     use only earlier logs, and labels are bounded so that typing errors and stoppages do not steer the fit.
-    With too little history to train on, the level itself is the prediction.
+    Without a single day to train on, the level itself is the prediction.
     """
     examples = materialize(_examples(mine_days(logs), weather), "forecast-examples")
     actual, level = F.col("actual_tons"), F.col("level")
     training = examples.where((F.col("date") < cutoff) & (level > 0)).select(
         array_to_vector(F.col("features")).alias("features"), bounded(actual / level, *LABEL_RANGE).alias("label")
     )
-    multiple = F.lit(1.0)
-    if training.count() >= MIN_TRAINING_DAYS:
+    if training.isEmpty():
+        logger.warning("No mine has a day to learn from before %s; predicting each mine's recent level.", cutoff)
+        multiple = F.lit(1.0)
+    else:
         model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
         multiple = linear_score(F.col("features"), model.coefficients, model.intercept)
     predictions = examples.where(F.col("date") >= cutoff).select(

@@ -92,6 +92,19 @@ def test_the_forecast_beats_the_previous_day_without_seeing_the_future(spark, la
     assert_same_table(*(each.predictions.where(F.col("date") <= MID_APRIL).drop("actual_tons") for each in both))
 
 
+def test_the_forecast_is_fitted_however_few_days_there_are_to_learn_from(spark):
+    def prediction(training_days):
+        days = [TRAINING_CUTOFF - datetime.timedelta(back) for back in range(training_days + 2)]
+        logs = [(back, 1, day, 1, "Day", 100 if back % 3 else 40, None) for back, day in enumerate(days)]
+        weather = [(1, day, 25.0, 0.0 if back % 3 else 30.0) for back, day in enumerate(days)]
+        inputs = frame(spark, "production_logs", logs), frame(spark, "weather_daily", weather)
+        return forecast_production(*inputs, TRAINING_CUTOFF).predictions.first().predicted_tons
+
+    assert [prediction(49), prediction(50)] == pytest.approx([40, 40], abs=3)
+    assert prediction(1) == pytest.approx(100)
+    assert prediction(0) == 100
+
+
 def test_the_risk_scores_every_later_example(spark, any_folder):
     scores = queries.maintenance_risk(spark, any_folder)
     expected = """
