@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pithead.functions.measures import arrival_delay_days, total_fuel
+from pithead.functions.measures import MAX_DELAY_DAYS, MAX_LEAD_HOURS, clock_fault, total_fuel
 from pithead.operators.joins import salted_join
 from pithead.plans.corrections import with_known_mine
 from pithead.plans.daily import typed_readings
@@ -48,13 +48,14 @@ def log_problems(logs: DataFrame, mines: DataFrame) -> DataFrame:
     )
 
 
-def clock_faults(readings: DataFrame, max_delay_days: int = 365) -> DataFrame:
-    """The machines with valid readings dated implausibly long before their arrival, or days after it.
+def clock_faults(
+    readings: DataFrame, max_delay_days: int = MAX_DELAY_DAYS, max_lead_hours: int = MAX_LEAD_HOURS
+) -> DataFrame:
+    """The machines with valid readings stamped implausibly long before their arrival, or hours after it.
 
     Such readings pass every format check, but count for a day that has no logs, so the metrics lose their fuel.
     """
-    delay = arrival_delay_days()
-    fault = F.when(delay > max_delay_days, "behind").when(delay < -1, "ahead")
+    fault = clock_fault(max_delay_days, max_lead_hours)
     return (
         readings.where(fault.isNotNull())
         .groupBy(*MACHINE, fault.alias("clock"))

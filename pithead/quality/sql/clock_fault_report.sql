@@ -1,6 +1,5 @@
-SELECT site_id, equipment_id, CASE WHEN delay > 0 THEN 'behind' ELSE 'ahead' END AS clock, count(*) AS reading_count,
-       coalesce(sum(fuel_consumption), 0) AS fuel_total,
+SELECT site_id, equipment_id, clock, count(*) AS reading_count, coalesce(sum(fuel_consumption), 0) AS fuel_total,
        min(received_at) AS first_received, max(received_at) AS last_received
-FROM (SELECT *, CAST(received_at AS DATE) - date AS delay FROM {{valid_readings}})
-WHERE delay NOT BETWEEN -1 AND 365
+FROM {{clocked_readings}}
+WHERE clock IS NOT NULL
 GROUP BY ALL

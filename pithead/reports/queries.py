@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pithead.plans.daily import valid_readings
 from pithead.reports import fleet, production, sketches, timelines, weather
+from pithead.reports.nearest_rainfall import borrowed_rainfall
+from pithead.reports.standstills import standstills
 from pithead.sources.tables import read_table
 
 
@@ -67,6 +69,11 @@ def rain_spell_losses(spark: SparkSession, folder: str) -> DataFrame:
     return weather.rain_spells(_logs(spark, folder), _weather(spark, folder))
 
 
+def nearest_site_rainfall(spark: SparkSession, folder: str) -> DataFrame:
+    """The rainfall at the nearest site that measured it, for production days that now pass as dry."""
+    return borrowed_rainfall(_logs(spark, folder), _weather(spark, folder), read_table(spark, folder, "sites"))
+
+
 def fleet_fuel_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Each mine's share of the fleet's daily fuel, for cost accounting."""
     return fleet.allocated_fuel(_logs(spark, folder), _readings(spark, folder))
@@ -102,6 +109,11 @@ def downtime_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.maintenance_episodes(_sensors(spark, folder))
 
 
+def fleet_standstills(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which none of a site's reporting machines was at work."""
+    return standstills(_sensors(spark, folder))
+
+
 def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's mean time between stops, mean time to repair and availability."""
     return timelines.reliability(_sensors(spark, folder))

@@ -7,11 +7,11 @@ whole machine in one task: its history is cut into blocks of time, and only thei
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.clock import ceil_hour, floor_time, hours, hours_between, seconds_in
-from pithead.functions.measures import ACTIVE, IDLE, MAINTENANCE, has_status, percent
+from pithead.functions.clock import ceil_hour, floor_time, hours, hours_between, hours_in, seconds_in
+from pithead.functions.measures import ACTIVE, IDLE, MAINTENANCE, clock_fault, has_status, percent, ratio
 from pithead.operators.frequent import frequent_values
 from pithead.operators.medians import exact_median
-from pithead.operators.sequences import state_runs
+from pithead.operators.sequences import state_runs, with_preceding
 from pithead.plans.daily import valid_readings
 from pithead.schemas import MACHINE
 from pithead.storage import materialize
@@ -49,7 +49,7 @@ def utilization_by_time(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> Dat
         .groupBy(*MACHINE, "date")
         .agg(
             total_seconds("covered", last_hold).alias("covered_seconds"),
-            total_seconds("active", F.when(F.col("ends_active"), last_hold)).alias("active_seconds"),
+            total_seconds("in_state", F.when(F.col("ends_in_state"), last_hold)).alias("active_seconds"),
         )
         .where(F.col("covered_seconds") > 0)
         .withColumn("utilization", percent(F.col("active_seconds"), F.col("covered_seconds")))
@@ -62,36 +62,86 @@ def maintenance_episodes(sensors: DataFrame) -> DataFrame:
     return episodes.select(*MACHINE, "start_time", "end_time", "observations", _run_hours().alias("down_hours"))
 
 
-def reliability(sensors: DataFrame) -> DataFrame:
-    """Each machine's mean hours between stops and to repair, and its availability, over finished stretches."""
-    down, length = F.col("state"), _run_hours()
-    up_hours, down_hours = F.when(~down, length), F.when(down, length)
+def reliability(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
+    """Each machine's maintenance stops, its hours up and down per stop, and its availability.
+
+    Only observed time counts: a status is believed until the next one, but for at most `hold_hours`. Readings from
+    a faulty clock are left out and counted in `set_aside_readings`.
+    """
+    blocks = _holds_by_block(_observations(sensors, has_status(MAINTENANCE), sound_clocks_only=True), hold_hours)
+    was_down = F.lag("ends_in_state", default=False).over(Window.partitionBy(*MACHINE).orderBy("block"))
+    last_hold = hours_between(F.col("last_time"), F.col("last_held_until"))
+    observed = blocks.select(
+        *MACHINE,
+        (F.col("state_entries") - (was_down & F.col("starts_in_state")).cast("int")).alias("stops"),
+        (hours_in(F.col("covered")) + last_hold).alias("hours"),
+        (F.zeroifnull(hours_in(F.col("in_state"))) + last_hold * F.col("ends_in_state").cast("int")).alias("down"),
+    )
+    set_aside = valid_readings(sensors).select(*MACHINE, clock_fault().alias("fault")).dropna(subset="fault")
+    stops, known, down = (F.sum(name) for name in ("stops", "hours", "down"))
     return (
-        _runs(sensors, has_status(MAINTENANCE))
+        observed.unionByName(set_aside, allowMissingColumns=True)
         .groupBy(*MACHINE)
         .agg(
-            F.count_if(down).alias("stops"),
-            F.avg(up_hours).alias("mean_hours_between_stops"),
-            F.avg(down_hours).alias("mean_hours_to_repair"),
-            percent(F.zeroifnull(F.sum(up_hours)), F.sum(length)).alias("availability_pct"),
+            F.zeroifnull(stops).alias("stops"),
+            ratio(known - down, stops).alias("mean_hours_between_stops"),
+            ratio(down, stops).alias("mean_hours_to_repair"),
+            percent(known - down, known).alias("availability_pct"),
+            F.count("fault").alias("set_aside_readings"),
         )
     )
 
 
 def site_stays(sensors: DataFrame) -> DataFrame:
-    """The stretches of days that each machine spent at one site. A day counts for the site of its last reading."""
+    """The stretches of days that each machine spent at one site. A day counts for the site of its last reading.
+
+    Readings from a faulty clock are left out; `set_aside_readings` is their number over all the machine's stays.
+    """
     last_site = F.max(F.struct("last_time", "site_id"))["site_id"]
-    by_date = Window.partitionBy("equipment_id").orderBy("date")
+    machine, is_sound = Window.partitionBy("equipment_id"), clock_fault().isNull()
     return (
         valid_readings(sensors)
-        .groupBy(*MACHINE, "date")
-        .agg(F.max("reading_time").alias("last_time"))
+        .groupBy(*MACHINE, F.when(is_sound, F.col("date")).alias("date"))
+        .agg(F.max("reading_time").alias("last_time"), F.count_if(~is_sound).alias("set_aside"))
         .groupBy("equipment_id", "date")
-        .agg(last_site.alias("site_id"))
-        .withColumn("moved", F.lag("site_id").over(by_date) != F.col("site_id"))
-        .withColumn("stay_no", F.count_if("moved").over(by_date) + 1)
+        .agg(last_site.alias("site_id"), F.sum("set_aside").alias("set_aside"))
+        .withColumn("set_aside", F.sum("set_aside").over(machine))
+        .where(F.col("date").isNotNull())
+        .withColumn("moved", F.lag("site_id").over(machine.orderBy("date")) != F.col("site_id"))
+        .withColumn("stay_no", F.count_if("moved").over(machine.orderBy("date")) + 1)
         .groupBy("equipment_id", "stay_no", "site_id")
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("reported_days"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("reported_days"),
+            F.max("set_aside").alias("set_aside_readings"),
+        )
+    )
+
+
+def activity_holds(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
+    """Whether a machine `is_active` from each observation, `held_from`, until the next or the limit, `held_until`.
+
+    `known_until` is when the machine's previous hold ended. Its last observation holds for no time and gives no
+    row, and readings from a faulty clock are left out.
+    """
+    observations = _observations(sensors, has_status(ACTIVE), sound_clocks_only=True)
+    observed = F.struct("reading_time", "state")
+    held, previous = F.col("preceding")[0], F.col("preceding")[1]
+
+    def end_of(hold: Column, next_time: Column) -> Column:
+        return F.when(hold.isNotNull(), F.least(next_time, hold["reading_time"] + hours(hold_hours)))
+
+    return (
+        with_preceding(observations, MACHINE, F.col("block"), ["reading_time"], observed, 2)
+        .where(held.isNotNull())
+        .select(
+            "site_id",
+            held["state"].alias("is_active"),
+            held["reading_time"].alias("held_from"),
+            end_of(held, F.col("reading_time")).alias("held_until"),
+            end_of(previous, held["reading_time"]).alias("known_until"),
+        )
     )
 
 
@@ -141,7 +191,7 @@ def hourly_status(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame
     )
 
 
-def _observations(sensors: DataFrame, state: Column) -> DataFrame:
+def _observations(sensors: DataFrame, state: Column, sound_clocks_only: bool = False) -> DataFrame:
     """One row per machine and instant, with the highest `state` among its readings and its `block` of time.
 
     A quick pass over the ids finds the busy machines, of which there are at most 2 / `BUSY_SHARE`. Their blocks
@@ -152,8 +202,9 @@ def _observations(sensors: DataFrame, state: Column) -> DataFrame:
     is_busy = F.col("equipment_id").isin([row.equipment_id for row in frequent if row.estimate >= BUSY_READINGS])
     busy_block = "minute" if any(row.estimate >= FLOOD_READINGS for row in frequent) else "hour"
     time, instant = F.col("reading_time"), [*MACHINE, "reading_time"]
-    calm = valid_readings(sensors.where(~is_busy)).select(*instant, state.alias("state"))
-    busy = valid_readings(sensors.where(is_busy)).groupBy(*instant).agg(F.max(state).alias("state"))
+    counts = clock_fault().isNull() if sound_clocks_only else F.lit(True)
+    calm = valid_readings(sensors.where(~is_busy)).where(counts).select(*instant, state.alias("state"))
+    busy = valid_readings(sensors.where(is_busy)).where(counts).groupBy(*instant).agg(F.max(state).alias("state"))
     previous_time = F.lag(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time, F.desc("state")))
     return (
         calm.withColumn("block", floor_time(time, "day"))
@@ -165,23 +216,29 @@ def _observations(sensors: DataFrame, state: Column) -> DataFrame:
 
 
 def _holds_by_block(observations: DataFrame, hold_hours: int) -> DataFrame:
-    """Per block, the `covered` and `active` time before its last observation, and how long that one holds."""
+    """Per block, the time `covered` and `in_state` before its last observation, and how long that one holds.
+
+    `state_entries` counts the block's runs in which the state is true.
+    """
 
     def held_until(time: Column, next_time: Column) -> Column:
         return F.least(F.coalesce(next_time, time), time + hours(hold_hours))
 
-    time, active = F.col("reading_time"), F.col("state")
-    next_in_block = F.lead(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time))
+    time, state = F.col("reading_time"), F.col("state")
+    in_block = Window.partitionBy(*MACHINE, "block").orderBy(time)
+    held, enters = held_until(time, F.lead(time).over(in_block)) - time, state & ~F.lag(state, 1, False).over(in_block)
     next_block = F.lead("first_time").over(Window.partitionBy(*MACHINE).orderBy("block"))
     return (
-        observations.withColumn("held", held_until(time, next_in_block) - time)
+        observations.withColumns({"held": held, "enters": enters})
         .groupBy(*MACHINE, "block")
         .agg(
             F.sum("held").alias("covered"),
-            F.sum(F.when(active, F.col("held"))).alias("active"),
+            F.sum(F.when(state, F.col("held"))).alias("in_state"),
+            F.count_if("enters").alias("state_entries"),
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
-            F.max_by(active, time).alias("ends_active"),
+            F.min_by(state, time).alias("starts_in_state"),
+            F.max_by(state, time).alias("ends_in_state"),
         )
         .withColumn("last_held_until", held_until(F.col("last_time"), next_block))
     )

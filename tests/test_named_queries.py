@@ -17,6 +17,13 @@ WITHOUT_SQL = [
     "production_forecast",
     "robust_rain_effect",
 ]
+TIMELINES = [
+    "downtime_episodes",
+    "fleet_standstills",
+    "machine_reliability",
+    "status_transitions",
+    "time_weighted_utilization",
+]
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in WITHOUT_SQL])
@@ -31,7 +38,7 @@ def test_estimates_cope_with_tables_without_rows(spark, empty_folder, name):
     assert rows == (undetermined if name == "robust_rain_effect" else [])
 
 
-@pytest.mark.parametrize("name", ["downtime_episodes", "status_transitions", "time_weighted_utilization"])
+@pytest.mark.parametrize("name", TIMELINES)
 @pytest.mark.parametrize("flood", [500, 10**9])
 def test_timelines_are_the_same_when_a_machine_counts_as_busy(spark, odd_folder, monkeypatch, name, flood):
     monkeypatch.setattr(timelines, "FLOOD_READINGS", flood)
