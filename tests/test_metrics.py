@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 from pithead.functions.measures import MetricRules
 from pithead.plain_sql import plain_sql
 from pithead.plans.daily import machine_days, mine_days, valid_readings
-from pithead.plans.metrics import DAILY_METRICS, DETAIL_METRICS, daily_metrics, detail_metrics
+from pithead.plans.metrics import daily_metrics, detail_metrics
 from pithead.plans.queries import METRIC_INPUTS, production_metrics_daily, production_metrics_detail
+from pithead.schemas import DAILY_METRICS, DETAIL_METRICS
 from pithead.sources.tables import read_tables
 from tests import worked_example
 from tests.builders import assert_rows
