@@ -5,6 +5,7 @@ A broadcast is asked for only where the number of rows is limited or has been co
 
 import functools
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import chain, pairwise
 
@@ -40,23 +41,21 @@ def salted_join(
 
 
 def hot_key_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A `salted_join` that counts the facts first, and so reads their keys twice.
+    """A `salted_join` that first counts the keys of the `facts`, which should be stored.
 
-    A hot key gets salts in proportion to its rows, up to one per task, and the lookup rows of cold keys are not
-    copied. Only as many keys as there are tasks can exceed a task's fair share, which bounds the broadcast.
+    A hot key gets salts roughly in proportion to its rows, up to one per task, and the lookup rows of cold keys are
+    not copied. Only as many keys as there are tasks can exceed a task's fair share, which bounds what is collected.
     """
-    keys, tasks = list(keys), shuffle_width(facts.sparkSession)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    hottest = sizes.orderBy(F.desc("_rows"), *keys).limit(tasks)
-    hot = F.broadcast(
-        hottest.select(
-            F.struct(*keys).alias("_key"), F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(tasks)).alias("_salts")
-        )
-    )
-    salts, is_hot = F.coalesce("_salts", F.lit(1)), F.struct(*keys) == F.col("_key")
-    spread = facts.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = lookup.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop(*hot.columns).join(copied.drop(*hot.columns), [*keys, "_salt"], how).drop("_salt")
+    tasks, key_hash = shuffle_width(facts.sparkSession), F.xxhash64(*keys)
+    lookup = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    sizes = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
+    hashes_by_salts = defaultdict(list)
+    for hashed, size in sizes.orderBy(F.desc("count")).take(tasks):
+        hashes_by_salts[min(tasks, 1 << (size // ROWS_PER_SALT).bit_length())].append(hashed)
+    salts = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hashes_by_salts.items()], F.lit(1))
+    spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

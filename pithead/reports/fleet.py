@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pithead.functions.clock import month_start
 from pithead.functions.measures import ACTIVE, IDLE, has_status, percent, ratio, total_fuel, total_tons
-from pithead.operators.joins import salted_join
+from pithead.operators.joins import hot_key_join
 from pithead.operators.medians import exact_median
 from pithead.operators.ranking import top_per_key
 from pithead.plans.daily import mine_days, with_rainfall
@@ -74,7 +74,7 @@ def unusual_fuel(readings: DataFrame, factor: int = 3) -> DataFrame:
     # The stored position makes exact copies of a reading differ, so that the salt spreads them too.
     placed = working.withColumn("position", F.col("_metadata.row_index"))
     return (
-        salted_join(placed, medians.where(median > 0), MACHINE)
+        hot_key_join(placed, medians.where(median > 0), MACHINE)
         .drop("position")
         .withColumn("direction", F.when(fuel > median * factor, "high").when(fuel < median / factor, "low"))
         .where(F.col("direction").isNotNull())
