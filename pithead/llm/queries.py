@@ -46,10 +46,8 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
 def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     pieces = SentencePieces(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    decoded = pieces.decode(pieces.encode(read_corpus_table(spark, sf_dir).select("doc_id", "text")))
-    return decoded.select(
-        "doc_id", "n_tokens", "token_ids", (F.col("decoded_text") == text_or_empty()).alias("round_trip")
-    )
+    encoded = pieces.encode_and_verify(read_corpus_table(spark, sf_dir))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,24 @@ class SentencePieces:
 
         return encoded.withColumn("decoded_text", piece_text("token_ids"))
 
+    def encode_and_verify(self, docs: DataFrame) -> DataFrame:
+        """`encode`, with `round_trip`: whether decoding the ids gives the text back. One worker does both."""
+        codec = self._codec
+
+        def verified(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            is_same = pc.equal(codec.value.decode(ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+        @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+        def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from (verified(texts[rows]) for rows in text_slices(texts, BATCH_BYTES))
+
+        ids = F.col("token_ids.ids")
+        columns = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": F.col("token_ids.round_trip")}
+        return docs.withColumn("token_ids", verified_ids("text")).withColumns(columns)
+
 
 class PieceCodec:
     """Encodes and decodes one batch. Its tables and caches are built once in each worker that needs them."""

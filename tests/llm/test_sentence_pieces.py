@@ -55,6 +55,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, pieces, library):
     assert physical_plan(result).count("Exchange") == physical_plan(docs).count("Exchange")
 
 
+def test_verifying_finds_the_one_character_that_the_format_cannot_give_back(spark, pieces, library):
+    texts = [*ODD_TEXTS, "the mark ▁ itself"]
+    verified = pieces.encode_and_verify(with_clashes(corpus(spark, texts), "token_ids", "round_trip"))
+    assert by_id(verified, "token_ids") == [library.encode(text or "") for text in texts]
+    assert by_id(verified, "round_trip") == [True] * len(ODD_TEXTS) + [False]
+    assert physical_plan(verified).count("verified_ids") == 1
+
+
 def test_rows_without_an_id_or_with_the_same_one_all_stay(spark, pieces, library):
     encoded = pieces.encode(corpus(spark, ["a", "b", "b"], ids=[None, 1, 1]))
     assert by_id(encoded, "token_ids") == library.encode(["a", "b", "b"])
