@@ -18,7 +18,8 @@ from pithead.operators.joins import broadcast_if_small
 BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 # Each subset holds one in so many lexicon terms. Dense ones suit short texts and small edits, sparse ones the rest.
-SUBSET_SPARSITIES = (2, 4, 8, *(16, 32, 64, 128, 256, 512) * 6)
+SUBSET_SPARSITIES = (2, 4, 8, 8, *(16, 32, 64, 128, 256, 512, 1024, 2048) * 5)
+COMPARED_SIGNATURES = 12
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.8)) -> DataFrame:
@@ -38,9 +39,9 @@ def fingerprint_documents(
 ) -> DataFrame:
     """One row per document: its `document` key, `doc_id`, number of lexicon terms `n_terms` and `fingerprint`.
 
-    The fingerprint joins hexadecimal signatures by dots: that of the whole lexicon, then one per subset, which is
-    empty if the document has no term in it. A text without lexicon terms is signed by its own hash, so that such
-    texts do not all look alike. Null is the empty text, and repeated rows give one row.
+    The fingerprint joins hexadecimal signatures by dots: that of the whole lexicon, then one per subset from the
+    densest on, empty if the document has no term in it. A text without lexicon terms is signed by its own hash, so
+    that such texts do not all look alike. Null is the empty text, and repeated rows give one row.
     """
     terms = docs.select(document_key().alias("document"), F.xxhash64(text_or_empty()).alias("content"), "text").select(
         "document", "content", F.posexplode(_distinct_terms()).alias("position", "term")
@@ -51,7 +52,7 @@ def fingerprint_documents(
         F.sort_array(F.collect_set("code")).alias("codes")
     )
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
-    subsets = [_subset_signature(F.col("codes"), seed, sparsity) for seed, sparsity in enumerate(sparsities)]
+    subsets = [_subset_signature(F.col("codes"), seed, sparsity) for seed, sparsity in enumerate(sorted(sparsities))]
     return sorted_terms.select(
         F.struct("doc_id", "text_hash").alias("document"),
         "doc_id",
@@ -60,14 +61,18 @@ def fingerprint_documents(
     )
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """The share of equal signatures among those that either fingerprint has: 1 for equal ones, 0 for unrelated."""
+def likeness(first: Column, second: Column, compared: int = COMPARED_SIGNATURES) -> Column:
+    """The share of equal signatures among the `compared` sparsest subsets in which either text has a term.
+
+    Those hold only a term or two of the texts, so the share approaches that of their common terms, at any length.
+    """
     agreement = F.zip_with(
         F.split(first, r"\."),
         F.split(second, r"\."),
         lambda left, right: F.when((left != "") | (right != ""), left == right),
     )
-    return let(F.array_compact(agreement), lambda votes: F.size(F.filter(votes, lambda vote: vote)) / F.size(votes))
+    sparsest = F.slice(F.reverse(F.array_compact(agreement)), 1, compared)
+    return let(sparsest, lambda votes: F.size(F.filter(votes, lambda vote: vote)) / F.size(votes))
 
 
 def _distinct_terms() -> Column:

@@ -48,8 +48,9 @@ def test_edited_texts_stay_alike_and_unrelated_ones_do_not(spark, lexicon):
     assert statistics.mean(to_edited) > 10 * statistics.mean(to_next)
 
 
-def test_likeness_ignores_subsets_that_neither_text_touches(spark):
+def test_likeness_ignores_dense_subsets_and_those_that_neither_text_touches(spark):
     assert likenesses(spark, [("a.b..", "a.b.."), ("a.b..c", "x.b.."), ("a...", "b...")]) == [1, 1 / 3, 0]
+    assert likenesses(spark, [("a.b" + ".c" * 11, "x.y" + ".c" * 11)]) == [11 / 12]
 
 
 def test_odd_rows_get_one_fingerprint_per_document(spark, lexicon):
