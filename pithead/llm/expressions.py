@@ -1,6 +1,5 @@
 """Array expressions whose cost stays near linear in the length of a text."""
 
-import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -28,15 +27,15 @@ def count_at_most(ascending: Sequence[int], key: Column) -> Column:
     )
 
 
-def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
-    """The sum, or another total that 0 does not change, of each prefix of an array, in logarithmically many passes."""
+def running_totals(numbers: Column) -> Column:
+    """The sum of each prefix of an array, in logarithmically many passes."""
 
-    def with_earlier(totals: Column, step: Column) -> Column:
+    def add_earlier(totals: Column, step: Column) -> Column:
         distance = F.pow(2, step).cast("int")
-        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))))
+        return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - distance), F.lit(0)))
 
     passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)))
-    return F.aggregate(passes, numbers, with_earlier)
+    return F.aggregate(passes, numbers, add_earlier)
 
 
 def without_spans(text: Column, spans: Column) -> Column:

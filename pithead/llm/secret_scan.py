@@ -90,8 +90,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
     Positions count code points and ends are exclusive. Each known format gives its leftmost non-overlapping
     matches, without a score. The model adds the kind `random`: tokens of 16 or more characters, not mere numbers,
-    that reach `min_log_ratio` and lie inside no match of a format. A null or empty text has no spans.
-    Nothing is shuffled.
+    that reach `min_log_ratio`. Inside a format's match, such a span tells a real key from a placeholder. A null or
+    empty text has no spans. Nothing is shuffled.
     """
 
     def has_long_value(match: Column) -> Column:
@@ -105,7 +105,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     candidates = F.filter(_matches(CANDIDATE), lambda match: match["text"].rlike("[A-Za-z]"))
     scored = _spans(candidates, "random", model.log_likelihood_ratio)
     found = F.sort_array(F.concat(formats, F.filter(scored, lambda span: span["score"] >= min_log_ratio)))
-    return docs.withColumn("secrets", F.transform(let(found, _without_covered), lambda span: span.dropFields("rank")))
+    return docs.withColumn("secrets", F.transform(found, lambda span: span.dropFields("rank")))
 
 
 def _matches(pattern: str) -> Column:
@@ -134,17 +134,6 @@ def _spans(matches: Column, kind: str, score: Callable[[Column], Column] | None
     )
 
 
-def _without_covered(spans: Column) -> Column:
-    """Drop the model's spans that end no later than a span sorted before them, which can only be a format's."""
-    furthest = let(spans["end"], lambda ends: running_totals(ends, F.greatest))
-    return let(
-        furthest,
-        lambda reach: F.filter(
-            spans, lambda span, index: span["score"].isNull() | (index == 0) | (span["end"] > F.get(reach, index - 1))
-        ),
-    )
-
-
 def _pairs(token: Column) -> Column:
     return F.regexp_extract_all(token, F.lit(f"(?=([{ALPHABET}]{{2}}))"), 1)
 

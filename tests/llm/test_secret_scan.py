@@ -47,10 +47,10 @@ def test_held_out_keys_are_flagged_and_identifiers_are_not(spark, model):
     assert not any(flagged[len(keys) :])
 
 
-def test_the_model_adds_spans_but_repeats_none_that_a_format_covers(spark, model):
+def test_the_model_finds_bare_keys_and_tells_assigned_keys_from_placeholders(spark, model):
     key = "q8Zr4LmW0xTb7KdV2nYs"
-    assert spans_in(spark, model, [f"😀 {key} token={key} AKIA7Q2W9X4Z1V8K3J5"]) == [
-        [("random", 2, 22), ("assign", 23, 49), ("access", 50, 69)]
+    assert spans_in(spark, model, [f"😀 {key} token={key} token=put_a_token_here"]) == [
+        [("random", 2, 22), ("assign", 23, 49), ("random", 29, 49), ("assign", 50, 72)]
     ]
 
 
