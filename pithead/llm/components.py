@@ -1,4 +1,4 @@
-"""Connected components of a table of links, without passing any component through the driver or one task."""
+"""Connected components of a table of links, however large a component is."""
 
 import math
 from collections.abc import Iterator

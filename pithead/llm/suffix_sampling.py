@@ -33,7 +33,8 @@ def sample_suffixes(docs: DataFrame, window: int) -> DataFrame:
     repeat the bytes just before it.
 
     A task sends only one anchor per seed and stretch of text to where the seed is counted. The others are plainly
-    not unique and take lanes of their own, so a passage that many documents share does not crowd one task.
+    not unique and take lanes of their own, so a passage that many documents share does not crowd one task. Lanes
+    depend on the order of a task's rows, which are sorted first so that a retry deals them out in the same way.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +48,8 @@ def sample_suffixes(docs: DataFrame, window: int) -> DataFrame:
     keyed = docs.select(document_key().alias("document"), "text").select("document.*", "text")
     same_seed = Window.partitionBy("seed", F.greatest("lane", F.lit(ALONE)))
     return (
-        keyed.mapInArrow(find_anchors, ANCHOR_SCHEMA)
+        keyed.sortWithinPartitions("doc_id", "text_hash")
+        .mapInArrow(find_anchors, ANCHOR_SCHEMA)
         .withColumn("is_shared", F.count("*").over(same_seed) > 1)
         .where(F.col("is_shared") | (F.col("lane") != ALONE))
         .select(F.struct("doc_id", "text_hash").alias("document"), "anchor", "first", "last")
