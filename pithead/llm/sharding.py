@@ -17,7 +17,10 @@ from pithead.session import shuffle_width
 ID_BYTES = 8
 TEXT_BITS, ID_BITS = 38, 24
 KEY_LIMIT = 1 << (TEXT_BITS + ID_BITS)
-PROBES = 32
+FIRST_PROBES_PER_PART, PROBES_PER_CELL = 4, 64
+
+# A splitter inside a shard only shares out work, so it may miss its place by this share of a part.
+PART_TOLERANCE = 0.25
 
 
 class Cell(NamedTuple):
@@ -51,7 +54,8 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     keyed = docs.withColumns({key: _sort_key(), "size": F.octet_length(text_or_empty()).cast("long") + ID_BYTES})
     parts_per_shard = math.ceil(shuffle_width(docs.sparkSession) / shards)
     parts = shards * parts_per_shard
-    splitters = find_splitters(store(keyed.select(F.col(key).alias("key"), "size"), "sizes"), parts, tolerance)
+    tolerances = [PART_TOLERANCE if cut % parts_per_shard else tolerance * parts_per_shard for cut in range(1, parts)]
+    splitters = find_splitters(store(keyed.select(F.col(key).alias("key"), "size"), "sizes"), tolerances)
 
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_below[index - index % parts_per_shard] for index, rows in enumerate(rows_below)]
@@ -71,20 +75,22 @@ def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
-    """The keys that cut rows of `key` and `size` into `parts` of near-equal bytes.
+def find_splitters(sizes: DataFrame, tolerances: Sequence[float]) -> list[Splitter]:
+    """The keys that cut rows of `key` and `size` into parts of equal bytes, each within its share of a part.
 
     Each round counts the exact bytes between all probes. Only the cells that hold a boundary's ideal place, and
-    whose ends both miss it by more than the tolerance, get new probes. So what is collected depends on `parts` and
-    not on the number of rows.
+    whose ends both miss it by more than the tolerance, get new probes. So what is collected depends on the number of
+    parts and not on that of rows.
     """
-    cells = _histogram(sizes, [Cell(0, KEY_LIMIT - 1, 0, 0)], PROBES * parts)
+    parts = len(tolerances) + 1
+    cells = _histogram(sizes, [Cell(0, KEY_LIMIT - 1, 0, 0)], FIRST_PROBES_PER_PART * parts)
     if not cells:
         return [Splitter(KEY_LIMIT, 0)] * (parts - 1)
     while True:
         below = list(accumulate((cell.size for cell in cells), initial=0))
         cuts, too_wide = [], set()
-        for target in (below[-1] * index / parts for index in range(1, parts)):
+        for index, tolerance in enumerate(tolerances, 1):
+            target = below[-1] * index / parts
             at = bisect_right(below, target) - 1
             miss, cut = min((target - below[at], at), (below[at + 1] - target, at + 1))
             cuts.append(cut)
@@ -94,7 +100,7 @@ def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Split
             keys = [*(cell.low for cell in cells), KEY_LIMIT]
             rows_below = list(accumulate((cell.rows for cell in cells), initial=0))
             return [Splitter(keys[cut], rows_below[cut]) for cut in cuts]
-        cells = sorted([*set(cells) - too_wide, *_histogram(sizes, sorted(too_wide), PROBES)])
+        cells = sorted([*set(cells) - too_wide, *_histogram(sizes, sorted(too_wide), PROBES_PER_CELL)])
 
 
 def _histogram(sizes: DataFrame, cells: Sequence[Cell], probes: int) -> list[Cell]:
