@@ -5,6 +5,8 @@ but the last return their input's columns, extra ones included. Nulls, repeated
 throughout, and a null text counts as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pithead.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path,
 from pithead.llm.scratch import store
 from pithead.llm.sentence_pieces import SentencePieces
 from pithead.llm.simhash import drop_near_duplicates
+from pithead.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
