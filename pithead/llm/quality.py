@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pithead.llm.arrays import binary_array, bounded_slices, byte_buffer, offsets_of, text_slices
@@ -109,22 +109,13 @@ def apply_limits(scores: DataFrame, trusted_quantile: float = 0.9, margin: float
 
     The limit is `margin` times the higher of two quantiles of the language: `trusted_quantile` of its trusted
     documents, and the median of all. So a clean corpus loses next to nothing, and neither does a language with
-    little or no trusted text. The quantiles come from a histogram of all scores, in steps of a thousandth of a nat.
+    little or no trusted text. Scores are rounded up to a thousandth of a nat, so that the exact quantiles of all of
+    them need only a small histogram.
     """
-    histogram = scores.groupBy(_language(), F.ceil(F.log("perplexity") * STEPS_PER_NAT).alias("step")).agg(
-        F.count("*").alias("all"), F.count_if("trusted").alias("trusted")
-    )
-    language = Window.partitionBy("lang")
-    reached = {
-        name: F.sum(name).over(language.orderBy("step")) >= quantile * F.sum(name).over(language)
-        for name, quantile in (("all", 0.5), ("trusted", trusted_quantile))
-    }
-    limits = (
-        histogram.withColumn("reached", reached["all"] & reached["trusted"])
-        .where("reached")
-        .groupBy(F.col("lang").alias("language"))
-        .agg((margin * F.exp(F.min("step") / STEPS_PER_NAT)).alias("perplexity_limit"))
-    )
+    steps = F.ceil(F.log("perplexity") * STEPS_PER_NAT)
+    quantiles = F.percentile(F.when(F.col("trusted"), steps), trusted_quantile), F.percentile(steps, 0.5)
+    limit = margin * F.exp(F.greatest(*quantiles) / STEPS_PER_NAT)
+    limits = scores.groupBy(_language().alias("language")).agg(limit.alias("perplexity_limit"))
     excess = F.col("n_symbols") * F.log(F.col("perplexity") / F.col("perplexity_limit"))
     judged = scores.join(broadcast_if_small(store(limits, "limits")), _language() == F.col("language"))
     return judged.drop("language").withColumn("keep", excess <= FORGIVEN_SURPRISE)

@@ -53,13 +53,13 @@ def test_held_out_prose_is_kept_and_junk_is_rejected_in_each_language(spark):
 
 
 def test_the_limit_is_the_higher_of_two_quantiles_of_the_language(spark):
-    rows = [(index, "a", 1000, float(index + 1), True) for index in range(10)] + [(10, "a", 1000, 50.0, False)]
+    rows = [(index, "a", 1000, float(index + 1), True) for index in range(11)] + [(-1, "a", 1000, 50.0, False)]
     rows += [(11, None, 1000, 2.0, True), (12, None, 1000, 20.0, False), (13, None, 1000, 20.0, False)]
     rows += [(14, None, 10, 500.0, False)]
     scores = frame(spark, "doc_id bigint, lang string, n_symbols bigint, perplexity double, trusted boolean", rows)
     judged = apply_limits(scores, trusted_quantile=0.9, margin=2)
-    assert by_id(judged, "perplexity_limit") == pytest.approx([18] * 11 + [40] * 4, rel=2e-3)
-    assert by_id(judged.where("NOT keep"), "doc_id") == [10]
+    assert by_id(judged, "perplexity_limit") == pytest.approx([20] * 12 + [40] * 4, rel=2e-3)
+    assert by_id(judged.where("NOT keep"), "doc_id") == [-1]
 
 
 def test_dropping_keeps_rows_whole_and_tells_documents_with_one_id_apart(spark):
