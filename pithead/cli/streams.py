@@ -37,6 +37,7 @@ def add_commands(add_parser: Callable[..., argparse.ArgumentParser], with_output
             parser.add_argument("tables", help="the folder that holds the stored <table>.parquet")
         parser.add_argument("state", help="the folder in which the job keeps its checkpoint and tables")
         parser.add_argument("--interval", help="such as '1 minute', to keep running instead of stopping when done")
+        parser.add_argument("--period", default=Schedule.period, help="a new name for each new set of landing folders")
         parser.set_defaults(command=_run, job=name)
 
 
@@ -48,7 +49,8 @@ def _run(given: argparse.Namespace) -> DataFrame:
         job.seed(read_table(spark, given.tables, "production_logs"))
     sources = [_source(spark, getattr(given, name), name) for name in landing]
     tables = [read_table(spark, given.tables, name) for name in lookups]
-    job.start(*sources, *tables, Schedule(f"{given.state}/checkpoint", given.interval)).awaitTermination()
+    schedule = Schedule(f"{given.state}/checkpoint", given.interval, given.period)
+    job.start(*sources, *tables, schedule).awaitTermination()
     return job.read()
 
 

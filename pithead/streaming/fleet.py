@@ -21,28 +21,34 @@ from pithead.streaming.runner import Schedule, batch_deliveries, stream_file_pat
 class FleetBoard:
     """Where each machine last reported, in what status, and when it last worked."""
 
-    SCHEMA = "equipment_id string, site_id bigint, last_seen timestamp_ntz, status string, last_active timestamp_ntz"
+    # The columns of a machine's current reading, in the order in which they decide which one that is.
+    CURRENT = "last_seen timestamp_ntz, received_at timestamp_ntz, site_id bigint, status string"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, self.SCHEMA, ["equipment_id"])
+        schema = f"equipment_id string, {self.CURRENT}, last_active timestamp_ntz"
+        self._table = KeyedTable(spark, folder, schema, ["equipment_id"])
 
     def start(self, sensors: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow the stream. A reading is current by its own time, not by when it arrives."""
-        current = F.max(F.struct("reading_time", "received_at", "site_id", "status"))
-        board = (
-            valid_readings(sensors)
-            .groupBy("equipment_id")
-            .agg(
-                current["site_id"].alias("site_id"),
-                current["reading_time"].alias("last_seen"),
-                current["status"].alias("status"),
-                F.max(F.when(has_status(ACTIVE), F.col("reading_time"))).alias("last_active"),
-            )
-        )
-        return schedule.for_each_batch(board, lambda updated, _: self._table.upsert(updated))
+        time = F.col("reading_time")
+        times = {"last_seen": time, "last_active": F.when(has_status(ACTIVE), time)}
+        board = self._latest(valid_readings(sensors).withColumns(times))
+        return schedule.for_each_batch(board, lambda updated, _: self._merge(updated))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select("equipment_id", "site_id", "last_seen", "status", "last_active")
+
+    def _merge(self, updated: DataFrame) -> None:
+        """The stream knows only its own period, so a stored row can still be the later one."""
+        with staging(self._table.spark) as stage:
+            updated = stage(updated)
+            stored = self._table.read().join(updated, "equipment_id", "left_semi")
+            self._table.upsert(self._latest(updated.unionByName(stored)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        current = F.max(F.struct(*StructType.fromDDL(self.CURRENT).names)).alias("current")
+        latest = rows.groupBy("equipment_id").agg(current, F.max("last_active").alias("last_active"))
+        return latest.select("equipment_id", "current.*", "last_active")
 
 
 class UsageTotals(KeyedTable):
@@ -65,16 +71,16 @@ class UsageTotals(KeyedTable):
 
     def lacks(self, batch_no: int, schedule: Schedule) -> bool:
         """Whether the micro-batch is still to be added. Adding is not repeatable, so check this first."""
-        last_added = self.version().progress.get("batch_no", -1)
+        last_added = self.version().progress.get(schedule.period, -1)
         if batch_no not in (last_added, last_added + 1):
             raise RuntimeError(f"{schedule.checkpoint} is not the checkpoint that {self.folder} was fed by")
         return batch_no > last_added
 
-    def add(self, sums: DataFrame, batch_no: int) -> None:
+    def add(self, sums: DataFrame, batch_no: int, schedule: Schedule) -> None:
         """Add stored `sums` to those of their keys, and commit the batch's number with them."""
         both = sums.unionByName(rows_matching(self.read(), sums, self.keys))
         totals = both.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.SUMS])
-        self.upsert(totals, progress={"batch_no": batch_no})
+        self.upsert(totals, progress={schedule.period: batch_no})
 
 
 class SlidingFuel:
@@ -96,7 +102,8 @@ class SlidingFuel:
                 with staging(self._totals.spark) as stage:
                     panes = stage(UsageTotals.of(valid_readings(batch), "site_id", pane))
                     windows = panes.withColumn("window_start", window_start).drop("pane")
-                    self._totals.add(windows.withColumn("date", F.col("window_start").cast("date")), batch_no)
+                    dated = windows.withColumn("date", F.col("window_start").cast("date"))
+                    self._totals.add(dated, batch_no, schedule)
 
         return schedule.for_each_batch(sensors.drop("received_at"), handle_batch)
 
@@ -121,7 +128,7 @@ class SensorFileIngest:
 
         def handle_batch(batch: DataFrame, batch_no: int) -> None:
             if self._totals.lacks(batch_no, schedule):
-                self._add(read_sensor_files(batch_deliveries(batch, site_id)), batch_no)
+                self._add(read_sensor_files(batch_deliveries(batch, site_id)), batch_no, schedule)
 
         return schedule.for_each_batch(stream_file_paths(self._totals.spark, landing_folder), handle_batch)
 
@@ -130,12 +137,12 @@ class SensorFileIngest:
             *MACHINE_DAY, "reading_count", _share_active().alias("equipment_utilization"), "fuel_total"
         )
 
-    def _add(self, parsed: DataFrame, batch_no: int) -> None:
+    def _add(self, parsed: DataFrame, batch_no: int, schedule: Schedule) -> None:
         with staging(self._totals.spark) as stage:
             groups = stage(UsageTotals.of(typed_readings(parsed), *MACHINE_DAY, "rejection"))
             if not (rejected := rejected_files(groups)).isEmpty():
                 self.quarantine.upsert(rejected)
-            self._totals.add(accepted_rows(groups).dropna(subset=MACHINE_DAY), batch_no)
+            self._totals.add(accepted_rows(groups).dropna(subset=MACHINE_DAY), batch_no, schedule)
 
 
 def _share_active() -> Column:

@@ -1,13 +1,14 @@
 """Keep the daily metrics current from two streams, shift logs and sensor readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pithead.functions.measures import mean_grade, total_fuel, total_tons, utilization
+from pithead.functions.measures import ACTIVE, has_status, percent, ratio, total_fuel, total_tons
 from pithead.operators.joins import rows_matching
 from pithead.plans.daily import valid_readings
 from pithead.plans.metrics import same_day_columns, with_fleet_and_rainfall
-from pithead.schemas import DAY_AND_SITE, METRICS_KEY, SAME_DAY_METRICS, SITE_DAY
+from pithead.schemas import DAY_AND_SITE, MACHINE_DAY, METRICS_KEY, MINE_DAY, SAME_DAY_METRICS, SITE_DAY
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.storage import staging
 from pithead.streaming.runner import Schedule
@@ -17,16 +18,18 @@ class LiveMetrics:
     """The daily metrics without the weather impact, revised whenever a log or reading of a day comes in, however late.
 
     Spark cannot join two updating aggregates, so the streams share one aggregation whose groups are
-    mine-days and machine-days. Updated groups are stored, and the metrics of their site-days are then
+    mine-days and machine-days. Updated groups are stored per period, and the metrics of their site-days are then
     rebuilt from the stored groups. Every step writes absolute values, so repeating a batch does no harm.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        day = "site_id bigint, date date"
-        mine_day = f"{day}, mine_id bigint, tons decimal(20,2), average_quality_grade double"
-        machine_day = f"{day}, equipment_id string, equipment_utilization double, fuel_total double"
-        self._mines = KeyedTable(spark, f"{folder}/mine_days", mine_day, [*DAY_AND_SITE, "mine_id"])
-        self._machines = KeyedTable(spark, f"{folder}/machine_days", machine_day, [*DAY_AND_SITE, "equipment_id"])
+        day = "site_id bigint, date date, period string"
+        mine_day = f"{day}, mine_id bigint, tons decimal(20,2), grade_sum decimal(20,1), grades bigint"
+        machine_day = f"{day}, equipment_id string, readings bigint, active bigint, fuel_total double"
+        self._mines = KeyedTable(spark, f"{folder}/mine_days", mine_day, [*DAY_AND_SITE, "mine_id", "period"])
+        self._machines = KeyedTable(
+            spark, f"{folder}/machine_days", machine_day, [*DAY_AND_SITE, "equipment_id", "period"]
+        )
         self._metrics = KeyedTable(spark, f"{folder}/metrics", SAME_DAY_METRICS, METRICS_KEY)
 
     def start(self, logs: DataFrame, sensors: DataFrame, weather: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -36,10 +39,13 @@ class LiveMetrics:
             .groupBy(*SITE_DAY, "mine_id", "equipment_id")
             .agg(
                 total_tons().alias("tons"),
-                mean_grade().alias("average_quality_grade"),
-                utilization().alias("equipment_utilization"),
+                F.sum("quality_grade").alias("grade_sum"),
+                F.count("quality_grade").alias("grades"),
+                F.count("*").alias("readings"),
+                F.count_if(has_status(ACTIVE)).alias("active"),
                 total_fuel().alias("fuel_total"),
             )
+            .withColumn("period", F.lit(schedule.period))
         )
         return schedule.for_each_batch(groups, lambda updated, _: self._revise(updated, weather))
 
@@ -55,4 +61,11 @@ class LiveMetrics:
                 rows_matching(stored, updated, DAY_AND_SITE)
                 for stored in (self._mines.read(), self._machines.read(), weather)
             )
+            mines = mines.groupBy(*MINE_DAY).agg(
+                F.sum("tons").alias("tons"), ratio(F.sum("grade_sum"), F.sum("grades")).alias("average_quality_grade")
+            )
+            machines = machines.groupBy(*MACHINE_DAY).agg(
+                percent(F.sum("active"), F.sum("readings")).alias("equipment_utilization"),
+                F.sum("fuel_total").alias("fuel_total"),
+            )
             self._metrics.upsert(with_fleet_and_rainfall(mines, machines, weather).select(*same_day_columns()))

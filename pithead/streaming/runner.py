@@ -1,7 +1,7 @@
 """Stream sources, and the one way in which all jobs are started.
 
-No job sets a watermark: uploads come weeks late and must still count. State therefore never expires, and is
-kept on the executors' disks rather than their heaps.
+No job sets a watermark: uploads come weeks late and must still count. So nothing expires within a stream: Spark keeps
+its state on the executors' disks, and the name of every file in memory. Periods bound both; see `Schedule`.
 """
 
 import re
@@ -39,10 +39,14 @@ class Schedule:
 
     With an `interval` such as "1 minute" it keeps running; without one it works off what has arrived and
     stops. Starting a job again with the same `checkpoint` resumes it.
+
+    Spark remembers files and state per `period`, such as a month of arrivals. To start afresh, let new files land
+    in a new folder and follow that with a new period. The job's tables carry on, and rows of any date still count.
     """
 
     checkpoint: str
     interval: str | None = None
+    period: str = "first"
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each micro-batch's new or updated rows to `handle`, which must be safe to repeat."""
@@ -51,7 +55,7 @@ class Schedule:
         wanted = STREAM_SETTINGS | listing_settings(spark)
         unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
         with session_settings(spark, unset):
-            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{self.period}")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -183,6 +183,34 @@ def test_metrics_settle_whichever_stream_is_late(spark, site):
     assert_rows(job.read(), [row[:-1] for row in worked_example.DAILY_METRICS])
 
 
+@pytest.fixture
+def periods(spark, site):
+    """Two sets of landing folders, each with a period of its own."""
+    later = Site(spark, site.folder / "later")
+    later.schedule = Schedule(site.schedule.checkpoint, period="later")
+    return site, later
+
+
+@pytest.mark.parametrize("job_class", [FleetBoard, SlidingFuel, SensorSilences, UniqueReadings])
+def test_a_new_period_carries_on_although_it_remembers_nothing(spark, periods, tmp_path, job_class):
+    early, late = ("2025-05-01 08:00:00", "A", "active", 1.0), ("2025-05-02 02:00:00", "A", "idle", 2.0)
+    job, unbroken = job_class(spark, periods[0].result), Site(spark, tmp_path / "unbroken")
+    for period, readings in zip(periods, [(late, early), (early,)]):
+        period.run(job, period.readings(*readings))
+    unbroken.run(expected := job_class(spark, unbroken.result), unbroken.readings(late, early, early))
+    assert_rows(job.read(), plain(expected.read()))
+
+
+def test_live_metrics_add_up_a_day_that_two_periods_share(spark, periods):
+    job = LiveMetrics(spark, periods[0].result)
+    weather = frame(spark, "weather_daily", [(1, *day) for day in worked_example.WEATHER])
+    logs = [(log_id, 1, *log) for log_id, log in enumerate(worked_example.LOGS)]
+    for half, period in enumerate(periods):
+        readings = period.readings(*worked_example.READINGS[half::2])
+        period.run(job, period.land("production_logs", logs[half::2]), readings, weather)
+    assert_rows(job.read(), [row[:-1] for row in worked_example.DAILY_METRICS])
+
+
 def test_a_job_with_an_interval_keeps_running(spark, site):
     job = FleetBoard(spark, site.result)
     query = job.start(site.readings(), Schedule(site.schedule.checkpoint, interval="100 milliseconds"))
