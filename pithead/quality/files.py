@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pithead.functions.parsing import is_integer, is_number, parse_date, parse_timestamp
 from pithead.operators.frames import with_costly_column
 from pithead.operators.joins import salted_join
-from pithead.sources.sensor_csv import field_value, file_records, split_fields, with_header
+from pithead.sources.sensor_csv import field_value, file_records, split_fields, spread_lines, with_header
 from pithead.sources.sql_dump import with_tuples
 from pithead.sources.weather_json import request_error, with_entries
 from pithead.storage import materialize
@@ -74,7 +74,11 @@ def sensor_column_types(files: DataFrame) -> DataFrame:
         F.array_distinct("header"),
         lambda name: F.struct(name.alias("column_name"), F.array_position("header", name).cast("int").alias("place")),
     )
-    records = with_costly_column(with_header(files), "columns", columns).withColumn("line", F.explode_outer("lines"))
+
+    def into_lines(chosen: DataFrame) -> DataFrame:
+        return with_costly_column(with_header(chosen), "columns", columns).withColumn("line", F.explode_outer("lines"))
+
+    records = spread_lines(files, into_lines)
     cells = with_costly_column(records, "fields", split_fields(F.col("line"))).select("*", F.inline("columns"))
     value = F.col("value")
     width = F.when(value.isNull(), 0).when(~is_number(value), 3).when(is_integer(value), 1).otherwise(2)

@@ -6,6 +6,7 @@ so column order, extra columns and short or overlong records do no harm. A recor
 
 import functools
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,14 @@ from pyspark.sql import functions as F
 from pithead.functions.parsing import parse_number
 from pithead.operators.frames import with_costly_column
 from pithead.operators.joins import salted_join
-from pithead.sources.deliveries import FILE, Deliveries, accepted_rows, rejection, without_byte_order_mark
+from pithead.sources.deliveries import (
+    FILE,
+    LARGE_FILE_BYTES,
+    Deliveries,
+    accepted_rows,
+    rejection,
+    without_byte_order_mark,
+)
 from pithead.storage import materialize
 
 NEEDED_COLUMNS = ["timestamp", "equipment_id", "status", "fuel_consumption"]
@@ -27,7 +35,7 @@ _FIELD_AFTER_COMMA = rf",((?:{_QUOTED_PART})?+[^,]*+)"
 
 def read_sensor_files(deliveries: Deliveries) -> DataFrame:
     """Parse delivered sensor files of any size; the rows are those of `parse_sensor_files`."""
-    parsed = parse_sensor_files(deliveries.small_files())
+    parsed = _parsed_rows(_with_needed_columns(_usable_lines(deliveries.small_files())))
     if deliveries.has_large_files():
         return parsed.unionByName(_parsed_rows(_large_file_records(deliveries)))
     return parsed
@@ -45,8 +53,14 @@ def sensor_rows(files: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """The needed columns of every record `line`. A file that gives no records has one row with a null line."""
-    usable_lines = F.when(F.col("missing_columns").isNull(), F.col("lines"))
-    return _with_needed_columns(with_header(files).withColumn("line", F.explode_outer(usable_lines)))
+    return _with_needed_columns(spread_lines(files, _usable_lines))
+
+
+def spread_lines(files: DataFrame, into_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`into_lines(files)`, with the lines of a large `content` dealt out to all tasks before they are parsed."""
+    is_large = F.zeroifnull(F.octet_length("content")) > LARGE_FILE_BYTES
+    small, large = (into_lines(files.where(chosen)).drop("lines") for chosen in (~is_large, is_large))
+    return small.union(large.hint("rebalance"))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -77,6 +91,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def _usable_lines(files: DataFrame) -> DataFrame:
+    return with_header(files).withColumn("line", F.explode_outer(F.when(F.isnull("missing_columns"), F.col("lines"))))
+
+
 def _with_layout(files: DataFrame, header_line: Column) -> DataFrame:
     lacking = F.array_join(F.array_except(F.lit(sorted(NEEDED_COLUMNS)), "header"), ",")
     layout = {

@@ -5,6 +5,7 @@ import pytest
 from pithead.catalog import named_queries
 from pithead.plain_sql import plain_sql
 from pithead.reports import timelines
+from pithead.sources import sensor_csv
 from tests.comparison import assert_same_table, run_sql
 
 # These have no single right answer; test_sketches.py and test_models.py check what they promise.
@@ -46,6 +47,12 @@ def test_timelines_are_the_same_when_a_machine_counts_as_busy(spark, odd_folder,
     assert_same_table(named_queries()[name](spark, odd_folder), run_sql(plain_sql(name), odd_folder))
 
 
+@pytest.mark.parametrize("name", ["sensor_file_audit", "sensor_schema_inference", "etl_run_report"])
+def test_audits_are_the_same_when_files_count_as_large(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(sensor_csv, "LARGE_FILE_BYTES", 300)
+    assert_same_table(named_queries()[name](spark, odd_folder), run_sql(plain_sql(name), odd_folder))
+
+
 def test_sort_by_date_returns_rows_in_order(spark, odd_folder):
     rows = named_queries()["sort_by_date"](spark, odd_folder).collect()
     keys = [(row.date, row.mine_id, row.site_id) for row in rows]
