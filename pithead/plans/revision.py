@@ -87,5 +87,5 @@ def _surroundings(stored: DataFrame, days: DataFrame, rules: MetricRules) -> Dat
 
 
 def _agree(new: Column, old: Column) -> Column:
-    is_close = F.abs(new - old) <= SUMMING_ERROR * F.least(F.abs(new), F.abs(old))
+    is_close = F.abs(new - old) < SUMMING_ERROR * F.least(F.abs(new), F.abs(old))
     return new.eqNullSafe(old) | is_close.eqNullSafe(True)
