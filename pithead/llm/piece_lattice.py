@@ -12,7 +12,7 @@ from pithead.llm.arrays import bounded_slices, offsets_of, ranges, suffix_array
 from pithead.llm.piece_model import PieceModel
 
 INDEXED_CHARACTERS = 1 << 18
-CACHED_PAIRS = 1 << 18
+CACHED_PAIRS = 1 << 19
 
 # Symbols of the indexed text below those of the vocabulary's characters. Neither is part of any piece.
 SEPARATOR, FOREIGN = 1, 2
@@ -36,7 +36,7 @@ class PieceLattice:
         self._lowest = np.array(keys, f"S{4 * self._depth}")
         self._highest = np.array([key.ljust(4 * self._depth, b"\xff") for key in keys])
         self._merges = functools.cache(self._merges)
-        self._stay_apart = functools.lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._may_follow: list[dict[int, bool]] = [{} for _ in model.scores]
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Each word's piece ids, as the bytes of 32-bit integers."""
@@ -89,12 +89,18 @@ class PieceLattice:
         A sequence of pieces is a BPE encoding exactly if every two neighbours are the encoding of their own
         text. So just one of the edges into a position can follow the piece that ends where it starts.
         """
-        last_piece, stay_apart = [None] * (word_starts[-1] + 1), self._stay_apart
+        if sum(map(len, self._may_follow)) > CACHED_PAIRS:
+            self._may_follow = [{} for _ in self._may_follow]
+        last_piece, may_follow = [None] * (word_starts[-1] + 1), self._may_follow
         for start in word_starts:
             last_piece[start] = self._unknown
         for start, end, piece in edges:
-            if last_piece[end] is None and stay_apart(last_piece[start], piece):
-                last_piece[end] = piece
+            if last_piece[end] is None:
+                before = last_piece[start]
+                if (follows := may_follow[piece].get(before)) is None:
+                    follows = may_follow[piece][before] = self._stay_apart(before, piece)
+                if follows:
+                    last_piece[end] = piece
         return last_piece
 
     def _stay_apart(self, left: int, right: int) -> bool:
