@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pithead.llm.arrays import binary_array, bounded_slices, byte_buffer, offsets_of, text_slices
 from pithead.llm.documents import document_key, without_documents
 from pithead.llm.kneser_ney import MAX_ORDER, KneserNeyModel
-from pithead.llm.scratch import store
+from pithead.llm.scratch import store, working_tables
 from pithead.llm.words import split_words
 from pithead.operators.joins import broadcast_if_small
 
@@ -90,18 +90,15 @@ def score_documents(docs: DataFrame, model: KneserNeyModel, block_bytes: int = B
         measures = {"n_symbols": symbols, "perplexity": np.exp(np.concatenate(totals) / symbols)}
         return pa.table({"document": block["document"], **measures})
 
-    requests = store(
-        packed.groupBy("block", "lang").applyInArrow(request, "block long, lang string, gram long"), "gram-requests"
-    )
-    surprises = model.probabilities(requests).withColumn("surprise", -F.log("probability").cast("float"))
-    answers = store(requests.join(surprises.drop("probability"), ["lang", "gram"]), "gram-answers")
-    scored = (
-        packed.groupBy("block", "lang")
-        .cogroup(answers.groupBy("block", "lang"))
-        .applyInArrow(score, packed.select("document").schema.add("n_symbols", "long").add("perplexity", "double"))
-    )
-    named = scored.distinct().select("document", "document.doc_id", "document.lang", "n_symbols", "perplexity")
-    return store(named, "perplexities")
+    by_block = packed.groupBy("block", "lang")
+    score_schema = packed.select("document").schema.add("n_symbols", "long").add("perplexity", "double")
+    with working_tables(docs.sparkSession) as stage:
+        requests = stage(by_block.applyInArrow(request, "block long, lang string, gram long"))
+        surprises = model.probabilities(requests).withColumn("surprise", -F.log("probability").cast("float"))
+        answers = stage(requests.join(surprises.drop("probability"), ["lang", "gram"]))
+        scored = by_block.cogroup(answers.groupBy("block", "lang")).applyInArrow(score, score_schema)
+        named = scored.distinct().select("document", "document.doc_id", "document.lang", "n_symbols", "perplexity")
+        return store(named, "perplexities")
 
 
 def apply_limits(scores: DataFrame, trusted_quantile: float = 0.9, margin: float = 1.5) -> DataFrame:

@@ -1,9 +1,12 @@
 """Intermediate tables of jobs whose steps each shuffle about as much as the corpus holds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pithead.session import session_settings
-from pithead.storage import materialize
+from pithead.storage import Stage, materialize, staging
 
 FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -19,3 +22,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """
     with session_settings(rows.sparkSession, FRUGAL_WRITES):
         return materialize(rows, label)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A `store` for tables that no result depends on once the block is left, when they are removed."""
+    with staging(spark) as stage:
+
+        def frugal_stage(rows: DataFrame) -> DataFrame:
+            with session_settings(spark, FRUGAL_WRITES):
+                return stage(rows)
+
+        yield frugal_stage

@@ -20,10 +20,10 @@ from pithead.llm.byte_pairs import BytePairEncoder
 from pithead.llm.documents import document_key
 from pithead.llm.expressions import literal_array
 from pithead.llm.feistel import permute
-from pithead.llm.scratch import FRUGAL_WRITES, store
+from pithead.llm.scratch import FRUGAL_WRITES, working_tables
 from pithead.operators.frames import with_costly_column
 from pithead.session import session_settings, shuffle_width
-from pithead.storage import SharedPath
+from pithead.storage import SharedPath, Stage
 
 BATCH_BYTES = 4 << 20
 MANIFEST = "manifest.json"
@@ -105,30 +105,24 @@ def write_token_shards(
     if manifest.exists():
         raise FileExistsError(f"{folder} already holds token shards")
     token_type = "<u2" if encoder.end_of_text < 1 << 16 else "<u4"
-    stream, n_tokens = _token_stream(docs, encoder, token_type)
-    shards = TokenShards(
-        folder=SharedPath(spark, folder).uri(),
-        key=key,
-        token_type=token_type,
-        end_of_text=encoder.end_of_text,
-        sequence_length=sequence_length,
-        sequences_per_shard=sequences_per_shard,
-        n_tokens=n_tokens,
-        index_name=f"index-{uuid.uuid4().hex}",
-    )
-    SharedPath(spark, f"{folder}/{shards.index_name}").create_folder()
-
-    pieces, per_wave = _pieces(stream, shards), max(1, math.ceil(shards.n_shards / waves))
-    for first in range(0, shards.n_shards, per_wave):
-        wave = pieces.where(F.col("shard").between(first, first + per_wave - 1)).repartitionById(per_wave, "shard")
-        index = wave.groupBy("shard").applyInArrow(lambda rows: _write_shard(rows, shards), INDEX_SCHEMA)
-        with session_settings(spark, FRUGAL_WRITES):
-            index.write.mode("append").parquet(f"{folder}/{shards.index_name}")
+    with working_tables(spark) as stage:
+        stream, n_tokens = _token_stream(docs, encoder, token_type, stage)
+        shards = TokenShards(
+            folder=SharedPath(spark, folder).uri(),
+            key=key,
+            token_type=token_type,
+            end_of_text=encoder.end_of_text,
+            sequence_length=sequence_length,
+            sequences_per_shard=sequences_per_shard,
+            n_tokens=n_tokens,
+            index_name=f"index-{uuid.uuid4().hex}",
+        )
+        _write_in_waves(_pieces(stream, shards), shards, waves)
     manifest.publish_text(json.dumps(dataclasses.asdict(shards)))
     return shards
 
 
-def _token_stream(docs: DataFrame, encoder: BytePairEncoder, token_type: str) -> tuple[DataFrame, int]:
+def _token_stream(docs: DataFrame, encoder: BytePairEncoder, token_type: str, stage: Stage) -> tuple[DataFrame, int]:
     """Each row's `tokens` with their `start` and `length` among all tokens, and the number of all tokens."""
     shared, width = docs.sparkSession.sparkContext.broadcast(encoder), np.dtype(token_type).itemsize
 
@@ -143,14 +137,13 @@ def _token_stream(docs: DataFrame, encoder: BytePairEncoder, token_type: str) ->
     # Hashes are uniform, so equal ranges of them need no sampling, and no source or group of copies fills one.
     parts = shuffle_width(docs.sparkSession)
     in_part = Window.partitionBy("part").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    stream = store(
+    stream = stage(
         docs.select(F.col("doc_id").cast("long"), F.xxhash64(document_key()).alias("order"), token_bytes("text"))
         .toDF("doc_id", "order", "tokens")
         .withColumn("length", (F.length("tokens") / width).cast("long"))
         .withColumn("part", F.shiftright((F.shiftright("order", 32) + (1 << 31)) * parts, 32).cast("int"))
         .repartitionById(parts, "part")
-        .select("doc_id", "part", "length", "tokens", (F.sum("length").over(in_part) - F.col("length")).alias("start")),
-        "tokens",
+        .select("doc_id", "part", "length", "tokens", (F.sum("length").over(in_part) - F.col("length")).alias("start"))
     )
     totals = dict(stream.groupBy("part").sum("length").collect())
     part_starts = list(accumulate((totals.get(part, 0) for part in range(parts)), initial=0))
@@ -178,6 +171,16 @@ def _pieces(stream: DataFrame, shards: TokenShards) -> DataFrame:
     return placed.withColumn("shard", F.expr(f"CAST(slot DIV {shards.sequences_per_shard} AS int)"))
 
 
+def _write_in_waves(pieces: DataFrame, shards: TokenShards, waves: int) -> None:
+    index_folder, per_wave = f"{shards.folder}/{shards.index_name}", max(1, math.ceil(shards.n_shards / waves))
+    SharedPath(pieces.sparkSession, index_folder).create_folder()
+    for first in range(0, shards.n_shards, per_wave):
+        wave = pieces.where(F.col("shard").between(first, first + per_wave - 1)).repartitionById(per_wave, "shard")
+        index = wave.groupBy("shard").applyInArrow(lambda rows: _write_shard(rows, shards), INDEX_SCHEMA)
+        with session_settings(pieces.sparkSession, FRUGAL_WRITES):
+            index.write.mode("append").parquet(index_folder)
+
+
 def _write_shard(pieces: pa.Table, shards: TokenShards) -> pa.Table:
     """Write one file and return its index. Every attempt writes the same bytes, which appear whole or not at all."""
     pieces = pieces.sort_by([("slot", "ascending"), ("start", "ascending")])
