@@ -6,6 +6,7 @@ throughout, and a null text counts as empty.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pithead.llm.decontamination import drop_contaminated
 from pithead.llm.line_dedup import remove_frequent_lines
 from pithead.llm.quality import drop_low_quality
 from pithead.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path, trusted_ids
-from pithead.llm.scratch import store
+from pithead.llm.scratch import store, working_tables
 from pithead.llm.sentence_pieces import SentencePieces
 from pithead.llm.simhash import drop_near_duplicates
 from pithead.session import build_session
@@ -60,11 +61,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is stored as Parquet and read again by the next."""
+    """Apply all stages to the folder's `documents`.
+
+    Each result is stored as Parquet and read again by the next stage, after which it is removed.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as stored:
+        for _, stage in STAGES[:-1]:
+            with stored.pop_all():
+                keep = stored.enter_context(working_tables(spark))
+                docs = keep(stage(spark, docs, sf_dir))
+        name, last_stage = STAGES[-1]
+        return store(last_stage(spark, docs, sf_dir), name)
 
 
 if __name__ == "__main__":
