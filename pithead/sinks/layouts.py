@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from pithead.session import shuffle_width
 
+ROWS_PER_FILE = 20_000_000
+
 
 def write_sorted(rows: DataFrame, folder: str, order: Sequence[str], files: int | None = None) -> None:
-    """Write sorted files whose ranges of `order` do not overlap, by default one per shuffle partition.
+    """Write sorted files whose ranges of `order` do not overlap.
 
-    End `order` with a unique column: a range boundary can then fall inside a hot key.
+    There are at least `files`, by default one per shuffle partition, and more if the rows need them. End `order` with
+    a unique column: a range boundary can then fall inside a hot key.
     """
     ranges = rows.repartitionByRange(files or shuffle_width(rows.sparkSession), *order)
-    ranges.sortWithinPartitions(*order).write.parquet(folder)
+    ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
 
 
 def read_in_stored_order(spark: SparkSession, folder: str, order: Sequence[str]) -> DataFrame:
