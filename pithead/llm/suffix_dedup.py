@@ -13,8 +13,10 @@ from pithead.llm.arrays import opens_run
 from pithead.llm.documents import document_key, text_or_empty, with_results
 from pithead.llm.expressions import let, without_spans
 from pithead.llm.multikey_sort import multikey_quicksort, padded_rows
-from pithead.llm.scratch import store
+from pithead.llm.scratch import store, working_tables
 from pithead.llm.suffix_sampling import sample_suffixes
+from pithead.operators.joins import hot_key_join
+from pithead.storage import Stage
 
 SUFFIXES_PER_BUCKET = 120_000
 LONGEST_WINDOW = 1024
@@ -46,24 +48,38 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, suffixes_per_bucket: i
     """
     if not 1 <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"A window must have between 1 and {LONGEST_WINDOW} bytes")
-    runs = store(sample_suffixes(docs, min_bytes), "sampled-suffixes")
-    anchored = runs.where(F.col("anchor").isNotNull())
-    buckets = max(1, math.ceil(anchored.count() / suffixes_per_bucket))
+    with working_tables(docs.sparkSession) as stage:
+        copies = _later_copies(docs, min_bytes, stage)
+        runs = stage(sample_suffixes(docs, min_bytes).join(copies, "document", "left_anti"))
+        anchored, periodic = runs.where(F.col("anchor").isNotNull()), runs.where(F.col("anchor").isNull())
+        buckets = max(1, math.ceil(anchored.count() / suffixes_per_bucket))
+        found = _sorted_out(_suffixes(docs, anchored, min_bytes), buckets, min_bytes, stage)
+        evident = periodic.drop("anchor").union(copies).select("document.*", "first", "last")
+        return store(_merged_spans(found.union(evident), min_bytes), "repeated-spans")
+
+
+def _later_copies(docs: DataFrame, window: int, stage: Stage) -> DataFrame:
+    """One run of all its windows for each `document` whose whole text an earlier one has. It needs no sorting."""
+    last = (F.octet_length("text") - window).alias("last")
+    digests = docs.select(document_key().alias("document"), last, F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = stage(digests.where(F.col("last") >= 0))
+    originals = digests.groupBy("digest").agg(F.min("document").alias("original"))
+    copies = hot_key_join(digests, originals, ["digest"]).where(F.col("document") != F.col("original"))
+    return stage(copies.select("document", F.lit(0).alias("first"), "last"))
+
+
+def _sorted_out(suffixes: DataFrame, buckets: int, window: int, stage: Stage) -> DataFrame:
+    """The runs of repeated windows among those of the `suffixes`."""
 
     def judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if bucket := list(batches):
-            yield from _judge_windows(pa.concat_batches(bucket), min_bytes)
-
-    ranged = _suffixes(docs, anchored, min_bytes).repartitionByRange(buckets, "suffix", "doc_id", "text_hash", "anchor")
-    verdicts = store(ranged.mapInArrow(judge_bucket, VERDICT_SCHEMA), "window-verdicts")
+            yield from _judge_windows(pa.concat_batches(bucket), window)
 
-    columns = ["doc_id", "text_hash", "first", "last"]
+    ranged = suffixes.repartitionByRange(buckets, "suffix", "doc_id", "text_hash", "anchor")
+    verdicts = stage(ranged.mapInArrow(judge_bucket, VERDICT_SCHEMA))
     seniority = F.rank().over(Window.partitionBy("content").orderBy("doc_id", "text_hash", "first"))
     across = verdicts.where(F.col("content").isNotNull()).withColumn("seniority", seniority).where("seniority > 1")
-    within = verdicts.where(F.col("content").isNull())
-    periodic = runs.where(F.col("anchor").isNull()).select("document.*", "first", "last")
-    repeated = within.select(*columns).union(across.select(*columns)).union(periodic)
-    return store(_merged_spans(repeated, min_bytes), "repeated-spans")
+    return verdicts.where(F.col("content").isNull()).union(across.drop("seniority")).drop("content")
 
 
 def _suffixes(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:

@@ -43,7 +43,8 @@ def test_shared_passages_copies_and_periodic_text(spark, suffixes_per_bucket):
     quoting = [prose(seed, 9) + passage[chance.randint(0, 300) :][: chance.randint(90, 200)] for seed in range(1, 80)]
     periodic = ["ab" * 400, "x" * 99, "y" * 100, "z" * 101, "\x00" * 150]
     periodic += ["word " * 70 + "other " * 40, passage[:70] * 5]
-    texts = [*ODD_TEXTS, *quoting, *[passage] * 30, *periodic, passage[:100], passage[:50], passage[50:110]]
+    texts = [*ODD_TEXTS, *quoting, *[f"{passage}{n % 20}" for n in range(30)], *periodic]
+    texts += [passage[:100], passage[:100], passage[:50], passage[:50], passage[50:110]]
     assert_equals_brute_force(spark, texts, 100, suffixes_per_bucket=suffixes_per_bucket)
 
 
