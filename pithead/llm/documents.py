@@ -16,7 +16,8 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """A short value that identifies a document. It is never null, so joins on it keep rows without an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With exactly the type that it has once stored, a join needs no cast and its partitioning can be used again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -68,5 +68,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """One row of `docs`, unchanged, for each of the `near_duplicate_groups`: one of its first document."""
     key = unused_name(docs, "_document")
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
-    kept = docs.withColumn(key, document_key()).join(firsts.select(F.col("document").alias(key)), key, "left_semi")
+    # After an inner join, unlike a semi-join, Spark knows that the rows need no second shuffle by their key.
+    kept = docs.withColumn(key, document_key()).join(firsts.select(F.col("document").alias(key)).distinct(), key)
     return kept.dropDuplicates([key]).drop(key)
