@@ -1,6 +1,5 @@
 """Segmenting a batch of words into pieces: match the vocabulary with a suffix array, then relax the edges."""
 
-import functools
 import math
 from array import array
 from collections.abc import Iterable, Iterator
@@ -11,13 +10,14 @@ import numpy as np
 from pithead.llm.arrays import bounded_slices, offsets_of, ranges, suffix_array
 from pithead.llm.piece_model import PieceModel
 
-INDEXED_CHARACTERS = 1 << 18
+INDEXED_CHARACTERS = 1 << 17
 CACHED_PAIRS = 1 << 19
 
 # Symbols of the indexed text below those of the vocabulary's characters. Neither is part of any piece.
 SEPARATOR, FOREIGN = 1, 2
 
 Edge = tuple[int, int, int]
+Merges = list[tuple[float, str, str]]
 
 
 class PieceLattice:
@@ -32,10 +32,11 @@ class PieceLattice:
         alphabet = sorted(map(ord, set("".join(model.pieces.values()))))
         self._symbol_of = np.full(0x110000, FOREIGN, np.int32)
         self._symbol_of[alphabet] = FOREIGN + 1 + np.arange(len(alphabet))
-        keys = [self._symbols(spelling).astype(">u4").tobytes() for spelling in model.pieces.values()]
+        self._pieces = np.array(sorted(model.pieces, key=model.pieces.get))
+        keys = [self._symbols(model.pieces[piece]).astype(">u4").tobytes() for piece in self._pieces]
         self._lowest = np.array(keys, f"S{4 * self._depth}")
         self._highest = np.array([key.ljust(4 * self._depth, b"\xff") for key in keys])
-        self._merges = functools.cache(self._merges)
+        self._known_merges: dict[int, Merges | None] = {}
         self._may_follow: list[dict[int, bool]] = [{} for _ in model.scores]
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
@@ -60,7 +61,7 @@ class PieceLattice:
         suffixes = np.ndarray(len(symbols), self._lowest.dtype, padded, strides=(4,))
         first = np.searchsorted(suffixes, self._lowest, "left", sorter=order)
         occurrences = np.searchsorted(suffixes, self._highest, "right", sorter=order) - first
-        starts, pieces = order[ranges(first, occurrences)], np.repeat(list(self._model.pieces), occurrences)
+        starts, pieces = order[ranges(first, occurrences)], np.repeat(self._pieces, occurrences)
 
         lengths = np.array(self._lengths)
         unmatched = symbols != SEPARATOR
@@ -124,7 +125,12 @@ class PieceLattice:
             else:
                 on_right += 1
 
-    def _merges(self, piece: int) -> list[tuple[float, str, str]] | None:
+    def _merges(self, piece: int) -> Merges | None:
+        if piece not in self._known_merges:
+            self._known_merges[piece] = self._build(piece)
+        return self._known_merges[piece]
+
+    def _build(self, piece: int) -> Merges | None:
         """How a piece is built: each merge's score with the first and last part before it. None if it never is."""
         parts, steps = list(self._model.pieces[piece]), []
         while len(parts) > 1:
