@@ -10,7 +10,6 @@ Spark descends the top of the tries, until each pair of nodes fits a task. Tasks
 
 import functools
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,31 +98,34 @@ def _link_within(members: pa.Table, max_distance: int) -> pa.Table:
     left, right = np.concatenate([with_itself, second - 1]), np.concatenate([with_itself, second])
     node_pairs = np.stack([starts[left], ends[left], starts[right], ends[right], np.zeros_like(left)])
 
-    roots = rows.copy()
-    for first, other in _near_leaves(paths, node_pairs.astype(np.int32), max_distance):
-        unite(roots, first, other)
+    roots = _descend(paths, node_pairs.astype(np.int32), max_distance)
     fingerprints, linked = columns["fingerprint"], roots != rows
     return pa.table({"node": fingerprints[linked], "other": fingerprints[roots[linked]]})
 
 
-def _near_leaves(paths: np.ndarray, node_pairs: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Descend `node_pairs`, each a column of two row ranges and their differing bits, and yield near rows."""
+def _descend(paths: np.ndarray, node_pairs: np.ndarray, max_distance: int) -> np.ndarray:
+    """Each row's lowest connected row, from `node_pairs`: columns of two row ranges and their differing bits.
+
+    Two nodes whose rows are all connected already can add nothing, which spares most pairs of a dense cluster.
+    """
 
     @functools.cache
     def ones_before(depth: int) -> np.ndarray:
         return np.append(0, np.cumsum(paths >> np.uint64(BITS - 1 - depth) & np.uint64(1))).astype(np.int32)
 
-    pending = [(0, node_pairs)]
+    pending, roots = [(0, node_pairs)], np.arange(len(paths))
     while pending:
         depth, pairs = pending.pop()
         are_leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         first, second = pairs[0, are_leaves], pairs[2, are_leaves]
         near = np.bitwise_count(paths[first] ^ paths[second]) <= max_distance
-        yield first[near], second[near]
-        if are_leaves.all():
+        unite(roots, first[near], second[near])
+        runs = np.cumsum(opens_run(roots))
+        are_connected = (roots[pairs[0]] == roots[pairs[2]]) & (runs[pairs[0:3:2]] == runs[pairs[1:4:2] - 1]).all(0)
+        if (are_done := are_leaves | are_connected).all():
             continue
 
-        left_start, left_end, right_start, right_end, errors = pairs[:, ~are_leaves]
+        left_start, left_end, right_start, right_end, errors = pairs[:, ~are_done]
         ones = ones_before(depth)
         left_middle = left_end - (ones[left_end] - ones[left_start])
         right_middle = right_end - (ones[right_end] - ones[right_start])
@@ -138,3 +140,4 @@ def _near_leaves(paths: np.ndarray, node_pairs: np.ndarray, max_distance: int) -
         children = children[:, exist & (children[4] <= _budget(depth + 1, max_distance))]
         for start in range(0, children.shape[1], NODE_PAIRS_AT_ONCE):
             pending.append((depth + 1, children[:, start : start + NODE_PAIRS_AT_ONCE]))
+    return roots
