@@ -18,7 +18,7 @@ from pithead.operators.joins import broadcast_if_small
 BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 # Each subset holds one in so many lexicon terms. Dense ones suit short texts and small edits, sparse ones the rest.
-SUBSET_SPARSITIES = (2, 4, 8, 8, *(16, 32, 64, 128, 256, 512, 1024, 2048) * 5)
+SUBSET_SPARSITIES = (2, 4, 8, *(16, 32, 64, 128, 256, 512) * 6)
 COMPARED_SIGNATURES = 12
 
 
@@ -52,7 +52,8 @@ def fingerprint_documents(
         F.sort_array(F.collect_set("code")).alias("codes")
     )
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
-    subsets = [_subset_signature(F.col("codes"), seed, sparsity) for seed, sparsity in enumerate(sorted(sparsities))]
+    densest_first = sorted((sparsity, seed) for seed, sparsity in enumerate(sparsities))
+    subsets = [_subset_signature(F.col("codes"), seed, sparsity) for sparsity, seed in densest_first]
     return sorted_terms.select(
         F.struct("doc_id", "text_hash").alias("document"),
         "doc_id",
@@ -64,7 +65,7 @@ def fingerprint_documents(
 def likeness(first: Column, second: Column, compared: int = COMPARED_SIGNATURES) -> Column:
     """The share of equal signatures among the `compared` sparsest subsets in which either text has a term.
 
-    Those hold only a term or two of the texts, so the share approaches that of their common terms, at any length.
+    Those hold only a term or two of the texts, so the share approaches that of their common terms.
     """
     agreement = F.zip_with(
         F.split(first, r"\."),
