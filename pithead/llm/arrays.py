@@ -43,11 +43,15 @@ def opens_run(values: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices whose `sizes` add up to at most `limit`. A larger element gets a slice of its own."""
+    """Consecutive slices whose `sizes` add up to at most `limit`. A larger element gets a slice of its own.
+
+    Arrow's allocator would otherwise hoard what the work on a slice has freed, so that is handed back after each.
+    """
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
         yield slice(start, end)
+        pa.default_memory_pool().release_unused()
         start = end
 
 
