@@ -15,7 +15,7 @@ from pithead.llm.arrays import binary_array, byte_buffer, offsets_of, ranges, te
 from pithead.llm.documents import unused_name
 from pithead.llm.expressions import without_spans
 from pithead.llm.fm_index import FMIndex
-from pithead.llm.scratch import store
+from pithead.llm.scratch import prefer_small_batches, store
 from pithead.operators.frames import with_costly_column
 
 SHARD_BYTES = 4 << 20
@@ -68,6 +68,7 @@ def find_contamination(
     A null text has no words and stays null. The benchmark is broadcast in blocks of about `block_bytes`, and the
     corpus is searched once for each block.
     """
+    prefer_small_batches(docs.sparkSession)
     match, searched = unused_name(docs, "_match"), docs
     earlier = F.lit(None).cast(MATCH_TYPE)
     for number, block in enumerate(_blocks(benchmark, block_bytes)):

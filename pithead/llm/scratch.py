@@ -1,4 +1,4 @@
-"""Intermediate tables of jobs whose steps each shuffle about as much as the corpus holds."""
+"""Intermediate tables and settings for jobs whose steps each move about as much as the corpus holds."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pithead.session import session_settings
 from pithead.storage import Stage, materialize, staging
 
+PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 FRUGAL_WRITES = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    PYTHON_BATCH_BYTES: "16m",
 }
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand Python workers 8 MB of text at a time instead of 64 MB.
+
+    The setting stays, because a lazy result is computed after its operator has returned. It changes no result.
+    """
+    spark.conf.set(PYTHON_BATCH_BYTES, spark.conf.get(PYTHON_BATCH_BYTES, "8m"))
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared scratch folder, and free the shuffle files that this took.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pithead.llm.arrays import binary_array, bounded_slices, byte_buffer, offsets_of, text_slices
 from pithead.llm.piece_lattice import PieceLattice
 from pithead.llm.piece_model import SPACE_MARK, PieceModel
+from pithead.llm.scratch import prefer_small_batches
 from pithead.llm.words import WordCache
 
 BATCH_BYTES = 2 << 20
@@ -27,6 +28,7 @@ class SentencePieces:
     """
 
     def __init__(self, spark: SparkSession, model_path: str | Path):
+        prefer_small_batches(spark)
         self._codec = spark.sparkContext.broadcast(PieceCodec(PieceModel.load(model_path)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
