@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pithead.llm.arrays import binary_array, bounded_slices, byte_buffer, offsets_of, text_slices
-from pithead.llm.documents import document_key, without_documents
-from pithead.llm.kneser_ney import MAX_ORDER, KneserNeyModel
+from pithead.llm.documents import document_key, text_or_empty, without_documents
+from pithead.llm.kneser_ney import MAX_ORDER, SYMBOLS, KneserNeyModel
 from pithead.llm.scratch import store, working_tables
 from pithead.llm.words import split_words
 from pithead.operators.joins import broadcast_if_small
@@ -31,11 +31,14 @@ FORGIVEN_SURPRISE = 64.0
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = 5) -> DataFrame:
-    """Train on the documents whose `doc_id` is in `trusted_ids`, then score and judge all. See `apply_limits`."""
+    """Train on the distinct texts whose `doc_id` is in `trusted_ids`, then score and judge all. See `apply_limits`."""
     trusted = broadcast_if_small(store(trusted_ids.select("doc_id").distinct(), "trusted-ids"))
-    model = train_language_model(docs.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), order)
+    trusted_docs = docs.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi")
+    with working_tables(docs.sparkSession) as stage:
+        texts = stage(trusted_docs.select(_language(), text_or_empty().alias("text")).distinct())
+        held_out, model = _score_held_out(texts, order), train_language_model(texts, order)
     marked = score_documents(docs, model).join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
-    return apply_limits(marked.fillna(False, ["trusted"]))
+    return apply_limits(marked.fillna(False, ["trusted"]), held_out)
 
 
 def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = 5) -> DataFrame:
@@ -101,21 +104,38 @@ def score_documents(docs: DataFrame, model: KneserNeyModel, block_bytes: int = B
         return store(named, "perplexities")
 
 
-def apply_limits(scores: DataFrame, trusted_quantile: float = 0.9, margin: float = 1.5) -> DataFrame:
-    """Add each language's `perplexity_limit` and the verdict `keep` to stored scores that have a `trusted` flag.
+def apply_limits(
+    scores: DataFrame, held_out: DataFrame, trusted_quantile: float = 0.9, margin: float = 1.5
+) -> DataFrame:
+    """Add each language's `perplexity_limit` and the verdict `keep` to `scores`.
 
-    The limit is `margin` times the higher of two quantiles of the language: `trusted_quantile` of its trusted
-    documents, and the median of all. So a clean corpus loses next to nothing, and neither does a language with
-    little or no trusted text. Scores are rounded up to a thousandth of a nat, so that the exact quantiles of all of
-    them need only a small histogram.
+    `held_out` scores each distinct trusted text under a model that has not seen it. The limit is `margin` times
+    their `trusted_quantile`, so no amount of junk among the other documents moves it. In a language without trusted
+    text every text has the perplexity of the uniform model, which then takes the quantile's place. Scores are
+    rounded up to a thousandth of a nat, so that the exact quantiles need only a small histogram.
     """
     steps = F.ceil(F.log("perplexity") * STEPS_PER_NAT)
-    quantiles = F.percentile(F.when(F.col("trusted"), steps), trusted_quantile), F.percentile(steps, 0.5)
-    limit = margin * F.exp(F.greatest(*quantiles) / STEPS_PER_NAT)
-    limits = scores.groupBy(_language().alias("language")).agg(limit.alias("perplexity_limit"))
+    limit = margin * F.exp(F.percentile(steps, trusted_quantile) / STEPS_PER_NAT)
+    limits = held_out.groupBy(_language().alias("language")).agg(limit.alias("perplexity_limit"))
     excess = F.col("n_symbols") * F.log(F.col("perplexity") / F.col("perplexity_limit"))
-    judged = scores.join(broadcast_if_small(store(limits, "limits")), _language() == F.col("language"))
-    return judged.drop("language").withColumn("keep", excess <= FORGIVEN_SURPRISE)
+    judged = scores.join(broadcast_if_small(store(limits, "limits")), _language() == F.col("language"), "left")
+    judged = judged.drop("language").fillna({"perplexity_limit": margin * SYMBOLS})
+    return judged.withColumn("keep", excess <= FORGIVEN_SURPRISE)
+
+
+def _score_held_out(texts: DataFrame, order: int) -> DataFrame:
+    """Split the texts in two by their hash, and score each half under a model of the other.
+
+    A model finds its own training texts less surprising than other clean ones, so their scores would set the limit
+    too low. The halves of a language are modelled as two languages, which takes one pass for both.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+
+    def assigned_to(number: Column) -> DataFrame:
+        return texts.withColumns({"doc_id": F.lit(0).cast("long"), "lang": F.concat(number.cast("string"), "lang")})
+
+    scores = score_documents(assigned_to(1 - half), train_language_model(assigned_to(half), order))
+    return scores.select(F.substr("lang", F.lit(2)).alias("lang"), "n_symbols", "perplexity")
 
 
 def _language() -> Column:

@@ -52,14 +52,23 @@ def test_held_out_prose_is_kept_and_junk_is_rejected_in_each_language(spark):
     assert by_id(classify_quality(corpus(spark, texts, langs=langs), trusted), "keep") == good
 
 
-def test_the_limit_is_the_higher_of_two_quantiles_of_the_language(spark):
+def test_the_limit_is_a_quantile_of_the_held_out_trusted_texts_of_the_language(spark):
     rows = [(index, "a", 1000, float(index + 1), True) for index in range(11)] + [(-1, "a", 1000, 50.0, False)]
     rows += [(11, None, 1000, 2.0, True), (12, None, 1000, 20.0, False), (13, None, 1000, 20.0, False)]
-    rows += [(14, None, 10, 500.0, False)]
+    rows += [(14, None, 1000, 500.0, False), (15, "unseen", 1000, 256.0, False)]
     scores = frame(spark, "doc_id bigint, lang string, n_symbols bigint, perplexity double, trusted boolean", rows)
-    judged = apply_limits(scores, trusted_quantile=0.9, margin=2)
-    assert by_id(judged, "perplexity_limit") == pytest.approx([20] * 12 + [40] * 4, rel=2e-3)
-    assert by_id(judged.where("NOT keep"), "doc_id") == [-1]
+    judged = apply_limits(scores, scores.where("trusted"), trusted_quantile=0.9, margin=2)
+    assert by_id(judged, "perplexity_limit") == pytest.approx([20] * 12 + [4] * 4 + [512], rel=2e-3)
+    assert by_id(judged.where("NOT keep"), "doc_id") == [-1, 12, 13, 14]
+
+
+def test_junk_that_is_a_third_of_the_rows_and_most_of_its_language_is_rejected(spark):
+    clean = [prose(seed, 150) for seed in range(20)]
+    copies, varied = [junk(prose(100, 150))[0]] * 40, [junk(prose(200 + seed, 150))[0] for seed in range(40)]
+    docs = corpus(spark, [*clean, *copies, *clean, *varied], langs=["xx"] * 60 + ["yy"] * 60)
+    verdicts = classify_quality(docs, ids_frame(spark, [*range(10), *range(60, 70)]))
+    assert by_id(verdicts, "keep") == ([True] * 20 + [False] * 40) * 2
+    assert len(set(by_id(verdicts, "perplexity_limit"))) == 1
 
 
 def test_dropping_keeps_rows_whole_and_tells_documents_with_one_id_apart(spark):
