@@ -25,11 +25,13 @@ COMPARED_SIGNATURES = 12
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.8)) -> DataFrame:
     """The `term`s whose normalised inverse document frequency, ln(N / df) / ln(N), lies within `idf_band`.
 
-    Terms are lower-cased runs of letters and digits. Every row of `docs` counts; no rows give no terms.
+    Terms are lower-cased runs of letters and digits. N and df count distinct texts, so that a text's copies cannot
+    push its terms out of the band. No rows give no terms.
     """
-    total = docs.count()
+    texts = docs.select(text_or_empty().alias("text"))
+    total = texts.select(F.xxhash64("text")).distinct().count()
     most, fewest = (total ** (1 - idf) for idf in idf_band)
-    frequencies = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
+    frequencies = texts.distinct().select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
     in_band = F.col("count").between(fewest, most) & (F.col("term") != "")
     return store(frequencies.where(in_band).select("term"), "lexicon")
 
@@ -40,24 +42,28 @@ def fingerprint_documents(
     """One row per document: its `document` key, `doc_id`, number of lexicon terms `n_terms` and `fingerprint`.
 
     The fingerprint joins hexadecimal signatures by dots: that of the whole lexicon, then one per subset from the
-    densest on, empty if the document has no term in it. A text without lexicon terms is signed by its own hash, so
-    that such texts do not all look alike. Null is the empty text, and repeated rows give one row.
+    densest on, empty if the document has no term in it. A text without lexicon terms is signed by all its terms
+    instead, so that it still resembles near copies of that kind, and one without any term by its own hash. Null is
+    the empty text, and repeated rows give one row.
     """
     terms = docs.select(document_key().alias("document"), F.xxhash64(text_or_empty()).alias("content"), "text").select(
-        "document", "content", F.posexplode(_distinct_terms()).alias("position", "term")
+        "document", "content", F.explode(_distinct_terms()).alias("term")
     )
-    codes = broadcast_if_small(lexicon.select("term", F.hash("term").alias("code")))
-    kept = terms.join(codes, "term", "left").where(F.col("code").isNotNull() | (F.col("position") == 0))
-    sorted_terms = kept.groupBy("content", "document.doc_id", "document.text_hash").agg(
-        F.sort_array(F.collect_set("code")).alias("codes")
+    marked = terms.join(broadcast_if_small(lexicon.select("term", F.lit(True).alias("listed"))), "term", "left")
+    code = F.when(F.col("term") != "", F.hash("term"))
+    gathered = marked.groupBy("content", "document.doc_id", "document.text_hash").agg(
+        F.collect_set(F.when(F.col("listed"), code)).alias("inside"),
+        F.collect_set(F.when(F.col("listed").isNull(), code)).alias("outside"),
     )
+    signed = F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("outside"))
+    sorted_terms = gathered.withColumn("codes", F.sort_array(signed))
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     densest_first = sorted((sparsity, seed) for seed, sparsity in enumerate(sparsities))
     subsets = [_subset_signature(F.col("codes"), seed, sparsity) for sparsity, seed in densest_first]
     return sorted_terms.select(
         F.struct("doc_id", "text_hash").alias("document"),
         "doc_id",
-        F.size("codes").cast("long").alias("n_terms"),
+        F.size("inside").cast("long").alias("n_terms"),
         F.lower(F.concat_ws(".", F.lpad(F.hex(whole), 16, "0"), *subsets)).alias("fingerprint"),
     )
 

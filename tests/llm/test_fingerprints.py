@@ -31,6 +31,22 @@ def test_the_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
     assert 100 < len(in_band) < len(frequencies)
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    with_copies = build_lexicon(corpus(spark, TEXTS + [TEXTS[0]] * 30))
+    assert set(with_copies.collect()) == set(lexicon.collect())
+
+
+def test_near_copies_that_crowd_their_terms_out_of_the_lexicon_stay_alike(spark):
+    near_copies = [f"{TEXTS[0]} {number}" for number in range(45)]
+    docs = corpus(spark, [*TEXTS, *near_copies, TEXTS[0].upper(), "nothing known", "?!", "..."])
+    sizes, signed = zip(*by_id(fingerprint_documents(docs, build_lexicon(docs)), "n_terms", "fingerprint"))
+    *near, recased, unrelated = likenesses(spark, [(signed[0], other) for other in signed[60:-2]])
+    assert set(sizes[60:]) == {0}
+    assert min(near) > 0.5
+    assert (recased, unrelated) == (1, 0)
+    assert signed[-2] != signed[-1]
+
+
 def test_only_the_set_of_lexicon_terms_decides(spark):
     lexicon = frame(spark, "term string", [("red",), ("green",), ("blue",)])
     texts = ["red green", "The GREEN, the red; red rarity!", "red blue", "nothing known", "nothing else"]
