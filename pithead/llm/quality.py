@@ -26,8 +26,8 @@ STEPS_PER_NAT = 1000
 START, END, REPEATS = b"\xff", b"\xfe", bytes(range(0xF5, 0xFE))
 ALL_DIGITS_ALIKE = bytes.maketrans(b"123456789", b"000000000")
 
-# The surprise, in nats, that every text is forgiven, so that one address or code does not condemn a short one.
-FORGIVEN_SURPRISE = 64.0
+# Short clean texts vary more in perplexity, so limits go by bands of length, each this many times the one before.
+BAND_RATIO = 4
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, order: int = 5) -> DataFrame:
@@ -107,20 +107,26 @@ def score_documents(docs: DataFrame, model: KneserNeyModel, block_bytes: int = B
 def apply_limits(
     scores: DataFrame, held_out: DataFrame, trusted_quantile: float = 0.9, margin: float = 1.5
 ) -> DataFrame:
-    """Add each language's `perplexity_limit` and the verdict `keep` to `scores`.
+    """Add each text's `perplexity_limit` to `scores`, and `keep`: whether it is within that limit, or empty.
 
     `held_out` scores each distinct trusted text under a model that has not seen it. The limit is `margin` times
-    their `trusted_quantile`, so no amount of junk among the other documents moves it. In a language without trusted
-    text every text has the perplexity of the uniform model, which then takes the quantile's place. Scores are
-    rounded up to a thousandth of a nat, so that the exact quantiles need only a small histogram.
+    their `trusted_quantile` in the text's language or, if that is higher, in its language and band of length. So no
+    amount of junk among the other documents moves it. A band without trusted text borrows the next longer one. In a
+    language without any, every text has the perplexity of the uniform model, which then takes the quantile's place.
+    Scores are rounded up to a thousandth of a nat, so that the exact quantiles need only a small histogram.
     """
     steps = F.ceil(F.log("perplexity") * STEPS_PER_NAT)
-    limit = margin * F.exp(F.percentile(steps, trusted_quantile) / STEPS_PER_NAT)
-    limits = held_out.groupBy(_language().alias("language")).agg(limit.alias("perplexity_limit"))
-    excess = F.col("n_symbols") * F.log(F.col("perplexity") / F.col("perplexity_limit"))
-    judged = scores.join(broadcast_if_small(store(limits, "limits")), _language() == F.col("language"), "left")
-    judged = judged.drop("language").fillna({"perplexity_limit": margin * SYMBOLS})
-    return judged.withColumn("keep", excess <= FORGIVEN_SURPRISE)
+    quantile = F.exp(F.percentile(steps, trusted_quantile) / STEPS_PER_NAT).alias("quantile")
+    language, band = _language().alias("language"), F.length(F.conv("n_symbols", 10, BAND_RATIO))
+    by_band = held_out.groupBy(language, band.alias("band")).agg(quantile)
+    bands = by_band.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("band", "quantile"))).alias("bands"))
+    quantiles = store(held_out.groupBy(language).agg(quantile).join(bands, "language"), "quantiles")
+
+    own_band = F.get(F.filter("bands", lambda other: other["band"] >= band), 0)
+    limit = margin * F.coalesce(F.greatest("quantile", own_band["quantile"]), F.lit(SYMBOLS))
+    keep = (F.col("perplexity") <= limit) | (F.col("n_symbols") == 1)
+    judged = scores.join(broadcast_if_small(quantiles), _language() == F.col("language"), "left")
+    return judged.withColumns({"perplexity_limit": limit, "keep": keep}).drop(*quantiles.columns)
 
 
 def _score_held_out(texts: DataFrame, order: int) -> DataFrame:

@@ -62,6 +62,15 @@ def test_the_limit_is_a_quantile_of_the_held_out_trusted_texts_of_the_language(s
     assert by_id(judged.where("NOT keep"), "doc_id") == [-1, 12, 13, 14]
 
 
+def test_short_texts_are_held_to_the_limit_of_trusted_texts_of_their_length(spark):
+    schema = "doc_id bigint, lang string, n_symbols bigint, perplexity double"
+    held_out = frame(spark, schema, [(0, "a", 1000, 4.0)] * 20 + [(0, "a", 20, 8.0), (0, "a", 100, 2.0)])
+    measures = [(18, 157.0), (16, 11.0), (63, 11.0), (64, 11.0), (5, 11.0), (5, 13.0), (9000, 5.0), (1, 900.0)]
+    judged = apply_limits(frame(spark, schema, [(index, "a", *row) for index, row in enumerate(measures)]), held_out)
+    assert by_id(judged, "perplexity_limit") == pytest.approx([12, 12, 12, 6, 12, 12, 6, 12], rel=2e-3)
+    assert by_id(judged.where("NOT keep"), "doc_id") == [0, 3, 5]
+
+
 def test_junk_that_is_a_third_of_the_rows_and_most_of_its_language_is_rejected(spark):
     clean = [prose(seed, 150) for seed in range(20)]
     copies, varied = [junk(prose(100, 150))[0]] * 40, [junk(prose(200 + seed, 150))[0] for seed in range(40)]
