@@ -18,9 +18,12 @@ from pithead.operators.joins import broadcast_if_small
 BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 
 # Each subset holds one in so many lexicon terms. Dense ones suit short texts and small edits, sparse ones the rest.
-SUBSET_SPARSITIES = (2, 4, 8, *(16, 32, 64, 128, 256, 512) * 6)
+SUBSET_SPARSITIES = (2, 4, 8, *(16, 32, 64, 128, 256, 512) * 6, *(1024, 2048, 4096, 8192, 16384, 32768) * 6)
 COMPARED_SIGNATURES = 12
 
+# The sparsest subsets are drawn from a pool of one in so many terms, which saves each a pass over all of a text's.
+POOL_SPARSITY = 32
+
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = (0.2, 0.8)) -> DataFrame:
     """The `term`s whose normalised inverse document frequency, ln(N / df) / ln(N), lies within `idf_band`.
@@ -56,10 +59,11 @@ def fingerprint_documents(
         F.collect_set(F.when(F.col("listed").isNull(), code)).alias("outside"),
     )
     signed = F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("outside"))
-    sorted_terms = gathered.withColumn("codes", F.sort_array(signed))
+    pool = _subset(F.col("codes"), -1, POOL_SPARSITY)
+    sorted_terms = gathered.withColumn("codes", F.sort_array(signed)).withColumn("pool", pool)
     whole = F.when(F.size("codes") > 0, F.xxhash64("codes")).otherwise(F.col("content"))
     densest_first = sorted((sparsity, seed) for seed, sparsity in enumerate(sparsities))
-    subsets = [_subset_signature(F.col("codes"), seed, sparsity) for sparsity, seed in densest_first]
+    subsets = [_subset_signature(F.col("codes"), F.col("pool"), seed, sparsity) for sparsity, seed in densest_first]
     return sorted_terms.select(
         F.struct("doc_id", "text_hash").alias("document"),
         "doc_id",
@@ -87,8 +91,13 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.split(F.lower(text_or_empty()), BETWEEN_TERMS))
 
 
-def _subset_signature(codes: Column, seed: int, sparsity: int) -> Column:
-    members = F.filter(codes, lambda code: F.hash(code, F.lit(seed)) % sparsity == 0)
+def _subset(codes: Column, seed: int, sparsity: int) -> Column:
+    return F.filter(codes, lambda code: F.hash(code, F.lit(seed)) % sparsity == 0)
+
+
+def _subset_signature(codes: Column, pool: Column, seed: int, sparsity: int) -> Column:
+    pooled = sparsity % POOL_SPARSITY**2 == 0
+    members = _subset(pool, seed, sparsity // POOL_SPARSITY) if pooled else _subset(codes, seed, sparsity)
     return let(
         members,
         lambda chosen: F.when(F.size(chosen) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(chosen), 32))).otherwise(""),

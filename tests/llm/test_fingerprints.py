@@ -64,6 +64,15 @@ def test_edited_texts_stay_alike_and_unrelated_ones_do_not(spark, lexicon):
     assert statistics.mean(to_edited) > 10 * statistics.mean(to_next)
 
 
+def test_very_long_texts_stay_alike_when_a_quarter_is_replaced(spark):
+    lexicon = spark.range(200_000).select(F.col("id").cast("string").alias("term"))
+    starts = [first + shift for shift in (0, 10_000) for first in range(0, 200_000, 50_000)]
+    texts = [" ".join(map(str, range(start, start + 40_000))) for start in starts]
+    signed = by_id(fingerprint_documents(corpus(spark, texts), lexicon), "fingerprint")
+    assert min(likenesses(spark, zip(signed, signed[4:]))) >= 0.25
+    assert max(likenesses(spark, zip(signed, signed[1:4]))) == 0
+
+
 def test_likeness_ignores_dense_subsets_and_those_that_neither_text_touches(spark):
     assert likenesses(spark, [("a.b..", "a.b.."), ("a.b..c", "x.b.."), ("a...", "b...")]) == [1, 1 / 3, 0]
     assert likenesses(spark, [("a.b" + ".c" * 11, "x.y" + ".c" * 11)]) == [11 / 12]
