@@ -20,6 +20,7 @@ from pithead.session import shuffle_width
 SALTS = 16
 ROWS_PER_SALT = 256
 BROADCAST_ROWS = 1_000_000
+FEW_KEYS = 20_000
 TILE_ROWS = 256
 MAX_SPANS = 24
 MAX_BUCKETS = 1024
@@ -34,9 +35,13 @@ def salted_join(
     `how` is inner, left, left_semi or left_anti. The salt is a hash of the row, so retries agree with the
     first attempt. Both sides end in a plain shuffle, which lets adaptive execution split a part that is
     still too large; it cannot when the lookup is an aggregate on the join key.
+
+    The lookup is copied by `unpivot`, whose copies Spark counts when it weighs a broadcast. It overlooks those of
+    `explode`, and would gather `salts` times the rows that it expects.
     """
     spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    numbers = [F.lit(salt).alias(f"_salt_{salt}") for salt in range(salts)]
+    copied = lookup.unpivot(lookup.columns, numbers, "_copy", "_salt").drop("_copy")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -63,15 +68,24 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def shuffle_if_many(rows: DataFrame) -> DataFrame:
+    """Count stored `rows` and mark them for a shuffled join unless they are few.
+
+    Spark judges by file size, and sorted keys compress so well that it would broadcast millions of them.
+    """
+    return rows if rows.count() <= FEW_KEYS else rows.hint("merge")
+
+
 def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], many_per_key: bool = False) -> DataFrame:
     """The `stored` rows whose keys occur in `wanted`, which is read twice and should itself be stored.
 
     The first key is a date or an integer. Its spans become a filter on the scan, so that files sorted by it are
-    mostly skipped.
+    mostly skipped. The keys are broadcast only if they are few, and then need no salt.
     """
-    nearby = stored.where(_within_spans(wanted, keys))
-    join = salted_join if many_per_key else DataFrame.join
-    return join(nearby, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*stored.columns)
+    in_spans, count = _spans_and_count(wanted, keys)
+    join = salted_join if many_per_key and count > FEW_KEYS else DataFrame.join
+    distinct = wanted.select(*keys).distinct().hint("merge" if count > FEW_KEYS else "broadcast")
+    return join(stored.where(in_spans), distinct, list(keys), "left_semi").select(*stored.columns)
 
 
 def tiled_join(
@@ -152,23 +166,26 @@ def range_placement(rows: DataFrame, date: str, weight: Column) -> DataFrame:
     return spark.createDataFrame(pa.table({date: weights[date], "_first_task": first, "_tasks": tasks}))
 
 
-def _within_spans(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A filter that all of `rows` pass: spans of the first key, cut at its widest gaps, and the range of other ids."""
+def _spans_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A filter that all `rows` with a whole key pass, and their number.
+
+    The filter has spans of the first key, cut at its widest gaps, and the range of other ids.
+    """
     is_date = isinstance(rows.schema[keys[0]].dataType, DateType)
     position, literal = (F.unix_date(keys[0]), F.date_from_unix_date) if is_date else (F.col(keys[0]), F.lit)
     ids = [key for key in keys[1:] if isinstance(rows.schema[key].dataType, IntegralType)]
     extremes = [F.array(F.min(value), F.max(value)) for value in (position, *ids)]
     for bits in range(0 if is_date else BUCKET_BITS, 64, BUCKET_BITS):
-        grouped = rows.dropna(subset=list(keys)).groupBy(F.shiftright(position, bits)).agg(*extremes)
+        grouped = rows.dropna(subset=list(keys)).groupBy(F.shiftright(position, bits)).agg(F.count("*"), *extremes)
         if len(buckets := grouped.take(MAX_BUCKETS + 1)) <= MAX_BUCKETS:
             break
     if not buckets:
-        return F.lit(False)
+        return F.lit(False), 0
 
-    _, spans, *id_ranges = zip(*sorted(buckets))
+    _, counts, spans, *id_ranges = zip(*sorted(buckets))
     gaps = [(before[1], after[0]) for before, after in pairwise(spans) if after[0] - before[1] > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
     bounds = [literal(F.lit(bound)) for bound in (spans[0][0], *chain(*sorted(widest)), spans[-1][1])]
     in_spans = functools.reduce(operator.or_, map(F.col(keys[0]).between, bounds[::2], bounds[1::2]))
     in_ranges = [F.col(key).between(min(chain(*ranges)), max(chain(*ranges))) for key, ranges in zip(ids, id_ranges)]
-    return functools.reduce(operator.and_, in_ranges, in_spans)
+    return functools.reduce(operator.and_, in_ranges, in_spans), sum(counts)

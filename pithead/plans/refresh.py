@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pithead.functions.measures import STANDARD_RULES, MetricRules
-from pithead.operators.joins import rows_matching
+from pithead.operators.joins import rows_matching, shuffle_if_many
 from pithead.plans.corrections import CHANGE_ORDER, log_table, store_void_batches, winning_changes
 from pithead.plans.daily import SITE_CONDITIONS, machine_days, mine_days, site_conditions
 from pithead.plans.metrics import metrics_under, same_day_columns, with_conditions, with_mine_baseline
@@ -52,7 +52,8 @@ class CorrectedMetrics:
 
         corrected = pairs.select("new.*")
         touched = pairs.select(F.inline(F.array_compact(F.array("old", "new")))).select(*METRICS_KEY)
-        kept = rows_matching(before, touched, METRICS_KEY, many_per_key=True).join(corrected, "log_id", "left_anti")
+        same_days = rows_matching(before, touched, METRICS_KEY, many_per_key=True)
+        kept = same_days.join(shuffle_if_many(corrected), "log_id", "left_anti")
         days = touched.distinct().join(mine_days(kept.unionByName(corrected)), METRICS_KEY, "left")
         recomputed = with_conditions(days, rows_matching(self.conditions.read(), touched, DAY_AND_SITE))
         emptied = F.col("log_count").isNull().alias(DELETED)
