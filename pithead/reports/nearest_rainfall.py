@@ -2,12 +2,15 @@
 
 Pairing every such day with every site would be quadratic in the sites. Instead, each date's measuring sites are
 grouped into ever finer cells of a grid. A day keeps only the cells that can still hold its nearest site, and goes
-on to their subcells.
+on to their subcells. These come as one array per cell, so that most are dropped before they are ever shuffled.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pithead.operators.frames import with_costly_column
 from pithead.plans.daily import daily_rainfall
 from pithead.schemas import SITE_DAY
 from pithead.storage import materialize
@@ -15,6 +18,7 @@ from pithead.storage import materialize
 EARTH_RADIUS_KM = 6371.0
 STEPS_PER_DEGREE = 10_000
 AXES = ("x", "y", "z")
+PARENT = ["date", "parent"]
 
 # A cell's side, as a power of two of coordinate steps: from the whole globe down to one exact position.
 CELL_BITS = (22, 18, 15, 12, 9, 6, 3, 0)
@@ -34,10 +38,10 @@ def borrowed_rainfall(logs: DataFrame, weather: DataFrame, sites: DataFrame) ->
     places = _places(sites)
     measured = materialize(known.join(places, "site_id"), "measured-rain")
 
-    searches = lacking.join(places, "site_id").select(*SITE_DAY, "place", _cell(CELL_BITS[0]).alias("cell"))
-    for parent_bits, bits in zip(CELL_BITS, CELL_BITS[1:]):
-        parents = searches.select(*SITE_DAY, "place", F.col("cell").alias("parent"))
-        searches = _promising(parents.join(_cells(measured, parent_bits, bits), ["date", "parent"]))
+    searches = lacking.join(places, "site_id").select(*SITE_DAY, "place", _cell(CELL_BITS[0]).alias("parent"))
+    for parent_bits, bits in pairwise(CELL_BITS[:-1]):
+        searches = _promising(searches, _cells(measured, parent_bits, bits))
+    candidates = searches.join(_cells(measured, *CELL_BITS[-2:]).hint("merge"), PARENT)
 
     source, distance = F.col("source"), _great_circle_km(F.col("place"), F.col("source.place"))
     nearest = F.struct(
@@ -46,7 +50,7 @@ def borrowed_rainfall(logs: DataFrame, weather: DataFrame, sites: DataFrame) ->
         distance.alias("distance_km"),
         source["rainfall_mm"].alias("rainfall_mm"),
     )
-    winners = searches.groupBy(*SITE_DAY).agg(F.min(nearest).alias("nearest"))
+    winners = candidates.groupBy(*SITE_DAY).agg(F.min(nearest).alias("nearest"))
     return lacking.join(winners, SITE_DAY, "left").select(*SITE_DAY, "nearest.*").drop("metres")
 
 
@@ -77,14 +81,31 @@ def _cells(measured: DataFrame, parent_bits: int, bits: int) -> DataFrame:
     return cells.agg(*corners, F.min(F.struct("site_id", "place", "rainfall_mm")).alias("source"))
 
 
-def _promising(candidates: DataFrame) -> DataFrame:
-    """The cells whose box begins no farther from the day's site than some cell's box ends."""
-    low, place, high = map(F.col, ("low", "place", "high"))
+def _promising(searches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Move each search on to the cells whose box begins no farther from the day's site than some cell's box ends.
+
+    Cells are compared within their parent first, and only those that remain are compared across a day's parents.
+    """
+    families = cells.groupBy(*PARENT).agg(F.collect_list(F.struct("cell", "low", "high")).alias("cells"))
+    reached = with_costly_column(searches.join(families.hint("merge"), PARENT), "reach", F.transform("cells", _reach))
+    can_win = F.col("begins") <= F.col("bound") + TIE_KM
+    return (
+        reached.withColumn("bound", F.array_min("reach.ends"))
+        .select(*SITE_DAY, "place", "bound", F.inline("reach"))
+        .where(can_win)
+        .withColumn("bound", F.min("bound").over(Window.partitionBy(*SITE_DAY)))
+        .where(can_win)
+        .select(*SITE_DAY, "place", F.col("cell").alias("parent"))
+    )
+
+
+def _reach(box: Column) -> Column:
+    """A `cell` with how far from the day's site its box `begins` and `ends`."""
+    low, place, high = box["low"], F.col("place"), box["high"]
     gaps = [(low[axis] - place[axis], place[axis] - high[axis]) for axis in AXES]
     begins = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
     ends = _length([F.least(below, above) for below, above in gaps])
-    bounded = candidates.withColumn("bound", F.min(ends).over(Window.partitionBy(*SITE_DAY)))
-    return bounded.where(begins <= F.col("bound") + TIE_KM)
+    return F.struct(box["cell"].alias("cell"), begins.alias("begins"), ends.alias("ends"))
 
 
 def _great_circle_km(first: Column, second: Column) -> Column:
@@ -93,4 +114,4 @@ def _great_circle_km(first: Column, second: Column) -> Column:
 
 
 def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+    return F.sqrt(sum(part**2 for part in vector))
