@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pithead.operators.frames import conform, no_rows
+from pithead.operators.joins import shuffle_if_many
 from pithead.operators.ranking import latest_per_key
 from pithead.storage import SharedPath
 
@@ -123,7 +124,7 @@ class KeyedTable:
             return base
         changes = self._changes(version)
         latest = changes if len(version.changes) == 1 else latest_per_key(changes, self.keys, ["_version"])
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        untouched = base.join(shuffle_if_many(changes.select(*self.keys)), self.keys, "left_anti")
         return untouched.select(*self.schema.names).union(latest.where(~F.col(DELETED)).select(*self.schema.names))
 
     def _changes(self, version: Version) -> DataFrame:
