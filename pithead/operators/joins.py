@@ -88,6 +88,11 @@ def rows_matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], man
     return join(stored.where(in_spans), distinct, list(keys), "left_semi").select(*stored.columns)
 
 
+def within_spans(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """The scan filter of `rows_matching` alone, for rows that a later join matches anyway."""
+    return _spans_and_count(wanted, keys)[0]
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", tile_rows: int = TILE_ROWS
 ) -> DataFrame:

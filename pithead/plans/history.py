@@ -1,23 +1,25 @@
 """The recurring load: fold each delivery of logs, readings and weather into a stored history and its metrics."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pithead.functions.measures import STANDARD_RULES, MetricRules
-from pithead.operators.joins import rows_matching
+from pithead.operators.joins import rows_matching, within_spans
 from pithead.operators.ranking import latest_per_key
 from pithead.plans.daily import known_weather, machine_days, mine_days, typed_readings, valid_readings
 from pithead.plans.metrics import same_day_columns, with_fleet_and_rainfall
 from pithead.plans.revision import metrics_table, revise_metrics
 from pithead.schemas import DAY_AND_SITE, MACHINE_DAY, METRICS_KEY, SHIFT_LOG, TABLES
+from pithead.session import packing_small_files
 from pithead.sinks.keyed_table import KeyedTable
 from pithead.sinks.problems import store_problems
 from pithead.sources.deliveries import Deliveries, accepted_rows, rejected_files, store_rejected
 from pithead.sources.sensor_csv import read_sensor_files
 from pithead.sources.sql_dump import read_dumps
-from pithead.sources.weather_json import request_error, response_days, unusable_answers
+from pithead.sources.weather_json import request_error, unusable_answers, weather_days, with_entries
 from pithead.storage import materialize
 
 MACHINE_USAGE = "site_id bigint, date date, equipment_id string, equipment_utilization double, fuel_total double"
@@ -30,16 +32,17 @@ class RankedTable(KeyedTable):
         super().__init__(spark, folder, ", ".join([schema, *(f"{name} bigint" for name in precedence)]), keys)
         self._precedence = list(precedence)
 
-    def offer(self, rows: DataFrame) -> DataFrame:
-        """Store the winners among `rows`, which may lack columns of the precedence. Returns all their site-days."""
+    def offer(self, rows: DataFrame) -> None:
+        """Store the winners among `rows`, which may lack columns of the precedence."""
         ranked = rows.withColumns({name: F.lit(None) for name in self._precedence if name not in rows.columns})
-        offered = materialize(latest_per_key(ranked.to(self.schema), self.keys, self._precedence), "offered")
-        rank = F.struct(*self._precedence)
-        stored = rows_matching(self.read(), offered, self.keys).select(*self.keys, rank.alias("stored"))
-        winners = offered.join(stored, self.keys, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
+        winners = materialize(latest_per_key(ranked.to(self.schema), self.keys, self._precedence), "offered")
+        if self.version().base:
+            rank = F.struct(*self._precedence)
+            stored = rows_matching(self.read(), winners, self.keys).select(*self.keys, rank.alias("stored"))
+            later = winners.join(stored, self.keys, "left").where(F.col("stored").isNull() | (rank > F.col("stored")))
+            winners = materialize(later.drop("stored"), "winners")
         if not winners.isEmpty():
-            self.upsert(winners.drop("stored"))
-        return offered.select(*DAY_AND_SITE)
+            self.upsert(winners)
 
 
 class ProductionHistory:
@@ -47,8 +50,8 @@ class ProductionHistory:
 
     The highest file wins a shift or a machine's day, the latest response wins a day's weather, and both beat the
     tables that the history started from. So neither the order of deliveries nor their split into runs matters.
-    A run reads only its own input and the stored site-days that this touches; repeating it, as after a crash,
-    writes only what is still missing.
+    A run reads only its own input and the stored site-days that this changes; repeating it, as after a crash,
+    writes only what is still missing. The metrics note which commits of the three tables they have taken in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: MetricRules = STANDARD_RULES):
@@ -70,18 +73,31 @@ class ProductionHistory:
 
     def load_deliveries(self, dumps: Deliveries, sensor_files: Deliveries, responses: DataFrame) -> None:
         """Load new files and weather responses. The unusable ones go to `rejected_files` and `unusable_weather`."""
-        logs = materialize(read_dumps(dumps), "dumped-logs")
-        readings = typed_readings(read_sensor_files(sensor_files))
-        machines = materialize(machine_days(readings, self._rules, ["file_id", "rejection"]), "machine-days")
+        with packing_small_files(self.metrics.spark):
+            logs = materialize(read_dumps(dumps), "dumped-logs")
+            readings = typed_readings(read_sensor_files(sensor_files))
+            machines = materialize(machine_days(readings, self._rules, ["file_id", "rejection"]), "machine-days")
         answers = responses.select("response_id", "site_id", "body", request_error(F.col("http_status")).alias("error"))
+        answers = materialize(with_entries(answers), "decoded-weather")
         store_rejected(rejected_files(logs).union(rejected_files(machines)), self._folder)
         store_problems(unusable_answers(answers), f"{self._folder}/unusable_weather", "Unusable weather responses")
-        self._load(accepted_rows(logs), accepted_rows(machines).dropna(subset=MACHINE_DAY), response_days(responses))
+        weather = weather_days(answers.where(F.col("error").isNull()))
+        self._load(accepted_rows(logs), accepted_rows(machines).dropna(subset=MACHINE_DAY), weather)
 
     def _load(self, logs: DataFrame, machines: DataFrame, weather: DataFrame) -> None:
-        offered = self._shifts.offer(logs).union(self._machines.offer(machines)).union(self._weather.offer(weather))
-        touched = materialize(offered.distinct(), "touched-days")
         tables = self._shifts, self._machines, self._weather
-        logs, machines, weather = (rows_matching(table.read(), touched, DAY_AND_SITE) for table in tables)
+        for table, rows in zip(tables, (logs, machines, weather)):
+            table.offer(rows)
+        commits = [table.version().number for table in tables]
+        taken_in = self.metrics.version().progress.get("commits", [0] * len(tables))
+        if commits == taken_in:
+            return
+
+        logs, machines, weather = (table.read() for table in tables)
+        if any(taken_in):
+            written = (table.keys_written_since(last).select(*DAY_AND_SITE) for table, last in zip(tables, taken_in))
+            touched = materialize(functools.reduce(DataFrame.union, written).distinct(), "touched-days")
+            logs, nearby = rows_matching(logs, touched, DAY_AND_SITE), within_spans(touched, DAY_AND_SITE)
+            machines, weather = machines.where(nearby), weather.where(nearby)
         days = with_fleet_and_rainfall(mine_days(logs), machines, weather).select(*same_day_columns())
-        revise_metrics(self.metrics, days, self._rules)
+        revise_metrics(self.metrics, days, self._rules, {"commits": commits})

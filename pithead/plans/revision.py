@@ -11,7 +11,7 @@ from pithead.functions.clock import date_literal
 from pithead.functions.measures import STANDARD_RULES, MetricRules, weather_impact
 from pithead.plans.metrics import with_mine_baseline
 from pithead.schemas import DAILY_METRICS, METRICS_KEY, MINE
-from pithead.sinks.keyed_table import DELETED, KeyedTable
+from pithead.sinks.keyed_table import DELETED, KeyedTable, Progress
 from pithead.storage import materialize
 
 # How far around the recomputed dates the stored rows are read at first.
@@ -26,11 +26,13 @@ def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, DAILY_METRICS, METRICS_KEY)
 
 
-def revise_metrics(metrics: KeyedTable, days: DataFrame, rules: MetricRules = STANDARD_RULES) -> None:
-    """Commit the `changed_metrics`, all or nothing. If there are none, nothing is written."""
+def revise_metrics(
+    metrics: KeyedTable, days: DataFrame, rules: MetricRules = STANDARD_RULES, progress: Progress | None = None
+) -> None:
+    """Commit the `changed_metrics` with the `progress` notes, all or nothing. If there are none, nothing is written."""
     stored = metrics.read() if metrics.version().base else None
     if not (changed := changed_metrics(stored, days, rules)).isEmpty():
-        metrics.upsert(changed)
+        metrics.upsert(changed, progress=progress)
 
 
 def changed_metrics(stored: DataFrame | None, days: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark session defaults. The library gives the same results in any session; these only tune speed."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +52,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each task hundreds of small files inside the block, unless the session has its own setting for that."""
+    return session_settings(spark, {name: spark.conf.get(name, value) for name, value in SMALL_FILE_SETTINGS.items()})
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle before any coalescing."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -70,17 +70,18 @@ class KeyedTable:
         while not is_missing(beyond):
             beyond *= 2
         number = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if number == 0:
-            return Version()
-        stored = json.loads(self._commit_file(number).read_text())
-        if (definition := stored.pop("definition")) != self._definition():
-            raise ValueError(f"{self.folder} holds {definition}, not {self._definition()}")
-        return Version(**stored)
+        return self._version(number) if number else Version()
 
     def read(self) -> DataFrame:
         """The rows of the latest commit."""
         return self._rows(self.version())
 
+    def keys_written_since(self, number: int) -> DataFrame:
+        """The keys of the rows that the commits after `number` wrote. A key can repeat."""
+        later = map(self._version, range(number + 1, self.version().number + 1))
+        names = {name for version in later for name in (version.changes or version.base)[-1:]}
+        return self._scan(sorted(names), self.schema).select(*self.keys)
+
     def seeded(self, rows: DataFrame) -> Self:
         """This table, after inserting `rows` if it has never been written."""
         if self.version().number == 0:
@@ -118,6 +119,12 @@ class KeyedTable:
         content = json.dumps({"definition": self._definition(), **asdict(successor)})
         self._commit_file(successor.number).publish_text(content)
 
+    def _version(self, number: int) -> Version:
+        stored = json.loads(self._commit_file(number).read_text())
+        if (definition := stored.pop("definition")) != self._definition():
+            raise ValueError(f"{self.folder} holds {definition}, not {self._definition()}")
+        return Version(**stored)
+
     def _rows(self, version: Version) -> DataFrame:
         base = self._scan(version.base, self.schema)
         if not version.changes:

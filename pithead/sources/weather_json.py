@@ -30,7 +30,12 @@ def request_error(http_status: Column) -> Column:
 
 
 def with_entries(answers: DataFrame) -> DataFrame:
-    """Replace `body` by its `outcome` (malformed, ragged, empty or ok) and, if ok, its zipped `entries`."""
+    """Replace `body` by its `outcome` (malformed, ragged, empty or ok) and, if ok, its zipped `entries`.
+
+    Answers that are already decoded pass unchanged, so a job can store them and decode each body only once.
+    """
+    if "body" not in answers.columns:
+        return answers
     seal = F.md5("body")
     wrapped = F.format_string('{"values":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}', seal, "body")
     opening, document, closing = (F.get("_json.values", index) for index in range(3))
@@ -73,7 +78,7 @@ def unusable_answers(answers: DataFrame) -> DataFrame:
 
 def weather_entries(answers: DataFrame) -> DataFrame:
     """One row per array position of the usable bodies, numbered by `entry_no`. A bad `time` has no `date`."""
-    kept = [name for name in answers.columns if name != "body"]
+    kept = [name for name in answers.columns if name not in ("body", "outcome", "entries")]
     entries = with_entries(answers).select(*kept, F.posexplode("entries"))
     flat = entries.select(*kept, (F.col("pos") + 1).alias("entry_no"), "col.*")
     return with_costly_column(flat, "date", parse_date(F.col("time")))
