@@ -35,7 +35,8 @@ def _fleet_over_time(holds: DataFrame) -> DataFrame:
     """From each `start_time` on, how many of a site's machines are `known` and whether it `stands_still`.
 
     The counts are running sums within a `block` of time, a day or at busy sites an hour. A hold counts in again at
-    the start of every block that it reaches, so no block depends on another.
+    the start of every block that it reaches, so no block depends on another. Only a block's first moment and those
+    that begin or end a standstill are kept.
     """
     frequent = frequent_values(holds, "site_id", timelines.BUSY_SHARE).collect()
     is_busy = F.col("site_id").isin([row.site_id for row in frequent if row.estimate >= timelines.BUSY_READINGS])
@@ -43,19 +44,26 @@ def _fleet_over_time(holds: DataFrame) -> DataFrame:
     def block_of(time: Column) -> Column:
         return F.when(is_busy, floor_time(time, "hour")).otherwise(floor_time(time, "day"))
 
-    def event(time: Column, change: int) -> Column:
-        return F.struct(time.alias("start_time"), F.lit(change).alias("change"))
-
     held_from, held_until = F.col("held_from"), F.col("held_until")
     blocks = F.sequence(block_of(held_from), block_of(held_until), F.when(is_busy, hours(1)).otherwise(hours(24)))
-    entries = F.transform(blocks, lambda block: event(F.greatest(block, held_from), 1))
+    # A hold enters each of its blocks, and the null after them stands for its end.
+    entered = F.explode(F.array_append(blocks, F.lit(None).cast("timestamp_ntz"))).alias("entered")
+    ends = F.col("entered").isNull()
+    event = {
+        "start_time": F.when(ends, held_until).otherwise(F.greatest("entered", held_from)),
+        "change": F.when(ends, -1).otherwise(1),
+    }
     so_far = Window.partitionBy("site_id", "block").orderBy("start_time")
     known, active = (F.sum(name).over(so_far) for name in ("known", "active"))
     return (
-        holds.select("site_id", "is_active", F.inline(F.array_append(entries, event(held_until, -1))))
+        holds.select("site_id", "is_active", held_from, held_until, entered)
+        .withColumns(event)
         .groupBy("site_id", block_of(F.col("start_time")).alias("block"), "start_time")
         .agg(F.sum("change").alias("known"), F.sum(F.col("change") * F.col("is_active").cast("int")).alias("active"))
         .select(*STANDSTILL, "block", known.alias("known"), ((known > 0) & (active == 0)).alias("stands_still"))
+        .withColumn("goes_on", F.lag("stands_still").over(so_far).eqNullSafe(F.col("stands_still")))
+        .where(~F.col("goes_on"))
+        .drop("goes_on")
     )
 
 

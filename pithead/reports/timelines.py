@@ -7,7 +7,7 @@ whole machine in one task: its history is cut into blocks of time, and only thei
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pithead.functions.clock import ceil_hour, floor_time, hours, hours_between, hours_in, seconds_in
+from pithead.functions.clock import ceil_hour, floor_time, hours, hours_between, hours_in, seconds_in, week_start
 from pithead.functions.measures import ACTIVE, IDLE, MAINTENANCE, clock_fault, has_status, percent, ratio
 from pithead.operators.frequent import frequent_values
 from pithead.operators.medians import exact_median
@@ -120,17 +120,26 @@ def site_stays(sensors: DataFrame) -> DataFrame:
 
 
 def activity_holds(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
-    """Whether a machine `is_active` from each observation, `held_from`, until the next or the limit, `held_until`.
+    """The stretches from `held_from` to `held_until` in which a machine's status is known, and whether it `is_active`.
 
-    `known_until` is when the machine's previous hold ended. Its last observation holds for no time and gives no
-    row, and readings from a faulty clock are left out.
+    An observation holds until the next one or the limit. Within a block, those that only prolong a hold are merged
+    into it. `known_until` is when the machine's previous hold ended. Its last observation holds for no time, and
+    readings from a faulty clock are left out.
     """
-    observations = _observations(sensors, has_status(ACTIVE), sound_clocks_only=True)
-    observed = F.struct("reading_time", "state")
+    time, in_block = F.col("reading_time"), Window.partitionBy(*MACHINE, "block").orderBy("reading_time")
+    last_seen, is_inner = F.lag(time).over(in_block), F.lead(time).over(in_block).isNotNull()
+    prolongs = F.lag("state").over(in_block).eqNullSafe(F.col("state")) & (time - last_seen <= hours(hold_hours))
+    observations = (
+        _observations(sensors, has_status(ACTIVE), sound_clocks_only=True, in_weeks=True)
+        .withColumns({"last_seen": last_seen, "is_merged": prolongs & is_inner})
+        .where(~F.col("is_merged").eqNullSafe(True))
+    )
+    observed = F.struct("reading_time", "state", "last_seen")
     held, previous = F.col("preceding")[0], F.col("preceding")[1]
 
-    def end_of(hold: Column, next_time: Column) -> Column:
-        return F.when(hold.isNotNull(), F.least(next_time, hold["reading_time"] + hours(hold_hours)))
+    def end_of(hold: Column, following: Column) -> Column:
+        last_observed = F.coalesce(following["last_seen"], hold["reading_time"])
+        return F.when(hold.isNotNull(), F.least(following["reading_time"], last_observed + hours(hold_hours)))
 
     return (
         with_preceding(observations, MACHINE, F.col("block"), ["reading_time"], observed, 2)
@@ -139,8 +148,8 @@ def activity_holds(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFram
             "site_id",
             held["state"].alias("is_active"),
             held["reading_time"].alias("held_from"),
-            end_of(held, F.col("reading_time")).alias("held_until"),
-            end_of(previous, held["reading_time"]).alias("known_until"),
+            end_of(held, observed).alias("held_until"),
+            end_of(previous, held).alias("known_until"),
         )
     )
 
@@ -191,12 +200,15 @@ def hourly_status(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame
     )
 
 
-def _observations(sensors: DataFrame, state: Column, sound_clocks_only: bool = False) -> DataFrame:
+def _observations(
+    sensors: DataFrame, state: Column, sound_clocks_only: bool = False, in_weeks: bool = False
+) -> DataFrame:
     """One row per machine and instant, with the highest `state` among its readings and its `block` of time.
 
     A quick pass over the ids finds the busy machines, of which there are at most 2 / `BUSY_SHARE`. Their blocks
     are hours or minutes instead of days, and their repeats are merged before the shuffle. The other readings,
-    which would gain nothing from either, are shuffled and sorted only once.
+    which would gain nothing from either, are shuffled and sorted only once. With `in_weeks` their blocks are weeks,
+    which leaves far fewer rows at an edge.
     """
     frequent = frequent_values(sensors, "equipment_id", BUSY_SHARE).collect()
     is_busy = F.col("equipment_id").isin([row.equipment_id for row in frequent if row.estimate >= BUSY_READINGS])
@@ -206,8 +218,9 @@ def _observations(sensors: DataFrame, state: Column, sound_clocks_only: bool = F
     calm = valid_readings(sensors.where(~is_busy)).where(counts).select(*instant, state.alias("state"))
     busy = valid_readings(sensors.where(is_busy)).where(counts).groupBy(*instant).agg(F.max(state).alias("state"))
     previous_time = F.lag(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time, F.desc("state")))
+    calm_block = week_start(time.cast("date")).cast("timestamp_ntz") if in_weeks else floor_time(time, "day")
     return (
-        calm.withColumn("block", floor_time(time, "day"))
+        calm.withColumn("block", calm_block)
         .union(busy.withColumn("block", floor_time(time, busy_block)))
         .withColumn("is_repeat", previous_time.eqNullSafe(time))
         .where(~F.col("is_repeat"))
