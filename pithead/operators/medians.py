@@ -28,7 +28,7 @@ def exact_median(
     histogram = known.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     clamped = bounded(F.col(value), F.col("_bracket")[0], F.col("_bracket")[1])
     return (
-        salted_join(histogram, brackets, keys)
+        salted_join(histogram, brackets.hint("merge"), keys)
         .groupBy(*keys)
         .agg(
             F.percentile(clamped, 0.5, F.col("_copies")).alias("median"),

@@ -68,29 +68,31 @@ def state_runs(observations: DataFrame, keys: Sequence[str], block: Column, time
     )
 
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("start_time")
+    so_far = in_lane.rowsBetween(Window.unboundedPreceding, 0)
     left_open = F.when(F.col("end_time").isNull(), F.col("state"))
-    stitched = (
-        pieces.withColumn("_lane", _lane((F.col("_position") == 1) | F.col("end_time").isNull()))
-        .withColumns(
-            {
-                "_starts_run": ~F.lag(left_open).over(in_lane).eqNullSafe(F.col("state")),
-                "end_time": F.coalesce("end_time", F.lead("start_time").over(in_lane)),
-                "next_state": F.coalesce("next_state", F.lead("state").over(in_lane)),
-            }
-        )
-        .withColumn("_run", F.count_if("_starts_run").over(in_lane.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    return (
-        stitched.groupBy(*keys, "_lane", "_run", "state")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max_by("end_time", "start_time").alias("end_time"),
-            F.max_by("next_state", "start_time").alias("next_state"),
-            F.sum("observations").alias("observations"),
-        )
-        .drop("_lane", "_run")
+    at_edge = (F.col("_position") == 1) | F.col("end_time").isNull()
+    stitched = pieces.withColumn("_lane", _lane(at_edge)).withColumns(
+        {
+            "_starts_run": ~F.lag(left_open).over(in_lane).eqNullSafe(F.col("state")),
+            "end_time": F.coalesce("end_time", F.lead("start_time").over(in_lane)),
+            "next_state": F.coalesce("next_state", F.lead("state").over(in_lane)),
+            "_seen": F.sum("observations").over(so_far),
+        }
     )
 
+    def at_run_start(value: Column) -> Column:
+        return F.last(F.when(F.col("_starts_run"), value), ignorenulls=True).over(so_far)
+
+    # A run's last piece stands for it. Grouping the pieces instead would hold all of a task's runs in memory.
+    return stitched.select(
+        *keys,
+        "state",
+        at_run_start(F.col("start_time")).alias("start_time"),
+        "end_time",
+        "next_state",
+        (F.col("_seen") - at_run_start(F.col("_seen") - F.col("observations"))).alias("observations"),
+    ).where(~F.col("next_state").eqNullSafe(F.col("state")))
+
 
 def _lane(at_edge: Column) -> Column:
     """The edge rows of a key share the null lane; all other rows stay spread out by block."""

@@ -28,6 +28,9 @@ BUSY_SHARE = 0.002
 BUSY_READINGS = 20_000
 FLOOD_READINGS = 100_000_000
 
+# Readings compress so well that a task sized by shuffled bytes would have to sort many times as many.
+READINGS_PER_TASK = 1_000_000
+
 
 def utilization_by_time(sensors: DataFrame, hold_hours: int = HOLD_HOURS) -> DataFrame:
     """Each machine's covered and active seconds per day. An observation holds until the next, within a limit.
@@ -219,9 +222,11 @@ def _observations(
     busy = valid_readings(sensors.where(is_busy)).where(counts).groupBy(*instant).agg(F.max(state).alias("state"))
     previous_time = F.lag(time).over(Window.partitionBy(*MACHINE, "block").orderBy(time, F.desc("state")))
     calm_block = week_start(time.cast("date")).cast("timestamp_ntz") if in_weeks else floor_time(time, "day")
+    tasks = max(sensors.sparkSession.sparkContext.defaultParallelism, sensors.count() // READINGS_PER_TASK + 1)
     return (
         calm.withColumn("block", calm_block)
         .union(busy.withColumn("block", floor_time(time, busy_block)))
+        .repartition(tasks, *MACHINE, "block")
         .withColumn("is_repeat", previous_time.eqNullSafe(time))
         .where(~F.col("is_repeat"))
         .drop("is_repeat")
@@ -258,7 +263,7 @@ def _holds_by_block(observations: DataFrame, hold_hours: int) -> DataFrame:
 
 
 def _runs(sensors: DataFrame, state: Column) -> DataFrame:
-    return state_runs(_observations(sensors, state), MACHINE, F.col("block"), "reading_time", "state")
+    return state_runs(_observations(sensors, state, in_weeks=True), MACHINE, F.col("block"), "reading_time", "state")
 
 
 def _run_hours() -> Column:
