@@ -21,6 +21,7 @@ from pithead.plans.daily import machine_days, mine_days, typed_readings
 from pithead.plans.metrics import detail_metrics, detail_rows_per_mine, same_day_columns, with_fleet_and_rainfall
 from pithead.plans.revision import changed_metrics, revise_metrics
 from pithead.schemas import DAILY_METRICS, METRICS_KEY, SITE_DAY
+from pithead.session import packing_small_files
 from pithead.sinks.database import DatabaseTable, append_to_database, create_database_table, upsert_into_database
 from pithead.sinks.keyed_table import DELETED
 from pithead.sinks.problems import store_problems
@@ -182,12 +183,14 @@ def _run(
 
 
 def _stage_logs(parsed_dumps: DataFrame) -> DataFrame:
-    return materialize(mine_days(parsed_dumps, also_by=["rejection"]), "mine-days")
+    with packing_small_files(parsed_dumps.sparkSession):
+        return materialize(mine_days(parsed_dumps, also_by=["rejection"]), "mine-days")
 
 
 def _stage_readings(parsed_sensors: DataFrame, rules: MetricRules = STANDARD_RULES) -> DataFrame:
     """Machine-days, in which readings without a date or machine stay as groups so that they can be counted."""
-    return materialize(machine_days(typed_readings(parsed_sensors), rules, also_by=["rejection"]), "machine-days")
+    with packing_small_files(parsed_sensors.sparkSession):
+        return materialize(machine_days(typed_readings(parsed_sensors), rules, also_by=["rejection"]), "machine-days")
 
 
 def _outages(mines: DataFrame, answers: DataFrame) -> DataFrame:

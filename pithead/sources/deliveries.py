@@ -24,6 +24,7 @@ LARGE_FILE_BYTES = 16 * 1024 * 1024
 COMPRESSED_NAME = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)$"
 COMPRESSION_RATIO = 32
 
+_PLAIN_NAME = r"(?i)\.(sql|csv|txt)\z"
 _DELIVERY_NAME = r"\Asite(-?\d+)-file(-?\d+)-"
 
 
@@ -32,7 +33,7 @@ class Deliveries:
 
     Small files are read whole, which needs no shuffle. Files above `large_file_bytes` are read line by line
     by many tasks. With `site_id`, files that are not named as deliveries are taken to come from that site.
-    A caller that knows the `text_bytes` of the largest file saves a listing by passing it.
+    A caller that knows the `text_bytes` of the largest file saves a pass over the listing by passing it.
     """
 
     def __init__(
@@ -49,19 +50,23 @@ class Deliveries:
         inflation = F.when(F.col("_metadata.file_name").rlike(COMPRESSED_NAME), COMPRESSION_RATIO).otherwise(1)
         self._is_large = F.col("_metadata.file_size") * inflation > large_file_bytes
         self._all_small = largest_bytes is not None and largest_bytes <= large_file_bytes
-        self._files = spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
+        self._files = spark.read.load(self._paths, format="binaryFile", recursiveFileLookup=True)
 
     def small_files(self) -> DataFrame:
-        """One row per small file, with its whole `content`."""
-        files = self._files.where(~self._is_large).select("_metadata.file_path", F.col("value").alias("content"))
+        """One row per small file, with its whole `content`.
+
+        Plain text is read as bytes. The text reader, which is far slower to open a file, gets those that may be packed.
+        """
+        is_plain, path = F.col("_metadata.file_name").rlike(_PLAIN_NAME), F.col("_metadata.file_path")
+        files = self._files.where(~self._is_large & is_plain).select(path, F.col("content").cast("string"))
+        if not self._files.where(~self._is_large & ~is_plain).isEmpty():
+            texts = self._spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
+            files = files.union(texts.where(~self._is_large & ~is_plain).select(path, "value"))
         return self.identified(files)
 
     def has_large_files(self) -> bool:
         """Whether any file is above the size limit. Only the folder listing is consulted."""
-        if self._all_small:
-            return False
-        listing = self._spark.read.load(self._paths, format="binaryFile", recursiveFileLookup=True)
-        return not listing.where(self._is_large).isEmpty()
+        return not (self._all_small or self._files.where(self._is_large).isEmpty())
 
     def large_file_lines(self) -> DataFrame:
         """One row per `line` of the large files, ordered within a `file_path` by `split` and then `line_no`.
