@@ -8,7 +8,7 @@ rather than one after another.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pithead.operators.joins import salted_join
+from pithead.operators.joins import salted_join, shuffle_if_many
 from pithead.operators.ranking import latest_per_key
 from pithead.schemas import TABLES
 from pithead.sinks.keyed_table import KeyedTable
@@ -25,7 +25,7 @@ def log_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def with_known_mine(rows: DataFrame, mines: DataFrame) -> DataFrame:
     """Add `known_mine`: whether the row's `mine_id` is on the list of mines."""
-    listed = mines.select("mine_id", F.lit(True).alias("known_mine"))
+    listed = shuffle_if_many(mines.select("mine_id", F.lit(True).alias("known_mine")))
     return salted_join(rows, listed, ["mine_id"], "left").fillna(False, ["known_mine"])
 
 

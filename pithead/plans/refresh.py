@@ -40,7 +40,7 @@ class CorrectedMetrics:
         mine-days that a log leaves or enters are aggregated again. The metrics are committed before the logs: if
         the job dies in between, a rerun still sees where the logs came from.
         """
-        void = store_void_batches(self.logs, changes, mines)
+        void = shuffle_if_many(store_void_batches(self.logs, changes, mines))
         winners = materialize(winning_changes(changes, void).drop(*CHANGE_ORDER), "corrections")
         before = self.logs.read()
         whole_log = F.struct(*before.columns)

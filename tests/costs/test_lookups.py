@@ -3,6 +3,7 @@
 import pytest
 
 from pithead.operators.joins import rows_matching, salted_join
+from pithead.plans.corrections import with_known_mine
 from pithead.storage import materialize
 
 
@@ -18,3 +19,11 @@ def test_many_wanted_keys_are_not_broadcast(spark, capsys, many_per_key):
 def test_a_lookup_is_judged_by_its_size_with_all_salts(spark, capsys):
     salted_join(spark.range(10**9), materialize(spark.range(500_000), "lookup"), ["id"], "left_semi").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_long_list_of_mines_is_not_broadcast(spark, capsys):
+    mines = materialize(spark.range(25_000).toDF("mine_id"), "mines")
+    checked = with_known_mine(spark.range(24_990, 25_010).toDF("mine_id"), mines)
+    checked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert dict(checked.collect()) == {mine: mine < 25_000 for mine in range(24_990, 25_010)}
