@@ -30,7 +30,7 @@ from pithead.sources.database import Database, read_query
 from pithead.sources.deliveries import Deliveries, accepted_rows, rejected_files, store_rejected
 from pithead.sources.sensor_csv import read_sensor_files
 from pithead.sources.sql_dump import read_dumps
-from pithead.sources.weather_json import unusable_answers, weather_days
+from pithead.sources.weather_json import unusable_answers, weather_days, with_entries
 from pithead.sources.weather_service import (
     WEATHER_START,
     WeatherService,
@@ -172,6 +172,7 @@ def _run(
     readings, rejected = accepted_rows(staged_readings), rejected.union(rejected_files(staged_readings))
     rejected = store_rejected(rejected, problem_folder)
     answers = settings.weather.answers_for(mines).select("site_id", "body", "error")
+    answers = materialize(with_entries(answers), "decoded-weather")
     outages = store_problems(_outages(mines, answers), f"{problem_folder}/weather_outages", "Sites that pass as dry")
     entries = weather_days(answers.drop("error"))
     load(mines, _usable(readings), latest_per_key(entries, SITE_DAY, ["entry_no"]))
