@@ -6,6 +6,7 @@ and a file that cannot be loaded gives a single row with nothing but its identit
 way one pass over the files yields both the data and the list of rejected files.
 """
 
+import functools
 import re
 from collections.abc import Sequence
 
@@ -49,6 +50,7 @@ class Deliveries:
         self._site_id = site_id
         inflation = F.when(F.col("_metadata.file_name").rlike(COMPRESSED_NAME), COMPRESSION_RATIO).otherwise(1)
         self._is_large = F.col("_metadata.file_size") * inflation > large_file_bytes
+        self._is_plain = F.col("_metadata.file_name").rlike(_PLAIN_NAME)
         self._all_small = largest_bytes is not None and largest_bytes <= large_file_bytes
         self._files = spark.read.load(self._paths, format="binaryFile", recursiveFileLookup=True)
 
@@ -57,16 +59,16 @@ class Deliveries:
 
         Plain text is read as bytes. The text reader, which is far slower to open a file, gets those that may be packed.
         """
-        is_plain, path = F.col("_metadata.file_name").rlike(_PLAIN_NAME), F.col("_metadata.file_path")
-        files = self._files.where(~self._is_large & is_plain).select(path, F.col("content").cast("string"))
-        if not self._files.where(~self._is_large & ~is_plain).isEmpty():
+        may_be_packed, path = ~self._is_large & ~self._is_plain, F.col("_metadata.file_path")
+        files = self._files.where(~self._is_large & self._is_plain).select(path, F.col("content").cast("string"))
+        if not (self._all_small_and_plain or self._files.where(may_be_packed).isEmpty()):
             texts = self._spark.read.text(self._paths, wholetext=True, recursiveFileLookup=True)
-            files = files.union(texts.where(~self._is_large & ~is_plain).select(path, "value"))
+            files = files.union(texts.where(may_be_packed).select(path, "value"))
         return self.identified(files)
 
     def has_large_files(self) -> bool:
         """Whether any file is above the size limit. Only the folder listing is consulted."""
-        return not (self._all_small or self._files.where(self._is_large).isEmpty())
+        return not (self._all_small or self._all_small_and_plain or self._files.where(self._is_large).isEmpty())
 
     def large_file_lines(self) -> DataFrame:
         """One row per `line` of the large files, ordered within a `file_path` by `split` and then `line_no`.
@@ -95,6 +97,11 @@ class Deliveries:
             }
         )
 
+    @functools.cached_property
+    def _all_small_and_plain(self) -> bool:
+        """The usual case, told by one pass over the listing. Such passes are serial, so each one counts."""
+        return self._files.where(self._is_large | ~self._is_plain).isEmpty()
+
 
 def text_bytes(path: str, stored_bytes: int) -> int:
     """How much text a file is expected to hold."""

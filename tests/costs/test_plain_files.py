@@ -1,8 +1,10 @@
 """Plain deliveries are read without the text reader, which is slow to open a file."""
 
 import gzip
+from unittest import mock
 
 from pithead.sources.deliveries import Deliveries
+from pithead.sources.sql_dump import read_dumps
 from tests.builders import assert_rows, deliver
 
 TEXT = "\ufeffé\r\nsecond line"
@@ -14,3 +16,10 @@ def test_only_files_that_may_be_packed_need_the_text_reader(spark, tmp_path, cap
     assert "FileScan text" not in capsys.readouterr().out
     (tmp_path / "site1-file2-readings.csv.gz").write_bytes(gzip.compress(TEXT.encode()))
     assert_rows(Deliveries(spark, folder).small_files().select("file_id", "content"), [(1, TEXT), (2, TEXT)])
+
+
+def test_one_pass_over_the_listing_chooses_the_reader_for_small_plain_files(spark, tmp_path):
+    deliveries, rows = Deliveries(spark, deliver(tmp_path, 1, 1, "-- no logs", "dump.sql")), type(spark.range(0))
+    with mock.patch.object(rows, "isEmpty", autospec=True, side_effect=rows.isEmpty) as passes:
+        read_dumps(deliveries)
+    assert passes.call_count == 1
