@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pithead.operators.frames import with_costly_column
+from pithead.operators.joins import shuffle_if_many
 from pithead.plans.daily import daily_rainfall
 from pithead.schemas import SITE_DAY
 from pithead.storage import materialize
@@ -34,7 +35,8 @@ def borrowed_rainfall(logs: DataFrame, weather: DataFrame, sites: DataFrame) ->
     site measured that day, or if the day's own site has no coordinates.
     """
     known = daily_rainfall(weather).where(F.col("rainfall_mm").isNotNull())
-    lacking = materialize(logs.select(*SITE_DAY).distinct().join(known, SITE_DAY, "left_anti"), "days-without-rain")
+    logged = logs.select(*SITE_DAY).distinct()
+    lacking = materialize(logged.join(shuffle_if_many(known), SITE_DAY, "left_anti"), "days-without-rain")
     places = _places(sites)
     measured = materialize(known.join(places, "site_id"), "measured-rain")
 

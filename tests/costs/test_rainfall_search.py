@@ -1,7 +1,9 @@
 """The search for the nearest site must not shuffle every cell that it looks at."""
 
+from pithead.reports import nearest_rainfall
 from pithead.reports.nearest_rainfall import borrowed_rainfall
 from pithead.session import session_settings
+from pithead.storage import materialize
 from tests.builders import assert_rows
 from tests.costs.stages import recorded_stages
 
@@ -16,3 +18,18 @@ def test_a_search_among_dense_sites_shuffles_few_rows(spark):
         sources = borrowed_rainfall(days, weather, sites).select("site_id", "source_site_id")
         assert_rows(sources, [(site, site - 1) for site in range(1, 2000, 2)])
     assert max(stage.shuffleWriteRecords() for stage in stages) < 25_000
+
+
+def test_many_measured_days_stay_on_the_executors(spark, capsys, monkeypatch):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(nearest_rainfall, "materialize", explained)
+    sites = spark.range(3).selectExpr("id AS site_id", "id * 0.5 AS latitude", "100.0 AS longitude")
+    days = spark.range(30_000).selectExpr("id div 100 + 1 AS site_id", "date_add('2025-01-01', int(id % 100)) AS date")
+    weather = materialize(days.selectExpr("*", "20d AS temperature_2m_mean", "1d AS precipitation_sum"), "weather")
+    sources = borrowed_rainfall(sites.selectExpr("site_id", "DATE '2025-02-01' AS date"), weather, sites)
+    (lookup,) = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert "Broadcast" not in lookup
+    assert_rows(sources.select("site_id", "source_site_id"), [(0, 1)])
